@@ -80,7 +80,8 @@ def row_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "gl_purpose": _account_part(3),
         "lottype": F.col("lottype"),
         "has_lot": F.col("lotnum").isNotNull(),
-        "follows": F.when(F.col("po_line_id").isNotNull(), "order").when(F.col("ref_move_id").isNotNull(), "move"),
+        "has_order_line": F.col("po_line_id").isNotNull(),
+        "follows_a_move": F.col("ref_move_id").isNotNull(),
         "quantity_digits": _digits(F.col("quantity")),
         "cost_digits": _digits(F.col("unit_cost")),
     }

@@ -16,17 +16,17 @@ MIN_SURPRISE = 1.0
 def unusual_combinations(rows: DataFrame, row_id: str, features: Mapping[str, Column]) -> DataFrame:
     """Score every row by its most surprising pair of feature values.
 
-    Each feature should take few distinct values; null is one of them. The surprise of a pair is
-    ``log2((expected + 1) / (seen + 1))``, where ``expected`` is the number of rows that would hold
-    both values if the two features were independent. So a score of 5 means 32 times rarer than
-    chance. A value that is rare by itself, which a single-column check can find, has a low
-    expectation and scores little.
+    Each feature should take few distinct values. The surprise of a pair is ``log2(expected / seen)``,
+    where ``expected`` is the number of rows that would hold both values if the two features were
+    independent, and ``seen`` is first raised by four standard errors. So a score of 5 means at least
+    32 times rarer than chance. What a single-column check can find is left to it: a null takes part
+    in no pair, and a value that is rare by itself has too low an expectation to score.
 
     Columns: ``row_id``, ``anomaly_score`` (0 for an ordinary row) and, for a positive score, the
     pair as ``unusual_values`` with its ``expected_rows`` and ``seen_rows``. Rows are first counted
     by their profile of all feature values, and only the profiles are split into pairs.
     """
-    labels = [F.concat(F.lit(f"{name}="), F.coalesce(value.cast("string"), F.lit("NULL"))) for name, value in features.items()]
+    labels = [F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in features.items()]
     profiled = stage(rows.select(row_id, F.array(*labels).alias("profile")).withColumn("profile_id", F.xxhash64("profile")))
     row_count = profiled.count()
     profiles = stage(profiled.groupBy("profile_id", "profile").count())
@@ -43,7 +43,7 @@ def unusual_combinations(rows: DataFrame, row_id: str, features: Mapping[str, Co
         .join(shares.toDF("one", "one_share"), "one")
         .join(shares.toDF("other", "other_share"), "other")
         .withColumn("expected_rows", F.col("one_share") * F.col("other_share") * row_count)
-        .withColumn("anomaly_score", F.log2((F.col("expected_rows") + 1) / (F.col("seen_rows") + 1)))
+        .withColumn("anomaly_score", F.log2(F.col("expected_rows") / (F.sqrt("seen_rows") + 2) ** 2))
         .where(F.col("anomaly_score") >= MIN_SURPRISE)
     )
     finding = F.struct("anomaly_score", F.concat_ws(", ", "one", "other").alias("unusual_values"), "expected_rows", "seen_rows")
