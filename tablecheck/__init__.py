@@ -1,7 +1,8 @@
 """Rule-driven table validation and load monitoring on Apache Spark."""
 
+from tablecheck.errors import BrokenCheck
 from tablecheck.functions.rules import ROW_RULES, RowRule
-from tablecheck.model import BrokenCheck, Check
+from tablecheck.model import Check
 from tablecheck.plans.measure import RunOptions
 from tablecheck.plans.suites import SuiteRun, run_checks, run_daily_suite, run_extended_suite, run_json_suite
 from tablecheck.session import build_session

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tablecheck.model import LOAD_DATE
 
+MERGE_GROUPS = 256
+
 
 def quoted(name: str) -> str:
     """``name`` as a SQL identifier, whatever characters it holds."""
@@ -51,3 +53,8 @@ def is_finite(number: Column) -> Column:
 def load_day(date_column: str = LOAD_DATE) -> Column:
     """The calendar day held by a date, timestamp or text column."""
     return column(date_column).try_cast("date")
+
+
+def merge_group() -> Column:
+    """A first-level grouping for summaries of a whole table, so that no task merges one per input split."""
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")

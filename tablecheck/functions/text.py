@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 # What counts as a number or a date in a text column. Spark's casts alone accept much more.
 _NUMBER = r" *[+-]?[0-9]+(?:\.[0-9]+)? *"
-_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+# A failing cast costs an exception inside Spark, so only 29 February is left for it to judge.
+_DATE = r"[0-9]{4}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9])|(?:0[13-9]|1[0-2])-30|(?:0[13578]|1[02])-31)"
 
 _QUOTES_AND_ESCAPES = re.compile(r"\\Q.*?\\E|\\[^Q]", re.DOTALL)
 

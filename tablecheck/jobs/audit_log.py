@@ -54,6 +54,16 @@ def error_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_log.error_digest(_records(spark, data_dir))
 
 
+def duplicate_breach_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every breached duplicate check with its key, repeated groups, fraction and threshold."""
+    return audit_log.duplicate_breaches(_records(spark, data_dir))
+
+
+def check_run_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the compute time that each check has used and what it found, to spot costly idle checks."""
+    return audit_log.check_run_costs(_records(spark, data_dir))
+
+
 def top_offending_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mine the stored samples for the three bad values that turn up most often in each column."""
     return audit_log.top_offending_values(_records(spark, data_dir), places=3)

@@ -25,3 +25,9 @@ def late_rows_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recheck the load days that received rows after their daily run, and show which verdicts change."""
     warehouse = Warehouse(spark, data_dir)
     return breakdown.late_rows_recheck(warehouse.read("stock_moves"), warehouse.row_checks("stock_moves"), "loaded_at")
+
+
+def redundant_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many bad rows only one check finds, and which checks another one makes superfluous."""
+    warehouse = Warehouse(spark, data_dir)
+    return breakdown.redundant_checks(warehouse.read("stock_moves"), warehouse.row_checks("stock_moves"))

@@ -1,4 +1,4 @@
-"""Checking stock moves against their parents, their master data and each other."""
+"""Checking moves and order lines against their parents, their master data and each other."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +47,14 @@ def over_receipt_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordered.join(received, "po_line_id").where("received_qty > ordered_qty")
 
 
+def order_vendor_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the order lines that name another vendor than most lines of the same order do."""
+    lines = Warehouse(spark, data_dir).read("purchase_lines").where(~is_blank(F.col("ponum")))
+    shown = lines.select("po_line_id", "ponum", "line_no", "load_date", "vendor_code")
+    dissenting = integrity.dissenting_rows(shown, ["ponum"], "vendor_code")
+    return dissenting.withColumnRenamed("usual_value", "usual_vendor")
+
+
 def lot_number_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the moves without a lot number whose item was tracked by lot on their load day."""
     warehouse = Warehouse(spark, data_dir)

@@ -30,6 +30,16 @@ def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.distribution_drift(moves, ["move_type", "currency", "storeroom_id"], baseline_days=7)
 
 
+def null_rate_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the load days on which any column, checked or not, had twice the nulls of the week before."""
+    return union_all(
+        profiling.null_rate_jumps(rows, baseline_days=7, factor=2, min_rows=10).select(
+            F.lit(name).alias("table_name"), "*"
+        )
+        for name, rows in Warehouse(spark, data_dir).targets().items()
+    )
+
+
 def minimal_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the smallest column sets that tell nine in ten order lines apart, as keys for duplicate checks."""
     candidates = ["po_line_id", "ponum", "line_no", "itemnum", "vendor_code", "load_date"]

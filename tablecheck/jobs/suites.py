@@ -13,11 +13,12 @@ from tablecheck.functions.json_text import decoded_string
 from tablecheck.functions.rules import ROW_RULES, RowRule
 from tablecheck.jobs.warehouse import CATALOG_FILE, RUN_DATE, Warehouse, output_folder
 from tablecheck.model import Check
-from tablecheck.operators.row_checks import RowChecks, check_metrics, threshold_verdict
+from tablecheck.operators import row_checks
 from tablecheck.plans import suites
 from tablecheck.plans.measure import RunOptions
-from tablecheck.plans.targets import bind_targets, checks_by_table
+from tablecheck.plans.targets import checks_by_table, working_row_checks
 from tablecheck.sources.config import ControlTables, append_results
+from tablecheck.sources.frames import union_all
 from tablecheck.sources.suite_files import write_documents
 
 COUNTS = ["total_record_count", "failed_record_count"]
@@ -74,7 +75,8 @@ def append_result_records(
     audit_log = ControlTables(spark, output_folder(spark, out_dir)).results
     if not audit_log.exists():
         audit_log.replace(warehouse.read("check_results"))
-    run = suites.run_checks(warehouse, warehouse.row_checks("stock_moves").checks, RunOptions(run_date))
+    checks = working_row_checks(warehouse, warehouse.active_checks("stock_moves"))
+    run = suites.run_checks(warehouse, checks, RunOptions(run_date))
     append_results(run.records, audit_log)
     return audit_log.read().where(F.col("query_id").startswith(run.run_id))
 
@@ -88,8 +90,7 @@ def resume_suite_run(
     stored, and the third finds nothing to do. Returns each verdict with the attempt that stored it.
     """
     warehouse, path = Warehouse(spark, data_dir), f"{output_folder(spark, out_dir)}/run_records"
-    with_row_rule = [check for check in warehouse.active_checks() if check.rule_type in ROW_RULES]
-    checks = [check for target in bind_targets(warehouse, with_row_rule) for check in target.row_checks]
+    checks = working_row_checks(warehouse, warehouse.active_checks())
     first_table = checks_by_table(warehouse, checks).get("item_master", [])
     for number, reached in enumerate([first_table, checks, checks], start=1):
         run = suites.ResumableRun(spark, path, RunOptions(run_date))
@@ -120,6 +121,16 @@ def backfill_suite(
     return suites.backfill(warehouse, warehouse.active_checks(), f"{output_folder(spark, out_dir)}/daily_verdicts", days)
 
 
+def check_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every row check on all rows ever loaded into its target, in one scan per table."""
+    warehouse = Warehouse(spark, data_dir)
+    metrics = union_all(
+        row_checks.check_metrics(rows, warehouse.row_checks(name)).withColumn("table_name", F.lit(name))
+        for name, rows in warehouse.targets().items()
+    )
+    return row_checks.threshold_verdict(metrics).select("check_id", "table_name", *VERDICT)
+
+
 def custom_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each load day's currencies with a rule type of the caller's own, beside a built-in one."""
     allowed_values = RowRule(
@@ -132,9 +143,10 @@ def custom_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
         Check(1, model.NULL_CHECK, column_names="currency", threshold=0.01),
     ]
     moves = Warehouse(spark, data_dir).read("stock_moves").where("load_date IS NOT NULL")
-    compiled = RowChecks(checks, moves.schema, load_day(), {**ROW_RULES, "ALLOWED_VALUES_CHECK": allowed_values})
+    rules = {**ROW_RULES, "ALLOWED_VALUES_CHECK": allowed_values}
+    compiled = row_checks.RowChecks(checks, moves.schema, load_day(), rules)
     rule_type = F.lit([check.rule_type for check in checks])[F.col("check_id")].alias("rule_type")
-    verdicts = threshold_verdict(check_metrics(moves, compiled, ["load_date"]))
+    verdicts = row_checks.threshold_verdict(row_checks.check_metrics(moves, compiled, ["load_date"]))
     return verdicts.select(rule_type, "load_date", *COUNTS, "failure_percentage", "rule_status")
 
 

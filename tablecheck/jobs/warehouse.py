@@ -2,13 +2,15 @@
 
 import logging
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablecheck.functions.columns import load_day
 from tablecheck.model import Check
 from tablecheck.operators.ordered import latest_per_key
 from tablecheck.operators.row_checks import RowChecks
-from tablecheck.plans.targets import row_checks_of
+from tablecheck.plans.targets import checks_by_table, working_row_checks
 from tablecheck.sources.config import load_active_checks
 from tablecheck.sources.scratch import new_folder
 from tablecheck.sources.tables import ParquetFolder
@@ -46,12 +48,18 @@ class Warehouse(ParquetFolder):
     def targets(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in TARGETS}
 
-    def active_checks(self) -> list[Check]:
+    def active_checks(self, name: str | None = None) -> list[Check]:
+        """The active checks of one target, or of all."""
+        return self._active if name is None else checks_by_table(self, self._active).get(name, [])
+
+    @cached_property
+    def _active(self) -> list[Check]:
         return load_active_checks(self.read("check_config"), self.read("rule_catalog"))
 
     def row_checks(self, name: str, severity: str | None = None) -> RowChecks:
-        """A target's active, unbroken row checks, or only those of one severity."""
-        return row_checks_of(self, [c for c in self.active_checks() if severity in (None, c.severity)], name)
+        """A target's working row checks, or those of one severity. A row's load day is its run date."""
+        chosen = [check for check in self.active_checks(name) if severity in (None, check.severity)]
+        return RowChecks(working_row_checks(self, chosen), self.read(name).schema, load_day())
 
     def current_moves(self, *columns: str) -> DataFrame:
         """One row per ``move_id``, with ``columns`` as last delivered."""

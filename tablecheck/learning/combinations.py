@@ -26,17 +26,20 @@ def unusual_combinations(rows: DataFrame, row_id: str, features: Mapping[str, Co
     pair as ``unusual_values`` with its ``expected_rows`` and ``seen_rows``. Rows are first counted
     by their profile of all feature values, and only the profiles are split into pairs.
     """
-    labels = [F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in features.items()]
-    profiled = stage(rows.select(row_id, F.array(*labels).alias("profile")).withColumn("profile_id", F.xxhash64("profile")))
+    # xxhash64 skips nulls, so their positions are hashed too.
+    profile_id = F.xxhash64(*features, *(F.col(name).isNull() for name in features))
+    profiled = stage(rows.select(row_id, *(value.alias(name) for name, value in features.items())).withColumn("profile_id", profile_id))
     row_count = profiled.count()
-    profiles = stage(profiled.groupBy("profile_id", "profile").count())
+    labels = {name: F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in features}
+    profiles = stage(profiled.groupBy("profile_id", *features).count().withColumns(labels))
 
-    profile = F.col("profile")
-    pairings = [F.struct(profile[i].alias("one"), profile[j].alias("other")) for i, j in combinations(range(len(labels)), 2)]
+    pairings = [F.struct(F.col(a).alias("one"), F.col(b).alias("other")) for a, b in combinations(features, 2)]
     # The profiles are few bytes but much work, so they are spread wider than their size suggests.
-    pairs = profiles.repartition(shuffle_partitions(rows), "profile_id").select("profile_id", "count", F.inline(F.array(*pairings)))
+    spread = profiles.repartition(shuffle_partitions(rows), "profile_id")
+    pairs = spread.select("profile_id", "count", F.inline(F.array(*pairings)))
 
-    shares = profiles.select(F.explode(profile).alias("label"), "count").groupBy("label").agg(F.sum("count") / row_count)
+    values = profiles.select(F.explode(F.array(*features)).alias("label"), "count")
+    shares = values.groupBy("label").agg(F.sum("count") / row_count)
     surprises = stage(
         pairs.groupBy("one", "other")
         .agg(F.sum("count").alias("seen_rows"))

@@ -1,7 +1,6 @@
-"""What a check is, and the words used for rule types, verdicts and defects."""
+"""What a check is, and the words used for rule types and verdicts."""
 
 from dataclasses import dataclass
-from enum import StrEnum
 
 NULL_CHECK = "NULL_CHECK"
 RANGE_CHECK = "RANGE_CHECK"
@@ -21,6 +20,8 @@ ERROR = "ERROR"
 
 HIGH = "HIGH"
 
+DUPLICATE_BREACH = "DUPLICATE_THRESHOLD_BREACH"
+
 LOAD_DATE = "load_date"
 SAMPLE_SIZE = 5
 
@@ -59,31 +60,3 @@ class Check:
         if self.rule_type == DUPLICATE_CHECK and self.column_names is not None:
             return tuple(self.column_names.split(","))
         return (self.column_names,)
-
-
-class Finding(StrEnum):
-    """Why a configured check does not run, in the order in which the reasons are tried."""
-
-    INACTIVE = "INACTIVE"
-    UNKNOWN_RULE = "UNKNOWN_RULE"
-    UNSUPPORTED_TYPE = "UNSUPPORTED_TYPE"
-    MISSING_TABLE = "MISSING_TABLE"
-    MISSING_COLUMN = "MISSING_COLUMN"
-    MISSING_PARAMETER = "MISSING_PARAMETER"
-    WRONG_COLUMN_TYPE = "WRONG_COLUMN_TYPE"
-    BAD_PATTERN = "BAD_PATTERN"
-    BAD_SQL = "BAD_SQL"
-    OK = "OK"
-
-
-class BrokenCheck(ValueError):
-    """A check that cannot run as configured."""
-
-    def __init__(self, finding: Finding, detail: str):
-        super().__init__(f"{finding}: {detail}")
-        self.finding = finding
-
-
-def first_line(error: Exception) -> str:
-    """An error's message without the plan or stack trace that Spark appends."""
-    return str(error).strip().partition("\n")[0] or type(error).__name__

@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecheck.functions.json_text import decoded_string, member_values
-from tablecheck.model import ERROR, FAIL, HIGH, PASS
+from tablecheck import schemas
+from tablecheck.functions.json_text import decoded_string, member_values, parsed_whole
+from tablecheck.model import DUPLICATE_BREACH, ERROR, FAIL, HIGH, PASS
 from tablecheck.operators.ordered import first_per_key, latest_per_key
 from tablecheck.operators.skew import lookup_join
 from tablecheck.operators.volume import TABLE_DAY, daily_counts
@@ -54,7 +55,7 @@ def run_report(records: DataFrame) -> DataFrame:
 
 def compacted(records: DataFrame) -> DataFrame:
     """Every record once, with its ``run_date``, arranged so that a day is written as few, even files."""
-    return records.dropDuplicates(["query_id"]).select("*", run_date()).hint("rebalance", "run_date")
+    return records.distinct().select("*", run_date()).hint("rebalance", "run_date")
 
 
 def daily_scorecard(records: DataFrame) -> DataFrame:
@@ -111,6 +112,35 @@ def error_digest(records: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_breaches(records: DataFrame) -> DataFrame:
+    """Every recorded breach of a duplicate check once, with the details of its message as columns."""
+    mentioning = records.where(F.col("error_message").contains(DUPLICATE_BREACH))
+    detail = parsed_whole(F.col("error_message"), f"STRUCT<{schemas.BREACH_DETAIL}>")
+    return (
+        each_once(mentioning, "source_location", run_date(), F.inline(F.array(detail)))
+        .where(F.col("reason") == DUPLICATE_BREACH)
+        .drop("reason")
+    )
+
+
+def check_run_costs(records: DataFrame) -> DataFrame:
+    """Per series: its runs, the rows and seconds they took, and the seconds spent per failure found."""
+    # Summed as decimals, so that the total does not depend on the order of the records.
+    seconds = F.sum(F.col("execution_duration_sec").cast("decimal(18,6)")).cast("double")
+    return (
+        each_once(records, *SERIES, "rule_status", "total_record_count", "execution_duration_sec")
+        .groupBy(SERIES)
+        .agg(
+            F.count("*").alias("run_count"),
+            F.count_if(has_status(FAIL)).alias("fail_count"),
+            F.sum("total_record_count").alias("rows_checked"),
+            seconds.alias("total_sec"),
+            F.max("execution_duration_sec").alias("slowest_sec"),
+        )
+        .withColumn("sec_per_failure", F.try_divide("total_sec", "fail_count"))
+    )
+
+
 def top_offending_values(records: DataFrame, places: int) -> DataFrame:
     """Per table and checked column, the values seen most often in the stored samples; null is one too."""
     checked = ["source_location", "column_name"]

@@ -72,6 +72,39 @@ def failure_hotspots(rows: DataFrame, checks: RowChecks, dimensions: Sequence[st
     )
 
 
+def redundant_checks(rows: DataFrame, checks: RowChecks) -> DataFrame:
+    """Per violated check: its violations, those that no other check finds, and the checks that find them all.
+
+    Columns: ``check_id``, ``failed_record_count``, ``sole_failed_count`` and ``covered_by``. Rows
+    are counted per set of violated checks, so all later work is sized by the suite, not the table.
+    """
+    is_own = F.col("other_id") == F.col("check_id")
+    failed = F.max("shared")
+    return (
+        rows.groupBy(checks.violated_ids().alias("ids"))
+        .count()
+        .withColumn("check_id", F.explode_outer("ids"))
+        .withColumn("other_id", F.explode_outer("ids"))
+        .where("check_id IS NOT NULL")
+        .groupBy("check_id", "other_id")
+        .agg(
+            F.sum("count").alias("shared"),
+            F.sum(F.when(F.size("ids") == 1, F.col("count")).otherwise(0)).alias("alone"),
+        )
+        .groupBy("check_id")
+        .agg(
+            failed.alias("failed_record_count"),
+            F.sum("alone").alias("sole_failed_count"),
+            F.sort_array(F.collect_list(F.when(~is_own, F.struct("other_id", "shared")))).alias("others"),
+        )
+        .withColumn(
+            "covered_by",
+            F.filter("others", lambda other: other["shared"] == F.col("failed_record_count"))["other_id"],
+        )
+        .drop("others")
+    )
+
+
 def is_late(arrival: str) -> Column:
     """True if the row arrived on a calendar day after its load day, and so missed that day's run."""
     return F.coalesce(F.to_date(arrival) > F.col(LOAD_DATE), F.lit(False))

@@ -42,24 +42,48 @@ def where_master_holds(
     """The rows whose master data met ``condition`` on their load day, with its ``master_load_date``.
 
     A row's master data are the rows of its key with the latest load day not after its own; one
-    of them must meet the condition. A key's history is reduced to one entry per day, so every
-    row meets a single lookup row that is no longer than the calendar.
+    of them must meet the condition. Both sides are reduced to one entry per key and day, the
+    master's entries are carried forward in a window no longer than the calendar, and the rows
+    then find their own entry by equality.
     """
-    day = load_day(date_column)
-    usable = all_present(key) & day.isNotNull()
-    entry = F.struct(day.alias("day"), F.coalesce(condition, F.lit(False)).alias("holds"))
-    histories = (
-        master.where(usable)
-        .groupBy(*map(column, key))
-        .agg(F.collect_set(entry).alias("_history"))
-        .where(F.array_contains("_history.holds", True))
+    key_day = [*key, "_day"]
+    dated, versions = (
+        side.withColumn("_day", load_day(date_column)).where(all_present(key_day)) for side in (rows, master)
     )
-    current = F.array_max(F.filter("_history", lambda version: version["day"] <= day))
-    return (
-        lookup_join(rows.where(usable), histories, key)
-        .where(current["holds"])
-        .select(*map(column, rows.columns), current["day"].alias("master_load_date"))
+    asked = dated.select(*key_day, F.lit(None).alias("_holds"), F.lit(True).alias("_asked"))
+    known = versions.select(*key_day, F.coalesce(condition, F.lit(False)), F.lit(False))
+    so_far = Window.partitionBy(*key).orderBy("_day")
+    answers = (
+        asked.union(known)
+        .groupBy(key_day)
+        .agg(F.max("_holds").alias("_holds"), F.max("_asked").alias("_asked"))
+        .withColumn("master_load_date", F.max(F.when(F.col("_holds").isNotNull(), F.col("_day"))).over(so_far))
+        .withColumn("_holds", F.last("_holds", ignorenulls=True).over(so_far))
+        .where("_asked AND _holds")
+    )
+    return lookup_join(dated, answers, key_day).select(*map(column, rows.columns), "master_load_date")
+
+
+def dissenting_rows(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    """Where ``key`` should determine column ``name``: the rows that differ from their key's majority.
+
+    ``usual_value``, ``usual_rows`` and ``key_rows`` are added. Nulls take no part, and a key is
+    judged only if more than half of its rows agree.
+    """
+    filled = rows.where(all_present([*key, name]))
+    disputed = (
+        filled.groupBy(*key, name)
+        .agg(F.count("*").alias("_rows"))
+        .groupBy(*key)
+        .agg(
+            F.max_by(column(name), "_rows").alias("usual_value"),
+            F.max("_rows").alias("usual_rows"),
+            F.sum("_rows").alias("key_rows"),
+        )
+        .where("usual_rows < key_rows AND 2 * usual_rows > key_rows")
     )
+    dissenting = lookup_join(filled, disputed, key).where(column(name) != F.col("usual_value"))
+    return dissenting.select(*map(column, rows.columns), "usual_value", "usual_rows", "key_rows")
 
 
 def chain_outcomes(rows: DataFrame, key: str, parent_key: str) -> DataFrame:
@@ -111,8 +135,8 @@ def sequence_gaps(rows: DataFrame, name: str) -> DataFrame:
 
     Columns: ``first_missing``, ``last_missing`` and ``missing_count``. Values are packed into
     64-bit words before the shuffle and unpacked to runs after it. Gaps are then found inside
-    blocks of 2^22 values, between those inside blocks of 2^44, and between the last. So no sort
-    sees more than about four million rows, however the values are spread.
+    blocks of 2^16 values, between those inside blocks of 2^32, and so on. So no window holds more
+    than 65,536 rows, however the values are spread.
     """
     value = column(name).cast("long")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), value.bitwiseAND(63).cast("int"))
@@ -128,8 +152,8 @@ def sequence_gaps(rows: DataFrame, name: str) -> DataFrame:
     spans = words.select("base", F.inline(runs)).selectExpr("base + first AS first", "base + last AS last")
 
     neighbours = []
-    for block in (F.shiftright("first", 22), F.shiftright("first", 44), F.col("first").bitwiseAND(0)):
-        blocked = spans.withColumn("block", block)
+    for high_bits in (-(2**16), -(2**32), -(2**48), 0):
+        blocked = spans.withColumn("block", F.col("first").bitwiseAND(high_bits))
         following = F.lead("first").over(Window.partitionBy("block").orderBy("first"))
         neighbours.append(blocked.select("last", following.alias("following")))
         spans = blocked.groupBy("block").agg(F.min("first").alias("first"), F.max("last").alias("last"))

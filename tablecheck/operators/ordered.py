@@ -19,25 +19,24 @@ _EARLIER = (Window.unboundedPreceding, -1)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's last row by ``order``, nulls first. Every task keeps one row per key before the shuffle."""
-    payload = F.struct(*(column(name) for name in rows.columns if name not in keys))
-    latest = F.max_by(payload, F.struct(*map(column, order))).alias("_latest")
-    grouped = rows.groupBy(*map(column, keys)).agg(latest)
-    return grouped.select(*map(column, keys), "_latest.*").select(*map(column, rows.columns))
-
-
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, numbered: str = "place"
 ) -> DataFrame:
     """Each key's first ``count`` rows by ``order``, numbered from 1.
 
-    For a ``count`` up to 1000, Spark applies the limit in every task before the shuffle too.
+    For a ``count`` up to 1000, Spark also applies the limit in every task before the shuffle (a
+    partial ``WindowGroupLimit``), so a hot key's rows never gather in one place.
     """
     place = F.row_number().over(Window.partitionBy(*map(column, keys)).orderBy(*order))
     return rows.withColumn(numbered, place).where(column(numbered) <= count)
 
 
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's last row by ``order``, null counting as earliest. A task sends on one row per key."""
+    newest_first = [column(name).desc_nulls_last() for name in order]
+    return first_per_key(rows, keys, newest_first, 1, "_place").drop("_place")
+
+
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column, name: str
 ) -> DataFrame:

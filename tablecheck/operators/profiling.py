@@ -3,7 +3,7 @@
 from collections.abc import Collection, Iterable, Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,13 +27,39 @@ def as_text_cells(names: Iterable[str]) -> Column:
     return F.inline(F.array(*cells))
 
 
-def null_counts(rows: DataFrame) -> DataFrame:
-    """``column_name`` and ``null_rows`` for every column."""
+def null_counts(rows: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
+    """``by``, ``row_count``, ``column_name`` and ``null_rows`` for every group and column, from one scan."""
     counts = [
         F.struct(F.lit(name).alias("column_name"), F.count_if(column(name).isNull()).alias("null_rows"))
         for name in rows.columns
     ]
-    return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    counted = rows.groupBy(*by).agg(F.count("*").alias("row_count"), F.array(*counts).alias("counts"))
+    return counted.select("*", F.inline("counts")).drop("counts")
+
+
+def null_rate_jumps(
+    rows: DataFrame, baseline_days: int, factor: float, min_rows: int, date_column: str = LOAD_DATE
+) -> DataFrame:
+    """The columns and load days with over ``factor`` times the share of nulls of the pooled days before.
+
+    A day needs rows in its baseline and at least ``min_rows`` nulls. ``null_fraction`` and
+    ``baseline_fraction`` are the two shares.
+    """
+    before = Window.partitionBy("column_name").orderBy(F.unix_date("load_date")).rangeBetween(-baseline_days, -1)
+    day = load_day(date_column)
+    return (
+        null_counts(rows.where(day.isNotNull()), [day.alias("load_date")])
+        .select(
+            "column_name",
+            "load_date",
+            "row_count",
+            "null_rows",
+            (F.col("null_rows") / F.col("row_count")).alias("null_fraction"),
+            (F.sum("null_rows").over(before) / F.sum("row_count").over(before)).alias("baseline_fraction"),
+        )
+        .where(F.col("null_rows") >= min_rows)
+        .where(F.col("null_fraction") > F.col("baseline_fraction") * factor)
+    )
 
 
 def column_profile(rows: DataFrame) -> DataFrame:

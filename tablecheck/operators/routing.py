@@ -85,9 +85,12 @@ class CurrentRows:
 
     The key must be an integer. Rows are stored by ranges of ``keys_per_range`` keys, so a batch of
     running numbers rewrites only the few ranges it touches and not the table. The ranges wrap
-    around after ``ranges``, which bounds the number of folders for scattered keys.
+    around, which bounds the number of folders for scattered keys.
     """
 
+    RANGES = 4096
+    FILES_PER_RANGE = 64
+
     def __init__(
         self,
         spark: SparkSession,
@@ -95,11 +98,11 @@ class CurrentRows:
         schema: StructType,
         key: str,
         order: Sequence[str],
-        keys_per_range: int = 2**26,
-        ranges: int = 1024,
+        keys_per_range: int = 2**24,
     ):
         self._key, self._order = key, order
-        self._key_range = F.pmod(F.expr(f"{quoted(key)} div {keys_per_range}"), F.lit(ranges))
+        self._key_range = F.pmod(F.expr(f"{quoted(key)} div {keys_per_range}"), F.lit(self.RANGES))
+        self._key_block = F.expr(f"{quoted(key)} div {max(keys_per_range // self.FILES_PER_RANGE, 1)}")
         self._current = _partitioned(spark, f"{folder}/current", schema, "key_range BIGINT")
         self.rejects = _partitioned(spark, f"{folder}/rejects", schema, "batch STRING")
 
@@ -107,17 +110,17 @@ class CurrentRows:
         return self._current.read().drop("key_range")
 
     def merge(self, batch: str, rows: DataFrame, checks: RowChecks) -> None:
-        """Upsert the batch's valid rows and store its rejects. Replaying it under its name changes nothing."""
+        """Upsert a batch's valid rows and store its rejects. A replay under the same name changes nothing."""
         is_valid = column(self._key).isNotNull() & ~checks.any_violated()
-        rejected = rows.where(~is_valid).withColumn("batch", F.lit(batch))
-        self.rejects.replace(rejected, [batch])
-        self._current.upsert(
-            rows.where(is_valid).withColumn("key_range", self._key_range),
-            # Without the rebalance, every task would write a small file into every range.
-            lambda stored, fresh: latest_per_key(stored.unionByName(fresh), [self._key], self._order).hint(
-                "rebalance", "key_range"
-            ),
-        )
+        self.rejects.replace(rows.where(~is_valid).withColumn("batch", F.lit(batch)), [batch])
+        self._current.upsert(rows.where(is_valid).withColumn("key_range", self._key_range), self._newest)
+
+    def _newest(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
+        # With the batch reduced first, no key has more than two rows. One shuffle by blocks of keys
+        # can then both bring the two together and lay out the files.
+        both = stored.unionByName(latest_per_key(fresh, [self._key], self._order))
+        blocked = both.withColumn("_block", self._key_block).repartition("_block")
+        return latest_per_key(blocked, ["key_range", "_block", self._key], self._order)
 
 
 def _partitioned(spark: SparkSession, path: str, schema: StructType, partition: str) -> VersionedTable:

@@ -1,7 +1,7 @@
 """Applying row rules to a table: one rule at a time, or a whole suite in a single scan."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tablecheck import model
+from tablecheck.errors import BrokenCheck, Finding
 from tablecheck.functions.columns import any_of, column
-from tablecheck.functions.json_text import row_json
 from tablecheck.functions.ratios import fraction, verdict
 from tablecheck.functions.rules import ROW_RULES, Rules, Subject
-from tablecheck.model import SAMPLE_SIZE, BrokenCheck, Check, Finding
-from tablecheck.operators.ordered import first_per_key
+from tablecheck.model import Check
 
 
 def find_field(schema: StructType, name: str | None) -> StructField:
@@ -80,7 +79,7 @@ class RowChecks:
         )
 
 
-def matching_ids(conditions: dict[int, Column]) -> Column:
+def matching_ids(conditions: Mapping[int, Column]) -> Column:
     """The ids whose condition is true, in the given order.
 
     Unlike ``array_compact``, which would have every condition interpreted, this is compiled.
@@ -113,25 +112,6 @@ def threshold_verdict(metrics: DataFrame) -> DataFrame:
     )
 
 
-def failed_sample(
-    rows: DataFrame,
-    conditions: dict[int, Column],
-    by: Sequence[str] = (),
-    order_by: Sequence[str] = (),
-    size: int = SAMPLE_SIZE,
-    upper_keys: bool = False,
-) -> DataFrame:
-    """The first violations of each check and group, from one scan and the same on every run.
-
-    Rows are ordered by ``order_by`` and then by their JSON text. Columns: ``by``, ``order_by``,
-    ``row_json``, ``check_id`` and ``sample_no``.
-    """
-    violations = rows.select("*", F.explode(matching_ids(conditions)).alias("_check_id")).select(
-        *by, *order_by, row_json(rows.columns, upper_keys).alias("row_json"), F.col("_check_id").alias("check_id")
-    )
-    return first_per_key(violations, ["check_id", *by], [*order_by, "row_json"], size, "sample_no")
-
-
 def violating_rows(
     rows: DataFrame, check: Check, run_date: date | None = None, rules: Rules = ROW_RULES
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecheck.functions.columns import all_of, all_present, column, is_finite, load_day
+from tablecheck.functions.columns import all_of, all_present, column, is_finite, load_day, merge_group
 from tablecheck.functions.ratios import drop_fraction
 from tablecheck.model import LOAD_DATE
 
@@ -15,7 +15,7 @@ PRECISE_SKETCH_BITS = 18
 DAILY_SKETCH_BITS = 14
 
 # Percentiles are off by at most one rank in this many.
-PERCENTILE_ACCURACY = 5000
+PERCENTILE_ACCURACY = 1000
 
 # The frequent-items sketch miscounts by less than 3.5 rows in this many.
 TRACKED_VALUES = 10_000
@@ -25,13 +25,6 @@ BLOOM_WORDS = 8
 BLOOM_KEYS_PER_BLOCK = 24
 MAX_BLOOM_BLOCKS = 1_000_000
 
-# Sketches of a whole table are merged in this many groups first, so no task reads one per input split.
-MERGE_GROUPS = 256
-
-
-def _merge_group() -> Column:
-    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
-
 
 def _key_sketch(key: Sequence[str], bits: int) -> Column:
     """A sketch of the distinct keys without a null. Hashing first admits any type, and empty text."""
@@ -40,7 +33,7 @@ def _key_sketch(key: Sequence[str], bits: int) -> Column:
 
 def duplicate_rates(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
     """Per key: the exact ``keyed_rows`` without a null, their ``distinct_estimate`` and ``surplus_fraction``."""
-    partial = rows.groupBy(_merge_group()).agg(
+    partial = rows.groupBy(merge_group()).agg(
         F.array(*(F.count_if(all_present(key)) for key in keys)).alias("rows"),
         F.array(*(_key_sketch(key, PRECISE_SKETCH_BITS) for key in keys)).alias("sketches"),
     )
@@ -120,7 +113,7 @@ def hot_keys(rows: DataFrame, name: str, share: float) -> DataFrame:
     return (
         rows.select(column(name).alias("value"))
         .where("value IS NOT NULL")
-        .groupBy(_merge_group())
+        .groupBy(merge_group())
         .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"))
         # One group instead of none: Spark cannot combine the sketches of an empty table.
         .groupBy(F.lit("all"))

@@ -11,6 +11,10 @@ PROBE_FRACTION = 0.01
 MIN_PROBE_HITS = 20
 MAX_HOT_KEYS = 1000
 
+# Salts are hashed to tasks, so it takes several per task to load all tasks evenly.
+SALTS_PER_TASK = 4
+MAX_SALTS = 16_384
+
 # Even if this many rows share one key, the task that gets them is not a slow one.
 SMALL_JOIN_ROWS = 200_000
 
@@ -40,13 +44,14 @@ def lookup_join(
     if row_count is not None and row_count <= SMALL_JOIN_ROWS:
         return rows.join(lookup, keys, how)
 
-    salts = shuffle_partitions(rows)
+    tasks = shuffle_partitions(rows)
     key_hash = _common_hash(rows, lookup, keys)
-    hot_hashes = _hot_hashes(rows, key_hash, salts)
+    hot_hashes = _hot_hashes(rows, key_hash, tasks)
     if not hot_hashes:
         return rows.join(lookup, keys, how)
 
     is_hot = key_hash.isin(hot_hashes)
+    salts = min(SALTS_PER_TASK * tasks, MAX_SALTS)
     salt = unused_name("salt", rows.columns + lookup.columns)
     # The input partition separates even identical rows, and is the same when a lost task is redone.
     salted = rows.withColumn(salt, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))

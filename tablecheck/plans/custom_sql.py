@@ -6,11 +6,10 @@ from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from datetime import date
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from tablecheck.errors import SPARK_ERRORS, BrokenCheck, Finding, first_line
 from tablecheck.functions.columns import quoted
-from tablecheck.model import BrokenCheck, Finding, first_line
 from tablecheck.sources.tables import TableSource
 
 _VIEWS_IN_USE = threading.Lock()
@@ -35,7 +34,7 @@ def custom_sql_check(
             if "info_name" in spark.sql(f"DESCRIBE QUERY {text}", arguments).columns:
                 raise BrokenCheck(Finding.BAD_SQL, "the text is not a query")
             return spark.sql(text, arguments)
-    except PySparkException as error:
+    except SPARK_ERRORS as error:
         raise BrokenCheck(Finding.BAD_SQL, f"not one valid read-only query: {first_line(error)}") from error
 
 

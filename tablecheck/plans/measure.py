@@ -1,8 +1,8 @@
 """Measuring the checks of bound targets: counts and samples, with failures kept to their own check.
 
-All row checks of a target share one scan for their counts and one for their samples. Each
-duplicate key and each custom query adds a Spark job, and those run side by side. Nothing leaves
-the cluster but a count and a few sample rows per check.
+All row checks of a target share one scan. Each duplicate key and each custom query adds a Spark
+job, and these run side by side. Samples are then read from the few files known to hold some.
+Nothing leaves the cluster but a count and a few sample rows per check.
 """
 
 import logging
@@ -10,18 +10,20 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date, datetime
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecheck.errors import first_line
 from tablecheck.functions.columns import all_present, column, unused_name
 from tablecheck.functions.json_text import row_json
 from tablecheck.functions.rules import ROW_RULES, Rules
-from tablecheck.model import LOAD_DATE, SAMPLE_SIZE, Check, first_line
+from tablecheck.model import LOAD_DATE, SAMPLE_SIZE, Check
 from tablecheck.operators.duplicates import duplicate_groups_check
-from tablecheck.operators.row_checks import RowChecks, failed_sample
+from tablecheck.operators.row_checks import RowChecks
+from tablecheck.operators.samples import failed_sample, locate_violations, source_file, total_and_examples
 from tablecheck.plans.targets import Target
 from tablecheck.sources.tables import scan_load_day
 
@@ -47,133 +49,161 @@ class RunOptions:
 
 @dataclass
 class Outcome:
-    """What was measured for one check. ``samples`` are JSON objects, and ``total`` is unset without a table."""
+    """What was measured for one check. ``samples`` are JSON objects. ``total`` needs a readable table."""
 
     check: Check
     total: int | None = None
     failed: int = 0
     samples: list[str] = field(default_factory=list)
     error: str | None = None
-    started: datetime | None = None
-    ended: datetime | None = None
+    started: datetime = field(default_factory=datetime.now)
+    ended: datetime = field(default_factory=datetime.now)
 
 
-def measure_targets(spark: SparkSession, targets: Sequence[Target], options: RunOptions) -> list[list[Outcome]]:
+def measure_targets(
+    spark: SparkSession, targets: Sequence[Target], options: RunOptions
+) -> list[list[Outcome]]:
     """The outcomes of each target's checks; none for a target that is skipped for want of rows."""
     return _side_by_side(spark, [_Measurement(target, options).run for target in targets])
 
 
+@dataclass(frozen=True)
+class _Lead:
+    """Where to look for a check's sample rows: what they satisfy, and which files hold some."""
+
+    condition: Column
+    files: Sequence[int]
+
+
 class _Measurement:
     """The measuring of one target. Every step records its results on the outcomes of its checks."""
 
     def __init__(self, target: Target, options: RunOptions):
         self.target = target
         self.options = options
-        self.total: int | None = None
         self.outcomes = {check: Outcome(check) for check in target.working_checks}
-        self.sample_conditions: dict[Check, Column] = {}
+        self.outcomes |= {check: Outcome(check, error=str(defect)) for check, defect in target.broken.items()}
+        self.leads: dict[Check, _Lead] = {}
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        if self.options.date_column is None:
+            return self.target.rows
+        return scan_load_day(self.target.rows, self.options.run_date, self.options.date_column)
 
     def run(self) -> list[Outcome]:
-        started = datetime.now()
-        if self.target.rows is not None:
-            self._attempt(self._count_rows, self.target.row_checks)
-            if self.total is None and self.target.row_checks:
-                self._attempt(self._count_rows, [])
-        if self.total == 0 and self.options.date_column is not None:
+        total = self._row_count()
+        if total == 0 and self.options.date_column is not None:
             log.warning("Skipping table %s: it has no rows for %s", self.target.name, self.options.run_date)
             return []
-        if self.total is not None:
-            self._count_keys_and_queries()
-            violated = [check for check in self.sample_conditions if self.outcomes[check].failed]
-            if violated:
-                self._attempt(self._sample_rows, violated)
-
-        outcomes = [*self.outcomes.values()]
-        outcomes += [Outcome(check, error=str(defect)) for check, defect in self.target.broken.items()]
-        for outcome in outcomes:
-            outcome.total = self.total
-            outcome.started, outcome.ended = outcome.started or started, outcome.ended or started
-            if self.total is None and outcome.error is None:
-                outcome.error = f"The rows of table {self.target.name} could not be counted"
+        if total is not None:
+            steps = [(self._count_row_checks, self.target.row_checks)]
+            steps += [(partial(self._count_key, key), own) for key, own in self.target.key_checks.items()]
+            steps += [(self._count_query, [check]) for check in self.target.query_checks]
+            _side_by_side(self.rows.sparkSession, [partial(self._attempt, *step) for step in steps])
+            self._attempt(self._take_samples, list(self.leads))
+        for outcome in self.outcomes.values():
+            outcome.total = total
             if outcome.error is not None:
                 log.warning("Check %s is broken: %s", outcome.check.check_id, outcome.error)
-        return outcomes
+        return list(self.outcomes.values())
 
-    @property
-    def rows(self) -> DataFrame:
-        if self.options.date_column is None:
-            return self.target.rows
-        return scan_load_day(self.target.rows, self.options.run_date, self.options.date_column)
+    def _row_count(self) -> int | None:
+        """The number of rows to check, which reads the date column at most; ``None`` if that fails."""
+        try:
+            return None if self.target.rows is None else self.rows.count()
+        except Exception as error:
+            self._record_error(self.target.working_checks, error)
+            return None
 
     def _attempt(self, step: Callable[[Sequence[Check]], None], checks: Sequence[Check]) -> None:
         """Run one step for all of ``checks``. If it fails, halve them until the culprits stand alone."""
-        started = datetime.now()
+        if not checks:
+            return
         try:
             step(checks)
         except Exception as error:
-            if len(checks) > 1:
+            if len(checks) == 1:
+                self._record_error(checks, error)
+            else:
                 self._attempt(step, checks[: len(checks) // 2])
                 self._attempt(step, checks[len(checks) // 2 :])
-                return
-            log.debug("A step on table %s failed", self.target.name, exc_info=True)
+        else:
             for check in checks:
-                self.outcomes[check] = Outcome(check, error=first_line(error))
+                self.outcomes[check].ended = datetime.now()
+
+    def _record_error(self, checks: Sequence[Check], error: Exception) -> None:
+        log.debug("A step on table %s failed", self.target.name, exc_info=error)
         for check in checks:
-            outcome = self.outcomes[check]
-            outcome.started, outcome.ended = outcome.started or started, datetime.now()
+            started = self.outcomes[check].started
+            self.outcomes[check] = Outcome(check, error=first_line(error), started=started)
 
-    def _count_rows(self, checks: Sequence[Check]) -> None:
-        compiled = RowChecks(checks, self.target.rows.schema, F.lit(self.options.run_date), self.options.rules)
-        counts = [F.count_if(compiled.conditions[check.check_id]) for check in checks]
-        self.total, *failed = self.rows.agg(F.count("*"), *counts).collect()[0]
-        for check, count in zip(checks, failed):
-            self.outcomes[check].failed = count
-            self.sample_conditions[check] = compiled.conditions[check.check_id]
+    def _start(self, checks: Sequence[Check]) -> None:
+        for check in checks:
+            self.outcomes[check].started = datetime.now()
 
-    def _count_keys_and_queries(self) -> None:
-        steps = [(partial(self._count_key, key), checks) for key, checks in self.target.key_checks.items()]
-        steps += [(self._count_query, [check]) for check in self.target.query_checks]
-        _side_by_side(self.target.rows.sparkSession, [partial(self._attempt, *step) for step in steps])
+    def _count_row_checks(self, checks: Sequence[Check]) -> None:
+        self._start(checks)
+        compiled = RowChecks(checks, self.rows.schema, F.lit(self.options.run_date), self.options.rules)
+        by_id = {check.check_id: check for check in checks}
+        for check_id, failed, files in locate_violations(self.rows, compiled).collect():
+            self.outcomes[by_id[check_id]].failed = failed
+            self.leads[by_id[check_id]] = _Lead(compiled.conditions[check_id], files)
 
     def _count_key(self, key: Sequence[str], checks: Sequence[Check]) -> None:
-        size = unused_name("count", key)
+        self._start(checks)
         if self.options.count_duplicate_rows:
-            # The rows are counted from their groups' sizes. The shared sample scan then finds
-            # those of the first few keys by hash, so the table is never joined to its keys.
-            key_hash = F.xxhash64(*map(column, key))
-            repeated = duplicate_groups_check(self.rows.where(all_present(key)), key, size)
-            failed, hashes = _total_and_first(repeated, column(size), key_hash)
-            for check in checks:
-                self.outcomes[check].failed = failed
-                self.sample_conditions[check] = all_present(key) & key_hash.isin(hashes)
+            failed, lead = self._rows_of_repeated_keys(key)
+            samples = []
+            if failed:
+                self.leads.update(dict.fromkeys(checks, lead))
         else:
-            repeated = duplicate_groups_check(self.rows, key, size)
-            failed, samples = _total_and_first(repeated, F.lit(1), row_json(repeated.columns, upper_keys=True))
-            for check in checks:
-                self.outcomes[check].failed, self.outcomes[check].samples = failed, samples
+            repeated = duplicate_groups_check(self.rows, key, unused_name("count", key))
+            failed, samples = _count_with_samples(repeated)
+        for check in checks:
+            self.outcomes[check].failed, self.outcomes[check].samples = failed, samples
+
+    def _rows_of_repeated_keys(self, key: Sequence[str]) -> tuple[int, _Lead]:
+        """Count the rows from the sizes of their groups, so the table is never joined to its own keys."""
+        parts, file = [column(name) for name in key], source_file(self.rows)
+        repeated = (
+            self.rows.where(all_present(key))
+            .groupBy(parts)
+            .agg(F.count("*").alias("_rows"), F.array(F.min(file), F.max(file)).alias("_files"))
+            .where("_rows > 1")
+        )
+        failed, keys = total_and_examples(repeated, F.col("_rows"), F.struct(F.xxhash64(*parts), "_files"))
+        has_such_key = all_present(key) & F.xxhash64(*parts).isin([key_hash for key_hash, _ in keys])
+        return failed, _Lead(has_such_key, [file for _, files in keys for file in files])
 
     def _count_query(self, checks: Sequence[Check]) -> None:
+        self._start(checks)
         for check in checks:
-            returned, names = self.target.query_checks[check], []
-            for name in returned.columns:
-                names.append(unused_name(name, names))
-            failed, samples = _total_and_first(returned.toDF(*names), F.lit(1), row_json(names, upper_keys=True))
-            self.outcomes[check].failed, self.outcomes[check].samples = failed, samples
+            outcome = self.outcomes[check]
+            outcome.failed, outcome.samples = _count_with_samples(self.target.query_checks[check])
+
+    def _take_samples(self, checks: Sequence[Check]) -> None:
+        files = {file for check in checks for file in self.leads[check].files}
+        self._sample_from(self.rows.where(source_file(self.rows).isin(files)), checks)
+        # The rows of one or two repeated keys can be spread too thinly for their leads.
+        outcomes = [self.outcomes[check] for check in checks]
+        if short := [own.check for own in outcomes if len(own.samples) < min(own.failed, SAMPLE_SIZE)]:
+            self._sample_from(self.rows, short)
+
+    def _sample_from(self, rows: DataFrame, checks: Sequence[Check]) -> None:
+        conditions = {check.check_id: self.leads[check].condition for check in checks}
+        found: dict[int, list[str]] = {check_id: [] for check_id in conditions}
+        for row in failed_sample(rows, conditions, upper_keys=True).collect():
+            found[row.check_id].append(row.row_json)
+        for check in checks:
+            self.outcomes[check].samples = sorted(found[check.check_id])
 
-    def _sample_rows(self, checks: Sequence[Check]) -> None:
-        by_id = {check.check_id: check for check in checks}
-        conditions = {number: self.sample_conditions[check] for number, check in by_id.items()}
-        sampled: list[Row] = failed_sample(self.rows, conditions, upper_keys=True).collect()
-        for row in sorted(sampled, key=lambda row: row.sample_no):
-            self.outcomes[by_id[row.check_id]].samples.append(row.row_json)
-
-
-def _total_and_first(rows: DataFrame, weight: Column, value: Column) -> tuple[int, list]:
-    """The sum of ``weight`` and the smallest few of ``value``, in one query so that both share a shuffle."""
-    total = rows.agg(F.coalesce(F.sum(weight), F.lit(0)).alias("total"))
-    first = rows.select(value.alias("value")).orderBy("value").limit(SAMPLE_SIZE)
-    found = total.unionByName(first, allowMissingColumns=True).collect()
-    return sum(row.total or 0 for row in found), sorted(row.value for row in found if row.total is None)
+
+def _count_with_samples(violations: DataFrame) -> tuple[int, list[str]]:
+    names: list[str] = []
+    for name in violations.columns:
+        names.append(unused_name(name, names))
+    return total_and_examples(violations.toDF(*names), F.lit(1), row_json(names, upper_keys=True))
 
 
 def _side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], object]]) -> list:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablecheck import schemas
 from tablecheck.functions.rules import rule_label
-from tablecheck.model import DUPLICATE_CHECK, ERROR, FAIL
+from tablecheck.model import DUPLICATE_BREACH, DUPLICATE_CHECK, ERROR, FAIL
 from tablecheck.operators.row_checks import threshold_verdict
 from tablecheck.plans.measure import Outcome, RunOptions
 from tablecheck.sources.frames import local_frame
@@ -19,7 +19,6 @@ CHECK_RECORD = f"check_id BIGINT, {schemas.AUDIT_RECORD}"
 
 WHOLE_TABLE_MODE = "SPARK"
 LOAD_DAY_MODE = "SPARK_INCREMENTAL"
-DUPLICATE_BREACH = "DUPLICATE_THRESHOLD_BREACH"
 
 
 def result_records(spark: SparkSession, outcomes: Iterable[Outcome], options: RunOptions, run_id: str) -> DataFrame:

@@ -5,25 +5,14 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import date
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecheck.functions.columns import load_day
+from tablecheck.errors import SPARK_ERRORS, BrokenCheck, Finding, first_line
 from tablecheck.functions.rules import ROW_RULES, Rules
-from tablecheck.model import (
-    CUSTOM_SQL,
-    DUPLICATE_CHECK,
-    LOAD_DATE,
-    REGEX_CHECK,
-    BrokenCheck,
-    Check,
-    Finding,
-    first_line,
-)
+from tablecheck.model import CUSTOM_SQL, DUPLICATE_CHECK, REGEX_CHECK, Check
 from tablecheck.operators.profiling import null_counts
-from tablecheck.operators.row_checks import RowChecks, checked_field, find_field
+from tablecheck.operators.row_checks import checked_field, find_field
 from tablecheck.plans.custom_sql import custom_sql_check
 from tablecheck.sources.frames import local_frame, union_all
 from tablecheck.sources.tables import TableSource
@@ -84,7 +73,7 @@ def bind_targets(
         target, why_missing = Target(name, None), "does not exist"
         try:
             target.rows = None if name is None else source.read(name)
-        except (PySparkException, Py4JJavaError) as error:
+        except SPARK_ERRORS as error:
             why_missing = f"cannot be read: {first_line(error)}"
         for check in own_checks:
             try:
@@ -99,16 +88,13 @@ def bind_targets(
     return targets
 
 
-def row_checks_of(
-    source: TableSource, checks: Iterable[Check], name: str, rules: Rules = ROW_RULES, date_column: str = LOAD_DATE
-) -> RowChecks:
-    """The unbroken row checks of the table located as ``name``, each row's load day being its run date."""
-    own = [check for check in checks_by_table(source, checks).get(name, []) if check.rule_type in rules]
+def working_row_checks(source: TableSource, checks: Iterable[Check], rules: Rules = ROW_RULES) -> list[Check]:
+    """Those of ``checks`` that have a row rule and are not broken. The broken ones are logged."""
     working = []
-    for target in bind_targets(source, own, rules=rules):
+    for target in bind_targets(source, [check for check in checks if check.rule_type in rules], rules=rules):
         target.report_broken()
         working += target.row_checks
-    return RowChecks(working, source.read(name).schema, load_day(date_column), rules)
+    return working
 
 
 def validate_config(source: TableSource, checks: Iterable[Check], rules: Rules = ROW_RULES) -> DataFrame:
@@ -180,5 +166,5 @@ def _require_valid_pattern(spark: SparkSession, pattern: str) -> None:
     """Have Spark compile the pattern, as its syntax is Java's and not Python's. This starts no job."""
     try:
         spark.sql("SELECT text RLIKE :pattern FROM VALUES ('') AS probe(text)", {"pattern": pattern}).collect()
-    except PySparkException as error:
+    except SPARK_ERRORS as error:
         raise BrokenCheck(Finding.BAD_PATTERN, f"'{pattern}' is not a valid regular expression") from error

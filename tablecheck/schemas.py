@@ -24,6 +24,12 @@ AUDIT_RECORD = """
     execution_mode STRING, created_timestamp TIMESTAMP_NTZ, updated_timestamp TIMESTAMP_NTZ
 """
 
+# The object in the error_message of a breached duplicate check.
+BREACH_DETAIL = """
+    reason STRING, columns_checked ARRAY<STRING>, duplicate_groups BIGINT, total_count BIGINT,
+    failure_percentage DOUBLE, threshold_allowed DOUBLE
+"""
+
 DAILY_VERDICT = """
     check_id BIGINT, load_date DATE, total_record_count BIGINT, failed_record_count BIGINT,
     failure_percentage DOUBLE, rule_status STRING

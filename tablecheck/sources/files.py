@@ -32,3 +32,7 @@ class SharedPath:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def remove_at_exit(self) -> None:
+        """Only for a scratch folder that this run has just made under a new, random name."""
+        self._files.deleteOnExit(self._path)

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablecheck.sources.files import SharedPath
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -36,8 +38,10 @@ def stage(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as a written table, which is what loops need.
 
     A checkpoint inherits the size estimate of the plan behind it, and repeated self-joins square
-    that estimate until planning stalls. A table is known by its true size.
+    that estimate until planning stalls. A table is known by its true size. It is removed when the
+    application ends.
     """
     path = new_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
+    SharedPath(rows.sparkSession, path).remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -5,6 +5,7 @@ import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tablecheck.functions.json_text import parsed_whole
 from tablecheck.model import MIN_LENGTH_CHECK, Check
 from tablecheck.sources.config import check_from_settings
 from tablecheck.sources.files import SharedPath
-from tablecheck.sources.frames import control_rows
+from tablecheck.sources.frames import control_rows, local_frame
 
 log = logging.getLogger(__name__)
 
@@ -34,10 +35,13 @@ class SuiteRule:
 
 def read_documents(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """``file_name`` and ``body`` of each file named by ``paths``, which may be folders or patterns."""
-    # Spark gives the name percent-encoded, and url_decode would read a plus sign as a space.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     files = spark.read.text(list(paths), wholetext=True)
-    return files.select(name.alias("file_name"), F.col("value").alias("body"))
+    documents = [(unquote(name), body) for name, body in control_rows(files.select("_metadata.file_name", "value"))]
+    # An empty file gives no row, and would go unreported.
+    listed = {unquote(path.rpartition("/")[2]) for path in files.inputFiles()}
+    documents += [(name, "") for name in listed - {name for name, _ in documents}]
+    rows = ({"file_name": name, "body": body} for name, body in documents)
+    return local_frame(spark, rows, "file_name STRING, body STRING")
 
 
 def write_documents(documents: DataFrame, folder: str) -> dict[str, str]:

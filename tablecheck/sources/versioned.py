@@ -46,8 +46,9 @@ class VersionedTable:
         """
         folder = self._folder(max(self._versions(), default=0) + 1)
         conform(rows, self.schema).write.parquet(folder, partitionBy=self.partition_by)
-        for value in partitions:
-            SharedPath(self.spark, f"{folder}/{self.partition_by}={quote(str(value), safe=' ')}").make_folder()
+        written = set(map(unquote, SharedPath(self.spark, folder).children()))
+        for emptied in {f"{self.partition_by}={value}" for value in partitions} - written:
+            SharedPath(self.spark, f"{folder}/{quote(emptied, safe='=')}").make_folder()
         SharedPath(self.spark, f"{folder}/{_COMMITTED}").create_file()
 
     def upsert(self, rows: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]) -> None:

@@ -1,5 +1,6 @@
 """Row checks and duplicate keys on a stream."""
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,10 @@ from tablecheck.streaming.monitor import ChangeLog, Monitor
 def verdict_monitor(rows: DataFrame, checks: RowChecks, folder: str) -> Monitor:
     """Keep the verdict of every check and load day current, however late a day's rows arrive.
 
-    The state is one row of counters per load day. They are only valid for the checks they were
-    counted with, so a changed set of checks needs a new ``folder``.
+    The state is one row of counters per load day. They only hold for the checks they were counted
+    with, so each set of checks gets a subfolder of its own, and a changed set counts afresh.
     """
+    folder = f"{folder}/checks-{hashlib.sha256(repr(checks.checks).encode()).hexdigest()[:16]}"
     stored = ChangeLog(rows.sparkSession, f"{folder}/verdicts", DAILY_VERDICT, ["check_id", LOAD_DATE])
     verdicts = threshold_verdict(check_metrics(rows.where(F.col(LOAD_DATE).isNotNull()), checks, [LOAD_DATE]))
     return Monitor(verdicts, folder, stored.upsert, stored.read)

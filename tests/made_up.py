@@ -37,7 +37,8 @@ SAMPLES = [
     "",
 ]
 MESSAGES = [None, '"Timeout 30 of 400"', ' "Timeout 7 of 8" ', '"say \\"\\u0031\\"\\n"', '""', '"cut', '"a" b', "12", "null"]
-MESSAGES += ['{"reason": "X"}', '["a"]', "plain 1"]
+MESSAGES += ['{"reason": "X"}', '["a"]', "plain 1", '"DUPLICATE_THRESHOLD_BREACH"']
+MESSAGES += ['{"reason": "DUPLICATE_THRESHOLD_BREACH", "columns_checked": ["A"], "total_count": 9}']
 
 
 def write_empty_warehouse(template: str, folder: Path) -> str:
@@ -109,7 +110,7 @@ def _move(rng, number):
     day = rng.choice(DAYS)
     # Two days are kept clean enough to pass the high-severity checks.
     dirty = day not in DAYS[:2]
-    move_id = _skewed(rng, 7, [*range(-70, 330), 2**22 - 1, 2**22, 2**44, 2**50, None, None])
+    move_id = _skewed(rng, 7, [*range(-70, 330), 2**16 - 1, 2**16, 2**22, 2**44, 2**50, None, None])
     costs = [0.0, -0.0, -1.0, 0.25, 1.0, 4.0, 16.0, 16.01, 900.0, 1e12, NAN, INF, -INF, None]
     return {
         "row_id": number * 7919 % 10_007,
@@ -122,7 +123,7 @@ def _move(rng, number):
         "line_cost": rng.choice([Decimal("4.00"), Decimal("-0.01"), Decimal("999999999999.99"), None]),
         "currency": _skewed(rng, "EUR", ["USD", "USD", "SEK", "eur"] + ["USD ", "", "€", None] * dirty),
         "gl_account": _skewed(rng, "6100-130-00", ["6200-110-01", "6100-130-00\n", "x6100-130-00", "６100-130-00", "", None]),
-        "lotnum": rng.choice(["L1", "", "  ", "\t", None]),
+        "lotnum": None if day == DAYS[5] else rng.choice(["L1", "", "  ", "\t", None]),
         "po_line_id": _skewed(rng, 3, [*range(90), *[None] * 20]),
         "ref_move_id": rng.choice([(move_id or 0) - 1] * 12 + [None, None, 7, move_id, rng.randrange(-90, 400)]),
         "memo": rng.choice([None, None, "", "ü" * 200, "x" * 201]),
