@@ -1,12 +1,13 @@
 """Reading and maintaining ``check_results``, the append-only audit log of earlier runs."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecheck import schemas
-from tablecheck.jobs.warehouse import Warehouse, output_folder
+from tablecheck.jobs.warehouse import Warehouse, batches_of_days, output_folder
 from tablecheck.operators import audit_log, trends
 from tablecheck.sources.versioned import VersionedTable
 
@@ -21,15 +22,16 @@ def daily_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_log.daily_scorecard(_records(spark, data_dir))
 
 
-def latest_check_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def latest_check_status(
+    spark: SparkSession, data_dir: str, *, batch_cuts: Sequence[date] = (date(2024, 2, 15),), out_dir: str | None = None
+) -> DataFrame:
     """Maintain ``check_status`` in ``out_dir``: each check's newest verdict and when it last passed.
 
-    The log is merged in two batches, by the day on which its records were appended.
+    Records are merged in batches by the day they were appended, a new one starting at each of ``batch_cuts``.
     """
     records = _records(spark, data_dir)
     status = trends.StoredCheckStatus(spark, f"{output_folder(spark, out_dir)}/check_status")
-    is_early = F.to_date("created_timestamp") < date(2024, 2, 15)
-    for in_batch in (is_early, ~is_early):
+    for in_batch in batches_of_days(F.to_date("created_timestamp"), batch_cuts).values():
         status.merge(records.where(in_batch))
     return status.read()
 
@@ -80,7 +82,7 @@ def passed_despite_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_log.passed_despite_drop(warehouse.read("check_results"), warehouse.read("volume_log"), kept_share=0.5)
 
 
-def compact_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def compact_results(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Rewrite the log by run day and without repeated records, as ``compacted_results`` in ``out_dir``.
 
     Returns each day's rows before and after, with control totals of what was stored.

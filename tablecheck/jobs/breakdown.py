@@ -17,8 +17,8 @@ def failure_rates_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
 def failure_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each check's three segments of day, storeroom and move type with the most violations beyond their share."""
     warehouse = Warehouse(spark, data_dir)
-    dimensions = ["load_date", "storeroom_id", "move_type"]
-    return breakdown.failure_hotspots(warehouse.read("stock_moves"), warehouse.row_checks("stock_moves"), dimensions, places=3)
+    moves, checks = warehouse.read("stock_moves"), warehouse.row_checks("stock_moves")
+    return breakdown.failure_hotspots(moves, checks, ["load_date", "storeroom_id", "move_type"], places=3)
 
 
 def late_rows_recheck(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tablecheck.sources.suite_files import flatten_suites, report_unparsable
 from tablecheck.sources.versioned import VersionedTable
 
 
-def store_checks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def store_checks(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Create or replace the rule catalog, the check configuration and an empty audit log in ``out_dir``.
 
     Returns the checks as stored, each with the catalog's ``rule_name``.
@@ -30,7 +30,7 @@ def validate_config(spark: SparkSession, data_dir: str) -> DataFrame:
     return targets.validate_config(warehouse, checks).drop("detail")
 
 
-def merge_json_checks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_json_checks(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Upsert the rules of the JSON suites into the check configuration, and show what changed.
 
     The configuration is stored as ``merged_check_config`` in ``out_dir``, and starts from ``check_config``.

@@ -36,8 +36,8 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find item numbers, in any table, that differ only in case, spacing or punctuation."""
-    warehouse = Warehouse(spark, data_dir)
-    return duplicates.spelling_variants(map(warehouse.read, ["item_master", "stock_moves", "purchase_lines"]), "itemnum")
+    tables = map(Warehouse(spark, data_dir).read, ["item_master", "stock_moves", "purchase_lines"])
+    return duplicates.spelling_variants(tables, "itemnum")
 
 
 def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

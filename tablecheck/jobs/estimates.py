@@ -19,7 +19,7 @@ def approx_duplicate_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_key_volume(
-    spark: SparkSession, data_dir: str, days: Sequence[date] | None = None, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, days: Sequence[date] | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Estimate the distinct items moved per day and trailing week, since resent rows can hide a drop.
 

@@ -20,18 +20,18 @@ from tablecheck.sources.scratch import checkpoint
 from tablecheck.sources.versioned import VersionedTable
 
 
-def learn_thresholds(spark: SparkSession, data_dir: str, test_from: date = date(2024, 2, 20)) -> DataFrame:
+def learn_thresholds(spark: SparkSession, data_dir: str, *, test_from: date = date(2024, 2, 20)) -> DataFrame:
     """Learn each check's threshold as the 90th percentile of its history, and count its alerts on later runs."""
     return trends.learn_thresholds(Warehouse(spark, data_dir).read("check_results"), test_from, percent=90, min_runs=10)
 
 
-def volume_forecast(spark: SparkSession, data_dir: str, test_from: date = date(2024, 2, 16)) -> DataFrame:
+def volume_forecast(spark: SparkSession, data_dir: str, *, test_from: date = date(2024, 2, 16)) -> DataFrame:
     """Forecast the later row counts of every table with four weeks of history, from its level and weekly rhythm."""
     return forecast_volumes(Warehouse(spark, data_dir).read("volume_log"), test_from, min_loads=28)
 
 
 def incident_classifier(
-    spark: SparkSession, data_dir: str, test_from: date = date(2024, 2, 1), out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, test_from: date = date(2024, 2, 1), out_dir: str | None = None
 ) -> DataFrame:
     """Learn from operators' earlier verdicts which volume changes are incidents, and score the later loads.
 
@@ -46,7 +46,7 @@ def incident_classifier(
 
 
 def suggest_check_suite(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """Learn checks with bounds, patterns and thresholds from the loads before the run date.
 

@@ -1,16 +1,17 @@
 """Keeping bad rows and bad load days of ``stock_moves`` away from its readers."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecheck.jobs.warehouse import DELIVERY_ORDER, Warehouse, output_folder
+from tablecheck.jobs.warehouse import DELIVERY_ORDER, Warehouse, batches_of_days, output_folder
 from tablecheck.model import HIGH
 from tablecheck.operators import routing
 
 
-def quarantine_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def quarantine_split(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Split the moves into clean and quarantined rows, stored as ``routed_moves`` in ``out_dir``.
 
     Returns the quarantine: each row's violated checks, and whether one of them is of high severity.
@@ -24,7 +25,7 @@ def quarantine_split(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return quarantined.select("row_id", "move_id", "load_date", "failed_check_ids", has_high)
 
 
-def publish_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def publish_gate(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Publish only the load days that pass every high-severity row check, and hold the others back.
 
     The rows go to ``published`` in ``out_dir``, and the checks that held a day back to ``gate_decisions``.
@@ -46,21 +47,21 @@ def publish_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     )
 
 
-def merge_valid_moves(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_valid_moves(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batch_cuts: Sequence[date] = (date(2024, 2, 15), date(2024, 2, 25)),
+    out_dir: str | None = None,
+) -> DataFrame:
     """Upsert the moves that pass every high-severity row check into a table with one row per move.
 
-    The rows are merged in three batches of load days. The table is ``current`` in ``out_dir``, and
-    the other rows go to ``rejects``.
+    The rows are merged in batches of load days, a new one starting at each of ``batch_cuts``. The
+    table is ``current`` in ``out_dir``, and the other rows go to ``rejects``.
     """
     warehouse = Warehouse(spark, data_dir)
     moves, checks = warehouse.read("stock_moves"), warehouse.row_checks("stock_moves", HIGH)
     current = routing.CurrentRows(spark, output_folder(spark, out_dir), moves.schema, "move_id", DELIVERY_ORDER)
-    day, second_from, second_to = F.col("load_date"), date(2024, 2, 15), date(2024, 2, 24)
-    batches = {
-        "early": day < second_from,
-        "middle": day.between(second_from, second_to),
-        "rest": (day > second_to) | day.isNull(),
-    }
-    for name, in_batch in batches.items():
+    for name, in_batch in batches_of_days(F.col("load_date"), batch_cuts).items():
         current.merge(name, moves.where(in_batch), checks)
     return current.read().select("move_id", "row_id", "itemnum", "quantity", "unit_cost", "loaded_at", "load_date")

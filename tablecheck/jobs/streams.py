@@ -13,14 +13,14 @@ from tablecheck.streaming.matching import unmatched_monitor
 from tablecheck.streaming.validation import duplicate_key_monitor, quarantine_monitor, verdict_monitor
 
 
-def stream_check_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_check_metrics(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Keep each load day's verdicts on ``stock_moves`` current while its rows stream in, late ones included."""
     warehouse, folder = Warehouse(spark, data_dir), f"{output_folder(spark, out_dir)}/check_metrics"
     moves = warehouse.stream("stock_moves", STOCK_MOVES)
     return verdict_monitor(moves, warehouse.row_checks("stock_moves"), folder).catch_up()
 
 
-def stream_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_quarantine(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Route each arriving order line to a clean or a quarantine table exactly once, and return the quarantine."""
     warehouse, folder = Warehouse(spark, data_dir), f"{output_folder(spark, out_dir)}/routed_lines"
     lines = warehouse.stream("purchase_lines", PURCHASE_LINES)
@@ -28,14 +28,14 @@ def stream_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
     return quarantined.select("po_line_id", "ponum", "line_no", "order_qty", "load_date", "failed_check_ids")
 
 
-def stream_duplicate_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_duplicate_keys(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Detect move numbers that arrive more than once, also when the copies are days apart."""
     moves = Warehouse(spark, data_dir).stream("stock_moves", STOCK_MOVES)
     folder = f"{output_folder(spark, out_dir)}/repeated_moves"
     return duplicate_key_monitor(moves, ["move_id"], "loaded_at", folder).catch_up()
 
 
-def stream_hourly_volume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_hourly_volume(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Compare the moves arriving per site and hour with the same hour yesterday, to catch a drop early."""
     warehouse, folder = Warehouse(spark, data_dir), f"{output_folder(spark, out_dir)}/hourly_volume"
     moves = warehouse.stream("stock_moves", STOCK_MOVES)
@@ -44,20 +44,20 @@ def stream_hourly_volume(spark: SparkSession, data_dir: str, out_dir: str | None
     return compared.selectExpr("site", "hour_start", "today_count AS row_count", "yesterday_count", "drop_fraction")
 
 
-def stream_silent_sources(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_silent_sources(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Report each period in which a storeroom sent no move for over six hours."""
     moves = Warehouse(spark, data_dir).stream("stock_moves", STOCK_MOVES)
     folder = f"{output_folder(spark, out_dir)}/silent_sources"
     return silence_monitor(moves, "storeroom_id", "loaded_at", timedelta(hours=6), folder).catch_up()
 
 
-def stream_failure_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_failure_alerts(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Follow the audit log, opening one alert after three bad verdicts in a row and closing it on recovery."""
     records = Warehouse(spark, data_dir).stream("check_results", schemas.AUDIT_RECORD)
     return alert_monitor(records, 3, f"{output_folder(spark, out_dir)}/failure_alerts").catch_up()
 
 
-def stream_unmatched_receipts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_unmatched_receipts(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Report the receipts whose order line was not loaded in the two weeks up to their own load day."""
     warehouse, folder = Warehouse(spark, data_dir), f"{output_folder(spark, out_dir)}/unmatched_receipts"
     moves = warehouse.stream("stock_moves", STOCK_MOVES)

@@ -26,7 +26,7 @@ VERDICT = [*COUNTS, "passed_record_count", "failure_percentage", "rule_status"]
 
 
 def run_daily_suite(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """Validate one load day of every configured table with the four basic rule types.
 
@@ -38,7 +38,7 @@ def run_daily_suite(
 
 
 def run_extended_suite(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """Validate one load day of every configured table with all eleven rule types.
 
@@ -50,7 +50,7 @@ def run_extended_suite(
     return _recorded(run, out_dir).select("check_id", "table_name", "rule_type", *VERDICT, error)
 
 
-def run_json_suite(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_json_suite(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Validate whole tables against the JSON suites kept in ``suite_files``.
 
     The documents are first written out as files, which stay as a record of what was run. Returns
@@ -65,7 +65,7 @@ def run_json_suite(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def append_result_records(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """Run one day's row checks on ``stock_moves`` and add their full audit records to the existing log.
 
@@ -82,7 +82,7 @@ def append_result_records(
 
 
 def resume_suite_run(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """Run one day's row checks in several attempts, so that each is recorded exactly once.
 
@@ -98,7 +98,7 @@ def resume_suite_run(
     return run.records().select("check_id", "attempt", *COUNTS, "rule_status")
 
 
-def events_daily_suite(spark: SparkSession, data_dir: str, run_date: date = date(2024, 1, 15)) -> DataFrame:
+def events_daily_suite(spark: SparkSession, data_dir: str, *, run_date: date = date(2024, 1, 15)) -> DataFrame:
     """Validate one day of ``events``, whose load day is that of a timestamp, with checks given in code."""
     checks = [
         Check(1, model.DUPLICATE_CHECK, "events", "user_id, event_type"),
@@ -111,14 +111,14 @@ def events_daily_suite(spark: SparkSession, data_dir: str, run_date: date = date
 
 
 def backfill_suite(
-    spark: SparkSession, data_dir: str, days: Sequence[date] | None = None, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, days: Sequence[date] | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Recheck every load day of every target, or only ``days``, as if the suite had run on each.
 
     Returns the verdicts stored in ``daily_verdicts``, where running a day again replaces only that day.
     """
-    warehouse = Warehouse(spark, data_dir)
-    return suites.backfill(warehouse, warehouse.active_checks(), f"{output_folder(spark, out_dir)}/daily_verdicts", days)
+    warehouse, path = Warehouse(spark, data_dir), f"{output_folder(spark, out_dir)}/daily_verdicts"
+    return suites.backfill(warehouse, warehouse.active_checks(), path, days)
 
 
 def check_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tablecheck.operators import breakdown, volume
 from tablecheck.sources.frames import union_all
 
 
-def volume_day_drop(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def volume_day_drop(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Compare each target's row count on the run date with the day before, to catch short or missing loads."""
     return union_all(
         volume.volume_day_drop(rows, run_date).select(F.lit(name).alias("table_name"), "*")
@@ -18,14 +18,14 @@ def volume_day_drop(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
     )
 
 
-def volume_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def volume_history(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Count every target's rows per load day, and store them as ``volume_history`` in ``out_dir``."""
     history = volume.StoredVolumeHistory(spark, f"{output_folder(spark, out_dir)}/volume_history")
     history.merge(volume.volume_history(Warehouse(spark, data_dir).targets()))
     return history.read()
 
 
-def merge_volume_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_volume_history(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Upsert the targets' fresh daily counts into the stored history, and show which counts changed.
 
     The history is ``volume_history`` in ``out_dir``, and starts from ``volume_log``.
@@ -57,7 +57,7 @@ def volume_weekday_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.weekday_anomalies(Warehouse(spark, data_dir).read("volume_log"), low=0.5, high=1.5)
 
 
-def missing_load_days(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def missing_load_days(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Find the stretches of days on which a monitored table logged no load, those still open included."""
     return volume.missing_load_days(Warehouse(spark, data_dir).read("volume_log"), run_date)
 

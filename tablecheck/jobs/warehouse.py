@@ -1,10 +1,12 @@
 """What the jobs know about the stores warehouse: its tables, their keys and its calendar."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablecheck.functions.columns import load_day
 from tablecheck.model import Check
@@ -71,6 +73,15 @@ class Warehouse(ParquetFolder):
         return counts.join(self.read("storerooms").select("storeroom_id", "site"), "storeroom_id", "left")
 
 
+def batches_of_days(day: Column, cuts: Sequence[date]) -> dict[str, Column]:
+    """Named conditions that split rows into batches, a new one starting at each cut. Null days go last."""
+    batches, from_last_cut = {}, F.lit(True)
+    for cut in sorted(set(cuts)):
+        batches[f"before-{cut}"] = from_last_cut & (day < cut)
+        from_last_cut = day >= cut
+    return {**batches, "rest": from_last_cut | day.isNull()}
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """The folder that a job stores its tables in: the caller's, or else a new one on shared storage."""
     folder = new_folder(spark, "output") if out_dir is None else str(out_dir).rstrip("/")

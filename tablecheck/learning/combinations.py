@@ -28,7 +28,8 @@ def unusual_combinations(rows: DataFrame, row_id: str, features: Mapping[str, Co
     """
     # xxhash64 skips nulls, so their positions are hashed too.
     profile_id = F.xxhash64(*features, *(F.col(name).isNull() for name in features))
-    profiled = stage(rows.select(row_id, *(value.alias(name) for name, value in features.items())).withColumn("profile_id", profile_id))
+    described = rows.select(row_id, *(value.alias(name) for name, value in features.items()))
+    profiled = stage(described.withColumn("profile_id", profile_id))
     row_count = profiled.count()
     labels = {name: F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in features}
     profiles = stage(profiled.groupBy("profile_id", *features).count().withColumns(labels))
@@ -49,7 +50,8 @@ def unusual_combinations(rows: DataFrame, row_id: str, features: Mapping[str, Co
         .withColumn("anomaly_score", F.log2(F.col("expected_rows") / (F.sqrt("seen_rows") + 2) ** 2))
         .where(F.col("anomaly_score") >= MIN_SURPRISE)
     )
-    finding = F.struct("anomaly_score", F.concat_ws(", ", "one", "other").alias("unusual_values"), "expected_rows", "seen_rows")
+    both_values = F.concat_ws(", ", "one", "other").alias("unusual_values")
+    finding = F.struct("anomaly_score", both_values, "expected_rows", "seen_rows")
     worst = lookup_join(pairs, surprises, ["one", "other"]).groupBy("profile_id").agg(F.max(finding).alias("finding"))
     scored = lookup_join(profiled, worst, ["profile_id"], "left", row_count)
     return scored.select(row_id, "finding.*").fillna(0.0, ["anomaly_score"])

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecheck.functions.ratios import array_median
@@ -22,10 +22,6 @@ def fit_volume_model(counts: DataFrame) -> DataFrame:
     """
     by_table = Window.partitionBy("table_name")
     surrounding_week = by_table.orderBy(F.unix_date("load_date")).rangeBetween(-3, 3)
-
-    def median_of(values: Column) -> Column:
-        return array_median(F.collect_list(values))
-
     ratio = F.try_divide("record_count", "week_level")
     factors = (
         counts.withColumns(
@@ -42,12 +38,12 @@ def fit_volume_model(counts: DataFrame) -> DataFrame:
         .withColumn("ratios", F.collect_list(ratio).over(Window.partitionBy("table_name", "weekday")))
         .withColumn("factor", F.coalesce(array_median(F.col("ratios")), F.lit(1.0)))
     )
-    level = median_of(F.when(F.col("age") <= LEVEL_LOADS, F.try_divide("record_count", "factor")))
-    weekday_factors = [F.coalesce(F.max(F.when(F.col("weekday") == day, F.col("factor"))), F.lit(1.0)) for day in range(7)]
+    recent_levels = F.collect_list(F.when(F.col("age") <= LEVEL_LOADS, F.try_divide("record_count", "factor")))
+    weekday_factors = [F.max(F.when(F.col("weekday") == day, F.col("factor"))) for day in range(7)]
     return factors.groupBy("table_name").agg(
         F.max("loads").alias("loads"),
-        F.coalesce(level, F.lit(0.0)).alias("level"),
-        F.array(*weekday_factors).alias("weekday_factors"),
+        F.coalesce(array_median(recent_levels), F.lit(0.0)).alias("level"),
+        F.array(*(F.coalesce(factor, F.lit(1.0)) for factor in weekday_factors)).alias("weekday_factors"),
     )
 
 

@@ -103,7 +103,9 @@ def _profile(tables: Mapping[str, DataFrame]) -> dict[tuple[str, str], Facets]:
         "shape": F.when(is_text, value_shape(value)),
         "length": F.when(is_text, F.length(value)),
     }
-    facet_levels = [F.struct(F.lit(name).alias("facet"), level.cast("string").alias("level")) for name, level in levels.items()]
+    facet_levels = [
+        F.struct(F.lit(name).alias("facet"), level.cast("string").alias("level")) for name, level in levels.items()
+    ]
     facet = ["table_name", "column_name", "facet"]
     histograms = (
         union_all(_cells(name, rows) for name, rows in tables.items())
@@ -122,7 +124,8 @@ def _profile(tables: Mapping[str, DataFrame]) -> dict[tuple[str, str], Facets]:
 
 
 def _cells(name: str, rows: DataFrame) -> DataFrame:
-    days = {field.name: column(field.name).cast("date") for field in rows.schema if isinstance(field.dataType, TIME_TYPES)}
+    times = [field.name for field in rows.schema if isinstance(field.dataType, TIME_TYPES)]
+    days = {time: column(time).cast("date") for time in times}
     texts = [field.name for field in rows.schema if isinstance(field.dataType, T.StringType)]
     cells = rows.withColumns(days).select(F.lit(name).alias("table_name"), as_text_cells(rows.columns))
     return cells.withColumn("is_text", F.col("column_name").isin(texts))

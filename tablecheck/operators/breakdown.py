@@ -61,7 +61,8 @@ def failure_hotspots(rows: DataFrame, checks: RowChecks, dimensions: Sequence[st
         F.col("segment_rows"), F.col("all_failed")
     )
     # The broadcast side has one row per check.
-    above_share = segments.join(F.broadcast(overall), "check_id").withColumn("scaled", scaled_excess).where("scaled > 0")
+    compared = segments.join(F.broadcast(overall), "check_id")
+    above_share = compared.withColumn("scaled", scaled_excess).where("scaled > 0")
     return first_per_key(above_share, ["check_id"], [F.desc("scaled"), *dimensions], places).select(
         "check_id",
         "place",
@@ -79,10 +80,10 @@ def redundant_checks(rows: DataFrame, checks: RowChecks) -> DataFrame:
     are counted per set of violated checks, so all later work is sized by the suite, not the table.
     """
     is_own = F.col("other_id") == F.col("check_id")
-    failed = F.max("shared")
     return (
         rows.groupBy(checks.violated_ids().alias("ids"))
         .count()
+        # A plain explode implies a filter, which Spark would move to the scan and so judge each row twice.
         .withColumn("check_id", F.explode_outer("ids"))
         .withColumn("other_id", F.explode_outer("ids"))
         .where("check_id IS NOT NULL")
@@ -93,7 +94,7 @@ def redundant_checks(rows: DataFrame, checks: RowChecks) -> DataFrame:
         )
         .groupBy("check_id")
         .agg(
-            failed.alias("failed_record_count"),
+            F.max("shared").alias("failed_record_count"),
             F.sum("alone").alias("sole_failed_count"),
             F.sort_array(F.collect_list(F.when(~is_own, F.struct("other_id", "shared")))).alias("others"),
         )
@@ -112,7 +113,8 @@ def is_late(arrival: str) -> Column:
 
 def late_rows_recheck(rows: DataFrame, checks: RowChecks, arrival: str) -> DataFrame:
     """Per check and load day with late rows: the verdict on its punctual rows and on all of them."""
-    metrics = check_metrics(rows.where(F.col(LOAD_DATE).isNotNull()), checks, [LOAD_DATE, is_late(arrival).alias("late")])
+    dated = rows.where(F.col(LOAD_DATE).isNotNull())
+    metrics = check_metrics(dated, checks, [LOAD_DATE, is_late(arrival).alias("late")])
 
     def judged(prefix: str, included: Column) -> list[Column]:
         total = F.sum(F.when(included, F.col("total_record_count")).otherwise(0))

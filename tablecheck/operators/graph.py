@@ -16,23 +16,31 @@ def follow_chains(links: DataFrame) -> DataFrame:
     if the walk runs into a circle.
 
     Each pass lets every unfinished walk take over the walk of the node it has reached, which
-    doubles its length. Finished walks are written once and not moved again.
+    doubles its length. A pass reads only what the pass before it wrote, so its cost follows the
+    walks that are still under way, and a few long chains do not move the many short ones again.
     """
-    walking = stage(links.toDF("node", "end").withColumns({"depth": F.lit(1).cast("long"), "done": F.lit(False)}))
-    finished = [walking.limit(0)]
+    start = {"depth": F.lit(1).cast("long"), "done": F.lit(False)}
+    walking = ahead = stage(links.toDF("node", "end").withColumns(start))
+    finished = []
     remaining = walking.count()
     while remaining:
-        ahead = union_all([walking, *finished]).toDF("end", "next_end", "next_depth", "next_done")
+        taken_over = ahead.toDF("end", "next_end", "next_depth", "next_done")
         advanced = stage(
-            lookup_join(walking, ahead, ["end"], "left", remaining).select(
+            lookup_join(walking, taken_over, ["end"], "left", remaining).select(
                 "node",
                 F.coalesce("next_end", "end").alias("end"),
                 (F.col("depth") + F.coalesce("next_depth", F.lit(0))).alias("depth"),
                 F.coalesce("next_done", F.lit(True)).alias("done"),
+                F.col("end").alias("via"),
+                "next_depth",
             )
         )
-        finished.append(advanced.where("done"))
-        walking = advanced.where("NOT done")
+        walks = advanced.drop("via", "next_depth")
+        finished.append(walks.where("done"))
+        walking = walks.where("NOT done")
+        # Of the walks that finished earlier, only those just taken over can be reached again.
+        reachable = advanced.where("done AND next_depth IS NOT NULL").select("via", "end", "next_depth", "done")
+        ahead = walks.union(reachable.distinct())
         before, remaining = remaining, walking.count()
         # A longer walk that ends passes through one that would have ended in this pass.
         if remaining == before:

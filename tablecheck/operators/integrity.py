@@ -160,5 +160,6 @@ def sequence_gaps(rows: DataFrame, name: str) -> DataFrame:
     return (
         union_all(neighbours)
         .where("following - 1 > last")
-        .selectExpr("last + 1 AS first_missing", "following - 1 AS last_missing", "following - 1 - last AS missing_count")
+        .selectExpr("last + 1 AS first_missing", "following - 1 AS last_missing")
+        .withColumn("missing_count", F.col("last_missing") - F.col("first_missing") + 1)
     )

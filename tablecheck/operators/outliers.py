@@ -30,7 +30,8 @@ def far_from_median(rows: DataFrame, key: Sequence[str], name: str, factor: floa
     value = column(name)
     used = rows.where(all_present(key) & is_finite(value) & (value > 0))
     medians = exact_percentiles(used, key, name, {"median": 50})
-    return lookup_join(used, medians, key).where((value > F.col("median") * factor) | (value < F.col("median") / factor))
+    is_far = (value > F.col("median") * factor) | (value < F.col("median") / factor)
+    return lookup_join(used, medians, key).where(is_far)
 
 
 def clipped_bounds(
@@ -108,9 +109,8 @@ def _clip_in_passes(histogram: DataFrame, groups: DataFrame, deviations: float)
         )
         low, high = F.col("mean") - F.col("reach"), F.col("mean") + F.col("reach")
         drops_values = is_finite(F.col("reach")) & ((low > F.col("low")) | (high < F.col("high")))
-        settled.append(
-            spread.where(~drops_values).selectExpr("key", "value_count", "kept_count", "low AS min_value", "high AS max_value")
-        )
+        bounds = spread.where(~drops_values).withColumnsRenamed({"low": "min_value", "high": "max_value"})
+        settled.append(bounds.select("key", *struct_type(_CLIPPED).names))
         unsettled = spread.where(drops_values).select(
             "key", "value_count", F.greatest("low", low).alias("low"), F.least("high", high).alias("high")
         )

@@ -90,11 +90,12 @@ def column_profile(rows: DataFrame) -> DataFrame:
         {"position": position, "column_name": field.name, "is_text": isinstance(field.dataType, T.StringType)}
         for position, field in enumerate(rows.schema)
     )
+    text_only = ["blank_count", "min_length", "max_length"]
     return (
         local_frame(rows.sparkSession, described, "position INT, column_name STRING, is_text BOOLEAN")
         .join(measured, "position", "left")
         .fillna(0, ["row_count", "null_count", "distinct_count", "blank_count"])
-        .withColumns({name: F.when(F.col("is_text"), F.col(name)) for name in ("blank_count", "min_length", "max_length")})
+        .withColumns({name: F.when(F.col("is_text"), F.col(name)) for name in text_only})
         .drop("position", "is_text")
     )
 

@@ -142,7 +142,8 @@ def screen_orphans(child: DataFrame, parent: DataFrame, name: str, max_blocks: i
     place = {"_block": F.pmod(F.xxhash64(value), F.lit(blocks)), "_bits": F.xxhash64(value, F.lit("bits"))}
     # A key sets one bit in each word of its block, chosen by six bits of its hash.
     masks = {f"_word_{n}": F.expr(f"shiftleft(1L, int(shiftright(_bits, {6 * n}) & 63))") for n in range(BLOOM_WORDS)}
-    bloom = known.withColumns(place).groupBy("_block").agg(*(F.bit_or(mask).alias(word) for word, mask in masks.items()))
+    words = [F.bit_or(mask).alias(word) for word, mask in masks.items()]
+    bloom = known.withColumns(place).groupBy("_block").agg(*words)
     maybe_known = all_of(F.col(word).bitwiseAND(mask) != 0 for word, mask in masks.items())
     screened = keys.withColumns(place).join(F.broadcast(bloom), "_block", "left")
     return screened.where(~F.coalesce(maybe_known, F.lit(False))).groupBy(column(name)).agg(row_count)

@@ -151,8 +151,9 @@ def daily_verdicts(
             compiled = RowChecks(target.row_checks, rows.schema, day, rules)
             metrics.append(check_metrics(rows, compiled, [day.alias(LOAD_DATE)]))
         for key, sharing in target.key_checks.items():
-            settings = [F.struct(F.lit(c.check_id).alias("check_id"), F.lit(c.threshold).alias("threshold")) for c in sharing]
-            metrics.append(duplicate_rows_per_day(rows, key, date_column).select("*", F.inline(F.array(*settings))))
+            settings = F.array(*(F.struct(F.lit(check.check_id), F.lit(check.threshold)) for check in sharing))
+            per_day = duplicate_rows_per_day(rows, key, date_column)
+            metrics.append(per_day.select("*", F.inline(settings).alias("check_id", "threshold")))
         verdicts += [conform(threshold_verdict(counts), DAILY_VERDICT) for counts in metrics]
     return union_all(verdicts)
 

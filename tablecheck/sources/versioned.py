@@ -26,7 +26,9 @@ class VersionedTable:
         self.spark = spark
         self.path = path
         self.schema = struct_type(schema)
-        self.partition_by = partition_by
+        # Folders are named as the schema spells the column.
+        spellings = {name.lower(): name for name in self.schema.names}
+        self.partition_by = None if partition_by is None else spellings[partition_by.lower()]
 
     def exists(self) -> bool:
         return bool(self.current_folders())

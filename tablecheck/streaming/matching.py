@@ -18,7 +18,9 @@ def without_recent_parent(children: DataFrame, parents: DataFrame, key: str, day
     return joined.where(~F.coalesce(is_matched, F.lit(False))).select(children.columns)
 
 
-def unmatched_monitor(children: DataFrame, parents: DataFrame, row_id: str, key: str, days: int, folder: str) -> Monitor:
+def unmatched_monitor(
+    children: DataFrame, parents: DataFrame, row_id: str, key: str, days: int, folder: str
+) -> Monitor:
     """Keep a table of the children ``without_recent_parent``, in whichever order the two sides arrive.
 
     An outer join of the streams would need a watermark, which drops late parents and never

@@ -14,7 +14,7 @@ from tablecheck.sources.files import SharedPath
 from tablecheck.sources.frames import Schema, conform, local_frame, struct_type
 
 # Keeps state on the executors' disks instead of their heaps, with changes logged to the checkpoint.
-STATE_SETTINGS = {
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -36,6 +36,7 @@ class Monitor:
     folder: str
     on_batch: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
+    has_large_state: bool = False
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Follow the stream at an interval such as ``"5 minutes"``, or else stop after the files now present."""
@@ -46,7 +47,7 @@ class Monitor:
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
         # The query copies the session's settings as it starts.
-        with _defaults(self.stream.sparkSession, STATE_SETTINGS):
+        with _defaults(self.stream.sparkSession, STATE_ON_DISK if self.has_large_state else {}):
             return writer.start()
 
     def catch_up(self) -> DataFrame:

@@ -50,7 +50,10 @@ def quarantine_monitor(rows: DataFrame, checks: RowChecks, folder: str) -> Monit
         for route, table in tables.items():
             table.replace(batch.where(F.col("route") == route).withColumn("batch_id", F.lit(batch_id)), [batch_id])
 
-    return Monitor(tag_violations(rows, checks), folder, route_batch, lambda: tables[QUARANTINE].read().drop("batch_id"))
+    def quarantined() -> DataFrame:
+        return tables[QUARANTINE].read().drop("batch_id")
+
+    return Monitor(tag_violations(rows, checks), folder, route_batch, quarantined)
 
 
 def duplicate_key_monitor(rows: DataFrame, key: Sequence[str], arrival: str, folder: str) -> Monitor:
@@ -69,4 +72,4 @@ def duplicate_key_monitor(rows: DataFrame, key: Sequence[str], arrival: str, fol
         .where("row_count > 1")
     )
     stored = ChangeLog(rows.sparkSession, f"{folder}/duplicate_keys", repeated.schema, key)
-    return Monitor(repeated, folder, stored.upsert, stored.read)
+    return Monitor(repeated, folder, stored.upsert, stored.read, has_large_state=True)

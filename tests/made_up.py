@@ -21,6 +21,8 @@ NAN, INF = float("nan"), float("inf")
 DAYS = [date(2024, 2, day) for day in (5, 14, 15, 16, 24, 25, 29)] + [date(2024, 3, day) for day in (1, 1, 9, 10)]
 ITEMS = [f"AB-{number:08}" for number in range(60)]
 ODD_ITEMS = [None, "", " ", "ab-00000001", " AB-00000001", "AB-00000001\n", "AB–00000002", "--", "🔧🔧", "N/A"]
+MOVE_TYPES = ["ISSUE", "RECEIPT"] * 4 + ["OPENING", "RETURN", "ADJUST", "issue", "ISSUE ", "", None]
+ACCOUNTS = ["6200-110-01", "6100-130-00\n", "x6100-130-00", "６100-130-00", "", None]
 AMOUNTS = ["5", "10", " 10 ", "+7", "10.0", "0", "-0.0", "-3", "10000", "10000.5", "1e3", ".5", "5.", "1,200", "12 EA"]
 AMOUNTS += ["", "\t5", "5\n", "NaN", "٣", "9" * 45, None]
 SAMPLES = [
@@ -36,8 +38,8 @@ SAMPLES = [
     "[{'CODE':'single quotes'}]",
     "",
 ]
-MESSAGES = [None, '"Timeout 30 of 400"', ' "Timeout 7 of 8" ', '"say \\"\\u0031\\"\\n"', '""', '"cut', '"a" b', "12", "null"]
-MESSAGES += ['{"reason": "X"}', '["a"]', "plain 1", '"DUPLICATE_THRESHOLD_BREACH"']
+MESSAGES = [None, '"Timeout 30 of 400"', ' "Timeout 7 of 8" ', '"say \\"\\u0031\\"\\n"', '""', '"cut']
+MESSAGES += ['"a" b', "12", "null", '{"reason": "X"}', '["a"]', "plain 1", '"DUPLICATE_THRESHOLD_BREACH"']
 MESSAGES += ['{"reason": "DUPLICATE_THRESHOLD_BREACH", "columns_checked": ["A"], "total_count": 9}']
 
 
@@ -117,24 +119,27 @@ def _move(rng, number):
         "move_id": move_id,
         "itemnum": _skewed(rng, ITEMS[0], ITEMS + ODD_ITEMS * dirty),
         "storeroom_id": _skewed(rng, 1, [*range(11), None]),
-        "move_type": rng.choice(["ISSUE", "RECEIPT"] * 4 + ["OPENING", "RETURN", "ADJUST", "issue", "ISSUE ", "", None]),
+        "move_type": rng.choice(MOVE_TYPES),
         "quantity": rng.choice([1, 2, 5, 9, 20] * 5 + [0, -4, 5001, 2**33, None] * dirty),
         "unit_cost": rng.choice(costs) if dirty and rng.random() < 0.3 else rng.randrange(300, 500) / 100,
         "line_cost": rng.choice([Decimal("4.00"), Decimal("-0.01"), Decimal("999999999999.99"), None]),
         "currency": _skewed(rng, "EUR", ["USD", "USD", "SEK", "eur"] + ["USD ", "", "€", None] * dirty),
-        "gl_account": _skewed(rng, "6100-130-00", ["6200-110-01", "6100-130-00\n", "x6100-130-00", "６100-130-00", "", None]),
+        "gl_account": _skewed(rng, "6100-130-00", ACCOUNTS),
         "lotnum": None if day == DAYS[5] else rng.choice(["L1", "", "  ", "\t", None]),
         "po_line_id": _skewed(rng, 3, [*range(90), *[None] * 20]),
         "ref_move_id": rng.choice([(move_id or 0) - 1] * 12 + [None, None, 7, move_id, rng.randrange(-90, 400)]),
         "memo": rng.choice([None, None, "", "ü" * 200, "x" * 201]),
-        "moved_at": rng.choice([*[_moment(rng, day)] * 8, _moment(rng, day + timedelta(1)), datetime(1970, 1, 1), None]),
+        "moved_at": rng.choice(
+            [*[_moment(rng, day)] * 8, _moment(rng, day + timedelta(1)), datetime(1970, 1, 1), None]
+        ),
         "loaded_at": _moment(rng, day + timedelta(1 if day == DAYS[2] else rng.choice([0, 0, 0, 0, 1, 7]))),
         "load_date": None if rng.random() < 0.05 else day,
     }
 
 
 def _order_line(rng, _):
-    dates = ["2024-02-15", "2024-02-29", "2024-03-01", "2024-03-02", "2023-02-29", "2024-2-5", "2024-02-05 10:00", "", None]
+    dates = ["2024-02-15", "2024-02-29", "2024-03-01", "2024-03-02"]
+    dates += ["2023-02-29", "2024-2-5", "2024-02-05 10:00", "", None]
     return {
         "po_line_id": _skewed(rng, 3, [*range(80), None]),
         "ponum": rng.choice([f"PO{rng.randrange(40):08}"] * 6 + ["", " ", "po1", None]),
@@ -213,9 +218,10 @@ def _review(rng, number):
 
 
 def _event(rng, number):
+    times = [datetime(2024, 1, 15), datetime(2024, 1, 15, 23, 59, 59, 999_999), datetime(2024, 1, 16), None]
     return {
         "event_id": number,
-        "ts": rng.choice([datetime(2024, 1, 15), datetime(2024, 1, 15, 23, 59, 59, 999_999), datetime(2024, 1, 16), None]),
+        "ts": rng.choice(times),
         "user_id": rng.choice([1, 2, 3, None]),
         "event_type": rng.choice(["view", "View", "click", "🔧🔧🔧", None]),
         "value": rng.choice([1.0, 50.0, 100.0, NAN, None]),

@@ -16,8 +16,9 @@ from tests.helpers import frame, in_order, tuples
 @pytest.fixture(scope="module")
 def parents():
     """Chains around powers of two in length, a hub, circles of even and odd length, and ways into them."""
+    chains = [(0, 130, None), (200, 64, -1), (300, 17, 402), (400, 8, 407), (500, 3, 502), (600, 1, 600)]
     parents = {}
-    for start, length, end in [(0, 130, None), (200, 64, -1), (300, 17, 402), (400, 8, 407), (500, 3, 502), (600, 1, 600)]:
+    for start, length, end in chains:
         parents |= {start: end} | {node: node - 1 for node in range(start + 1, start + length)}
     return parents | dict.fromkeys(range(700, 800), 64)
 

@@ -101,7 +101,11 @@ def test_suggested_checks_pass_later_days_and_catch_damage(spark, sample_dir, tm
     assert later.count("PASS") >= 0.95 * len(later)
 
     # Damage made up for the test: prices in cents, a lost column and a changed code format.
-    damage = {"unit_cost": F.col("unit_cost") * 100, "currency": F.lit(None).cast("string"), "itemnum": F.lower("itemnum")}
+    damage = {
+        "unit_cost": F.col("unit_cost") * 100,
+        "currency": F.lit(None).cast("string"),
+        "itemnum": F.lower("itemnum"),
+    }
     damaged = NamedFrames(spark, {"stock_moves": tables.read("stock_moves").withColumns(damage)})
     records = run_extended_suite(damaged, config, catalog, date(2024, 3, 4)).records
     assert {name for (name,) in tuples(records.where("rule_status = 'FAIL'").select("column_name"))} >= damage.keys()
@@ -136,6 +140,8 @@ def test_planted_combinations_get_high_scores(spark, sample_dir, tmp_path):
 
 
 @pytest.mark.parametrize("warehouse", ["awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("job", [learning.suggest_check_suite, learning.row_anomaly_scores, learning.incident_classifier])
+@pytest.mark.parametrize(
+    "job", [learning.suggest_check_suite, learning.row_anomaly_scores, learning.incident_classifier]
+)
 def test_learning_copes_with_awkward_and_empty_tables(spark, request, job, warehouse):
     assert job(spark, request.getfixturevalue(warehouse)).isEmpty() == (warehouse == "empty_dir")

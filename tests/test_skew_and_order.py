@@ -35,7 +35,8 @@ def lookup(spark):
 def events(spark):
     rng = random.Random(3)
     keys = ["hot"] * 12 + [None] * 6 + list("abcz")
-    rows = [(rng.choice(keys), rng.choice([1, 1, 1, 2, None]), n, rng.choice([*range(-40, 40), None])) for n in range(900)]
+    amounts = [*range(-40, 40), None]
+    rows = [(rng.choice(keys), rng.choice([1, 1, 1, 2, None]), n, rng.choice(amounts)) for n in range(900)]
     return frame(spark, "key STRING, tick INT, id INT, amount BIGINT", rows)
 
 

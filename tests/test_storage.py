@@ -43,7 +43,8 @@ def test_only_touched_partitions_are_replaced(spark, tmp_path):
         lambda stored, fresh: stored.union(fresh).groupBy("part").agg(F.sum("amount").alias("amount")),
     )
     table.replace(frame(spark, SCHEMA, [(6, "süd"), (7, "a+b (c)")]), ["a/b: 50%", "süd", "a+b (c)"])
-    assert sorted(tuples(table.read())) == [(1, "kept"), (6, "süd"), (7, "a+b (c)"), (10, "new"), (13, None), (14, "007")]
+    expected = [(1, "kept"), (6, "süd"), (7, "a+b (c)"), (10, "new"), (13, None), (14, "007")]
+    assert sorted(tuples(table.read())) == expected
     assert [path.parent.name for path in tmp_path.glob("*/part=kept")] == ["table_version=1"]
 
 
@@ -79,7 +80,7 @@ def test_running_a_job_again_changes_nothing(spark, awkward_dir, tmp_path, name)
 def test_setting_up_again_empties_the_audit_log(spark, small_dir, tmp_path):
     results = ControlTables(spark, tmp_path).results
     results.append(Warehouse(spark, small_dir).read("check_results"))
-    configuration.store_checks(spark, small_dir, tmp_path)
+    configuration.store_checks(spark, small_dir, out_dir=tmp_path)
     stored = spark.read.parquet(*results.current_folders())
     assert (stored.count(), len(stored.columns)) == (0, 29)
 
@@ -87,18 +88,23 @@ def test_setting_up_again_empties_the_audit_log(spark, small_dir, tmp_path):
 def test_merged_suite_rules_get_ids_and_settings_once(spark, small_dir, tmp_path):
     stored = VersionedTable(spark, f"{tmp_path}/merged_check_config", schemas.MERGED_CHECK_CONFIG)
     last_id = Warehouse(spark, small_dir).read("check_config").agg(F.max("check_id")).first()[0]
-    inserted = configuration.merge_json_checks(spark, small_dir, tmp_path).where("change_type = 'INSERTED'").count()
+
+    def merge() -> int:
+        merged = configuration.merge_json_checks(spark, small_dir, out_dir=tmp_path)
+        return merged.where("change_type = 'INSERTED'").count()
+
+    inserted = merge()
     after_first = tuples(stored.read())
     added = stored.read().where(F.col("check_id") > last_id).collect()
     assert sorted(row.check_id for row in added) == list(range(last_id + 1, last_id + inserted + 1))
     assert all(row.created_by is not None and row.is_active is not None for row in added)
     assert {row.severity for row in added if row.table_name == "STOCK_MOVES"} == {"HIGH"}
-    assert configuration.merge_json_checks(spark, small_dir, tmp_path).where("change_type = 'INSERTED'").isEmpty()
+    assert merge() == 0
     assert tuples(stored.read()) == after_first
 
 
 def test_merging_the_same_counts_again_keeps_them_all(spark, small_dir, tmp_path):
-    first, second = (tuples(volume.merge_volume_history(spark, small_dir, tmp_path)) for _ in range(2))
+    first, second = (tuples(volume.merge_volume_history(spark, small_dir, out_dir=tmp_path)) for _ in range(2))
     assert {row[4] for row in first} == {"INSERTED", "UPDATED", "KEPT"}
     assert second == [(table, day, count, count, "KEPT") for table, day, count, _, _ in first]
 
@@ -132,7 +138,7 @@ def test_rejects_are_stored_once(spark, awkward_dir, tmp_path):
     warehouse = Warehouse(spark, awkward_dir)
     moves = warehouse.read("stock_moves")
     for _ in range(2):
-        routing.merge_valid_moves(spark, awkward_dir, tmp_path)
+        routing.merge_valid_moves(spark, awkward_dir, out_dir=tmp_path)
     rejects = CurrentRows(spark, str(tmp_path), moves.schema, "move_id", DELIVERY_ORDER).rejects.read()
     invalid = moves.where(F.col("move_id").isNull() | warehouse.row_checks("stock_moves", "HIGH").any_violated())
     assert tuples(rejects.drop("batch")) == tuples(invalid)
@@ -151,7 +157,7 @@ def test_a_merge_rewrites_only_its_key_ranges(spark, tmp_path):
 
 
 def test_one_day_of_the_compacted_log_can_be_read_alone(spark, awkward_dir, tmp_path):
-    audit_log.compact_results(spark, awkward_dir, tmp_path)
+    audit_log.compact_results(spark, awkward_dir, out_dir=tmp_path)
     (day_folder,) = Path(tmp_path).glob("compacted_results/*/run_date=2024-02-10")
     source = Warehouse(spark, awkward_dir).read("check_results").where("date(start_time) = '2024-02-10'")
     assert tuples(spark.read.parquet(str(day_folder))) == tuples(source.dropDuplicates(["query_id"]))

@@ -1,6 +1,7 @@
 """Streams give the batch answer for rows that arrive out of order, across stops and a crash."""
 
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from tablecheck.jobs import all_jobs, streams
 from tablecheck.jobs.sql import statement
 from tablecheck.jobs.warehouse import STOCK_MOVES
 from tablecheck.operators.row_checks import RowChecks
-from tablecheck.streaming.monitor import STATE_SETTINGS, ChangeLog, Monitor
+from tablecheck.streaming.monitor import STATE_ON_DISK, ChangeLog, Monitor
 from tablecheck.streaming.validation import routed_tables, verdict_monitor
 from tests.helpers import assert_same_table, frame, query, tuples
 
@@ -42,7 +43,7 @@ def crash(monkeypatch):
             monitor.on_batch(batch, batch_id)
             raise ConnectionError("made-up crash")
 
-        return start(Monitor(monitor.stream, monitor.folder, store_and_die, monitor.result))
+        return start(replace(monitor, on_batch=store_and_die))
 
     def run(job):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
@@ -65,12 +66,12 @@ def test_stream_resumes_without_losing_or_repeating(spark, awkward_dir, landing,
     expected = query(awkward_dir, statement(name))
     assert_same_table(job(), expected)
     assert_same_table(job(), expected)
-    assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
+    assert all(spark.conf.get(key, None) is None for key in STATE_ON_DISK)
 
 
 def test_clean_and_quarantined_rows_equal_the_feed(spark, small_dir, tmp_path, crash):
-    crash(lambda: streams.stream_quarantine(spark, small_dir, tmp_path))
-    streams.stream_quarantine(spark, small_dir, tmp_path)
+    crash(lambda: streams.stream_quarantine(spark, small_dir, out_dir=tmp_path))
+    streams.stream_quarantine(spark, small_dir, out_dir=tmp_path)
     lines = ParquetFolder(spark, small_dir).read("purchase_lines")
     tables = routed_tables(spark, f"{tmp_path}/routed_lines", lines.schema)
     clean, quarantined = (table.read().select(lines.columns) for table in tables.values())

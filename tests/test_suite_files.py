@@ -42,7 +42,12 @@ SUITE = {
     "CREATED_BY": "tester",
 }
 
-DAMAGED = {"cut.json": json.dumps(SUITE)[:-40], "trailing.json": json.dumps(SUITE) + "}", "list.json": "[]", "empty.json": ""}
+DAMAGED = {
+    "cut.json": json.dumps(SUITE)[:-40],
+    "trailing.json": json.dumps(SUITE) + "}",
+    "list.json": "[]",
+    "empty.json": "",
+}
 
 
 @pytest.fixture
@@ -86,7 +91,8 @@ def test_a_suite_runs_from_its_files(spark, source, tmp_path, caplog):
 def test_without_a_catalog_rules_go_by_their_inline_names(spark, source, tmp_path):
     written(spark, tmp_path, {"parts.json": json.dumps(SUITE)})
     records = run_json_suite(source, [str(tmp_path)]).records
-    assert tuples(records.where("rule_no < 6").select("rule_no", "rule_type")) == [(1, "RANGE_CHECK"), (5, "MIN_LENGTH_CHECK")]
+    column_rules = records.where("rule_no < 6").select("rule_no", "rule_type")
+    assert tuples(column_rules) == [(1, "RANGE_CHECK"), (5, "MIN_LENGTH_CHECK")]
 
 
 def test_a_damaged_catalog_stops_the_run(spark, source, tmp_path):

@@ -45,7 +45,8 @@ def active_checks(folder):
 
 
 def test_extended_suite(spark, folder, tmp_path):
-    totals = dict(tuples(about_checks(folder, f"SELECT target, count(*) FROM target_rows WHERE load_date = '{DAY}' GROUP BY 1")))
+    day_sizes = f"SELECT target, count(*) FROM target_rows WHERE load_date = '{DAY}' GROUP BY 1"
+    totals = dict(tuples(about_checks(folder, day_sizes)))
     counted = {row[0]: row[3] for row in tuples(query(folder, statement("backfill_suite"))) if row[1] == DAY}
     expected = []
     for check in active_checks(folder):
@@ -55,7 +56,8 @@ def test_extended_suite(spark, folder, tmp_path):
         verdict = (0, 0, 0.0, "ERROR")
         if check["finding"] == "OK":
             failed = check.get("returned", counted.get(check["check_id"]))
-            verdict = (failed, total - failed, failed / total, "FAIL" if failed / total > check["threshold"] else "PASS")
+            status = "FAIL" if failed / total > check["threshold"] else "PASS"
+            verdict = (failed, total - failed, failed / total, status)
         expected.append((check["check_id"], check["table_name"], check["rule_type"], total, *verdict))
 
     result = suites.run_extended_suite(spark, folder, out_dir=tmp_path)
@@ -119,6 +121,7 @@ def test_appended_records_are_complete(spark, folder, tmp_path):
         assert all(len(row) == 17 for row in sample)
 
     suites.append_result_records(spark, folder, out_dir=tmp_path)
-    earlier, stored = spark.read.parquet(f"{folder}/check_results.parquet"), ControlTables(spark, tmp_path).results.read()
+    earlier = spark.read.parquet(f"{folder}/check_results.parquet")
+    stored = ControlTables(spark, tmp_path).results.read()
     assert earlier.exceptAll(stored).isEmpty()
     assert stored.count() == earlier.count() + 2 * len(checks)
