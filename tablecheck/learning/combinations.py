@@ -53,5 +53,5 @@ def unusual_combinations(rows: DataFrame, row_id: str, features: Mapping[str, Co
     both_values = F.concat_ws(", ", "one", "other").alias("unusual_values")
     finding = F.struct("anomaly_score", both_values, "expected_rows", "seen_rows")
     worst = lookup_join(pairs, surprises, ["one", "other"]).groupBy("profile_id").agg(F.max(finding).alias("finding"))
-    scored = lookup_join(profiled, worst, ["profile_id"], "left", row_count)
+    scored = lookup_join(profiled, worst, ["profile_id"], "left")
     return scored.select(row_id, "finding.*").fillna(0.0, ["anomaly_score"])

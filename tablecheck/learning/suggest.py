@@ -22,7 +22,7 @@ from tablecheck.functions.rules import TIME_TYPES
 from tablecheck.functions.text import readable_date, readable_number, value_shape
 from tablecheck.model import LOAD_DATE, Check
 from tablecheck.operators.ordered import first_per_key
-from tablecheck.operators.profiling import as_text_cells
+from tablecheck.operators.profiling import as_text_cells, value_counts
 from tablecheck.plans.suites import daily_verdicts
 from tablecheck.sources.frames import control_rows, local_frame, union_all
 from tablecheck.sources.tables import NamedFrames
@@ -87,31 +87,24 @@ def suggest_checks(tables: Mapping[str, DataFrame], catalog: DataFrame) -> DataF
 
 def _profile(tables: Mapping[str, DataFrame]) -> dict[tuple[str, str], Facets]:
     """Histograms of every column's values, formats, lengths and sizes, each cut to its commonest levels."""
-    value, is_text = F.col("value"), F.col("is_text")
-    number = F.when(is_text, readable_number(value)).otherwise(value.try_cast("double"))
-    kind = (
-        F.when(value.isNull(), "null")
-        .when(number.isNotNull(), "number")
-        .when(readable_date(value).isNotNull(), "date")
-        .otherwise("other")
-    )
+    text, is_repeated = F.col("text"), F.col("count") > 1
+    number = F.coalesce("number", readable_number(text))
+    is_date = F.coalesce("day", readable_date(text)).isNotNull()
     levels = {
-        "kind": kind,
-        "repeats": F.when(value.isNotNull(), F.col("count") > 1),
-        "number": F.when(is_finite(number), _two_digits(number)),
-        "value": F.when(is_text & (F.col("count") > 1), value),
-        "shape": F.when(is_text, value_shape(value)),
-        "length": F.when(is_text, F.length(value)),
+        "kind": F.when(F.col("is_null"), "null").when(is_date, "date").otherwise("other"),
+        "repeats": F.when(~F.col("is_null"), is_repeated),
+        "number": F.when(is_finite(F.col("number")), _two_digits(F.col("number"))),
+        "value": F.when(is_repeated, text),
+        "shape": value_shape(text),
+        "length": F.length(text),
     }
-    facet_levels = [
-        F.struct(F.lit(name).alias("facet"), level.cast("string").alias("level")) for name, level in levels.items()
-    ]
     facet = ["table_name", "column_name", "facet"]
     histograms = (
-        union_all(_cells(name, rows) for name, rows in tables.items())
-        .groupBy("table_name", "column_name", "is_text", "value")
-        .count()
-        .select("table_name", "column_name", "count", F.inline(F.array(*facet_levels)))
+        union_all(value_counts(_by_day(rows)).withColumn("table_name", F.lit(name)) for name, rows in tables.items())
+        .withColumn("number", number)
+        .groupBy("table_name", "column_name", *(level.alias(name) for name, level in levels.items()))
+        .agg(F.sum("count").alias("count"))
+        .select("table_name", "column_name", "count", as_text_cells(levels).alias("facet", "level"))
         .where("level IS NOT NULL")
         .groupBy(*facet, "level")
         .agg(F.sum("count").alias("rows"))
@@ -123,12 +116,10 @@ def _profile(tables: Mapping[str, DataFrame]) -> dict[tuple[str, str], Facets]:
     return profile
 
 
-def _cells(name: str, rows: DataFrame) -> DataFrame:
+def _by_day(rows: DataFrame) -> DataFrame:
+    """``rows`` with times cut to days, which is all that the date rule looks at."""
     times = [field.name for field in rows.schema if isinstance(field.dataType, TIME_TYPES)]
-    days = {time: column(time).cast("date") for time in times}
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, T.StringType)]
-    cells = rows.withColumns(days).select(F.lit(name).alias("table_name"), as_text_cells(rows.columns))
-    return cells.withColumn("is_text", F.col("column_name").isin(texts))
+    return rows.withColumns({time: column(time).cast("date") for time in times})
 
 
 def _two_digits(number: Column) -> Column:

@@ -26,7 +26,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
     while remaining:
         taken_over = ahead.toDF("end", "next_end", "next_depth", "next_done")
         advanced = stage(
-            lookup_join(walking, taken_over, ["end"], "left", remaining).select(
+            lookup_join(walking, taken_over, ["end"], "left").select(
                 "node",
                 F.coalesce("next_end", "end").alias("end"),
                 (F.col("depth") + F.coalesce("next_depth", F.lit(0))).alias("depth"),
@@ -60,13 +60,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.toDF("one", "other").where(F.col("one") != F.col("other"))
     edges = stage(ends.select(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low")))
-    edge_count, settled = _star_state(edges)
-    while not settled:
-        edges = stage(_small_star(stage(_large_star(edges, edge_count)), edge_count))
-        edge_count, settled = _star_state(edges)
+    while not _are_stars(edges):
+        edges = stage(_small_star(stage(_large_star(edges))))
 
     sizes = edges.groupBy("low").agg((F.count("*") + 1).alias("size"))
-    leaves = lookup_join(edges, sizes, ["low"], row_count=edge_count).select("high", "low", "size")
+    leaves = lookup_join(edges, sizes, ["low"]).select("high", "low", "size")
     return leaves.union(sizes.select("low", "low", "size")).toDF("node", "component", "size")
 
 
@@ -74,25 +72,22 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 
 
-def _large_star(edges: DataFrame, edge_count: int) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of every edge on to that node's own lowest neighbour."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    moved = lookup_join(edges, lowest, ["low"], "left", edge_count)
+    moved = lookup_join(edges, lowest, ["low"], "left")
     return moved.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame, edge_count: int) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Tie every node and all its lower neighbours to the lowest of them."""
     tied = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    joined = lookup_join(edges, _lowest_neighbours(edges), ["high"], row_count=edge_count)
+    joined = lookup_join(edges, _lowest_neighbours(edges), ["high"])
     return joined.select(tied.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
-def _star_state(edges: DataFrame) -> tuple[int, bool]:
-    """The number of edges, and whether they form stars: a node with a lower neighbour has no other."""
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether the contraction is complete: a node with a lower neighbour has no other edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
     nodes = ends.groupBy("node").agg(F.sum("is_high").alias("lower"), F.count("*").alias("degree"))
-    edge_count, unsettled = nodes.agg(
-        F.sum("lower"), F.count_if((F.col("lower") > 0) & (F.col("degree") > 1))
-    ).first()
-    return edge_count or 0, unsettled == 0
+    return nodes.where("lower > 0 AND degree > 1").isEmpty()

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablecheck.functions.columns import column, is_finite, load_day
+from tablecheck.functions.columns import all_of, column, is_finite, load_day
 from tablecheck.functions.ratios import exact_product
-from tablecheck.functions.rules import FLOAT_TYPES
+from tablecheck.functions.rules import TIME_TYPES
 from tablecheck.functions.text import is_blank, value_shape
 from tablecheck.model import LOAD_DATE
 from tablecheck.operators.skew import lookup_join
@@ -62,57 +62,71 @@ def null_rate_jumps(
     )
 
 
-def column_profile(rows: DataFrame) -> DataFrame:
-    """Per column: rows, nulls, exact distinct values, blanks and lengths of text, and finite extremes.
+def value_counts(rows: DataFrame) -> DataFrame:
+    """One row per distinct value of every column, null included, with its ``column_name`` and ``count``.
 
-    One scan turns all columns into narrow cells, and equal cells are counted before the shuffle.
+    The value is given as ``is_null`` and, as far as its type allows, as ``text``, ``number`` or
+    ``day``. One scan turns all columns into cells, and equal cells are counted before the shuffle.
+    A cell has one slot per data type and not per column, so it stays narrow and needs no cast.
     """
-    text, number, copies = F.col("text"), F.col("number"), F.col("count")
-    is_null = text.isNull() & number.isNull()
-    finite = F.when(is_finite(number), number)
-    measured = (
-        rows.select(F.posexplode(F.array(*map(_profile_cell, rows.schema))).alias("position", "cell"))
-        .groupBy("position", "cell.text", "cell.number")
+    types = list(dict.fromkeys(field.dataType for field in rows.schema))
+    slots = {f"slot_{number}": data_type for number, data_type in enumerate(types)}
+    empty = {name: F.lit(None).cast(data_type).alias(name) for name, data_type in slots.items()}
+
+    def cell(field: T.StructField) -> Column:
+        own = f"slot_{types.index(field.dataType)}"
+        return F.struct(*{**empty, own: column(field.name).alias(own)}.values())
+
+    def read_as(target: str, *sources: type[T.DataType]) -> Column:
+        values = [F.col(name) for name, data_type in slots.items() if isinstance(data_type, sources)]
+        return F.coalesce(*(value.cast(target) for value in [*values, F.lit(None)]))
+
+    return (
+        rows.select(F.posexplode(F.array(*map(cell, rows.schema))).alias("position", "cell"))
+        .groupBy("position", *(f"cell.{name}" for name in slots))
         .count()
-        .groupBy("position")
+        .select(
+            F.lit(rows.columns)[F.col("position")].alias("column_name"),
+            all_of(F.col(name).isNull() for name in slots).alias("is_null"),
+            read_as("string", T.StringType).alias("text"),
+            read_as("double", T.NumericType).alias("number"),
+            read_as("date", *TIME_TYPES).alias("day"),
+            "count",
+        )
+    )
+
+
+def column_profile(rows: DataFrame) -> DataFrame:
+    """Per column: rows, nulls, exact distinct values, blanks and lengths of text, and finite extremes."""
+    finite = F.when(is_finite(F.col("number")), F.col("number"))
+    measured = (
+        value_counts(rows)
+        .groupBy("column_name")
         .agg(
-            F.sum(copies).alias("row_count"),
-            F.sum(F.when(is_null, copies)).alias("null_count"),
-            F.count_if(~is_null).alias("distinct_count"),
-            F.sum(F.when(is_blank(text), copies)).alias("blank_count"),
-            F.min(F.length(text)).alias("min_length"),
-            F.max(F.length(text)).alias("max_length"),
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(F.col("is_null"), F.col("count"))).alias("null_count"),
+            F.count_if(~F.col("is_null")).alias("distinct_count"),
+            F.sum(F.when(is_blank(F.col("text")), F.col("count"))).alias("blank_count"),
+            F.min(F.length("text")).alias("min_length"),
+            F.max(F.length("text")).alias("max_length"),
             F.min(finite).alias("min_number"),
             F.max(finite).alias("max_number"),
         )
     )
-    described = (
-        {"position": position, "column_name": field.name, "is_text": isinstance(field.dataType, T.StringType)}
-        for position, field in enumerate(rows.schema)
-    )
+    # Starting from the schema gives the columns of an empty table a row too.
+    described = [
+        {"column_name": field.name, "is_text": isinstance(field.dataType, T.StringType)} for field in rows.schema
+    ]
     text_only = ["blank_count", "min_length", "max_length"]
     return (
-        local_frame(rows.sparkSession, described, "position INT, column_name STRING, is_text BOOLEAN")
-        .join(measured, "position", "left")
+        local_frame(rows.sparkSession, described, "column_name STRING, is_text BOOLEAN")
+        .join(measured, "column_name", "left")
         .fillna(0, ["row_count", "null_count", "distinct_count", "blank_count"])
         .withColumns({name: F.when(F.col("is_text"), F.col(name)) for name in text_only})
-        .drop("position", "is_text")
+        .drop("is_text")
     )
 
 
-def _profile_cell(field: T.StructField) -> Column:
-    """A value as ``(text, number)``, such that two cells are equal exactly if the values are."""
-    value = column(field.name)
-    if isinstance(field.dataType, FLOAT_TYPES):
-        text = F.lit(None)
-    elif isinstance(field.dataType, T.TimestampType):
-        text = F.unix_micros(value)
-    else:
-        text = value
-    number = value if isinstance(field.dataType, T.NumericType) else F.lit(None)
-    return F.struct(text.cast("string").alias("text"), number.cast("double").alias("number"))
-
-
 def value_shapes(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per column and format: its rows, their ``share`` of the column's non-null rows, and an ``example``."""
     shapes = checkpoint(

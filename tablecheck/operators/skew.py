@@ -15,18 +15,13 @@ MAX_HOT_KEYS = 1000
 SALTS_PER_TASK = 4
 MAX_SALTS = 16_384
 
-# Even if this many rows share one key, the task that gets them is not a slow one.
-SMALL_JOIN_ROWS = 200_000
-
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", row_count: int | None = None
-) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """``rows.join(lookup, keys, how)``, with the rows of hot keys spread over many tasks.
 
     ``lookup`` must hold only a few rows per key, and ``how`` is ``inner``, ``left``, ``left_semi``
@@ -35,13 +30,13 @@ def lookup_join(
     salted, and only those keys' lookup rows are copied to every salt. The probe decides where rows
     go, never what is returned.
 
-    The probe reads ``rows`` once more, so they should be a scan or a checkpoint. It is left out
-    if ``row_count`` is given and small.
+    The probe reads the keys of ``rows`` once more, so they should be a scan or a checkpoint. It is
+    left out if ``lookup`` is small enough for Spark to broadcast, as no row is shuffled then.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied lookup rows")
     keys = list(keys)
-    if row_count is not None and row_count <= SMALL_JOIN_ROWS:
+    if _will_be_broadcast(lookup):
         return rows.join(lookup, keys, how)
 
     tasks = shuffle_partitions(rows)
@@ -59,6 +54,12 @@ def lookup_join(
     return salted.join(copied, [*keys, salt], how).drop(salt)
 
 
+def _will_be_broadcast(lookup: DataFrame) -> bool:
+    """Whether the planner's size estimate is within the session's broadcast threshold."""
+    threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def _common_hash(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> Column:
     """A hash of the key that agrees on both sides even if their types differ, as INT and BIGINT do."""
     columns = [column(key) for key in keys]

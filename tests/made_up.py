@@ -71,13 +71,14 @@ def _tables(rng: random.Random) -> dict[str, list[dict]]:
     def numbered(make, count):
         return [make(rng, number) for number in range(count)]
 
+    short_records, short_volumes = _short_loads(rng)
     return {
         "item_master": with_repeats(numbered(_item, 250)),
         "stock_moves": numbered(_move, 1500),
         "purchase_lines": with_repeats(numbered(_order_line, 300)),
         "storerooms": numbered(_storeroom, 8),
-        "check_results": with_repeats(numbered(_record, 900)),
-        "volume_log": with_repeats(numbered(_volume, 500)),
+        "check_results": with_repeats(numbered(_record, 900) + short_records),
+        "volume_log": with_repeats(numbered(_volume, 500) + short_volumes),
         "load_reviews": numbered(_review, 120),
         "events": with_repeats(numbered(_event, 80)),
         "orders": numbered(_order, 15),
@@ -208,6 +209,19 @@ def _volume(rng, _):
     }
 
 
+def _short_loads(rng):
+    """A table that shrinks by exactly half, by more with and without an error, after a gap, and from nothing."""
+    loads = [(1, 100, "PASS"), (2, 50, "PASS"), (3, 24, "PASS"), (4, 11, "ERROR"), (6, 1, "PASS")]
+    loads += [(7, 0, "PASS"), (8, 0, "PASS")]
+    records, volumes = [], []
+    for day, count, last_status in loads:
+        volumes.append({"table_name": "d", "load_date": date(2024, 2, day), "record_count": count})
+        for status in ("PASS", last_status):
+            own = {"table_name": "d", "schema_name": "CORE", "source_location": "DW.CORE.d", "rule_status": status}
+            records.append(_record(rng, 1000 + len(records)) | own | {"start_time": datetime(2024, 2, day, 23)})
+    return records, volumes
+
+
 def _review(rng, number):
     return {
         "review_id": number,

@@ -80,7 +80,7 @@ def test_incident_scores_rank_held_out_incidents_first(spark, sample_dir, tmp_pa
 
 @pytest.mark.parametrize("test_from", [date(2024, 2, 1), date(2000, 1, 1)])
 def test_every_later_load_is_scored_even_without_training_data(spark, awkward_dir, test_from):
-    scores = learning.incident_classifier(spark, awkward_dir, test_from)
+    scores = learning.incident_classifier(spark, awkward_dir, test_from=test_from)
     expected = query(awkward_dir, f"SELECT * EXCLUDE (is_incident) FROM load_reviews WHERE load_date >= '{test_from}'")
     assert tuples(scores.where("score BETWEEN 0 AND 1").drop("score")) == tuples(expected)
 
