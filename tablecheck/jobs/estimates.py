@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tablecheck.jobs.warehouse import Warehouse, output_folder
 from tablecheck.operators import sketches
 from tablecheck.operators.row_checks import check_metrics
+from tablecheck.sources.tables import scan_load_days
 from tablecheck.sources.versioned import VersionedTable
 
 
@@ -25,9 +26,7 @@ def approx_key_volume(
 
     A sketch per day is stored as ``key_sketches`` in ``out_dir``. Given ``days``, only their rows are read.
     """
-    moves = Warehouse(spark, data_dir).read("stock_moves")
-    if days is not None:
-        moves = moves.where(F.col("load_date").isin(list(days)))
+    moves = scan_load_days(Warehouse(spark, data_dir).read("stock_moves"), days)
     path = f"{output_folder(spark, out_dir)}/key_sketches"
     stored = VersionedTable(spark, path, sketches.DAILY_SKETCH_SCHEMA, "load_date")
     stored.replace(sketches.daily_key_sketches(moves, ["itemnum"]), days or ())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tablecheck.jobs.warehouse import DELIVERY_ORDER, Warehouse, batches_of_days, output_folder
 from tablecheck.model import HIGH
 from tablecheck.operators import routing
+from tablecheck.sources.tables import scan_load_days
 
 
 def quarantine_split(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -25,13 +26,16 @@ def quarantine_split(spark: SparkSession, data_dir: str, *, out_dir: str | None
     return quarantined.select("row_id", "move_id", "load_date", "failed_check_ids", has_high)
 
 
-def publish_gate(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def publish_gate(
+    spark: SparkSession, data_dir: str, *, days: Sequence[date] | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Publish only the load days that pass every high-severity row check, and hold the others back.
 
     The rows go to ``published`` in ``out_dir``, and the checks that held a day back to ``gate_decisions``.
+    Given ``days``, only those are judged and written anew.
     """
     warehouse = Warehouse(spark, data_dir)
-    moves = warehouse.read("stock_moves")
+    moves = scan_load_days(warehouse.read("stock_moves"), days)
     gate = routing.PublishGate(spark, output_folder(spark, out_dir), moves.schema)
     gate.run(moves, warehouse.row_checks("stock_moves", HIGH))
     return (

@@ -17,14 +17,14 @@ def stream_check_metrics(spark: SparkSession, data_dir: str, *, out_dir: str | N
     """Keep each load day's verdicts on ``stock_moves`` current while its rows stream in, late ones included."""
     warehouse, folder = Warehouse(spark, data_dir), f"{output_folder(spark, out_dir)}/check_metrics"
     moves = warehouse.stream("stock_moves", STOCK_MOVES)
-    return verdict_monitor(moves, warehouse.row_checks("stock_moves"), folder).catch_up()
+    return verdict_monitor(moves, warehouse.row_checks("stock_moves", rows=moves), folder).catch_up()
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Route each arriving order line to a clean or a quarantine table exactly once, and return the quarantine."""
     warehouse, folder = Warehouse(spark, data_dir), f"{output_folder(spark, out_dir)}/routed_lines"
     lines = warehouse.stream("purchase_lines", PURCHASE_LINES)
-    quarantined = quarantine_monitor(lines, warehouse.row_checks("purchase_lines"), folder).catch_up()
+    quarantined = quarantine_monitor(lines, warehouse.row_checks("purchase_lines", rows=lines), folder).catch_up()
     return quarantined.select("po_line_id", "ponum", "line_no", "order_qty", "load_date", "failed_check_ids")
 
 

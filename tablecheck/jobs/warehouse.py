@@ -15,7 +15,7 @@ from tablecheck.operators.row_checks import RowChecks
 from tablecheck.plans.targets import checks_by_table, working_row_checks
 from tablecheck.sources.config import load_active_checks
 from tablecheck.sources.scratch import new_folder
-from tablecheck.sources.tables import ParquetFolder
+from tablecheck.sources.tables import NamedFrames, ParquetFolder
 
 log = logging.getLogger(__name__)
 
@@ -58,10 +58,14 @@ class Warehouse(ParquetFolder):
     def _active(self) -> list[Check]:
         return load_active_checks(self.read("check_config"), self.read("rule_catalog"))
 
-    def row_checks(self, name: str, severity: str | None = None) -> RowChecks:
-        """A target's working row checks, or those of one severity. A row's load day is its run date."""
+    def row_checks(self, name: str, severity: str | None = None, rows: DataFrame | None = None) -> RowChecks:
+        """A target's working row checks, or those of one severity. A row's load day is its run date.
+
+        They are bound to the stored table, or else to ``rows``, such as a stream of it.
+        """
+        rows = self.read(name) if rows is None else rows
         chosen = [check for check in self.active_checks(name) if severity in (None, check.severity)]
-        return RowChecks(working_row_checks(self, chosen), self.read(name).schema, load_day())
+        return RowChecks(working_row_checks(NamedFrames(self.spark, {name: rows}), chosen), rows.schema, load_day())
 
     def current_moves(self, *columns: str) -> DataFrame:
         """One row per ``move_id``, with ``columns`` as last delivered."""

@@ -70,24 +70,24 @@ def failure_episodes(records: DataFrame) -> DataFrame:
     )
 
 
-def failure_alerts(records: DataFrame, bad_in_a_row: int) -> DataFrame:
-    """One alert per stretch of at least ``bad_in_a_row`` verdicts other than ``PASS``.
+def bad_streaks(records: DataFrame, keep: int) -> DataFrame:
+    """One row per unbroken streak of verdicts other than ``PASS``.
 
-    Columns: ``query_id`` of the record that opens it, the series, ``opened_at``, and ``closed_at``
+    Columns: the series, the streak's first ``keep`` records as ``first_records``, and ``closed_at``
     once the series has passed again.
     """
     passed = has_status(PASS)
-    # Only a stretch's closing PASS and its first few bad records matter, however long it is.
-    deciding = first_per_key(_stretches(records), _STRETCH, [passed.desc(), *SERIES_ORDER], bad_in_a_row + 1)
-    bad_records = F.sort_array(F.collect_list(F.when(~passed, F.struct(*SERIES_ORDER))))
+    # Only a streak's closing PASS and its first few records are gathered, however long it is.
+    deciding = first_per_key(_stretches(records), _STRETCH, [passed.desc(), *SERIES_ORDER], keep + 1)
+    bad_records = F.collect_list(F.when(~passed, F.struct(*SERIES_ORDER, "rule_status")))
     return (
         deciding.groupBy(_STRETCH)
         .agg(
-            F.get(bad_records, bad_in_a_row - 1).alias("opening"),
+            F.slice(F.sort_array(bad_records), 1, keep).alias("first_records"),
             F.max(F.when(passed, F.col("start_time"))).alias("closed_at"),
         )
-        .where("opening IS NOT NULL")
-        .select("opening.query_id", *SERIES, F.col("opening.start_time").alias("opened_at"), "closed_at")
+        .where(F.size("first_records") > 0)
+        .select(*SERIES, "first_records", "closed_at")
     )
 
 

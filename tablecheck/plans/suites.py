@@ -28,7 +28,7 @@ from tablecheck.schemas import DAILY_VERDICT
 from tablecheck.sources import suite_files
 from tablecheck.sources.config import load_active_checks
 from tablecheck.sources.frames import conform, control_rows, local_frame, union_all
-from tablecheck.sources.tables import TableSource
+from tablecheck.sources.tables import TableSource, scan_load_days
 from tablecheck.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -145,7 +145,7 @@ def daily_verdicts(
         target.report_broken()
         if not target.working_checks:
             continue
-        rows = target.rows.where(day.isNotNull() if days is None else day.isin(list(days)))
+        rows = scan_load_days(target.rows, days, date_column)
         metrics = []
         if target.row_checks:
             compiled = RowChecks(target.row_checks, rows.schema, day, rules)

@@ -1,6 +1,6 @@
 """Finding the table that a check names: in a Parquet folder, a catalog or given DataFrames."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date, timedelta
 from typing import Protocol
 
@@ -105,3 +105,9 @@ def scan_load_day(
 ) -> DataFrame:
     """The rows of one load day. The filter prunes partitions and reaches the Parquet scan."""
     return rows.where(load_day(date_column) == run_date - timedelta(days=days_back))
+
+
+def scan_load_days(rows: DataFrame, days: Iterable[date] | None, date_column: str = LOAD_DATE) -> DataFrame:
+    """The rows of the given load days or, for ``None``, all rows that have one."""
+    day = load_day(date_column)
+    return rows.where(day.isNotNull() if days is None else day.isin(list(days)))

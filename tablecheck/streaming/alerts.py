@@ -3,39 +3,56 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecheck.operators.audit_log import SERIES, SERIES_ORDER
+from tablecheck.operators.audit_log import SERIES, SERIES_ORDER, run_date
 from tablecheck.operators.skew import lookup_join
-from tablecheck.operators.trends import failure_alerts
+from tablecheck.operators.trends import bad_streaks
 from tablecheck.sources.scratch import checkpoint
 from tablecheck.streaming.monitor import ChangeLog, Monitor, read_appended
 
-ALERT = """
+# One row per streak of bad verdicts. It is an alert once it has an opening query_id and time.
+STREAK = """
     query_id STRING, source_location STRING, rule_id STRING, column_name STRING,
-    opened_at TIMESTAMP_NTZ, closed_at TIMESTAMP_NTZ
+    opened_at TIMESTAMP_NTZ, closed_at TIMESTAMP_NTZ,
+    first_records ARRAY<STRUCT<start_time: TIMESTAMP_NTZ, query_id: STRING, rule_status: STRING>>
 """
 
 
 def alert_monitor(records: DataFrame, bad_in_a_row: int, folder: str) -> Monitor:
-    """Keep a table of ``failure_alerts`` current.
+    """Keep a table of alerts, which open at a series' ``bad_in_a_row``-th bad verdict and close at its next pass.
 
-    A late record can open, close, move or cancel an alert anywhere in its series, so a series'
-    whole history counts. That is too much for the state of one key. The verdicts are stored as a
-    narrow table instead, and each batch works out anew the alerts of only the series it touches.
+    A late record can open, close, move or cancel an alert anywhere in its series, and a series'
+    whole history is too much for the state of one key. So the verdicts are stored as a narrow
+    table. A batch replays only the series it touches, and only from its own earliest day: all that
+    matters of the time before is the start of the streak that was then running.
     """
     spark, history_path = records.sparkSession, f"{folder}/verdict_history"
     verdicts = records.select(*SERIES, *SERIES_ORDER, "rule_status")
-    alerts = ChangeLog(spark, f"{folder}/alerts", ALERT, ["query_id"])
+    # With closed_at in the key, the filter for streaks that are still running reaches the scan.
+    streaks = ChangeLog(spark, f"{folder}/alerts", STREAK, ["first_records", "closed_at"])
     series = F.struct(*SERIES).alias("series")
 
     def update_alerts(batch: DataFrame, batch_id: int) -> None:
         # A replayed batch is appended twice, which is harmless: each query_id counts once.
         batch.write.mode("append").parquet(history_path)
-        touched = checkpoint(batch.select(series).distinct())
+        touched = checkpoint(batch.groupBy(series).agg(F.min(run_date()).alias("since")))
+        (since,) = touched.agg(F.min("since")).first()
+        if since is None:
+            return
 
         def of_touched(rows: DataFrame) -> DataFrame:
             return lookup_join(rows.select("*", series), touched, ["series"], "left_semi").drop("series")
 
-        history = of_touched(read_appended(spark, history_path, verdicts.schema))
-        alerts.replace(of_touched(alerts.read(batch_id)), failure_alerts(history, bad_in_a_row), batch_id)
+        is_unsettled = F.col("closed_at").isNull() | (F.to_date("closed_at") >= since)
+        unsettled = checkpoint(of_touched(streaks.read(batch_id).where(is_unsettled)))
+        carried_over = unsettled.select(*SERIES, F.inline("first_records")).where(run_date() < since)
+        recent = of_touched(read_appended(spark, history_path, verdicts.schema).where(run_date() >= since))
+        opening = F.get("first_records", bad_in_a_row - 1)
+        replayed = bad_streaks(recent.unionByName(carried_over), bad_in_a_row).withColumns(
+            {"query_id": opening["query_id"], "opened_at": opening["start_time"]}
+        )
+        streaks.replace(unsettled, replayed, batch_id)
 
-    return Monitor(verdicts, folder, update_alerts, alerts.read)
+    def alerts() -> DataFrame:
+        return streaks.read().where("query_id IS NOT NULL").drop("first_records")
+
+    return Monitor(verdicts, folder, update_alerts, alerts)

@@ -18,6 +18,7 @@ from tablecheck.streaming.validation import routed_tables, verdict_monitor
 from tests.helpers import assert_same_table, frame, query, tuples
 
 FEEDS = ["stock_moves", "purchase_lines", "check_results"]
+STREAM_JOBS = [name for name in all_jobs() if name.startswith("stream_")]
 
 
 def deliver(source: str, landing: Path, part: int) -> None:
@@ -53,7 +54,7 @@ def crash(monkeypatch):
     return run
 
 
-@pytest.mark.parametrize("name", [name for name in all_jobs() if name.startswith("stream_")])
+@pytest.mark.parametrize("name", STREAM_JOBS)
 def test_stream_resumes_without_losing_or_repeating(spark, awkward_dir, landing, tmp_path, crash, name):
     def job():
         return all_jobs()[name](spark, str(landing), out_dir=tmp_path / "out")
@@ -69,6 +70,33 @@ def test_stream_resumes_without_losing_or_repeating(spark, awkward_dir, landing,
     assert all(spark.conf.get(key, None) is None for key in STATE_ON_DISK)
 
 
+def test_alerts_carry_over_from_batch_to_batch(spark, awkward_dir, tmp_path):
+    """Batches arrive in time order, so streaks span them, and a few records come one or two batches late."""
+    delay = F.when(F.col("query_id").endswith("77"), 2).when(F.col("query_id").endswith("3"), 1).otherwise(0)
+    arrival = F.least(F.floor(F.dayofmonth("start_time") / 5) + delay, F.lit(6))
+    records = ParquetFolder(spark, awkward_dir).read("check_results")
+    for batch in range(7):
+        records.where(arrival == batch).write.mode("append").parquet(f"{tmp_path}/in/check_results.parquet")
+        alerts = streams.stream_failure_alerts(spark, f"{tmp_path}/in", out_dir=tmp_path)
+        assert_same_table(alerts, query(tmp_path / "in", statement("stream_failure_alerts")))
+
+
+def test_a_finding_is_withdrawn_when_its_order_line_turns_up(spark, awkward_dir, tmp_path):
+    """All receipts come first, and then the order lines, newest days first."""
+    shutil.copytree(f"{awkward_dir}/stock_moves.parquet", tmp_path / "in/stock_moves.parquet")
+    lines = ParquetFolder(spark, awkward_dir).read("purchase_lines")
+    for days in ("IS NULL", "> '2024-02-15'", "= '2024-02-15'", "< '2024-02-15'"):
+        lines.where(f"load_date {days}").write.mode("append").parquet(f"{tmp_path}/in/purchase_lines.parquet")
+        findings = streams.stream_unmatched_receipts(spark, f"{tmp_path}/in", out_dir=tmp_path)
+        assert_same_table(findings, query(tmp_path / "in", statement("stream_unmatched_receipts")))
+
+
+def test_streams_can_start_before_any_file_has_landed(spark, landing):
+    for feed in FEEDS:
+        (landing / f"{feed}.parquet").mkdir()
+    assert all(all_jobs()[name](spark, str(landing)).isEmpty() for name in STREAM_JOBS)
+
+
 def test_clean_and_quarantined_rows_equal_the_feed(spark, small_dir, tmp_path, crash):
     crash(lambda: streams.stream_quarantine(spark, small_dir, out_dir=tmp_path))
     streams.stream_quarantine(spark, small_dir, out_dir=tmp_path)
