@@ -25,6 +25,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tablecheck").setLevel(logging.INFO)
+    # Spark would add a stack trace to the one line that reports each broken query.
+    logging.getLogger("SQLQueryContextLogger").disabled = True
     arguments = _parser().parse_args(argv)
     return arguments.command(arguments)
 

@@ -6,7 +6,7 @@ target_columns AS (
     UNION ALL SELECT 'storerooms', column_name, column_type FROM (DESCRIBE storerooms)
 ),
 findings AS MATERIALIZED (
-    SELECT c.*, s.target,
+    SELECT c.*, s.target, s.types,
            list_transform(named, lambda name: lower(trim(name, ' '))) AS names,
            s.types[names[1]] AS column_type,
            CASE

@@ -38,7 +38,9 @@ judged AS (
     FROM checked_cells
 ),
 checked_keys AS (
-    SELECT c.check_id, c.threshold, r.load_date, list_transform(names, lambda name: r.cells[name]) AS key
+    SELECT c.check_id, c.threshold, r.load_date,
+           list_transform(names, lambda name:
+               CASE WHEN types[name] = 'DOUBLE' AND r.cells[name] = '-0.0' THEN '0.0' ELSE r.cells[name] END) AS key
     FROM findings c JOIN target_rows r USING (target)
     WHERE finding = 'OK' AND rule_type = 'DUPLICATE_CHECK'
 )

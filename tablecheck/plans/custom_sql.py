@@ -6,6 +6,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tablecheck.errors import SPARK_ERRORS, BrokenCheck, Finding, first_line
@@ -44,9 +45,10 @@ def _temporary_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> It
     with _VIEWS_IN_USE, ExitStack() as undo:
         for name, rows in tables.items():
             view = quoted(name)
-            if spark.catalog.tableExists(view) and spark.catalog.getTable(view).isTemporary:
-                undo.callback(spark.table(view).createOrReplaceTempView, view)
-            else:
+            try:
+                rows.createTempView(view)
                 undo.callback(spark.catalog.dropTempView, name)
-            rows.createOrReplaceTempView(view)
+            except AnalysisException:
+                undo.callback(spark.table(view).createOrReplaceTempView, view)
+                rows.createOrReplaceTempView(view)
         yield
