@@ -1,8 +1,7 @@
 """Small helpers for naming columns and combining conditions."""
 
 import operator
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,12 +31,20 @@ def unused_name(wanted: str, taken: Iterable[str]) -> str:
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of ``conditions``; true if there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    return _balanced(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """The disjunction of ``conditions``; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    return _balanced(operator.or_, list(conditions) or [F.lit(False)])
+
+
+def _balanced(combine: Callable[[Column, Column], Column], parts: list[Column]) -> Column:
+    """Combine by halves, because a chain of some hundred conditions overflows the analyser's stack."""
+    if len(parts) == 1:
+        return parts[0]
+    middle = len(parts) // 2
+    return combine(_balanced(combine, parts[:middle]), _balanced(combine, parts[middle:]))
 
 
 def all_present(names: Iterable[str]) -> Column:

@@ -102,7 +102,6 @@ class CurrentRows:
     ):
         self._key, self._order = key, order
         self._key_range = F.pmod(F.expr(f"{quoted(key)} div {keys_per_range}"), F.lit(self.RANGES))
-        self._key_block = F.expr(f"{quoted(key)} div {max(keys_per_range // self.FILES_PER_RANGE, 1)}")
         self._current = _partitioned(spark, f"{folder}/current", schema, "key_range BIGINT")
         self.rejects = _partitioned(spark, f"{folder}/rejects", schema, "batch STRING")
 
@@ -116,11 +115,12 @@ class CurrentRows:
         self._current.upsert(rows.where(is_valid).withColumn("key_range", self._key_range), self._newest)
 
     def _newest(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        # With the batch reduced first, no key has more than two rows. One shuffle by blocks of keys
-        # can then both bring the two together and lay out the files.
+        # With the batch reduced first, no key has more than two rows. One shuffle by slices of a
+        # range can then both bring the two together and lay out the files.
         both = stored.unionByName(latest_per_key(fresh, [self._key], self._order))
-        blocked = both.withColumn("_block", self._key_block).repartition("_block")
-        return latest_per_key(blocked, ["key_range", "_block", self._key], self._order)
+        sliced = both.withColumn("_slice", F.pmod(F.xxhash64(column(self._key)), F.lit(self.FILES_PER_RANGE)))
+        file = ["key_range", "_slice"]
+        return latest_per_key(sliced.repartition(*file), [*file, self._key], self._order)
 
 
 def _partitioned(spark: SparkSession, path: str, schema: StructType, partition: str) -> VersionedTable:

@@ -70,11 +70,10 @@ class RowChecks:
 
     def failed_counts(self) -> Column:
         """An aggregate: one ``(check_id, threshold, failed_record_count)`` struct per check."""
-        counts = [
-            F.struct(F.lit(check.check_id), F.lit(check.threshold), F.count_if(self.conditions[check.check_id]))
-            for check in self.checks
-        ]
-        return F.array(*counts).cast(
+        ids = F.lit(list(self.conditions))
+        thresholds = F.lit([check.threshold for check in self.checks])
+        counts = F.array(*(F.count(F.when(condition, True)) for condition in self.conditions.values()))
+        return F.arrays_zip(ids, thresholds, counts).cast(
             "ARRAY<STRUCT<check_id: BIGINT, threshold: DOUBLE, failed_record_count: BIGINT>>"
         )
 

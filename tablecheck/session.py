@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM interprets longer methods. Suites of 150 checks generate them, and then run 30 times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Lets Spark drop a checkpoint once no DataFrame uses it, which long-running streams need.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression makes large suites slow to build.

@@ -126,3 +126,12 @@ def test_a_fraction_equal_to_the_threshold_passes(spark):
 )
 def test_labels_show_the_settings_as_configured(rule_type, label):
     assert rule_label(Check(1, rule_type, column_names="Qty", min_value=1, pattern="x{2}")) == label
+
+
+def test_a_suite_of_many_hundred_checks(spark):
+    rows = spark.range(700)
+    suite = [Check(number, model.RANGE_CHECK, column_names="id", min_value=number) for number in range(600)]
+    checks = row_checks.RowChecks(suite, rows.schema, F.lit(DAY))
+    failed = row_checks.check_metrics(rows, checks).select("check_id", "failed_record_count")
+    assert dict(tuples(failed)) == {number: number for number in range(600)}
+    assert rows.where(checks.any_violated()).count() == 599
