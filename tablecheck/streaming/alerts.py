@@ -7,7 +7,8 @@ from tablecheck.operators.audit_log import SERIES, SERIES_ORDER, run_date
 from tablecheck.operators.skew import lookup_join
 from tablecheck.operators.trends import bad_streaks
 from tablecheck.sources.scratch import checkpoint
-from tablecheck.streaming.monitor import ChangeLog, Monitor, read_appended
+from tablecheck.sources.versioned import VersionedTable
+from tablecheck.streaming.monitor import ChangeLog, Monitor
 
 # One row per streak of bad verdicts. It is an alert once it has an opening query_id and time.
 STREAK = """
@@ -25,15 +26,15 @@ def alert_monitor(records: DataFrame, bad_in_a_row: int, folder: str) -> Monitor
     table. A batch replays only the series it touches, and only from its own earliest day: all that
     matters of the time before is the start of the streak that was then running.
     """
-    spark, history_path = records.sparkSession, f"{folder}/verdict_history"
-    verdicts = records.select(*SERIES, *SERIES_ORDER, "rule_status")
+    spark, verdicts = records.sparkSession, records.select(*SERIES, *SERIES_ORDER, "rule_status")
+    history = VersionedTable(spark, f"{folder}/verdict_history", verdicts.schema)
     # With closed_at in the key, the filter for streaks that are still running reaches the scan.
     streaks = ChangeLog(spark, f"{folder}/alerts", STREAK, ["first_records", "closed_at"])
     series = F.struct(*SERIES).alias("series")
 
     def update_alerts(batch: DataFrame, batch_id: int) -> None:
         # A replayed batch is appended twice, which is harmless: each query_id counts once.
-        batch.write.mode("append").parquet(history_path)
+        history.append(batch)
         touched = checkpoint(batch.groupBy(series).agg(F.min(run_date()).alias("since")))
         (since,) = touched.agg(F.min("since")).first()
         if since is None:
@@ -45,7 +46,7 @@ def alert_monitor(records: DataFrame, bad_in_a_row: int, folder: str) -> Monitor
         is_unsettled = F.col("closed_at").isNull() | (F.to_date("closed_at") >= since)
         unsettled = checkpoint(of_touched(streaks.read(batch_id).where(is_unsettled)))
         carried_over = unsettled.select(*SERIES, F.inline("first_records")).where(run_date() < since)
-        recent = of_touched(read_appended(spark, history_path, verdicts.schema).where(run_date() >= since))
+        recent = of_touched(history.read().where(run_date() >= since))
         opening = F.get("first_records", bad_in_a_row - 1)
         replayed = bad_streaks(recent.unionByName(carried_over), bad_in_a_row).withColumns(
             {"query_id": opening["query_id"], "opened_at": opening["start_time"]}

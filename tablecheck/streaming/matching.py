@@ -7,7 +7,8 @@ from tablecheck.functions.columns import all_present
 from tablecheck.model import LOAD_DATE
 from tablecheck.operators.skew import lookup_join
 from tablecheck.sources.scratch import checkpoint
-from tablecheck.streaming.monitor import ChangeLog, Monitor, read_appended
+from tablecheck.sources.versioned import VersionedTable
+from tablecheck.streaming.monitor import ChangeLog, Monitor
 
 
 def without_recent_parent(children: DataFrame, parents: DataFrame, key: str, days: int) -> DataFrame:
@@ -27,8 +28,8 @@ def unmatched_monitor(
     releases the last children. Here a child is reported at once, and withdrawn if its parent turns
     up. Only parents' keys and open findings are stored, and a batch reads those near its own days.
     """
-    spark, parents_path = children.sparkSession, f"{folder}/parent_days"
-    parents = parents.select(key, LOAD_DATE)
+    spark, parents = children.sparkSession, parents.select(key, LOAD_DATE)
+    seen_parents = VersionedTable(spark, f"{folder}/parent_days", parents.schema)
     findings = ChangeLog(spark, f"{folder}/unmatched", children.schema, [row_id, LOAD_DATE])
     both = children.withColumn("is_child", F.lit(True)).unionByName(
         parents.withColumn("is_child", F.lit(False)), allowMissingColumns=True
@@ -40,8 +41,8 @@ def unmatched_monitor(
             return
         in_reach = F.col(LOAD_DATE).between(F.date_sub(F.lit(first_day), days), F.date_add(F.lit(last_day), days))
         # A replayed batch is appended twice, which is harmless: only a parent's presence counts.
-        batch.where("NOT is_child").select(parents.columns).write.mode("append").parquet(parents_path)
-        known = read_appended(spark, parents_path, parents.schema).where(in_reach)
+        seen_parents.append(batch.where("NOT is_child"))
+        known = seen_parents.read().where(in_reach)
         still_open = checkpoint(findings.read(batch_id).where(in_reach & (F.col(LOAD_DATE) >= first_day)))
         candidates = batch.where("is_child").drop("is_child").unionByName(still_open)
         findings.replace(still_open, without_recent_parent(candidates, known, key, days), batch_id)

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tablecheck.operators.ordered import latest_per_key
-from tablecheck.sources.files import SharedPath
-from tablecheck.sources.frames import Schema, conform, local_frame, struct_type
+from tablecheck.sources.frames import Schema, struct_type
+from tablecheck.sources.versioned import VersionedTable
 
 # Keeps state on the executors' disks instead of their heaps, with changes logged to the checkpoint.
 STATE_ON_DISK = {
@@ -60,13 +60,16 @@ class ChangeLog:
     """A keyed table that a stream keeps current by appending only what each batch changed.
 
     The newest entry of a key is its row. A replayed batch appends the same entries again, which
-    changes nothing, so no write has to be atomic and nothing is rewritten.
+    changes nothing, so no append has to be atomic. Every ``COMPACT_EVERY`` batches the log starts
+    over from its current rows, which keeps reading it cheap however long the stream runs.
     """
 
+    COMPACT_EVERY = 200
+
     def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str]):
-        self._spark, self._path, self._keys = spark, path, keys
-        self._names = struct_type(schema).names
-        self._entry = StructType([*struct_type(schema), *struct_type("batch_id BIGINT, is_present BOOLEAN")])
+        self._keys, self._names = keys, struct_type(schema).names
+        entry = StructType([*struct_type(schema), *struct_type("batch_id BIGINT, is_present BOOLEAN")])
+        self._entries = VersionedTable(spark, path, entry)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace the rows of one batch."""
@@ -80,21 +83,18 @@ class ChangeLog:
 
     def read(self, before_batch: int | None = None) -> DataFrame:
         """The current rows, or those that ``before_batch`` found, whatever an earlier try of it wrote."""
-        entries = read_appended(self._spark, self._path, self._entry)
+        return self._current_entries(before_batch).select(self._names)
+
+    def _current_entries(self, before_batch: int | None) -> DataFrame:
+        entries = self._entries.read()
         if before_batch is not None:
             entries = entries.where(F.col("batch_id") < before_batch)
-        newest = latest_per_key(entries, self._keys, ["batch_id", "is_present"])
-        return newest.where("is_present").select(self._names)
+        return latest_per_key(entries, self._keys, ["batch_id", "is_present"]).where("is_present")
 
     def _append(self, entries: DataFrame, batch_id: int) -> None:
-        conform(entries.withColumn("batch_id", F.lit(batch_id)), self._entry).write.mode("append").parquet(self._path)
-
-
-def read_appended(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """The rows appended to a Parquet folder so far; none if it does not exist yet."""
-    if SharedPath(spark, path).exists():
-        return spark.read.schema(schema).parquet(path)
-    return local_frame(spark, [], schema)
+        if batch_id and batch_id % self.COMPACT_EVERY == 0:
+            self._entries.replace(self._current_entries(batch_id))
+        self._entries.append(entries.withColumn("batch_id", F.lit(batch_id)))
 
 
 @contextmanager

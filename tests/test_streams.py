@@ -28,6 +28,11 @@ def deliver(source: str, landing: Path, part: int) -> None:
         shutil.copyfile(f"{source}/{feed}.parquet/part-{part}.parquet", landing / f"{feed}.parquet/{part}.parquet")
 
 
+@pytest.fixture(autouse=True)
+def frequent_compaction(monkeypatch):
+    monkeypatch.setattr(ChangeLog, "COMPACT_EVERY", 2)
+
+
 @pytest.fixture
 def landing(awkward_dir, tmp_path):
     feeds = shutil.ignore_patterns(*(f"{feed}.parquet" for feed in FEEDS))
@@ -127,3 +132,9 @@ def test_a_change_log_moves_and_withdraws_rows(spark, tmp_path):
         log.replace(log.read(1), frame(spark, schema, [(1, None), (2, "closed"), (4, "open")]), 1)
     assert tuples(log.read()) == [(1, None), (2, "closed"), (4, "open")]
     assert tuples(log.read(1)) == [(1, None), (2, "open"), (None, "open")]
+
+    # This batch compacts the log, and is replayed too.
+    for _ in range(2):
+        log.replace(log.read(2).where("id = 4"), frame(spark, schema, [(5, "open")]), 2)
+    assert tuples(log.read()) == [(1, None), (2, "closed"), (5, "open")]
+    assert spark.read.parquet(str(max((tmp_path / "log").iterdir()))).count() == 3 + 2
