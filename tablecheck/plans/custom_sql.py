@@ -43,8 +43,9 @@ def custom_sql_check(
 def _temporary_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Iterator[None]:
     """Name ``tables`` while a query is analysed, and then leave the session's views as they were."""
     with _VIEWS_IN_USE, ExitStack() as undo:
-        for name, rows in tables.items():
-            view = quoted(name)
+        for name, table in tables.items():
+            # Dropping a view uncaches its plan, so the view gets a plan that is not the caller's.
+            view, rows = quoted(name), table.where("true")
             try:
                 rows.createTempView(view)
                 undo.callback(spark.catalog.dropTempView, name)

@@ -69,3 +69,10 @@ def test_a_view_of_the_same_name_is_neither_used_nor_lost(spark, source):
         assert tuples(spark.table("moves")) == [(7,)]
         assert tuples(violations) == [(1,), (2,)]
     spark.catalog.dropTempView("moves")
+
+
+def test_a_cached_target_stays_cached(spark):
+    rows = spark.range(5).cache()
+    assert custom_sql_check(NamedFrames(spark, {"ids": rows}), "SELECT * FROM ids", DAY).count() == 5
+    assert rows.storageLevel.useMemory
+    rows.unpersist()

@@ -184,6 +184,28 @@ def test_samples_are_full_when_violations_are_spread_over_files(spark, tmp_path)
     assert (sampled[3], sampled[4]) == ({0, 1, 399}, set())
 
 
+@pytest.mark.parametrize(
+    "derive",
+    [
+        lambda rows: rows.select("load_date", "sheet", "itemnum"),
+        lambda rows: rows.distinct(),
+        lambda rows: rows.groupBy(rows.columns).count(),
+        lambda rows: rows.where("id < 5").union(rows.where("id >= 5")),
+        lambda rows: rows.where("id < 5").select("id").join(rows, "id", "right"),
+        lambda rows: rows.toDF(*map(str.upper, rows.columns)).repartition(3),
+        lambda rows: rows.selectExpr("*", "map('k', id) AS file", "parse_json('[1]') AS _metadata"),
+    ],
+    ids=["projected", "distinct", "aggregated", "united", "joined", "renamed", "nested"],
+)
+def test_any_frame_over_files_can_be_a_target(spark, source, items, tmp_path, derive):
+    items.write.parquet(f"{tmp_path}/items")
+    derived = NamedFrames(spark, {"items": derive(spark.read.parquet(f"{tmp_path}/items"))})
+    options = RunOptions(DAY, count_duplicate_rows=True)
+    run = run_checks(derived, CHECKS, options)
+    assert counts(run) == counts(run_checks(source, CHECKS, options))
+    assert [len(rows) for rows in samples(run).values()] == [3, 2, 2, 1]
+
+
 def test_catalog_tables_and_a_configuration_without_ids(spark, items, caplog):
     spark.sql("CREATE DATABASE stores")
     items.write.partitionBy("load_date").saveAsTable("stores.items")
