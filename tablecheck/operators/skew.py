@@ -1,6 +1,8 @@
 """Joining rows to a per-key table when a single key may hold a large share of the rows."""
 
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +11,6 @@ from tablecheck.functions.columns import column, unused_name
 
 PROBE_FRACTION = 0.01
 MIN_PROBE_HITS = 20
-MAX_HOT_KEYS = 1000
 
 # Salts are hashed to tasks, so it takes several per task to load all tasks evenly.
 SALTS_PER_TASK = 4
@@ -21,56 +22,71 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def hot_key_test(rows: DataFrame, key_hash: Column) -> Column | None:
+    """True for the keys that alone would fill half of an average task; ``None`` if there are no such keys.
+
+    They are found in a sample, and by definition there are at most twice as many of them as tasks.
+    """
+    tasks = shuffle_partitions(rows)
+    hits = rows.select(key_hash.alias("hash")).sample(PROBE_FRACTION, seed=0).rollup("hash").count()
+    frequent = hits.where(F.col("count") >= MIN_PROBE_HITS).orderBy(F.desc("count"), "hash")
+    counts = dict(frequent.take(2 * tasks + 1))
+    probed = counts.pop(None, 0)
+    hot = [value for value, count in counts.items() if 2 * count * tasks >= probed]
+    return key_hash.isin(hot) if hot else None
+
+
+@dataclass(frozen=True)
+class Salting:
+    """How to join one table to lookups on ``keys``: probed once, and usable for many joins.
+
+    Adaptive execution cannot split a skewed join whose other side comes straight from an aggregate, as
+    lookups do. So the rows of hot keys are salted, and only those keys' lookup rows are copied to every
+    salt. The probe decides where rows go, never what is returned.
+    """
+
+    rows: DataFrame
+    keys: list[str]
+    is_hot: Column | None
+
+    @classmethod
+    def probe(cls, rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> "Salting":
+        """Find the hot keys of ``rows``. Of ``lookup`` only the types of its keys are used."""
+        return cls(rows, list(keys), hot_key_test(rows, _common_hash(rows, lookup, keys)))
+
+    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        if self.is_hot is None:
+            return self.rows.join(lookup, self.keys, how)
+        salts = min(SALTS_PER_TASK * shuffle_partitions(self.rows), MAX_SALTS)
+        salt = unused_name("salt", self.rows.columns + lookup.columns)
+        # The input partition separates even identical rows, and is the same when a lost task is redone.
+        salted = self.rows.withColumn(salt, F.when(self.is_hot, F.spark_partition_id() % salts).otherwise(0))
+        copied = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), F.when(self.is_hot, salts - 1).otherwise(0))))
+        return salted.join(copied, [*self.keys, salt], how).drop(salt)
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """``rows.join(lookup, keys, how)``, with the rows of hot keys spread over many tasks.
 
     ``lookup`` must hold only a few rows per key, and ``how`` is ``inner``, ``left``, ``left_semi``
-    or ``left_anti``. Adaptive execution cannot split a skewed join whose other side comes straight
-    from an aggregate, as lookups do. So the keys of ``rows`` are probed, the rows of hot keys are
-    salted, and only those keys' lookup rows are copied to every salt. The probe decides where rows
-    go, never what is returned.
-
-    The probe reads the keys of ``rows`` once more, so they should be a scan or a checkpoint. It is
-    left out if ``lookup`` is small enough for Spark to broadcast, as no row is shuffled then.
+    or ``left_anti``. The probe reads the keys of ``rows`` once more, so they should be a scan or a
+    checkpoint. It is left out if Spark plans a broadcast, as no row is shuffled then.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied lookup rows")
-    keys = list(keys)
-    if _will_be_broadcast(lookup):
-        return rows.join(lookup, keys, how)
-
-    tasks = shuffle_partitions(rows)
-    key_hash = _common_hash(rows, lookup, keys)
-    hot_hashes = _hot_hashes(rows, key_hash, tasks)
-    if not hot_hashes:
-        return rows.join(lookup, keys, how)
+    plain = rows.join(lookup, list(keys), how)
+    return plain if _is_broadcast(plain) else Salting.probe(rows, lookup, keys).join(lookup, how)
 
-    is_hot = key_hash.isin(hot_hashes)
-    salts = min(SALTS_PER_TASK * tasks, MAX_SALTS)
-    salt = unused_name("salt", rows.columns + lookup.columns)
-    # The input partition separates even identical rows, and is the same when a lost task is redone.
-    salted = rows.withColumn(salt, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copied = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(copied, [*keys, salt], how).drop(salt)
 
+def _is_broadcast(joined: DataFrame) -> bool:
+    """Whether the topmost join of a plan needs no shuffle."""
+    ((plan,),) = joined.sparkSession.sql("EXPLAIN SELECT * FROM {joined}", joined=joined).collect()
+    topmost = re.search(r"\b(BroadcastHash|ShuffledHash|SortMerge)Join\b", plan)
+    return topmost is None or topmost[1] == "BroadcastHash"
 
-def _will_be_broadcast(lookup: DataFrame) -> bool:
-    """Whether the planner's size estimate is within the session's broadcast threshold."""
-    threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
-
-def _common_hash(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> Column:
+def _common_hash(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Column:
     """A hash of the key that agrees on both sides even if their types differ, as INT and BIGINT do."""
     columns = [column(key) for key in keys]
     widened = rows.select(*columns).union(lookup.select(*columns)).schema
     return F.xxhash64(*(column(field.name).cast(field.dataType) for field in widened))
-
-
-def _hot_hashes(rows: DataFrame, key_hash: Column, tasks: int) -> list[int]:
-    """The hashes of the keys that alone would fill half of an average task."""
-    hits = rows.select(key_hash.alias("hash")).sample(PROBE_FRACTION, seed=0).rollup("hash").count()
-    frequent = hits.where(F.col("count") >= MIN_PROBE_HITS).orderBy(F.desc("count"), "hash")
-    counts = dict(frequent.take(MAX_HOT_KEYS + 1))
-    probed = counts.pop(None, 0)
-    return [value for value, count in counts.items() if 2 * count * tasks >= probed]
