@@ -77,7 +77,12 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, overlap: Over
         known = F.broadcast(known)
     hits = _seeds(texts.withColumnRenamed("doc_id", "id"), overlap, padding=0).join(known, "seed", "left_semi")
     compared = _with_context(hits, overlap).join(test_seeds, "seed").withColumn("equal", _equal_words(overlap))
-    verified = compared.withColumn("agreeing", _best_window(overlap)).where("agreeing >= needed")
+    windows = F.lit([(2**overlap.window - 1) << shift for shift in range(overlap.margin + 1)])
+    verified = (
+        compared.withColumn("window", F.explode(windows))
+        .withColumn("agreeing", F.bit_count(F.col("equal").bitwiseAND(F.col("window"))))
+        .where("agreeing >= needed")
+    )
     leaks = verified.groupBy("id").agg(F.collect_set("item_id").alias("items"), F.max("agreeing").alias("agreeing"))
     return texts.join(leaks, F.col("doc_id").eqNullSafe(F.col("id")), "left").select(
         "doc_id",
@@ -96,15 +101,14 @@ def _seeds(texts: DataFrame, overlap: Overlap, padding: int) -> DataFrame:
     reach = overlap.margin + overlap.window
     n_words = F.array_size("words") - reach
     tile_starts = F.sequence(F.lit(1), F.greatest(n_words, F.lit(1)), F.lit(TILE_WORDS))
-    tiles = F.transform(tile_starts, lambda start: F.slice("words", start, TILE_WORDS + reach))
-    tiled = padded.select("id", n_words.alias("n_words"), tiles.alias("tiles"))
-    tiled = tiled.select("id", "n_words", F.explode_outer("tiles").alias("tile")).where(F.size("tile") > reach)
-    placed = tiled.withColumn("place", F.explode(F.sequence(F.lit(0), F.size("tile") - reach - 1)))
-
-    seeds = [
-        F.xxhash64(F.lit(number), *(F.get("tile", F.col("place") + (overlap.margin + one)) for one in _ones(mask)))
-        for number, mask in enumerate(overlap.masks)
-    ]
+    starts = padded.withColumn("start", F.explode(tile_starts))
+    tiled = starts.select("id", n_words.alias("n_words"), F.slice("words", "start", TILE_WORDS + reach).alias("tile"))
+    places = F.when(F.col("n_words") > 0, F.sequence(F.lit(0), F.size("tile") - reach - 1))
+    placed = tiled.withColumn("place", F.explode(places))
+
+    span = range(max(map(len, overlap.masks)))
+    placed = placed.withColumns({f"word_{at}": F.get("tile", F.col("place") + (overlap.margin + at)) for at in span})
+    seeds = [F.xxhash64(F.lit(n), *(f"word_{at}" for at in _ones(mask))) for n, mask in enumerate(overlap.masks)]
     return placed.withColumn("seed", F.explode(F.array(*seeds)))
 
 
@@ -118,8 +122,3 @@ def _equal_words(overlap: Overlap) -> Column:
     """A bit for each position at which the two contexts agree."""
     places = range(overlap.margin + overlap.window)
     return sum(F.shiftleft((F.get("context", at) == F.get("test_context", at)).cast("long"), at) for at in places)
-
-
-def _best_window(overlap: Overlap) -> Column:
-    windows = [(2**overlap.window - 1) << shift for shift in range(overlap.margin + 1)]
-    return F.greatest(F.lit(0), *(F.bit_count(F.col("equal").bitwiseAND(window)) for window in windows))
