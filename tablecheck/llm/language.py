@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablecheck.llm.documents import id_and_text
@@ -14,46 +14,58 @@ from tablecheck.sources.frames import control_rows
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 
+# A language's sample is drawn in lots, each cut to this size before the shuffle and counted in its own task.
+EXAMPLES_PER_LOT = 250
+
 # Words, and pieces of words in scripts that are written without spaces.
 WORD = r"[\p{L}\p{M}]{1,24}"
 
 # A long text would soon be its own best dictionary, so it is compressed in segments of this size.
 SEGMENT_BYTES = 2048
 
+# The compressor stores a block raw unless it gains several bytes, and seeks no match at its very end.
+# Padding that always compresses lets a text of two words show a difference too.
+PADDING = b" " * 48
+
+NON_LETTERS_TO_SPACE = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256))
+
 
-def learn_dictionaries(examples: DataFrame, max_examples: int = 2000, words: int = 8000) -> dict[str, bytes]:
+def learn_dictionaries(examples: DataFrame, max_examples: int = 1000, words: int = 8000) -> dict[str, bytes]:
     """A raw-content dictionary for each ``lang``: the ``words`` words that most of its texts contain.
 
-    At most ``max_examples`` whole texts of each language are read, chosen by their hash. Rows without a
-    language or a letter teach nothing. More than ``MAX_LANGUAGES`` languages are refused.
+    At most ``max_examples`` whole texts of each language are read, chosen by their hash. The language with
+    the most rows comes first. Rows without a language or a letter teach nothing, and more than
+    ``MAX_LANGUAGES`` languages are refused.
     """
-    labelled = examples.select(F.col("lang").cast("string").alias("lang"), "text")
-    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sample = _first_per_language(labelled.withColumn("draw", F.xxhash64("text")), max_examples, "draw")
-    # The sample arrives in one task per language, and is spread again before its words are counted.
+    labelled = examples.select("doc_id", "text", F.col("lang").cast("string")).where("lang IS NOT NULL")
+    languages = control_rows(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang"), MAX_LANGUAGES)
+    draw = F.xxhash64("doc_id", "text")
+    drawn = labelled.where(F.col("text").rlike(r"\p{L}")).select("lang", "text", draw.alias("draw"))
+    lots = -(-max_examples // EXAMPLES_PER_LOT)
+    sample = _first(drawn, max_examples // lots, Window.partitionBy("lang", F.pmod("draw", lots)).orderBy("draw"))
     distinct_words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))
-    found = sample.repartition("draw").select("lang", F.explode(distinct_words).alias("word"))
-    common = _first_per_language(found.groupBy("lang", "word").count(), words, F.desc("count"), F.xxhash64("word"))
+    counts = sample.select("lang", F.explode(distinct_words).alias("word")).groupBy("lang", "word").count()
+    common = _first(counts, words, Window.partitionBy("lang").orderBy(F.desc("count"), F.xxhash64("word")))
     # The commonest words come last, where they are cheapest to refer to.
     ordered = F.sort_array(F.collect_list(F.struct("rank", "word")), asc=False)
-    contents = common.groupBy("lang").agg(F.array_join(ordered["word"], " "))
-    return {lang: f" {content} ".encode() for lang, content in control_rows(contents, MAX_LANGUAGES)}
+    contents = dict(common.groupBy("lang").agg(F.array_join(ordered["word"], " ")).collect())
+    return {lang: f" {contents[lang]} ".encode() for lang, _ in languages if lang in contents}
 
 
 def identify_languages(documents: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.01) -> DataFrame:
     """Per row: ``doc_id``, the closest language as ``lang_pred``, its ``margin`` and whether it is ``rejected``.
 
-    The margin, from 0 to 1, is the share of bytes saved against the runner-up, and using no dictionary
-    also competes for that place. A text is rejected if its margin is below ``min_margin``. Ties go to
-    the first language in alphabetical order, with margin 0. A text that is null or has no letter is
-    ``und`` and rejected, as is every text if there are no dictionaries. Rows are judged one by one, so
-    null and repeated ids pass through.
+    The margin, from 0 to 1, is the share of bytes saved against the runner-up or, if there is only one
+    language, against using no dictionary. A text is rejected if its margin is below ``min_margin``. Ties
+    go to the language listed first, with margin 0. A text that is null or has no letter is ``und`` and
+    rejected, as is every text if there are no dictionaries. Rows are judged one by one, so null and
+    repeated ids pass through.
     """
-    languages = sorted(dictionaries)
-    contents = [dictionaries[lang] for lang in languages]
+    languages = list(dictionaries)
+    contents = [*dictionaries.values(), b""][: max(len(languages), 2)]
 
     def identify(batches):
-        compressors = [_compressor(content) for content in [*contents, b""]]
+        compressors = [_compressor(content) for content in contents]
         for batch in batches:
             names, margins = [UNDETERMINED] * batch.num_rows, np.zeros(batch.num_rows)
             for row, text in enumerate(batch["text"]):
@@ -61,30 +73,28 @@ def identify_languages(documents: DataFrame, dictionaries: Mapping[str, bytes],
                     sizes = _compressed_sizes(text.as_py(), compressors)
                     best = min(range(len(languages)), key=sizes.__getitem__)
                     names[row], margins[row] = languages[best], max(0, 1 - sizes.pop(best) / min(sizes))
-            yield pa.record_batch([batch["doc_id"], pa.array(names, pa.string()), margins], ["doc_id", "lang", "margin"])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "lang": pa.array(names, pa.string()), "margin": margins})
 
-    letters = F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{M}]+", " "))
-    texts = id_and_text(documents).withColumn("text", F.when(F.col("text").rlike(r"\p{L}"), letters).cast("binary"))
+    lower_case = F.when(F.col("text").rlike(r"\p{L}"), F.lower("text"))
+    texts = id_and_text(documents).withColumn("text", lower_case.cast("binary"))
     judged = texts.mapInArrow(identify, "doc_id long, lang string, margin double")
     rejected = (F.col("margin") < min_margin) | (F.col("lang") == UNDETERMINED)
     return judged.select("doc_id", F.col("lang").alias("lang_pred"), "margin", rejected.alias("rejected"))
 
 
-def _first_per_language(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
-    """Spark applies this limit in every task before the shuffle, so a dominant language is no hot key."""
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
+def _first(rows: DataFrame, count: int, groups: WindowSpec) -> DataFrame:
+    return rows.withColumn("rank", F.row_number().over(groups)).where(F.col("rank") <= count)
 
 
 def _compressor(content: bytes) -> Callable[[bytes], bytes]:
     """Compression with short matches allowed and hardly any frame, so that short texts show differences too."""
     parameters = zstandard.ZstdCompressionParameters(
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
-        strategy=zstandard.STRATEGY_GREEDY,
+        strategy=zstandard.STRATEGY_LAZY,
         window_log=18,
-        hash_log=17,
-        chain_log=17,
-        search_log=3,
+        hash_log=16,
+        chain_log=16,
+        search_log=1,
         min_match=4,
         write_content_size=False,
     )
@@ -96,6 +106,6 @@ def _compressor(content: bytes) -> Callable[[bytes], bytes]:
 
 
 def _compressed_sizes(text: bytes, compressors: list[Callable[[bytes], bytes]]) -> list[int]:
-    # The compressor looks for no match in the last bytes of its input, so those are padding.
-    segments = [b" %b        " % text[start : start + SEGMENT_BYTES] for start in range(0, len(text), SEGMENT_BYTES)]
+    words = b" " + b" ".join(text.translate(NON_LETTERS_TO_SPACE).split())
+    segments = [words[start : start + SEGMENT_BYTES] + PADDING for start in range(0, len(words), SEGMENT_BYTES)]
     return [sum(map(len, map(compress, segments))) for compress in compressors]
