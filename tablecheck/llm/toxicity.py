@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tablecheck.llm.arrays import list_lengths, owners, text_chunks
 from tablecheck.llm.documents import id_and_text, one_row_per_id
 from tablecheck.llm.grammar import HARM, INSULT, OTHER, WORD_CLASSES, Transducer, toxicity_grammar
-from tablecheck.sources.frames import local_frame
 from tablecheck.sources.scratch import stage
 
 # Common English insults, which the grammar knows before it has seen a label.
@@ -35,6 +34,8 @@ PRIOR_BIAS = -4.0
 PRIOR_WEIGHT = 5.0
 PRIOR_STRENGTH = 0.3
 
+# A learned term starts at a share of that weight, which is a half at this much evidence.
+HALF_SURE_EVIDENCE = 10.0
 MIN_PRECISION = 0.6
 
 
@@ -77,26 +78,29 @@ def learn_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_candidates: int = 2000,
-    min_gain: float = 9.0,
+    max_terms: int = 2000,
+    min_evidence: float = 5.5,
 ) -> ToxicityModel:
     """The default model with further insults, in any language, and all weights fitted to ``labels``.
 
     ``labels`` has a ``doc_id`` and a 0/1 column ``toxic``. At most ``max_examples`` labelled documents
-    are read, whole, chosen by the hash of their id. Of the ``max_candidates`` terms most typical of the
-    toxic ones, a term becomes an insult if it adds ``min_gain`` to the log-likelihood of the labels that
-    the insults so far leave unexplained. Null labels and ids teach nothing, of repeated labels the highest
-    counts, and without examples the default model is returned.
+    are read, whole, chosen by the hash of their id. A term is taken for an insult if most texts that hold
+    it are toxic, with a log-likelihood ratio of ``min_evidence`` against chance, and the ``max_terms`` with
+    the most evidence are kept. Null labels and ids teach nothing, of repeated labels the highest counts,
+    and without examples of both kinds the default model is returned.
     """
     known = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id"))
     known = known.agg(F.max(F.col("toxic").cast("int")).alias("toxic")).dropna()
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     examples = one_row_per_id(stage(id_and_text(documents).join(F.broadcast(chosen), "doc_id")))
     model = ToxicityModel()
-    if examples.isEmpty():
+    base_rate = examples.agg(F.avg("toxic")).first()[0]
+    if base_rate in (None, 0, 1):
         return model
-    insults = _select_insults(_candidates_per_example(examples, max_candidates), min_gain)
-    return _fit_weights(examples, replace(model, weights={**model.weights, **dict.fromkeys(insults, PRIOR_WEIGHT)}))
+    terms = _evidence_per_term(examples, base_rate).where(F.col("evidence") >= min_evidence)
+    insults = terms.orderBy(F.desc("evidence"), "term").take(max_terms)
+    priors = {term: PRIOR_WEIGHT * evidence / (evidence + HALF_SURE_EVIDENCE) for term, evidence in insults}
+    return _fit_weights(examples, replace(model, weights={**priors, **model.weights}))
 
 
 def _matched_clauses(texts: pa.Array, model: ToxicityModel) -> Iterator[tuple[int, str, list[tuple[str, float]]]]:
@@ -109,7 +113,7 @@ def _matched_clauses(texts: pa.Array, model: ToxicityModel) -> Iterator[tuple[in
     suspect = pc.match_substring_regex(clauses, triggers).to_numpy(zero_copy_only=False)
     for row, clause in zip(owners(list_lengths(split))[suspect].tolist(), clauses.filter(suspect).to_pylist()):
         words = TOKEN.findall(clause)
-        terms = [_term(word, model.weights) for word in words]
+        terms = [None if word in symbols else _term(word, model.weights) for word in words]
         read = [INSULT if term else symbols.get(word, OTHER) for word, term in zip(words, terms)]
         if matches := [(terms[place] or THREAT, weight) for place, weight in model.grammar.matches(read)]:
             yield row, clause.strip(), matches
@@ -125,45 +129,29 @@ def _term(word: str, terms: Mapping[str, float]) -> str | None:
     return None
 
 
-def _candidates_per_example(examples: DataFrame, max_candidates: int) -> pa.Table:
-    """Each example's label and the candidate ``terms`` in it."""
-    found = F.regexp_extract_all(F.translate(F.lower("text"), "’", "'"), F.lit(WORD), 0)
-    words = examples.select("doc_id", "toxic", F.array_distinct(found).alias("words"))
-
-    def stems(length):
-        longer = F.filter("words", lambda word: F.length(word) > length)
-        return F.array_distinct(F.transform(longer, lambda word: F.concat(F.left(word, F.lit(length)), F.lit("*"))))
-
-    terms = words.select("doc_id", "toxic", F.explode(F.concat("words", *map(stems, STEM_LENGTHS))).alias("term"))
-    counts = terms.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("texts"))
-    typical = counts.where((F.col("toxic") > 1) & (F.col("toxic") >= MIN_PRECISION * F.col("texts")))
-    best = typical.orderBy(F.desc(2 * F.col("toxic") - F.col("texts")), "term").take(max_candidates)
-    listed = {*(row.term for row in best), *SEED_INSULTS.split()}
-    candidates = local_frame(examples.sparkSession, ({"term": term} for term in listed), "term string")
-    held = terms.join(F.broadcast(candidates), "term").groupBy("doc_id").agg(F.collect_list("term").alias("terms"))
-    return examples.join(held, "doc_id", "left").select("toxic", "terms").toArrow()
-
-
-def _select_insults(examples: pa.Table, min_gain: float) -> list[str]:
-    """Pick terms greedily. A word that merely stands beside insults has nothing left to explain."""
-    toxic, held = examples["toxic"].to_numpy(), examples["terms"].combine_chunks()
-    names = pc.unique(held.flatten()).sort()
-    terms, rows = pc.index_in(held.flatten(), names).to_numpy(), owners(list_lengths(held))
-    names = names.to_numpy(zero_copy_only=False)
-    unexplained = np.ones(len(toxic), bool)
-    unexplained[rows[np.isin(names, SEED_INSULTS.split())[terms]]] = False
-    insults = []
-    while len(names):
-        terms, rows = terms[unexplained[rows]], rows[unexplained[rows]]
-        texts, hits = np.bincount(terms, minlength=len(names)), np.bincount(terms, toxic[rows], len(names))
-        rate, base_rate = (hits + 0.5) / (texts + 1), (toxic[unexplained].sum() + 0.5) / (unexplained.sum() + 1)
-        gains = hits * np.log(rate / base_rate) + (texts - hits) * np.log((1 - rate) / (1 - base_rate))
-        best = np.argmax(gains := np.where((hits > 1) & (rate >= MIN_PRECISION), gains, -np.inf))
-        if gains[best] < min_gain:
-            break
-        insults.append(names[best])
-        unexplained[rows[terms == best]] = False
-    return insults
+def _evidence_per_term(examples: DataFrame, base_rate: float) -> DataFrame:
+    """The terms that mostly toxic texts hold, each with the ``evidence`` that this is no accident.
+
+    Toxic uses count once for each word that comes next, so copies of one toxic text convict no bystanders.
+    """
+    words = F.array_distinct(F.regexp_extract_all(F.replace(F.lower("text"), F.lit("’"), F.lit("'")), F.lit(WORD), 0))
+    with_next = F.arrays_zip("words", F.slice("words", 2, F.size("words")))
+    uses = examples.select("doc_id", "toxic", words.alias("words"))
+    uses = uses.select("doc_id", "toxic", F.inline(with_next).alias("word", "next"))
+    stems = [F.when(F.length("word") > size, F.concat(F.left("word", F.lit(size)), F.lit("*"))) for size in STEM_LENGTHS]
+    terms = uses.withColumn("term", F.explode(F.array("word", *stems))).where("term IS NOT NULL")
+
+    is_toxic, hits, misses = F.col("toxic") == 1, F.col("hits"), F.col("misses")
+    toxic_id = F.when(is_toxic, F.col("doc_id"))
+    counts = terms.groupBy("term").agg(
+        F.count_distinct(F.when(is_toxic, F.xxhash64("next"))).alias("hits"),
+        F.count_if(~is_toxic).alias("misses"),
+        (F.min(toxic_id) < F.max(toxic_id)).alias("in_several"),
+    )
+    rate = (hits + 0.5) / (hits + misses + 1)
+    evidence = hits * F.log(rate / base_rate) + misses * F.log((1 - rate) / (1 - base_rate))
+    typical = counts.where(F.col("in_several") & (rate > max(MIN_PRECISION, base_rate)))
+    return typical.select("term", evidence.alias("evidence"))
 
 
 def _fit_weights(examples: DataFrame, model: ToxicityModel, steps: int = 200) -> ToxicityModel:
