@@ -12,9 +12,9 @@ FOLDS = 4
 HELD_OUT_FOLD = 2
 
 
-def id_and_text(documents: DataFrame) -> DataFrame:
-    """Only ``doc_id``, as a long, and ``text``."""
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+def id_and_text(documents: DataFrame, *more: Column) -> DataFrame:
+    """Only ``doc_id`` as a long, ``text``, and the further columns asked for."""
+    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *more)
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:

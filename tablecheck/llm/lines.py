@@ -16,7 +16,9 @@ from tablecheck.sources.scratch import stage
 Match = tuple[int, int]
 
 
-def remove_shared_lines(documents: DataFrame, min_block_chars: int = 40, rare_holders: int = 100) -> DataFrame:
+def remove_shared_lines(
+    documents: DataFrame, min_block_chars: int = 40, rare_holders: int = 100, carry: Column | None = None
+) -> DataFrame:
     """Delete from each document the blocks of lines that align with an earlier document's.
 
     Lines end at line feeds and are compared by 64-bit hashes, without outer spaces, tabs and carriage
@@ -27,18 +29,22 @@ def remove_shared_lines(documents: DataFrame, min_block_chars: int = 40, rare_ho
     with their neighbours. A line that one document repeats is deleted only as often as it aligns.
 
     Returns ``doc_id``, ``n_lines``, ``n_removed``, the ``sources`` that blocks were deleted for, and the
-    remaining ``text``. A null or empty text has no lines and stays as it is. Rows without an id are left
-    out, and a repeated id counts once, with its smallest text.
+    remaining ``text``. The value of ``carry`` is passed through as ``carried``, which spares a join. A null
+    or empty text has no lines and stays as it is. Rows without an id are left out, and a repeated id counts
+    once, with its smallest text.
     """
-    texts = one_row_per_id(id_and_text(documents))
+    carried = [] if carry is None else [carry.alias("carried")]
+    texts = one_row_per_id(id_and_text(documents, *carried))
     bare = texts.select("doc_id", F.transform(_lines(), lambda line: F.btrim(line, F.lit(" \t\r"))).alias("lines"))
     hashes = F.transform("lines", lambda line: F.xxhash64(line))
     outlines = stage(bare.select("doc_id", hashes.alias("hashes"), F.transform("lines", F.length).alias("sizes")))
 
     def align(batches):
         for batch in batches:
-            rows = zip(batch["source_hashes"], batch["hashes"], batch["sizes"])
-            found = [_aligned_lines(*(cell.values.to_numpy().tolist() for cell in row), min_block_chars) for row in rows]
+            found = [
+                _aligned_lines(*(cell.values.to_numpy().tolist() for cell in row), min_block_chars)
+                for row in zip(batch["source_hashes"], batch["hashes"], batch["sizes"])
+            ]
             yield batch.select(["doc_id", "source"]).append_column("numbers", pa.array(found, pa.list_(pa.int32())))
 
     pairs = stage(_overlapping_pairs(outlines, min_block_chars, rare_holders))
@@ -141,4 +147,5 @@ def _delete(marked: DataFrame) -> DataFrame:
         F.coalesce(F.array_size("numbers"), F.lit(0)).cast("long").alias("n_removed"),
         F.coalesce(F.sort_array("sources"), F.array()).alias("sources"),
         F.when(F.col("numbers").isNull(), F.col("text")).otherwise(remaining).alias("text"),
+        *marked.drop("doc_id", "text", "numbers", "sources").columns,
     )

@@ -37,12 +37,14 @@ def delete_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     ``n_chars`` follows a changed text. A text that was null or blank before stays.
     """
-    docs = one_row_per_id(docs)
-    changed = stage(remove_shared_lines(docs).where("n_removed > 0").select("doc_id", "text"))
-    rewritten = docs.drop("text").join(changed.where(F.col("text").rlike(r"\S")), "doc_id")
-    if "n_chars" in docs.columns:
-        rewritten = rewritten.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return _without(docs, changed).unionByName(rewritten)
+    cleaned = remove_shared_lines(docs, carry=F.struct(*map(column, docs.drop("text").columns)))
+    is_changed = F.col("n_removed") > 0
+    values = {name: F.col("carried")[name] for name in docs.columns} | {"text": F.col("text")}
+    if "n_chars" in values:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        values["n_chars"] = F.when(is_changed, length).otherwise(values["n_chars"])
+    kept = cleaned.where(~is_changed | F.col("text").rlike(r"\S"))
+    return kept.select(*(value.alias(name) for name, value in values.items()))
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

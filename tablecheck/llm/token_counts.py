@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tablecheck.functions.columns import column
 from tablecheck.llm.arrays import lists, offsets, owners, text_chunks
 from tablecheck.llm.bpe import BYTE_LEVEL_PATTERN
+from tablecheck.llm.documents import id_and_text
 
 RULES = ("first", "last", "majority", "proportional")
 
@@ -83,8 +84,7 @@ def count_tokens(
             counts = _attribute(texts, [token_bytes[ids] for ids in encoded], parts, rule)
             yield pa.record_batch({"doc_id": chunk["doc_id"], **counts})
 
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *given)
-    return texts.mapInArrow(count, COUNT_COLUMNS)
+    return id_and_text(documents, *given).mapInArrow(count, COUNT_COLUMNS)
 
 
 def _cut_to_text(sections: list[dict | None] | None, text: str) -> list[tuple[str | None, int, int]]:
