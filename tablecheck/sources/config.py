@@ -4,11 +4,14 @@ import logging
 from collections.abc import Mapping
 from dataclasses import fields
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, NullType
 
 from tablecheck import schemas
+from tablecheck.functions.columns import column
 from tablecheck.model import Check
+from tablecheck.sources.catalog import create_database
 from tablecheck.sources.frames import conform, control_rows, local_frame
 from tablecheck.sources.versioned import VersionedTable
 
@@ -52,20 +55,49 @@ def load_active_checks(config: DataFrame, catalog: DataFrame) -> list[Check]:
     return [check for check in switched_on if check.rule_type is not None]
 
 
+def complete_config(config: DataFrame) -> DataFrame:
+    """``config`` with all sixteen columns, also if it comes without ``check_id``, ``pattern`` and ``custom_sql``.
+
+    Rows without ids are numbered in the order of their values, and equal rows all stay. Bounds are
+    integers only if they come as integers, so none is ever cut.
+    """
+    config = config.toDF(*(name.lower() for name in config.columns))
+    # A configuration is hand-written control data, so one task can number it.
+    number = F.row_number().over(Window.orderBy(*map(column, config.columns)))
+    defaults = {"check_id": number, "pattern": F.lit(None), "custom_sql": F.lit(None)}
+    completed = config.withColumns({name: value for name, value in defaults.items() if name not in config.columns})
+    bounds = [config.schema[name].dataType for name in ("min_value", "max_value")]
+    are_whole = all(isinstance(kind, (IntegralType, NullType)) for kind in bounds)
+    return conform(completed, schemas.CHECK_CONFIG if are_whole else schemas.MERGED_CHECK_CONFIG)
+
+
 class ControlTables:
     """The three control tables of one installation, kept in one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+        self.spark, self._folder = spark, str(folder)
         self.catalog = VersionedTable(spark, f"{folder}/rule_catalog", schemas.RULE_CATALOG)
-        self.config = VersionedTable(spark, f"{folder}/check_config", schemas.CHECK_CONFIG)
         self.results = VersionedTable(spark, f"{folder}/check_results", schemas.AUDIT_RECORD)
 
-    def set_up(self, config: DataFrame, catalog: DataFrame) -> None:
-        """Create or replace all three tables: the first two loaded, the audit log empty."""
+    @property
+    def config(self) -> VersionedTable:
+        """The check configuration, with the type of bounds that it was set up with."""
+        path = f"{self._folder}/check_config"
+        return VersionedTable.open(self.spark, path) or VersionedTable(self.spark, path, schemas.CHECK_CONFIG)
+
+    def set_up(self, config: DataFrame, catalog: DataFrame, database: str | None = None) -> None:
+        """Create or replace all three tables: the first two loaded, the audit log empty.
+
+        Given a ``database``, they also become its tables ``rule_catalog``, ``check_config`` and ``check_results``.
+        """
+        checks = complete_config(config)
         self.catalog.replace(catalog)
-        self.config.replace(config)
+        VersionedTable(self.spark, self.config.path, checks.schema).replace(checks)
         self.results.replace(local_frame(self.spark, [], schemas.AUDIT_RECORD))
+        if database is not None:
+            create_database(self.spark, database, self._folder)
+            for table in (self.catalog, self.config, self.results):
+                table.register(f"{database}.{table.path.rpartition('/')[2]}")
 
 
 def append_results(records: DataFrame, target: VersionedTable | str) -> None:
@@ -74,6 +106,8 @@ def append_results(records: DataFrame, target: VersionedTable | str) -> None:
     A string with a slash is a folder; any other string is the name of a catalog table.
     """
     one_file = conform(records, schemas.AUDIT_RECORD).coalesce(1)
+    if isinstance(target, str) and "/" in target and VersionedTable.is_at(records.sparkSession, target):
+        target = VersionedTable(records.sparkSession, target, schemas.AUDIT_RECORD)
     if isinstance(target, VersionedTable):
         target.append(one_file)
     elif "/" in target:

@@ -13,6 +13,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def absolute(self) -> str:
+        """The path with its file system, which means the same wherever it is resolved."""
+        return self._files.makeQualified(self._path).toString()
+
     def is_folder(self) -> bool:
         return self._files.getFileStatus(self._path).isDirectory()
 
@@ -33,6 +37,13 @@ class SharedPath:
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def remove_at_exit(self) -> None:
         """Only for a scratch folder that this run has just made under a new, random name."""
         self._files.deleteOnExit(self._path)

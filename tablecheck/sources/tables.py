@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablecheck.functions.columns import load_day, quoted
 from tablecheck.model import LOAD_DATE
+from tablecheck.sources.catalog import ExternalTable
 from tablecheck.sources.files import SharedPath
 from tablecheck.sources.frames import Schema
+from tablecheck.sources.versioned import VersionedTable
 
 FILES_PER_BATCH = 10_000
 
@@ -29,7 +31,8 @@ class TableSource(Protocol):
 class ParquetFolder:
     """Tables stored side by side as ``NAME.parquet`` or ``NAME``, each a file or a folder.
 
-    Names ignore case. Database and schema names are only labels here.
+    Names ignore case. Database and schema names are only labels here. Of a table that a job has
+    stored in versions, only the current rows are read.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -46,9 +49,24 @@ class ParquetFolder:
 
     def read(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self.spark.read.parquet(f"{self._folder}/{self._entry(name)}")
+            path = f"{self._folder}/{self._entry(name)}"
+            stored = self._stored(path)
+            self._opened[name] = stored.read() if stored else self.spark.read.parquet(path)
         return self._opened[name]
 
+    def register(self, name: str, database: str) -> None:
+        """Make one of the tables a table of the same name in an existing database of the session's catalog."""
+        path, full_name = f"{self._folder}/{self._entry(name)}", f"{database}.{name}"
+        if stored := self._stored(path):
+            stored.register(full_name)
+        else:
+            ExternalTable(self.spark, full_name).show_folder(path)
+
+    def stored_tables(self) -> list[str]:
+        """The names of the tables that jobs have stored here in versions."""
+        entries = self._entries.items()
+        return [name for name, entry in entries if VersionedTable.is_at(self.spark, f"{self._folder}/{entry}")]
+
     def stream(self, name: str, schema: Schema, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The table as a stream of its present and future files."""
         entry = self._entry(name)
@@ -59,6 +77,13 @@ class ParquetFolder:
         # By default Spark ignores a file that is dated a week before the newest one it has seen.
         return reader.option("maxFileAge", "36500d").parquet(f"{self._folder}/{entry}")
 
+    def _stored(self, path: str) -> VersionedTable | None:
+        if not VersionedTable.is_at(self.spark, path):
+            return None
+        if stored := VersionedTable.open(self.spark, path):
+            return stored
+        raise FileNotFoundError(f"The first write to {path} has not finished")
+
     def _entry(self, name: str) -> str:
         if name.lower() not in self._entries:
             raise FileNotFoundError(f"There is no table {name} in {self._folder}")
@@ -69,18 +94,21 @@ class CatalogTables:
     """Tables and views of the session's catalogs.
 
     ``database.schema.table`` is read as ``catalog.schema.table`` if the session has a catalog of
-    that name. Otherwise the database name is only a label.
+    that name. Otherwise the database name is only a label. A table in the schema ``home`` is found
+    by its bare name, whatever its labels.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, home: str | None = None):
         self.spark = spark
+        self._home = home
 
     def locate(self, table: str, schema: str | None = None, database: str | None = None) -> str | None:
         parts = [part.lower() for part in (schema, table) if part]
         if database and self.spark.conf.get(f"spark.sql.catalog.{database.lower()}", None):
             parts.insert(0, database.lower())
-        name = ".".join(map(quoted, parts))
-        return name if table and self.spark.catalog.tableExists(name) else None
+        spellings = [[*self._home.split("."), table.lower()], parts] if self._home else [parts]
+        names = (".".join(map(quoted, spelling)) for spelling in spellings)
+        return next((name for name in names if table and self.spark.catalog.tableExists(name)), None)
 
     def read(self, name: str) -> DataFrame:
         return self.spark.table(name)

@@ -1,15 +1,21 @@
 """Replacing stored Parquet data safely: write a new version beside the old one, then mark it."""
 
+import json
 from collections.abc import Callable, Iterable
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tablecheck.functions.columns import column
+from tablecheck.sources.catalog import ExternalTable
 from tablecheck.sources.files import SharedPath
 from tablecheck.sources.frames import Schema, conform, control_rows, local_frame, struct_type
 
 _VERSION = "table_version="
+_VERSIONED = "_VERSIONED"
+_CATALOG_NAME = "_CATALOG_NAME-"
+_CONTENTS = "_CONTENTS"
 _COMMITTED = "_COMMITTED"
 
 
@@ -18,18 +24,31 @@ class VersionedTable:
 
     Readers see only versions that were marked complete, so a write that stops midway changes
     nothing, and a job may read the very table that it replaces. Nothing is ever deleted. With
-    ``partition_by``, a version holds only the partitions that it replaces, and readers take the
-    newest copy of each. A table has one writer at a time.
+    ``partition_by``, a version holds only the partitions that it replaces, and lists where the
+    others are. A table has one writer at a time.
+
+    Read it through this class, through ``ParquetFolder``, or under the name given to ``register``.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, partition_by: str | None = None):
         self.spark = spark
         self.path = path
-        self.schema = struct_type(schema)
+        self.schema = struct_type(schema).toNullable()
         # Folders are named as the schema spells the column.
         spellings = {name.lower(): name for name in self.schema.names}
         self.partition_by = None if partition_by is None else spellings[partition_by.lower()]
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "VersionedTable | None":
+        """The table at ``path`` as it was last written; ``None`` if there is none."""
+        contents = _newest_contents(spark, path, SharedPath(spark, path).children())
+        return contents and cls(spark, path, StructType.fromJson(contents["schema"]), contents["partition_by"])
+
+    @staticmethod
+    def is_at(spark: SparkSession, path: str) -> bool:
+        """Whether ``path`` is such a table, finished or not, and no plain Parquet folder. Nothing is listed."""
+        return SharedPath(spark, f"{path}/{_VERSIONED}").exists()
+
     def exists(self) -> bool:
         return bool(self.current_folders())
 
@@ -46,22 +65,37 @@ class VersionedTable:
 
         The partitions named in ``partitions`` are replaced even if ``rows`` has nothing for them.
         """
-        folder = self._folder(max(self._versions(), default=0) + 1)
+        entries = self._entries()
+        folders, version = self._folders(entries), f"{_VERSION}{max(_versions(entries), default=0) + 1}"
+        folder = f"{self.path}/{version}"
+        if _VERSIONED not in entries:
+            SharedPath(self.spark, f"{self.path}/{_VERSIONED}").create_file()
         conform(rows, self.schema).write.parquet(folder, partitionBy=self.partition_by)
-        written = set(map(unquote, SharedPath(self.spark, folder).children()))
-        for emptied in {f"{self.partition_by}={value}" for value in partitions} - written:
-            SharedPath(self.spark, f"{folder}/{quote(emptied, safe='=')}").make_folder()
+        if self.partition_by is None:
+            folders = {"": version}
+        else:
+            written = {unquote(name): name for name in SharedPath(self.spark, folder).children() if "=" in name}
+            for emptied in {f"{self.partition_by}={value}" for value in partitions} - written.keys():
+                written[emptied] = quote(emptied, safe="=")
+                SharedPath(self.spark, f"{folder}/{written[emptied]}").make_folder()
+            folders |= {partition: f"{version}/{name}" for partition, name in written.items()}
+        contents = {"schema": self.schema.jsonValue(), "partition_by": self.partition_by, "folders": folders}
+        SharedPath(self.spark, f"{folder}/{_CONTENTS}").create_file(json.dumps(contents))
         SharedPath(self.spark, f"{folder}/{_COMMITTED}").create_file()
+        self._update_catalog()
 
     def upsert(self, rows: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Store ``resolve(stored, rows)``, reading and rewriting only the partitions that ``rows`` touch."""
-        stored = self.read()
-        if self.partition_by is not None:
-            partition = column(self.partition_by)
-            touched = [value for (value,) in control_rows(rows.select(partition).distinct())]
-            named = partition.isin([value for value in touched if value is not None])
-            stored = stored.where(named | partition.isNull() if None in touched else named)
-        self.replace(resolve(stored, rows))
+        self.replace(resolve(self.touched_by(rows), rows))
+
+    def touched_by(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that occur in ``rows``."""
+        if self.partition_by is None:
+            return self.read()
+        partition = column(self.partition_by)
+        touched = [value for (value,) in control_rows(rows.select(partition).distinct())]
+        named = partition.isin([value for value in touched if value is not None])
+        return self.read().where(named | partition.isNull() if None in touched else named)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the current version of an unpartitioned table, creating the table if needed."""
@@ -69,27 +103,42 @@ class VersionedTable:
             raise ValueError("A partitioned table is changed by replace or upsert")
         if folders := self.current_folders():
             conform(rows, self.schema).write.mode("append").parquet(folders[0])
+            self._update_catalog()
         else:
             self.replace(rows)
 
+    def register(self, name: str) -> None:
+        """Show the current rows as the catalog table ``name``, which every later write keeps current."""
+        ExternalTable(self.spark, name).show(self.path, self.schema, self.partition_by, self._folders(self._entries()))
+        if not (marker := SharedPath(self.spark, f"{self.path}/{_CATALOG_NAME}{quote(name, safe='')}")).exists():
+            marker.create_file()
+
     def current_folders(self) -> list[str]:
         """The folders holding the current rows. All others in the table are superseded."""
-        partitions: dict[str, str] = {}
-        for version in sorted(self._versions(), reverse=True):
-            folder = self._folder(version)
-            names = SharedPath(self.spark, folder).children()
-            if _COMMITTED not in names:
-                continue
-            if self.partition_by is None:
-                return [folder]
-            for name in names:
-                if name.startswith(f"{self.partition_by}="):
-                    partitions.setdefault(unquote(name), f"{folder}/{name}")
-        return list(partitions.values())
-
-    def _versions(self) -> list[int]:
-        names = SharedPath(self.spark, self.path).children()
-        return [int(name.removeprefix(_VERSION)) for name in names if name.startswith(_VERSION)]
-
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/{_VERSION}{version}"
+        return [f"{self.path}/{folder}" for folder in self._folders(self._entries()).values()]
+
+    def _entries(self) -> list[str]:
+        return SharedPath(self.spark, self.path).children()
+
+    def _folders(self, entries: list[str]) -> dict[str, str]:
+        """The current folder of each partition, or of the whole table under an empty name."""
+        contents = _newest_contents(self.spark, self.path, entries)
+        return contents["folders"] if contents else {}
+
+    def _update_catalog(self) -> None:
+        entries = self._entries()
+        for marker in (entry for entry in entries if entry.startswith(_CATALOG_NAME)):
+            registered = ExternalTable(self.spark, unquote(marker.removeprefix(_CATALOG_NAME)))
+            if registered.shows(self.path):
+                registered.show(self.path, self.schema, self.partition_by, self._folders(entries))
+
+
+def _versions(entries: list[str]) -> list[int]:
+    return [int(name.removeprefix(_VERSION)) for name in entries if name.startswith(_VERSION)]
+
+
+def _newest_contents(spark: SparkSession, path: str, entries: list[str]) -> dict | None:
+    for version in sorted(_versions(entries), reverse=True):
+        if SharedPath(spark, f"{path}/{_VERSION}{version}/{_COMMITTED}").exists():
+            return json.loads(SharedPath(spark, f"{path}/{_VERSION}{version}/{_CONTENTS}").read_text())
+    return None

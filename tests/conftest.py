@@ -2,6 +2,7 @@
 
 import logging
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -30,6 +31,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def database(spark) -> str:
+    """The name of a new, empty database in the session's catalog."""
+    name = f"test_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name}")
+    return name
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -60,6 +60,23 @@ def executed_plan(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def plans_run(spark):
+    """Gives a list that afterwards holds the final physical plans of the queries run in the block."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def newest() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    spark.range(1).collect()
+    before = newest()
+    yield plans
+    for number in range(before + 1, newest() + 1):
+        nodes = store.planGraph(number).allNodes()
+        plans.append("\n".join(nodes.apply(place).desc() for place in range(nodes.size())))
+
+
 @contextmanager
 def settings(spark, changed: dict[str, str]):
     before = {key: spark.conf.get(key) for key in changed}

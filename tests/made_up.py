@@ -13,7 +13,9 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-CONTROL_TABLES = ["rule_catalog", "check_config", "suite_files"]
+from tablecheck.jobs.warehouse import TARGETS
+
+CONTROL_TABLES = {"rule_catalog", "check_config", "suite_files"}
 
 NAN, INF = float("nan"), float("inf")
 
@@ -51,8 +53,16 @@ def write_awkward_warehouse(template: str, folder: Path, seed: int = 1) -> str:
     return _write(template, folder, _tables(random.Random(seed)))
 
 
+def write_tables(template: str, folder: Path, **tables: tuple[str, list[tuple]]) -> str:
+    """A warehouse of the given tables, each as some column names and rows. Its other columns are null."""
+    written = {name: [] for name in TARGETS}
+    for name, (columns, rows) in tables.items():
+        written[name] = [dict(zip(columns.split(), row, strict=True)) for row in rows]
+    return _write(template, folder, written)
+
+
 def _write(template: str, folder: Path, tables: dict[str, list[dict]]) -> str:
-    for name in CONTROL_TABLES:
+    for name in CONTROL_TABLES - tables.keys():
         shutil.copyfile(f"{template}/{name}.parquet", folder / f"{name}.parquet")
     for name, rows in tables.items():
         table = pa.Table.from_pylist(rows, pq.read_schema(f"{template}/{name}.parquet").remove_metadata())
@@ -83,6 +93,8 @@ def _tables(rng: random.Random) -> dict[str, list[dict]]:
         "events": with_repeats(numbered(_event, 80)),
         "orders": numbered(_order, 15),
         "lineitem": with_repeats(numbered(_shipment, 60)),
+        "load_schemas": numbered(_delivered_schema, 150),
+        "source_manifests": numbered(_manifest, 120),
     }
 
 
@@ -249,3 +261,30 @@ def _order(rng, number):
 def _shipment(rng, _):
     shipped = rng.choice([datetime(1995, 1, 1), datetime(1995, 1, 2), None])
     return {"l_orderkey": rng.randrange(20), "l_linenumber": rng.choice([1, 2, None]), "l_shipdate": shipped}
+
+
+def _delivered_schema(rng, number):
+    names = ["itemnum", " ITEMNUM ", "quantity", "Unit_Cost", "moved_at", "storeroom_id", "move_id"]
+    names += ["Größe", "a.b", None]
+    types = ["string", " BIGINT", "bigint", "decimal(9,2)", "date", "timestamp_ntz", "datetime", "boolean", None]
+    entries = [{"column_name": rng.choice(names), "data_type": rng.choice(types)} for _ in range(14)]
+    return {
+        "schema_id": number * 7919 % 10_007,
+        "table_name": _skewed(rng, "stock_moves", ["STOCK_MOVES", "item_master", "other", " other", None]),
+        "load_date": rng.choice([*DAYS, None]),
+        "delivered_columns": rng.choice([entries, entries, entries, [*entries[:5], None], [], None]),
+    }
+
+
+def _manifest(rng, number):
+    totals = [Decimal("0.00"), Decimal("0.00"), Decimal("0.01"), Decimal("9999999999999999.99"), None]
+    return {
+        "manifest_id": number * 7919 % 10_007,
+        "batch_id": _skewed(rng, 1, range(60)),
+        "table_name": rng.choice(["stock_moves", "Purchase_Lines", "STOREROOMS", "storerooms", "unknown", None]),
+        "load_date": rng.choice([*DAYS, date(2024, 3, 11), None]),
+        "declared_at": datetime(2024, 3, rng.choice([1, 2])),
+        "row_count": rng.choice([0, 0, 0, 4, -1, 2**40, None]),
+        "quantity_total": rng.choice(totals),
+        "amount_total": rng.choice(totals),
+    }
