@@ -2,12 +2,23 @@
 
 from enum import StrEnum
 
-from py4j.protocol import Py4JJavaError
+from py4j.protocol import Py4JError, Py4JJavaError
 from pyspark.errors import PySparkException
 
 # Spark raises the first for errors that it knows by name, and the second for all others.
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
+# Java exceptions that tell of the cluster or the storage, and the SQLSTATE classes of a faulty query or value.
+_INTERRUPTIONS = {
+    "java.io.IOException",
+    "java.lang.InterruptedException",
+    "java.lang.OutOfMemoryError",
+    "java.util.concurrent.TimeoutException",
+    "org.apache.spark.TaskKilledException",
+    "org.apache.spark.shuffle.FetchFailedException",
+}
+_QUERY_FAULTS = ("0A", "21", "22", "42")
+
 
 class Finding(StrEnum):
     """Why a configured check does not run, in the order in which the reasons are tried."""
@@ -32,12 +43,40 @@ class BrokenCheck(ValueError):
         self.finding = finding
 
 
+def is_interruption(error: Exception) -> bool:
+    """Whether a job was cancelled or lost its executors or its storage, which says nothing about any check."""
+    if not isinstance(error, Py4JJavaError):
+        return isinstance(error, (OSError, MemoryError, Py4JError))
+    causes = _java_causes(error)
+    if any(_INTERRUPTIONS & _class_names(cause) for cause in causes):
+        return True
+    # Spark's scheduler reports cancellations, lost executors and failed fetches with no further cause.
+    is_from_spark = causes[-1].getClass().getName() == "org.apache.spark.SparkException"
+    return is_from_spark and not (causes[-1].getSqlState() or "").startswith(_QUERY_FAULTS)
+
+
+def is_unreadable_file(error: Exception) -> bool:
+    """Whether a scan met a damaged file, which it would meet again with any other checks."""
+    causes = _java_causes(error) if isinstance(error, Py4JJavaError) else []
+    return any((cause.getMessage() or "").startswith("[FAILED_READ_FILE") for cause in causes)
+
+
 def first_line(error: Exception) -> str:
     """What went wrong, without the wrappers, plan and stack trace that Spark adds."""
-    message = str(error)
-    if isinstance(error, Py4JJavaError):
-        cause = error.java_exception
-        while cause.getCause() is not None:
-            cause = cause.getCause()
-        message = cause.toString()
+    message = _java_causes(error)[-1].toString() if isinstance(error, Py4JJavaError) else str(error)
     return message.strip().partition("\n")[0] or type(error).__name__
+
+
+def _java_causes(error: Py4JJavaError) -> list:
+    causes = [error.java_exception]
+    while (cause := causes[-1].getCause()) is not None:
+        causes.append(cause)
+    return causes
+
+
+def _class_names(throwable) -> set[str]:
+    names, kind = set(), throwable.getClass()
+    while kind is not None:
+        names.add(kind.getName())
+        kind = kind.getSuperclass()
+    return names

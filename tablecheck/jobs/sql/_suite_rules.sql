@@ -18,6 +18,6 @@ suite_rules AS MATERIALIZED (
            TRY_CAST(rule ->> 'min_value' AS DOUBLE) AS min_value,
            TRY_CAST(rule ->> 'max_value' AS DOUBLE) AS max_value,
            TRY_CAST(rule ->> 'min_length' AS DOUBLE) AS min_length,
-           coalesce((rule ->> 'threshold')::DOUBLE, 0) AS threshold
+           coalesce(TRY_CAST(coalesce(rule ->> 'threshold', '0') AS DOUBLE), 'NaN') AS threshold
     FROM placed_rules
 )

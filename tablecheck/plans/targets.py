@@ -1,21 +1,23 @@
 """Binding checks to their target tables. Only schemas are read here, never rows."""
 
 import logging
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tablecheck.errors import SPARK_ERRORS, BrokenCheck, Finding, first_line
+from tablecheck.errors import SPARK_ERRORS, BrokenCheck, Finding, first_line, is_interruption
 from tablecheck.functions.rules import ROW_RULES, Rules
-from tablecheck.model import CUSTOM_SQL, DUPLICATE_CHECK, REGEX_CHECK, Check
+from tablecheck.model import CUSTOM_SQL, DUPLICATE_CHECK, LOAD_DATE, REGEX_CHECK, Check
 from tablecheck.operators.profiling import null_counts
 from tablecheck.operators.row_checks import checked_field, find_field
 from tablecheck.plans.custom_sql import custom_sql_check
 from tablecheck.sources.frames import local_frame, union_all
-from tablecheck.sources.tables import TableSource
+from tablecheck.sources.tables import NamedFrames, TableSource
 
 log = logging.getLogger(__name__)
 
@@ -74,6 +76,8 @@ def bind_targets(
         try:
             target.rows = None if name is None else source.read(name)
         except SPARK_ERRORS as error:
+            if is_interruption(error):
+                raise
             why_missing = f"cannot be read: {first_line(error)}"
         for check in own_checks:
             try:
@@ -97,6 +101,15 @@ def working_row_checks(source: TableSource, checks: Iterable[Check], rules: Rule
     return working
 
 
+def well_formed_checks(spark: SparkSession, checks: Iterable[Check], rules: Rules = ROW_RULES) -> list[Check]:
+    """The row and duplicate checks that work on any table that has their columns as text."""
+    checks = [check for check in checks if check.rule_type != CUSTOM_SQL and check.table_name is not None]
+    names = {name.strip(" ").lower() for check in checks for name in check.named_columns if name is not None}
+    any_table = local_frame(spark, [], StructType([StructField(name, StringType()) for name in names | {LOAD_DATE}]))
+    source = NamedFrames(spark, {check.table_name: any_table for check in checks})
+    return [check for target in bind_targets(source, checks, rules=rules) for check in target.working_checks]
+
+
 def validate_config(source: TableSource, checks: Iterable[Check], rules: Rules = ROW_RULES) -> DataFrame:
     """A dry run: ``check_id``, ``rule_type``, the ``finding`` and, for a broken check, its ``detail``."""
     checks = list(checks)
@@ -141,6 +154,8 @@ def check_coverage(
 
 
 def _bind(source: TableSource, target: Target, check: Check, run_date: date, rules: Rules) -> None:
+    if math.isnan(check.threshold):
+        raise BrokenCheck(Finding.MISSING_PARAMETER, "the threshold is not a number")
     if check.rule_type == CUSTOM_SQL:
         if check.custom_sql is None:
             raise BrokenCheck(Finding.MISSING_PARAMETER, f"{CUSTOM_SQL} needs custom_sql")

@@ -37,14 +37,19 @@ DAILY_VERDICT = """
 
 VOLUME_HISTORY = "table_name STRING, load_date DATE, record_count BIGINT"
 
-# Keys are case-sensitive. Bounds are read as text, so that one bad bound breaks only its rule.
+VOLUME_VERDICT = """
+    table_name STRING, run_date DATE, today_count BIGINT, yesterday_count BIGINT, baseline DOUBLE,
+    day_drop DOUBLE, baseline_drop DOUBLE, status STRING
+"""
+
+# Keys are case-sensitive. Settings are read as text, so that one of the wrong type breaks at most its own rule.
 SUITE_FILE = """
     family STRING, database STRING, schema STRING, table STRING,
-    table_rules ARRAY<STRUCT<rule_id: STRING, rule: STRING, columns: ARRAY<STRING>, threshold: DOUBLE>>,
+    table_rules ARRAY<STRUCT<rule_id: STRING, rule: STRING, columns: STRING, threshold: STRING>>,
     columns ARRAY<STRUCT<column: STRING, rules: ARRAY<STRUCT<
         rule_id: STRING, rule: STRING, min_value: STRING, max_value: STRING, min_length: STRING,
-        threshold: DOUBLE>>>>,
-    SEVERITY STRING, IS_ACTIVE BOOLEAN, CREATED_BY STRING, CREATED_DATE STRING
+        threshold: STRING>>>>,
+    SEVERITY STRING, IS_ACTIVE STRING, CREATED_BY STRING, CREATED_DATE STRING
 """
 
 CATALOG_FILE = "ARRAY<STRUCT<RULE_ID: STRING, RULE_TYPE: STRING>>"

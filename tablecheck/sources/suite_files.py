@@ -67,7 +67,8 @@ def report_unparsable(documents: DataFrame) -> list[str]:
 def flatten_suites(documents: DataFrame) -> DataFrame:
     """One row per rule of each parsable document, with the settings it inherits from its suite.
 
-    ``rule_no`` counts a file's rules from 1: column rules in file order, then table rules.
+    ``rule_no`` counts a file's rules from 1: column rules in file order, then table rules. Numbers
+    and flags may be quoted. An absent threshold is 0, and an unreadable one NaN, which breaks its check.
     """
     suite = F.col("suite")
     per_column = F.transform(
@@ -87,7 +88,7 @@ def flatten_suites(documents: DataFrame) -> DataFrame:
             suite["table"].alias("table_name"),
             "rule.*",
             suite["SEVERITY"].alias("severity"),
-            suite["IS_ACTIVE"].alias("is_active"),
+            suite["IS_ACTIVE"].try_cast("boolean").alias("is_active"),
             suite["CREATED_BY"].alias("created_by"),
             suite["CREATED_DATE"].try_cast("timestamp_ntz").alias("create_date"),
         )
@@ -145,7 +146,8 @@ def _column_rule(name: Column, rule: Column) -> Column:
 
 def _table_rule(rule: Column) -> Column:
     bounds = [F.lit(None).cast("string").alias(bound) for bound in ("min_value", "max_value", "min_length")]
-    return _rule(rule, F.array_join(rule["columns"], ",", ""), rule["columns"], bounds, is_table_rule=True)
+    key = F.from_json(rule["columns"], "ARRAY<STRING>")
+    return _rule(rule, F.array_join(key, ",", ""), key, bounds, is_table_rule=True)
 
 
 def _rule(rule: Column, names: Column, key: Column, bounds: list[Column], is_table_rule: bool) -> Column:
@@ -156,7 +158,7 @@ def _rule(rule: Column, names: Column, key: Column, bounds: list[Column], is_tab
         names.alias("column_names"),
         key.alias("key_columns"),
         *bounds,
-        F.coalesce(rule["threshold"], F.lit(0.0)).alias("threshold"),
+        F.coalesce(F.coalesce(rule["threshold"], F.lit("0")).try_cast("double"), F.lit(math.nan)).alias("threshold"),
     )
 
 

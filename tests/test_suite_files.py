@@ -6,7 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tablecheck import NamedFrames, run_json_suite
+from tablecheck.jobs.configuration import merge_json_checks
 from tablecheck.sources import suite_files
+from tests import made_up
 from tests.helpers import frame, tuples
 
 CATALOG = [
@@ -95,6 +97,22 @@ def test_without_a_catalog_rules_go_by_their_inline_names(spark, source, tmp_pat
     assert tuples(column_rules) == [(1, "RANGE_CHECK"), (5, "MIN_LENGTH_CHECK")]
 
 
+def test_a_mistyped_setting_costs_at_most_its_own_rule(spark, source, small_dir, tmp_path):
+    thresholds = ["0.5", "a lot", {"at": 1}, None]
+    rules = [{"rule_id": f"R{n}", "rule": "NULL_CHECK", "threshold": value} for n, value in enumerate(thresholds)]
+    key_rules = [{"rule": "DUPLICATE_CHECK", "columns": key, "threshold": "1"} for key in (["code"], "code")]
+    suite = {"table": "parts", "columns": [{"column": "cost", "rules": rules}], "table_rules": key_rules}
+    documents = {"parts.json": json.dumps(suite | {"IS_ACTIVE": "true"})}
+
+    records = run_json_suite(source, list(written(spark, tmp_path, documents).values())).records
+    statuses = ["PASS", "ERROR", "ERROR", "FAIL", "PASS", "ERROR"]
+    assert tuples(records.where("is_active").select("rule_no", "rule_status")) == list(enumerate(statuses, start=1))
+
+    folder = made_up.write_tables(small_dir, tmp_path, suite_files=("file_name body", documents.items()))
+    inserted = merge_json_checks(spark, folder).where("change_type = 'INSERTED'").select("rule_id", "threshold")
+    assert tuples(inserted) == [("R0", 0.5), ("R1", "NaN"), ("R2", "NaN"), ("R3", 0), (None, 1), (None, 1)]
+
+
 def test_a_damaged_catalog_stops_the_run(spark, source, tmp_path):
     paths = written(spark, tmp_path, {"parts.json": json.dumps(SUITE), "rules.json": "[{"})
     with pytest.raises(PySparkException, match="not a valid rule catalog"):
