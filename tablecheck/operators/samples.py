@@ -49,7 +49,7 @@ def source_file(rows: DataFrame) -> Column:
 
 
 def locate_violations(rows: DataFrame, checks: RowChecks) -> DataFrame:
-    """Per violated check: its ``failed_record_count``, and the fewest ``files`` that hold a full sample.
+    """Per check: the total and failed rows, and the fewest ``files`` that hold a full sample. Empty without rows.
 
     The scan reads only the checked columns. Samples need all columns, and can then be taken from
     those files alone. Frequent violations all choose the same file.
@@ -59,10 +59,13 @@ def locate_violations(rows: DataFrame, checks: RowChecks) -> DataFrame:
     found_before = F.sum(failed).over(of_check) - failed
     return (
         check_metrics(rows, checks, [source_file(rows).alias("file")])
-        .where(failed > 0)
-        .withColumn("needed_file", F.when(found_before < SAMPLE_SIZE, F.col("file")))
+        .withColumn("needed_file", F.when((failed > 0) & (found_before < SAMPLE_SIZE), F.col("file")))
         .groupBy("check_id")
-        .agg(F.sum(failed).alias("failed_record_count"), F.collect_list("needed_file").alias("files"))
+        .agg(
+            F.sum("total_record_count").alias("total_record_count"),
+            F.sum(failed).alias("failed_record_count"),
+            F.collect_list("needed_file").alias("files"),
+        )
     )
 
 

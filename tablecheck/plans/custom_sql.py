@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecheck.errors import SPARK_ERRORS, BrokenCheck, Finding, first_line
+from tablecheck.errors import SPARK_ERRORS, BrokenCheck, Finding, first_line, is_interruption
 from tablecheck.functions.columns import quoted
 from tablecheck.sources.tables import TableSource
 
@@ -36,6 +36,8 @@ def custom_sql_check(
                 raise BrokenCheck(Finding.BAD_SQL, "the text is not a query")
             return spark.sql(text, arguments)
     except SPARK_ERRORS as error:
+        if is_interruption(error):
+            raise
         raise BrokenCheck(Finding.BAD_SQL, f"not one valid read-only query: {first_line(error)}") from error
 
 

@@ -2,12 +2,14 @@
 
 All row checks of a target share one scan. Each duplicate key and each custom query adds a Spark
 job, and these run side by side. Samples are then read from the few files known to hold some.
-Nothing leaves the cluster but a count and a few sample rows per check.
+Nothing leaves the cluster but a count and a few sample rows per check. A cancelled job, a lost
+executor or failing storage is no check's fault, and ends the run with an exception.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from functools import cached_property, partial
@@ -16,7 +18,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecheck.errors import first_line
+from tablecheck.errors import first_line, is_interruption, is_unreadable_file
 from tablecheck.functions.columns import all_present, column, unused_name
 from tablecheck.functions.json_text import row_json
 from tablecheck.functions.rules import ROW_RULES, Rules
@@ -31,6 +33,8 @@ log = logging.getLogger(__name__)
 
 CONCURRENT_JOBS = 4
 
+Step = Callable[[Sequence[Check]], None]
+
 
 @dataclass(frozen=True)
 class RunOptions:
@@ -60,11 +64,16 @@ class Outcome:
     ended: datetime = field(default_factory=datetime.now)
 
 
+def query_id(run_id: str, check: Check) -> str:
+    """Identifies a check's audit record, and is a tag of every Spark job that measured it."""
+    return f"{run_id}-{check.check_id}"
+
+
 def measure_targets(
-    spark: SparkSession, targets: Sequence[Target], options: RunOptions
+    spark: SparkSession, targets: Sequence[Target], options: RunOptions, run_id: str
 ) -> list[list[Outcome]]:
     """The outcomes of each target's checks; none for a target that is skipped for want of rows."""
-    return _side_by_side(spark, [_Measurement(target, options).run for target in targets])
+    return _side_by_side(spark, [_Measurement(spark, target, options, run_id).run for target in targets])
 
 
 @dataclass(frozen=True)
@@ -78,9 +87,12 @@ class _Lead:
 class _Measurement:
     """The measuring of one target. Every step records its results on the outcomes of its checks."""
 
-    def __init__(self, target: Target, options: RunOptions):
+    def __init__(self, spark: SparkSession, target: Target, options: RunOptions, run_id: str):
+        self.spark = spark
         self.target = target
         self.options = options
+        self.run_id = run_id
+        self.total: int | None = None
         self.outcomes = {check: Outcome(check) for check in target.working_checks}
         self.outcomes |= {check: Outcome(check, error=str(defect)) for check, defect in target.broken.items()}
         self.leads: dict[Check, _Lead] = {}
@@ -92,45 +104,67 @@ class _Measurement:
         return scan_load_day(self.target.rows, self.options.run_date, self.options.date_column)
 
     def run(self) -> list[Outcome]:
-        total = self._row_count()
-        if total == 0 and self.options.date_column is not None:
+        keys = [(partial(self._count_key, key), own) for key, own in self.target.key_checks.items()]
+        self._count([(self._count_row_checks, self.target.row_checks), *keys])
+        if self.total is None and self.target.rows is not None:
+            self._count_rows()
+        if self.total == 0 and self.options.date_column is not None:
             log.warning("Skipping table %s: it has no rows for %s", self.target.name, self.options.run_date)
             return []
-        if total is not None:
-            steps = [(self._count_row_checks, self.target.row_checks)]
-            steps += [(partial(self._count_key, key), own) for key, own in self.target.key_checks.items()]
-            steps += [(self._count_query, [check]) for check in self.target.query_checks]
-            _side_by_side(self.rows.sparkSession, [partial(self._attempt, *step) for step in steps])
-            self._attempt(self._take_samples, list(self.leads))
+        if self.total is not None:
+            self._count([(self._count_query, [check]) for check in self.target.query_checks], and_sample=True)
         for outcome in self.outcomes.values():
-            outcome.total = total
+            outcome.total = self.total
             if outcome.error is not None:
                 log.warning("Check %s is broken: %s", outcome.check.check_id, outcome.error)
         return list(self.outcomes.values())
 
-    def _row_count(self) -> int | None:
-        """The number of rows to check, which reads the date column at most; ``None`` if that fails."""
+    def _count(self, steps: Sequence[tuple[Step, Sequence[Check]]], and_sample: bool = False) -> None:
+        jobs = [partial(self._attempt, partial(self._timed, step), checks) for step, checks in steps]
+        if and_sample:
+            jobs.append(partial(self._attempt, self._take_samples, list(self.leads)))
+        _side_by_side(self.spark, jobs)
+
+    def _count_rows(self) -> None:
+        """Find the total where no scan of row checks has. If even this fails, so does every check."""
         try:
-            return None if self.target.rows is None else self.rows.count()
+            self.total = self.rows.count()
         except Exception as error:
+            if is_interruption(error):
+                raise
             self._record_error(self.target.working_checks, error)
-            return None
 
-    def _attempt(self, step: Callable[[Sequence[Check]], None], checks: Sequence[Check]) -> None:
-        """Run one step for all of ``checks``. If it fails, halve them until the culprits stand alone."""
+    def _attempt(self, step: Step, checks: Sequence[Check]) -> None:
+        """Run one step for all of ``checks``. If some make it fail, halve them until the culprits stand alone."""
         if not checks:
             return
         try:
-            step(checks)
+            with self._tagged(checks):
+                step(checks)
         except Exception as error:
-            if len(checks) == 1:
+            if is_interruption(error):
+                raise
+            if len(checks) == 1 or is_unreadable_file(error):
                 self._record_error(checks, error)
             else:
                 self._attempt(step, checks[: len(checks) // 2])
                 self._attempt(step, checks[len(checks) // 2 :])
-        else:
-            for check in checks:
-                self.outcomes[check].ended = datetime.now()
+
+    @contextmanager
+    def _tagged(self, checks: Sequence[Check]) -> Iterator[None]:
+        with ExitStack() as undo:
+            for tag in (query_id(self.run_id, check) for check in checks):
+                self.spark.sparkContext.addJobTag(tag)
+                undo.callback(self.spark.sparkContext.removeJobTag, tag)
+            yield
+
+    def _timed(self, step: Step, checks: Sequence[Check]) -> None:
+        """Checks that are counted together get exactly the same times, by which reports can tell that they were."""
+        started = datetime.now()
+        step(checks)
+        ended = datetime.now()
+        for check in checks:
+            self.outcomes[check].started, self.outcomes[check].ended = started, ended
 
     def _record_error(self, checks: Sequence[Check], error: Exception) -> None:
         log.debug("A step on table %s failed", self.target.name, exc_info=error)
@@ -138,20 +172,17 @@ class _Measurement:
             started = self.outcomes[check].started
             self.outcomes[check] = Outcome(check, error=first_line(error), started=started)
 
-    def _start(self, checks: Sequence[Check]) -> None:
-        for check in checks:
-            self.outcomes[check].started = datetime.now()
-
     def _count_row_checks(self, checks: Sequence[Check]) -> None:
-        self._start(checks)
         compiled = RowChecks(checks, self.rows.schema, F.lit(self.options.run_date), self.options.rules)
         by_id = {check.check_id: check for check in checks}
-        for check_id, failed, files in locate_violations(self.rows, compiled).collect():
+        counts = locate_violations(self.rows, compiled).collect()
+        self.total = counts[0].total_record_count if counts else 0
+        for check_id, _, failed, files in counts:
             self.outcomes[by_id[check_id]].failed = failed
-            self.leads[by_id[check_id]] = _Lead(compiled.conditions[check_id], files)
+            if failed:
+                self.leads[by_id[check_id]] = _Lead(compiled.conditions[check_id], files)
 
     def _count_key(self, key: Sequence[str], checks: Sequence[Check]) -> None:
-        self._start(checks)
         if self.options.count_duplicate_rows:
             failed, lead = self._rows_of_repeated_keys(key)
             samples = []
@@ -177,7 +208,6 @@ class _Measurement:
         return failed, _Lead(has_such_key, [file for _, files in keys for file in files])
 
     def _count_query(self, checks: Sequence[Check]) -> None:
-        self._start(checks)
         for check in checks:
             outcome = self.outcomes[check]
             outcome.failed, outcome.samples = _count_with_samples(self.target.query_checks[check])

@@ -12,7 +12,7 @@ from tablecheck import schemas
 from tablecheck.functions.rules import rule_label
 from tablecheck.model import DUPLICATE_BREACH, DUPLICATE_CHECK, ERROR, FAIL
 from tablecheck.operators.row_checks import threshold_verdict
-from tablecheck.plans.measure import Outcome, RunOptions
+from tablecheck.plans.measure import Outcome, RunOptions, query_id
 from tablecheck.sources.frames import local_frame
 
 CHECK_RECORD = f"check_id BIGINT, {schemas.AUDIT_RECORD}"
@@ -25,7 +25,7 @@ def result_records(spark: SparkSession, outcomes: Iterable[Outcome], options: Ru
     """``check_id`` and the 29 audit columns for each outcome.
 
     Checks that shared a scan share their times. ``query_id`` is the run id followed by the check
-    id, and ``warehouse_name`` is the name of the Spark application.
+    id, and tags the check's jobs in the Spark application that ``warehouse_name`` names.
     """
     now = datetime.now()
     provenance = {
@@ -83,7 +83,7 @@ def _measured(outcome: Outcome, options: RunOptions, run_id: str) -> dict[str, o
         "severity": check.severity,
         "is_active": check.is_active,
         "executed_by": check.created_by,
-        "query_id": f"{run_id}-{check.check_id}",
+        "query_id": query_id(run_id, check),
         "total_record_count": outcome.total,
         "failed_record_count": outcome.failed,
         "failed_sample_data": "[" + ",".join(outcome.samples) + "]",

@@ -26,9 +26,10 @@ from tablecheck.plans.records import CHECK_RECORD, duplicate_breach_detail, new_
 from tablecheck.plans.targets import bind_targets, checks_by_table
 from tablecheck.schemas import DAILY_VERDICT
 from tablecheck.sources import suite_files
-from tablecheck.sources.config import load_active_checks
+from tablecheck.sources.config import append_results, load_active_checks
+from tablecheck.sources.daily import DailyFolders
 from tablecheck.sources.frames import conform, control_rows, local_frame, union_all
-from tablecheck.sources.tables import TableSource, scan_load_days
+from tablecheck.sources.tables import CatalogTables, TableSource, scan_load_days
 from tablecheck.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -48,10 +49,10 @@ class SuiteRun:
 def run_checks(source: TableSource, checks: Iterable[Check], options: RunOptions) -> SuiteRun:
     """Run checks of any type. A broken one is recorded as ``ERROR`` and never affects the others."""
     targets = bind_targets(source, checks, options.run_date, options.rules)
-    measured = measure_targets(source.spark, targets, options)
+    run_id = new_run_id()
+    measured = measure_targets(source.spark, targets, options, run_id)
     outcomes = sorted((outcome for own in measured for outcome in own), key=lambda outcome: outcome.check.check_id)
     skipped = [target.name for target, own in zip(targets, measured) if not own]
-    run_id = new_run_id()
     return SuiteRun(run_id, result_records(source.spark, outcomes, options, run_id), skipped)
 
 
@@ -74,6 +75,17 @@ def run_extended_suite(
     return run_checks(source, load_active_checks(config, catalog), options)
 
 
+def run_installed_suite(spark: SparkSession, config: str, catalog: str, results: str, run_date: date) -> SuiteRun:
+    """Run the daily suite by the catalog names of the control tables alone, and append its records to ``results``.
+
+    Targets are catalog tables too: beside the configuration, or else where their checks place them.
+    """
+    source = CatalogTables(spark, home=config.rpartition(".")[0])
+    run = run_daily_suite(source, spark.table(config), spark.table(catalog), run_date)
+    append_results(run.records, results)
+    return run
+
+
 def run_json_suite(source: TableSource, suite_paths: Sequence[str], catalog_path: str | None = None) -> SuiteRun:
     """Validate whole tables against suite files. The records also hold ``file_name`` and ``rule_no``.
 
@@ -101,26 +113,29 @@ class ResumableRun:
     """A run that stores each table's records as soon as they are complete, and can be attempted again.
 
     An attempt knows nothing but what is stored, so every check is recorded exactly once per run
-    date, however many attempts it takes.
+    date, however many attempts it takes. A table's records are one file in the folder of their run
+    date and table, so they appear together or not at all, and nothing is written twice.
     """
 
+    RECORD = f"attempt INT, {CHECK_RECORD}, run_date DATE, target STRING"
+
     def __init__(self, spark: SparkSession, path: str, options: RunOptions):
         self._options = options
-        self._table = VersionedTable(spark, path, f"attempt INT, {CHECK_RECORD}, run_date DATE", "run_date")
+        self._table = DailyFolders(spark, path, self.RECORD, "run_date")
 
     def records(self) -> DataFrame:
         """The records stored for the run date, with the ``attempt`` that stored each."""
-        return self._table.read().where(F.col("run_date") == self._options.run_date)
+        return self._table.read(lambda day: day == self._options.run_date)
 
     def attempt(self, source: TableSource, checks: Iterable[Check], number: int) -> int:
         """Run those of ``checks`` that are not stored yet, table by table. Returns how many it stored."""
         finished = {check_id for (check_id,) in control_rows(self.records().select("check_id"))}
         stored = 0
-        for pending in checks_by_table(source, (c for c in checks if c.check_id not in finished)).values():
+        for target, pending in checks_by_table(source, (c for c in checks if c.check_id not in finished)).items():
             run = run_checks(source, pending, self._options)
             if not run.skipped_tables:
-                stamp = {"attempt": F.lit(number), "run_date": F.lit(self._options.run_date)}
-                self._table.replace(self.records().unionByName(run.records.withColumns(stamp)).coalesce(1))
+                stamp = {"attempt": F.lit(number), "run_date": F.lit(self._options.run_date), "target": F.lit(target)}
+                self._table.append(run.records.withColumns(stamp).coalesce(1), "target")
                 stored += len(pending)
         log.info("Attempt %s stored %s checks; %s were finished before", number, stored, len(finished))
         return stored

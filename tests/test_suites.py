@@ -1,6 +1,7 @@
 """Whole runs: presets, broken checks, samples, audit records and restarts. All rows here are made up."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
 from datetime import date
 
@@ -22,10 +23,11 @@ from tablecheck import (
     run_extended_suite,
     schemas,
 )
+from tablecheck.errors import SPARK_ERRORS
 from tablecheck.plans import suites
 from tablecheck.plans.targets import validate_config
 from tablecheck.sources.frames import struct_type
-from tests.helpers import frame, tuples
+from tests.helpers import frame, plans_run, tuples
 
 DAY, DAY_BEFORE = date(2024, 1, 15), date(2024, 1, 14)
 
@@ -123,6 +125,8 @@ def test_broken_checks_are_errors_and_leave_the_others_alone(source):
         Check(21, "FAILS_ON_A_ROW", "items", "itemnum"),
         Check(22, "FAILS_TO_BUILD", "items", "itemnum"),
         Check(23, model.CUSTOM_SQL, "items", custom_sql="SELECT 1 / (id - id) FROM items"),
+        Check(24, model.CUSTOM_SQL, "items", custom_sql="SELECT (SELECT id FROM items) FROM items"),
+        Check(25, model.CUSTOM_SQL, "items", custom_sql="SELECT raise_error('made up') FROM items"),
     ]
     broken = [*BROKEN.values(), *failing_later]
     run = run_checks(source, CHECKS + broken, RunOptions(DAY, rules=rules))
@@ -262,6 +266,49 @@ def test_a_resumed_run_skips_what_a_crashed_one_stored(spark, source, tmp_path,
     assert tuples(stored.select("check_id", "attempt")) == [(n, 1 if n <= 4 else 2) for n in range(1, 9)]
 
 
+def test_a_cancelled_job_is_blamed_on_no_check_and_the_next_attempt_finishes(spark, source, items, tmp_path):
+    checks = CHECKS + [replace(check, check_id=check.check_id + 4, table_name="spares") for check in CHECKS[1:]]
+    run, context = suites.ResumableRun(spark, str(tmp_path), RunOptions(DAY)), spark.sparkContext
+    endless = spark.range(10**15, numPartitions=1).selectExpr("id", "string(id) AS itemnum", "id AS sheet")
+    stuck = NamedFrames(spark, {"items": items, "spares": endless.withColumn("load_date", F.lit(DAY))})
+    with ThreadPoolExecutor(1) as pool:
+        first_attempt = pool.submit(run.attempt, stuck, checks, 1)
+        while wait([first_attempt], timeout=0.5).not_done:
+            if (tmp_path / "_SUCCESS").exists():
+                context.cancelAllJobs()
+    assert "cancelled" in str(first_attempt.exception())
+    (stored_first,) = tmp_path.rglob("*.parquet")
+
+    assert run.attempt(source, checks, 2) == 3
+    assert tuples(run.records().select(COUNTS)) == counts(run_checks(source, checks, RunOptions(DAY)))
+    assert [path.parent.name for path in set(tmp_path.rglob("*.parquet")) - {stored_first}] == ["target=spares"]
+
+
+def test_failing_storage_ends_the_run_and_a_damaged_file_is_not_retried(spark, tmp_path):
+    spark.range(10, numPartitions=1).write.parquet(f"{tmp_path}/ids")
+    source = NamedFrames(spark, {"ids": spark.read.parquet(f"{tmp_path}/ids")})
+    checks = [Check(number, model.POSITIVE_CHECK, "ids", "id") for number in range(8)]
+    # Damage made up for the test: first a read that fails its checksum, then a file that is simply wrong.
+    (file,) = tmp_path.glob("ids/*.parquet")
+    file.write_bytes(b"?" * file.stat().st_size)
+    with pytest.raises(SPARK_ERRORS, match="FAILED_READ_FILE"):
+        run_checks(source, checks, RunOptions(date_column=None))
+    file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+    with plans_run(spark) as plans:
+        run = run_checks(source, checks, RunOptions(date_column=None))
+    assert len(plans) <= 2
+    assert counts(run) == [(number, None, 0, "ERROR") for number in range(8)]
+
+
+def test_a_query_id_finds_the_spark_jobs_that_measured_its_check(spark, source):
+    ids = dict(tuples(run_checks(source, CHECKS, RunOptions(DAY)).records.select("check_id", "query_id")))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext._jsc.sc().statusTracker()
+    jobs = {check_id: set(tracker.getJobIdsForTag(query_id)) for check_id, query_id in ids.items()}
+    assert jobs[1] and jobs[2] and jobs[1].isdisjoint(jobs[2])
+    assert jobs[2] == jobs[3] == jobs[4]
+
+
 def test_backfilling_a_day_again_replaces_only_that_day(spark, source, items, tmp_path):
     def totals(source, days=None):
         stored = suites.backfill(source, CHECKS, str(tmp_path), days)
