@@ -1,28 +1,62 @@
 """Setting up, checking and extending the check configuration."""
 
+import uuid
+from collections.abc import Sequence
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecheck import schemas
-from tablecheck.jobs.warehouse import CATALOG_FILE, TARGETS, Warehouse, output_folder
+from tablecheck.jobs.warehouse import CATALOG_FILE, RUN_DATE, TARGETS, Warehouse, output_folder
 from tablecheck.plans import targets
 from tablecheck.plans.config_merge import merge_suite_rules, normal_name
+from tablecheck.plans.suites import run_installed_suite
 from tablecheck.sources.config import ControlTables, load_checks, resolve_rule_types
 from tablecheck.sources.scratch import checkpoint
 from tablecheck.sources.suite_files import flatten_suites, report_unparsable
 from tablecheck.sources.versioned import VersionedTable
 
 
-def store_checks(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def store_checks(
+    spark: SparkSession, data_dir: str, *, database: str | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Create or replace the rule catalog, the check configuration and an empty audit log in ``out_dir``.
 
-    Returns the checks as stored, each with the catalog's ``rule_name``.
+    Given a ``database``, they also become its tables. Returns the checks as stored, each with the
+    catalog's ``rule_name``.
     """
     warehouse, control = Warehouse(spark, data_dir), ControlTables(spark, output_folder(spark, out_dir))
-    control.set_up(warehouse.read("check_config"), warehouse.read("rule_catalog"))
+    control.set_up(warehouse.read("check_config"), warehouse.read("rule_catalog"), database)
     return resolve_rule_types(control.config.read(), control.catalog.read())
 
 
+def seed_catalog_and_validate(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days: Sequence[date] = (RUN_DATE - timedelta(days=1), RUN_DATE),
+    database: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Install the validator as catalog tables from a configuration without ids, and validate some days by name.
+
+    The control tables and the targets become tables of ``database``, by default a new one. Returns
+    the audit records of all runs, as plain SQL finds them.
+    """
+    warehouse, database = Warehouse(spark, data_dir), database or f"tablecheck_{uuid.uuid4().hex}"
+    seed = warehouse.read("check_config").drop("check_id", "pattern", "custom_sql")
+    ControlTables(spark, output_folder(spark, out_dir)).set_up(seed, warehouse.read("rule_catalog"), database)
+    for target in targets.checks_by_table(warehouse, warehouse.active_checks()).keys() - {None}:
+        warehouse.register(target, database)
+    config, catalog, results = (f"{database}.{name}" for name in ("check_config", "rule_catalog", "check_results"))
+    for day in days:
+        run_installed_suite(spark, config, catalog, results, day)
+    settings = ["table_name", "rule_id", "rule_type", "column_name", "severity", "threshold"]
+    findings = ["total_record_count", "failed_record_count", "rule_status", "query_id"]
+    return spark.table(results).select(*settings, *findings)
+
+
 def validate_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find skipped and broken checks from the targets' schemas alone, before an expensive run."""
     warehouse = Warehouse(spark, data_dir)
