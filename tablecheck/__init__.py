@@ -4,9 +4,17 @@ from tablecheck.errors import BrokenCheck
 from tablecheck.functions.rules import ROW_RULES, RowRule
 from tablecheck.model import Check
 from tablecheck.plans.measure import RunOptions
-from tablecheck.plans.suites import SuiteRun, run_checks, run_daily_suite, run_extended_suite, run_json_suite
+from tablecheck.plans.suites import (
+    SuiteRun,
+    run_checks,
+    run_daily_suite,
+    run_extended_suite,
+    run_installed_suite,
+    run_json_suite,
+)
+from tablecheck.plans.volumes import monitor_volumes
 from tablecheck.session import build_session
-from tablecheck.sources.config import append_results
+from tablecheck.sources.config import ControlTables, append_results
 from tablecheck.sources.tables import CatalogTables, NamedFrames, ParquetFolder
 
 __all__ = [
@@ -14,6 +22,7 @@ __all__ = [
     "BrokenCheck",
     "CatalogTables",
     "Check",
+    "ControlTables",
     "NamedFrames",
     "ParquetFolder",
     "RowRule",
@@ -21,8 +30,10 @@ __all__ = [
     "SuiteRun",
     "append_results",
     "build_session",
+    "monitor_volumes",
     "run_checks",
     "run_daily_suite",
     "run_extended_suite",
+    "run_installed_suite",
     "run_json_suite",
 ]

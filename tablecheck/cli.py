@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame
 from tablecheck.jobs import all_jobs
 from tablecheck.model import PASS
 from tablecheck.operators.audit_log import run_report
-from tablecheck.plans import suites
+from tablecheck.plans import suites, volumes
 from tablecheck.session import build_session
-from tablecheck.sources.config import append_results
+from tablecheck.sources.catalog import create_database
+from tablecheck.sources.config import append_results, load_active_checks
 from tablecheck.sources.frames import control_rows
 from tablecheck.sources.tables import CatalogTables, ParquetFolder, TableSource
 
 _PRESETS = {"daily": suites.run_daily_suite, "extended": suites.run_extended_suite}
-_JOB_OPTIONS = ("out_dir", "run_date", "test_from", "days", "sql")
+_JOB_OPTIONS = ("out_dir", "run_date", "first_date", "last_date", "max_drop", "test_from", "days", "sql")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -40,6 +41,8 @@ def _parser() -> argparse.ArgumentParser:
     validate.add_argument("--rules", default="rule_catalog", help="rule catalog table (default: %(default)s)")
     validate.add_argument("--suite", choices=_PRESETS, default="extended", help="default: %(default)s")
     validate.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
+    validate.add_argument("--max-drop", type=float, default=volumes.MAX_DROP, help="allowed drop in a table's rows")
+    validate.add_argument("--volumes", help="folder to store the verdicts on the tables' row counts in")
     validate.set_defaults(command=_validate)
 
     from_files = commands.add_parser("validate-files", help="validate whole tables against JSON suite files")
@@ -50,15 +53,19 @@ def _parser() -> argparse.ArgumentParser:
     for command in (validate, from_files):
         command.add_argument("--data", help="folder of Parquet tables (default: the session's catalog)")
         command.add_argument("--results", required=True, help="table, or folder with a slash, to append records to")
-        command.add_argument("--strict", action="store_true", help="exit with 1 unless every check passes")
+        command.add_argument("--strict", action="store_true", help="exit with 1 unless every check and load passes")
 
     commands.add_parser("list", help="list the ready-made jobs").set_defaults(command=_list_jobs)
 
     run = commands.add_parser("run", help="run a ready-made job")
     run.add_argument("job", choices=all_jobs(), metavar="JOB", help="a name shown by 'list'")
     run.add_argument("--data", required=True, help="folder of Parquet tables")
-    run.add_argument("--out-dir", help="folder for the tables that the job maintains")
+    run.add_argument("--out-dir", help="folder for the tables that the job maintains; required if it has any")
+    run.add_argument("--database", help="catalog database in which to register the tables of --out-dir")
     run.add_argument("--run-date", type=date.fromisoformat, help="the load day to look at")
+    run.add_argument("--first-date", type=date.fromisoformat, help="the first of a range of run dates")
+    run.add_argument("--last-date", type=date.fromisoformat, help="the last of a range of run dates")
+    run.add_argument("--max-drop", type=float, help="the allowed drop in a table's rows")
     run.add_argument("--test-from", type=date.fromisoformat, help="the first day that a model does not learn from")
     run.add_argument("--days", type=date.fromisoformat, nargs="+", help="redo only these load days")
     run.add_argument("--sql", help="the query for custom_sql_check")
@@ -68,18 +75,30 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _validate(arguments: argparse.Namespace) -> int:
-    source = _source(arguments)
-    config, catalog = source.read(arguments.config), source.read(arguments.rules)
-    return _finish(_PRESETS[arguments.suite](source, config, catalog, arguments.run_date).records, arguments)
+    source, day = _source(arguments, home=arguments.config.rpartition(".")[0]), arguments.run_date
+    config, catalog = _control_table(source, arguments.config), _control_table(source, arguments.rules)
+    status = _finish(_PRESETS[arguments.suite](source, config, catalog, day).records, arguments)
+    checks = load_active_checks(config, catalog)
+    loads = volumes.monitor_volumes(source, checks, day, max_drop=arguments.max_drop, path=arguments.volumes)
+    loads.verdicts.orderBy("table_name").show(len(checks), truncate=50)
+    return status or int(arguments.strict and bool(loads.failed_dates))
+
+
+def _control_table(source: TableSource, name: str) -> DataFrame:
+    """A name with a slash is a table in a folder, and one with a dot a table of the session's catalog."""
+    folder, slash, table = name.rstrip("/").rpartition("/")
+    if slash:
+        return ParquetFolder(source.spark, folder).read(table.removesuffix(".parquet"))
+    return source.spark.table(name) if "." in name else source.read(name)
 
 
 def _validate_files(arguments: argparse.Namespace) -> int:
     return _finish(suites.run_json_suite(_source(arguments), arguments.suites, arguments.catalog).records, arguments)
 
 
-def _source(arguments: argparse.Namespace) -> TableSource:
+def _source(arguments: argparse.Namespace, home: str | None = None) -> TableSource:
     spark = build_session()
-    return ParquetFolder(spark, arguments.data) if arguments.data else CatalogTables(spark)
+    return ParquetFolder(spark, arguments.data) if arguments.data else CatalogTables(spark, home)
 
 
 def _finish(records: DataFrame, arguments: argparse.Namespace) -> int:
@@ -100,9 +119,22 @@ def _list_jobs(_: argparse.Namespace) -> int:
 def _run_job(arguments: argparse.Namespace) -> int:
     job = all_jobs()[arguments.job]
     options = {name: value for name in _JOB_OPTIONS if (value := getattr(arguments, name)) is not None}
-    if unknown := sorted(options.keys() - inspect.signature(job).parameters.keys()):
+    parameters = inspect.signature(job).parameters
+    if unknown := sorted(options.keys() - parameters.keys()):
         raise SystemExit(f"{arguments.job} takes no --{unknown[0].replace('_', '-')}")
-    result = job(build_session(), arguments.data, **options)
+    if "out_dir" in parameters and arguments.out_dir is None:
+        raise SystemExit(f"{arguments.job} needs --out-dir, so that its next run finds what this one stores")
+    if arguments.database and arguments.out_dir is None:
+        raise SystemExit(f"{arguments.job} stores nothing to register in a --database")
+    if "database" in parameters:
+        options["database"] = arguments.database
+    spark = build_session()
+    result = job(spark, arguments.data, **options)
+    if arguments.database:
+        create_database(spark, arguments.database, arguments.out_dir)
+        output = ParquetFolder(spark, arguments.out_dir)
+        for name in output.stored_tables():
+            output.register(name, arguments.database)
     if arguments.report:
         result.write.parquet(arguments.report)
     else:

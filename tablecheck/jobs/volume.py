@@ -5,9 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecheck.jobs.warehouse import RUN_DATE, Warehouse, output_folder
+from tablecheck import schemas
+from tablecheck.jobs.warehouse import LOAD_DAYS, RUN_DATE, Warehouse, output_folder
 from tablecheck.operators import breakdown, volume
+from tablecheck.plans import volumes
 from tablecheck.sources.frames import union_all
+from tablecheck.sources.versioned import VersionedTable
 
 
 def volume_day_drop(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
@@ -19,12 +22,32 @@ def volume_day_drop(spark: SparkSession, data_dir: str, *, run_date: date = RUN_
 
 
 def volume_history(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Count every target's rows per load day, and store them as ``volume_history`` in ``out_dir``."""
-    history = volume.StoredVolumeHistory(spark, f"{output_folder(spark, out_dir)}/volume_history")
-    history.merge(volume.volume_history(Warehouse(spark, data_dir).targets()))
+    """Count every target's rows per load day, and store them as ``target_volumes`` in ``out_dir``."""
+    history = VersionedTable(spark, f"{output_folder(spark, out_dir)}/target_volumes", schemas.VOLUME_HISTORY)
+    history.replace(volume.volume_history(Warehouse(spark, data_dir).targets()))
     return history.read()
 
 
+def run_volume_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date | None = None,
+    first_date: date = LOAD_DAYS[0],
+    last_date: date = LOAD_DAYS[1],
+    max_drop: float = volumes.MAX_DROP,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Judge every configured table's load against yesterday and its moving average, on ``run_date`` or a range.
+
+    The verdicts are stored as ``volume_verdicts`` in ``out_dir``, where running a date again replaces
+    only that date. The dates on which some table did not pass are logged as failed.
+    """
+    warehouse, path = Warehouse(spark, data_dir), f"{output_folder(spark, out_dir)}/volume_verdicts"
+    dates = (run_date, run_date) if run_date else (first_date, last_date)
+    return volumes.monitor_volumes(warehouse, warehouse.active_checks(), *dates, max_drop, path).verdicts
+
+
 def merge_volume_history(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Upsert the targets' fresh daily counts into the stored history, and show which counts changed.
 

@@ -21,6 +21,9 @@ log = logging.getLogger(__name__)
 
 RUN_DATE = date(2024, 3, 1)
 
+# The first and the last day on which the targets were loaded.
+LOAD_DAYS = (date(2024, 2, 5), date(2024, 3, 5))
+
 TARGETS = ("item_master", "stock_moves", "purchase_lines", "storerooms")
 
 CATALOG_FILE = "catalog.json"

@@ -100,6 +100,29 @@ def volume_anomaly(history: DataFrame, threshold: float, loads: int = BASELINE_L
     )
 
 
+def load_drops(history: DataFrame, run_dates: DataFrame, loads: int = BASELINE_LOADS) -> DataFrame:
+    """For each ``table_name`` and ``run_date`` asked for, its count against yesterday's and the loads before it.
+
+    ``history`` holds only days with rows. Columns added: ``today_count``, ``yesterday_count``,
+    ``baseline``, ``day_drop`` and ``baseline_drop``. A day without a load has the count 0.
+    """
+    today, days = F.col("today_count"), Window.partitionBy("table_name").orderBy(F.unix_date("run_date"))
+    latest_loads = Window.partitionBy("table_name", today > 0).orderBy("run_date").rowsBetween(1 - loads, 0)
+    counts = history.withColumnsRenamed({"load_date": "run_date", "record_count": "today_count"})
+    return (
+        counts.join(run_dates.withColumn("is_asked", F.lit(True)), ["table_name", "run_date"], "full")
+        .fillna(0, "today_count")
+        .withColumn("mean", F.when(today > 0, F.avg(today).over(latest_loads)))
+        .withColumn("yesterday_count", F.coalesce(F.sum(today).over(days.rangeBetween(-1, -1)), F.lit(0)))
+        .withColumn("baseline", F.lag("mean").over(days))
+        .withColumn("baseline", F.last("baseline", ignorenulls=True).over(days))
+        .withColumn("day_drop", drop_fraction(F.col("yesterday_count"), today))
+        .withColumn("baseline_drop", drop_fraction(F.col("baseline"), today))
+        .where("is_asked")
+        .drop("is_asked", "mean")
+    )
+
+
 def same_weekday_counts(weeks: int) -> Column:
     """On daily counts: the table's counts exactly one, two, ... ``weeks`` weeks earlier, as far as present."""
     earlier = (

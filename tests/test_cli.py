@@ -1,11 +1,14 @@
 """The command line, run in this process on the tests' session."""
 
+from datetime import date
+
 import pytest
 
 from tablecheck import ParquetFolder
 from tablecheck.cli import main
 from tablecheck.jobs import all_jobs
 from tablecheck.sources.suite_files import write_documents
+from tests import made_up
 from tests.helpers import tuples
 
 
@@ -40,3 +43,35 @@ def test_run_passes_its_options_to_the_job(spark, small_dir, tmp_path):
     assert drops.where("table_name = 'stock_moves'").first().drop_fraction == 1
     with pytest.raises(SystemExit, match="takes no --run-date"):
         main(["run", "null_check", *options])
+
+
+def test_a_job_that_stores_needs_a_folder_and_can_register_its_tables(spark, small_dir, tmp_path, database):
+    command = ["run", "volume_history", "--data", small_dir]
+    with pytest.raises(SystemExit, match="needs --out-dir"):
+        main(command)
+    assert main([*command, "--out-dir", str(tmp_path), "--database", database]) == 0
+    assert spark.sql(f"SELECT count(DISTINCT table_name) FROM {database}.target_volumes").first()[0] == 4
+
+
+def test_validate_runs_on_stored_checks_and_fails_a_table_without_a_load(spark, small_dir, tmp_path, database):
+    """The rows are made up: both tables pass their check, but one of them has no load on the second day."""
+    first, second = date(2024, 1, 1), date(2024, 1, 2)
+    checks = [(1, "item_master", "RT10", "load_date", True), (2, "storerooms", "RT10", "load_date", True)]
+    (tmp_path / "in").mkdir()
+    data = made_up.write_tables(
+        small_dir,
+        tmp_path / "in",
+        item_master=("load_date", [(first,), (second,)]),
+        storerooms=("load_date", [(first,)]),
+        rule_catalog=("rule_id rule_name", [("RT10", "NULL_CHECK")]),
+        check_config=("check_id table_name rule_id column_names is_active", checks),
+    )
+    for _ in range(2):
+        main(["run", "store_checks", "--data", data, "--out-dir", f"{tmp_path}/out", "--database", database])
+    command = ["validate", "--data", data, "--strict", "--volumes", f"{tmp_path}/out/volumes"]
+    command += ["--config", f"{database}.check_config", "--rules", f"{tmp_path}/out/rule_catalog"]
+    command += ["--results", f"{database}.check_results"]
+    assert [main([*command, "--run-date", str(day)]) for day in (first, second)] == [0, 1]
+    assert tuples(spark.table(f"{database}.check_results").select("rule_status")) == [("PASS",)] * 3
+    failed = ParquetFolder(spark, tmp_path / "out").read("volumes").where("status != 'PASS'")
+    assert tuples(failed) == [("storerooms", second, 0, 1, 1.0, 1.0, 1.0, "NO_LOAD")]
