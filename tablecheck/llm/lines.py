@@ -128,8 +128,8 @@ def _lines() -> Column:
 
 def _overlapping_pairs(outlines: DataFrame, min_line_chars: int, rare_holders: int) -> DataFrame:
     """Each ``doc_id`` with the earlier ``source`` documents to align it with: at most two for each line."""
-    lines = outlines.select("doc_id", F.inline(F.array_distinct(F.arrays_zip("hashes", "sizes"))).alias("line", "size"))
-    holders = lines.where(F.col("size") >= max(min_line_chars, 1)).drop("size")
+    telling = F.filter("hashes", lambda _, number: F.get("sizes", number) >= max(min_line_chars, 1))
+    holders = outlines.select("doc_id", F.explode(F.array_distinct(telling)).alias("line"))
     counted = holders.groupBy("line").agg(F.min("doc_id").alias("first"), F.count("*").alias("holders"))
     later = lookup_join(holders, counted.where("holders > 1"), ["line"]).where("doc_id > first")
     previous = F.lag("doc_id").over(Window.partitionBy("line").orderBy("doc_id"))
@@ -138,12 +138,15 @@ def _overlapping_pairs(outlines: DataFrame, min_line_chars: int, rare_holders: i
 
 
 def _delete(marked: DataFrame) -> DataFrame:
-    split = marked.withColumn("lines", _lines())
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "numbers")
-    remaining = F.array_join(F.transform(kept, lambda number: F.get("lines", number)), "\n")
-    return split.select(
+    def without_deleted(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "numbers")
+        return F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
+
+    # Passed through a lambda, the text is split once even where Spark copies this into a filter.
+    remaining = F.transform(F.array(_lines()), without_deleted)[0]
+    return marked.select(
         "doc_id",
-        F.size("lines").cast("long").alias("n_lines"),
+        F.size(_lines()).cast("long").alias("n_lines"),
         F.coalesce(F.array_size("numbers"), F.lit(0)).cast("long").alias("n_removed"),
         F.coalesce(F.sort_array("sources"), F.array()).alias("sources"),
         F.when(F.col("numbers").isNull(), F.col("text")).otherwise(remaining).alias("text"),
