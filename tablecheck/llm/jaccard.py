@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecheck.llm.arrays import Words, is_run_start, mix, rolling_hashes, runs, text_chunks
@@ -30,13 +30,17 @@ from tablecheck.llm.postings import (
     task_count,
 )
 from tablecheck.operators.graph import connected_components
+from tablecheck.operators.ordered import first_per_key
 from tablecheck.operators.skew import lookup_join
+from tablecheck.sources.frames import local_frame
 from tablecheck.sources.scratch import stage
 
 MAX_MATCHES = 8
 # Verifying a pair costs about as much as joining this many prefix tokens, plus one for every ten shingles.
 VERIFICATION_COST = 20
-PIVOTS_PER_DOCUMENT = 3
+
+# Before all candidates are tried, a token's holders are tried against this many of them, if there are more.
+PIVOT_COUNTS = (1, 64, 1000)
 
 # A token is a shared shingle's number. Its top byte grades the frequency, so tokens sort from rare to frequent.
 GRADE_SHIFT = 56
@@ -53,8 +57,9 @@ def similarity_classes(documents: DataFrame, shingle_words: int = 5, threshold:
     with fewer words than a shingle is one shingle. A null or blank one has none and links to nothing.
     Rows without an id are left out, and a repeated id counts once, with its smallest text.
 
-    No group is expanded into its pairs. Equal sets are merged first. Then each set is tried against a
-    few pivots, which joins most near copies, and last all candidates that are still apart are verified.
+    No group is expanded into its pairs. Equal sets are merged first. Then the sets are tried against a few
+    pivots, and those still apart against more and more, which joins groups of near copies in linear work.
+    Last, all candidates that still lie in different components are verified, so no component is missed.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs a word, and the threshold must lie in (0, 1]")
@@ -62,30 +67,29 @@ def similarity_classes(documents: DataFrame, shingle_words: int = 5, threshold:
     sets = stage(_token_sets(one_row_per_id(id_and_text(documents)), shingle_words, similarity))
     linkable = sets.where("matches > 0")
     copies = stage(_equal_sets(linkable))
-    prefixes = stage(_prefix_postings(linkable.join(copies, "doc_id", "left_anti"), similarity))
-    tokens = linkable.select("doc_id", "tokens")
-
-    pivots = stage(_pivots(prefixes))
-    pivot_links = _verified(_pivot_candidates(prefixes, pivots, similarity), tokens)
-    groups = connected_components(pivot_links).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
-    groups = stage(groups)
-    other_links = _verified(_candidates_across_groups(prefixes, pivots, groups, similarity), tokens)
-
-    components = connected_components(copies.union(groups).union(other_links)).withColumnRenamed("node", "doc_id")
-    return sets.join(components.drop("size"), "doc_id", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
-    )
+    prefixes = _prefix_postings(linkable.join(copies, "doc_id", "left_anti"), similarity)
+    groups = _linked_groups(stage(prefixes), linkable.select("doc_id", "tokens"), similarity)
+
+    grouped_copies = lookup_join(copies, groups.withColumnRenamed("doc_id", "first"), ["first"], "left")
+    members = groups.union(grouped_copies.select("doc_id", F.coalesce("group", "first")))
+    return _with_group(sets, members).selectExpr("doc_id", "size AS n_shingles", "group AS component_id")
 
 
 def required_matches(frequencies: np.ndarray, prefix_length: int, overlap: int) -> int:
     """How many prefix tokens a candidate must share, for a set whose shared tokens have these frequencies.
 
-    Each further match lengthens the prefix by one token, whose holders must all be joined. In return a
-    candidate has to turn up that many times among the joined holders, so fewer can reach verification.
+    Each further match lengthens the prefix by one token, whose holders must all be joined. In return it
+    spares some verifications. To estimate how many, a run of equally frequent tokens is taken for one
+    passage with holders of its own, who stay candidates only if the prefix has enough of that run.
     """
-    joined = np.cumsum(frequencies[: prefix_length + min(MAX_MATCHES, overlap) - 1] - 1)[prefix_length - 1 :]
-    candidates = np.minimum(joined[0], joined / np.arange(1, len(joined) + 1))
-    return int(np.argmin(joined + candidates * (VERIFICATION_COST + overlap / 10))) + 1
+    if prefix_length < 1:
+        return 1
+    others = frequencies[: prefix_length + min(MAX_MATCHES, overlap) - 1] - 1
+    joined = np.cumsum(others)[prefix_length - 1 :]
+    starts, lengths = runs(others)
+    matches = np.arange(1, len(joined) + 1)
+    candidates = ((starts < prefix_length) & (lengths >= matches[:, None])) @ others[starts]
+    return int(matches[np.argmin(joined + candidates * (VERIFICATION_COST + overlap / 10))])
 
 
 def _token_sets(texts: DataFrame, shingle_words: int, similarity: Fraction) -> DataFrame:
@@ -153,13 +157,13 @@ def _describe_sets(group: Postings, similarity: Fraction) -> pa.RecordBatch:
     headers, lengths = runs(docs)
     sizes, shared = values[headers] - 1, lengths - 1
     overlaps = -(-sizes * similarity.numerator // similarity.denominator)
+    overlaps_if_smaller = -(-2 * sizes * similarity.numerator // (similarity.numerator + similarity.denominator))
     matches, prefixes, packed = np.zeros(len(headers), np.int32), [None] * len(headers), [None] * len(headers)
     for row in np.flatnonzero((shared >= overlaps) & (sizes > 0)):
         members = tokens[headers[row] + 1 : headers[row] + lengths[row]]
-        shortest = shared[row] - overlaps[row] + 1
         frequencies = np.exp2((members >> GRADE_SHIFT) / GRADES_PER_DOUBLING)
-        matches[row] = required_matches(frequencies, shortest, overlaps[row])
-        prefixes[row] = members[: shortest + matches[row] - 1]
+        matches[row] = required_matches(frequencies, shared[row] - overlaps_if_smaller[row] + 1, overlaps[row])
+        prefixes[row] = members[: shared[row] - overlaps[row] + matches[row]]
         packed[row] = zstandard.compress(np.diff(members, prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
     columns = {"doc_id": docs[headers], "size": sizes, "own": sizes - shared, "matches": matches}
     columns |= {"prefix": pa.array(prefixes, pa.list_(pa.int64())), "tokens": pa.array(packed, pa.binary())}
@@ -177,8 +181,11 @@ def _equal_sets(sets: DataFrame) -> DataFrame:
     return lookup_join(prints, firsts, ["print"]).where("doc_id > first").select("doc_id", "first")
 
 
-def _ceiling(size: Column, factor: Fraction) -> Column:
-    return F.call_function("div", size * factor.numerator + (factor.denominator - 1), F.lit(factor.denominator))
+def _overlap(one_size: str, other_size: str, similarity: Fraction) -> Column:
+    """How many shingles two sets of these sizes must share, in integer arithmetic."""
+    share = similarity / (1 + similarity)
+    scaled = (F.col(one_size) + F.col(other_size)) * share.numerator
+    return F.call_function("div", scaled + (share.denominator - 1), F.lit(share.denominator))
 
 
 def _prefix_postings(sets: DataFrame, similarity: Fraction) -> DataFrame:
@@ -188,50 +195,70 @@ def _prefix_postings(sets: DataFrame, similarity: Fraction) -> DataFrame:
     """
     tokens = sets.select("doc_id", "size", "own", "matches", F.posexplode("prefix").alias("place", "token"))
     left = F.col("size") - F.col("own") - F.col("place")
-    indexed = left + F.col("matches") > _ceiling(F.col("size"), 2 * similarity / (1 + similarity))
+    indexed = left + F.col("matches") > _overlap("size", "size", similarity)
     return tokens.select("token", "doc_id", "size", "matches", left.alias("left"), indexed.alias("indexed"))
 
 
-def _pivots(prefixes: DataFrame) -> DataFrame:
-    """For each token that can yield a pair, the posting with the fewest rarer shingles before it."""
-    posting = F.struct((F.col("size") - F.col("left")).alias("before"), "doc_id", "size", "matches", "left")
-    usable = F.bool_or("indexed") & (F.count("*") > 1)
-    tokens = prefixes.groupBy("token").agg(F.min(posting).alias("pivot"), usable.alias("usable"))
-    return tokens.where("usable").select("token", "pivot.*")
+def _linked_groups(prefixes: DataFrame, tokens: DataFrame, similarity: Fraction) -> DataFrame:
+    """The ``group`` of every ``doc_id`` that has a link."""
+    groups = local_frame(prefixes.sparkSession, [], "doc_id long, group long")
+    contested = _contested(_with_group(prefixes, groups), similarity)
+    for pivots in (*PIVOT_COUNTS, None):
+        crowded = contested.where(F.col("holders") > (pivots or 0))
+        if crowded.isEmpty():
+            continue
+        links = stage(_verified(_candidates(crowded, pivots, similarity), tokens))
+        if not links.isEmpty():
+            groups = stage(connected_components(groups.union(links)).drop("size").toDF("doc_id", "group"))
+            contested = _contested(_with_group(contested, groups), similarity) if pivots else None
+    return groups
 
 
-def _multi_matches(meetings: DataFrame, similarity: Fraction) -> DataFrame:
-    """The pairs of postings ``a`` and ``b`` that meet often enough, and early enough in both sets."""
-    overlap = _ceiling(F.col("a.size") + F.col("b.size"), similarity / (1 + similarity))
-    matches = F.least("a.matches", "b.matches")
-    in_reach = (F.least("a.size", "b.size") >= overlap) & (F.least("a.left", "b.left") + matches > overlap)
-    pair = [F.col("a.doc_id").alias("one"), F.col("b.doc_id").alias("other")]
-    pairs = meetings.where(in_reach).groupBy(*pair, overlap.alias("overlap"), matches.alias("matches"))
-    return pairs.agg(F.count("*").alias("met")).where("met >= matches")
+def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    return rows.drop("group").join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
 
 
-def _pivot_candidates(prefixes: DataFrame, pivots: DataFrame, similarity: Fraction) -> DataFrame:
-    """Each document's most promising pivots. Whatever this misses is found across groups afterwards."""
-    meetings = prefixes.alias("a").join(pivots.alias("b"), "token").where("a.doc_id != b.doc_id")
-    rank = F.row_number().over(Window.partitionBy("one").orderBy(F.desc("met"), "other"))
-    return _multi_matches(meetings, similarity).withColumn("rank", rank).where(F.col("rank") <= PIVOTS_PER_DOCUMENT)
+def _centrality() -> Column:
+    """Orders a token's holders by the number of rarer shingles that they have, so an original precedes its edits."""
+    return F.struct((F.col("size") - F.col("left")).alias("rarer"), "doc_id")
 
 
-def _candidates_across_groups(
-    prefixes: DataFrame, pivots: DataFrame, groups: DataFrame, similarity: Fraction
-) -> DataFrame:
-    """All candidates in different groups. Two postings of the group of a token's pivot are never even joined."""
+def _contested(prefixes: DataFrame, similarity: Fraction) -> DataFrame:
+    """The postings that can still link two groups, and whether each is ``inside`` its token's central group."""
+    indexed = F.col("indexed")
+    tokens = prefixes.groupBy("token").agg(
+        F.min_by("group", F.when(indexed, _centrality())).alias("central_group"),
+        F.min(F.when(indexed, F.col("size"))).alias("smallest"),
+        F.count("*").alias("holders"),
+        (F.min("group") < F.max("group")).alias("divided"),
+    )
+    placed = prefixes.drop("holders").join(stage(tokens.where("divided AND smallest IS NOT NULL")), "token")
+    in_reach = placed.where(F.col("left") + F.col("matches") > _overlap("size", "smallest", similarity))
+    marked = in_reach.withColumn("inside", F.col("group") == F.col("central_group"))
+    return stage(marked.drop("central_group", "smallest", "divided"))
 
-    def with_group(rows: DataFrame) -> DataFrame:
-        return rows.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
 
-    pivot_groups = stage(with_group(pivots).select("token", F.col("group").alias("pivot_group")))
-    placed = with_group(prefixes).join(pivot_groups, "token").withColumn("inside", F.expr("group = pivot_group"))
-    placed = stage(placed.drop("pivot_group"))
+def _candidates(prefixes: DataFrame, pivots: int | None, similarity: Fraction) -> DataFrame:
+    """The pairs from different groups that meet often enough, and early enough in both sets.
+
+    With ``pivots``, only that many central holders of each token are met, and a document keeps about as
+    many candidates. Two postings inside a token's central group are never even joined.
+    """
+    index, is_wanted = prefixes.where("indexed"), F.col("a.group") != F.col("b.group")
+    if pivots:
+        index = first_per_key(index, ["token"], [_centrality()], pivots)
+    else:
+        is_wanted &= F.expr("(a.size, a.doc_id) < (b.size, b.doc_id)")
     sides_to_meet = F.when(F.col("inside"), F.lit([False])).otherwise(F.lit([False, True]))
-    probes = placed.withColumn("inside", F.explode(sides_to_meet))
-    meetings = placed.where("indexed").alias("a").join(probes.alias("b"), ["token", "inside"])
-    return _multi_matches(meetings.where("a.group != b.group AND (a.size, a.doc_id) < (b.size, b.doc_id)"), similarity)
+    probes = prefixes.withColumn("inside", F.explode(sides_to_meet))
+
+    overlap, matches = _overlap("a.size", "b.size", similarity), F.least("a.matches", "b.matches")
+    in_reach = (F.least("a.size", "b.size") >= overlap) & (F.least("a.left", "b.left") + matches > overlap)
+    meetings = index.alias("a").join(probes.alias("b"), ["token", "inside"]).where(is_wanted & in_reach)
+    pair = [F.col("a.doc_id").alias("one"), F.col("b.doc_id").alias("other")]
+    counted = meetings.groupBy(*pair, overlap.alias("overlap"), matches.alias("matches")).count()
+    pairs = counted.where(F.col("count") >= F.col("matches"))
+    return first_per_key(pairs, ["other"], [F.desc("count"), "one"], max(pivots, 3)) if pivots else pairs
 
 
 def _verified(candidates: DataFrame, tokens: DataFrame) -> DataFrame:
