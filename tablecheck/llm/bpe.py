@@ -5,6 +5,7 @@ Vocabularies are read from the JSON files of the ``tokenizers`` library, whose r
 
 import json
 import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -36,6 +37,10 @@ TOKENS_PER_CHUNK = 500_000
 
 NO_MERGE = np.iinfo(np.int32).max
 
+ENCODED = "doc_id long, token_ids array<int>"
+
+TaskFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 @dataclass(frozen=True)
 class Merges:
@@ -157,6 +162,27 @@ def encode_texts(documents: DataFrame, vocabulary_file: str | Path) -> DataFrame
     The name of a special token in a text becomes that token. A null text is empty. Rows are encoded one
     by one, so null and repeated ids pass through. A file whose settings are not supported is refused.
     """
+    return id_and_text(documents).mapInArrow(_encoding(vocabulary_file), ENCODED)
+
+
+def decode_tokens(rows: DataFrame, vocabulary_file: str | Path) -> DataFrame:
+    """``rows`` with the text of their ``token_ids`` as ``decoded``, which replaces a column of that name.
+
+    With a byte-level decoder the tokens' bytes are joined, and broken characters become U+FFFD. A file
+    without a decoder gives the tokens' names with spaces between them. Special tokens are kept, null and
+    unknown ids are skipped, and a null list is empty.
+    """
+    rows = rows.drop("decoded")
+    return rows.mapInArrow(_decoding(vocabulary_file), StructType([*rows.schema, StructField("decoded", StringType())]))
+
+
+def encode_and_decode(documents: DataFrame, vocabulary_file: str | Path) -> DataFrame:
+    """``decode_tokens`` of ``encode_texts``, in one Python worker per task instead of two."""
+    encode, decode = _encoding(vocabulary_file), _decoding(vocabulary_file)
+    return id_and_text(documents).mapInArrow(lambda batches: decode(encode(batches)), f"{ENCODED}, decoded string")
+
+
+def _encoding(vocabulary_file: str | Path) -> TaskFunction:
     settings = json.loads(Path(vocabulary_file).read_bytes())
     _word_pattern(settings)
     merges = Merges.of(settings["model"])
@@ -167,16 +193,10 @@ def encode_texts(documents: DataFrame, vocabulary_file: str | Path) -> DataFrame
         for chunk in text_chunks(batches, CHUNK_BYTES):
             yield pa.record_batch({"doc_id": chunk["doc_id"], "token_ids": encoder.encode(chunk["text"])})
 
-    return id_and_text(documents).mapInArrow(encode, "doc_id long, token_ids array<int>")
-
+    return encode
 
-def decode_tokens(rows: DataFrame, vocabulary_file: str | Path) -> DataFrame:
-    """``rows`` with the text of their ``token_ids`` as ``decoded``, which replaces a column of that name.
 
-    With a byte-level decoder the tokens' bytes are joined, and broken characters become U+FFFD. A file
-    without a decoder gives the tokens' names with spaces between them. Special tokens are kept, null and
-    unknown ids are skipped, and a null list is empty.
-    """
+def _decoding(vocabulary_file: str | Path) -> TaskFunction:
     settings = json.loads(Path(vocabulary_file).read_bytes())
     if _steps(settings["decoder"]).keys() - {"ByteLevel"}:
         raise ValueError("Only a byte-level decoder, or none, is supported")
@@ -197,8 +217,7 @@ def decode_tokens(rows: DataFrame, vocabulary_file: str | Path) -> DataFrame:
                 texts = [text.decode(errors="replace") for text in joined]
                 yield chunk.append_column("decoded", pa.array(texts, pa.string()))
 
-    rows = rows.drop("decoded")
-    return rows.mapInArrow(decode, StructType([*rows.schema, StructField("decoded", StringType())]))
+    return decode
 
 
 def _steps(setting: dict | None) -> dict[str, dict]:

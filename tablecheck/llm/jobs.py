@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecheck.llm.bpe import decode_tokens, encode_texts
+from tablecheck.llm.bpe import encode_and_decode
 from tablecheck.llm.decontamination import find_contamination
 from tablecheck.llm.documents import held_out, tokenizer_file
 from tablecheck.llm.jaccard import similarity_classes
@@ -78,8 +78,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document, decode it again, and digest both the ids and the decoded text."""
     vocabulary = tokenizer_file(WORD_VOCABULARY, tokenizer_dir)
-    decoded = decode_tokens(encode_texts(read_table(spark, data_dir, "documents"), vocabulary), vocabulary)
-    return decoded.select(
+    return encode_and_decode(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecheck.functions.columns import column
-from tablecheck.llm.bpe import decode_tokens, encode_texts
+from tablecheck.llm.bpe import encode_and_decode
 from tablecheck.llm.decontamination import find_contamination
 from tablecheck.llm.documents import held_out, one_row_per_id, tokenizer_file
 from tablecheck.llm.jaccard import similarity_classes
@@ -64,8 +64,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``token_ids`` and the ``decoded`` text. A null text has no tokens."""
-    vocabulary = tokenizer_file(WORD_VOCABULARY)
-    decoded = decode_tokens(encode_texts(one_row_per_id(docs), vocabulary), vocabulary)
+    decoded = encode_and_decode(one_row_per_id(docs), tokenizer_file(WORD_VOCABULARY))
     return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "decoded")
 
 

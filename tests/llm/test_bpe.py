@@ -6,7 +6,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from tablecheck.llm.bpe import decode_tokens, encode_texts
+from tablecheck.llm.bpe import decode_tokens, encode_and_decode, encode_texts
 from tablecheck.llm.documents import tokenizer_file
 from tests.helpers import frame, in_order, tuples
 from tests.llm.corpora import ODD_TEXTS, by_id, documents
@@ -33,7 +33,7 @@ def test_ids_and_decoded_texts_equal_the_library(spark, name):
     library = Tokenizer.from_file(str(path))
     ids = [encoding.ids for encoding in library.encode_batch([text or "" for text in texts], add_special_tokens=False)]
     expected = dict(enumerate(zip(ids, library.decode_batch(ids, skip_special_tokens=False))))
-    found = by_id(decode_tokens(encode_texts(documents(spark, enumerate(texts)), path), path))
+    found = by_id(encode_and_decode(documents(spark, enumerate(texts)), path))
     assert [texts[number] for number in expected if found[number] != expected[number]] == []
     if name.startswith("byte"):
         assert [found[number][1] for number in expected] == [text or "" for text in texts]
