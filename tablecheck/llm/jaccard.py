@@ -47,6 +47,7 @@ GRADE_SHIFT = 56
 GRADES_PER_DOUBLING = 3
 
 SET_COLUMNS = "doc_id long, size long, own long, matches int, prefix array<long>, tokens binary"
+PAIR_COLUMNS = ["one", "other", "sizes", "overlap"]
 
 
 def similarity_classes(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -61,20 +62,29 @@ def similarity_classes(documents: DataFrame, shingle_words: int = 5, threshold:
     pivots, and those still apart against more and more, which joins groups of near copies in linear work.
     Last, all candidates that still lie in different components are verified, so no component is missed.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("A shingle needs a word, and the threshold must lie in (0, 1]")
     similarity = Fraction(threshold).limit_denominator(1_000_000)
-    sets = stage(_token_sets(one_row_per_id(id_and_text(documents)), shingle_words, similarity))
-    linkable = sets.where("matches > 0")
-    copies = stage(_equal_sets(linkable))
-    prefixes = _prefix_postings(linkable.join(copies, "doc_id", "left_anti"), similarity)
-    groups = _linked_groups(stage(prefixes), linkable.select("doc_id", "tokens"), similarity)
-
+    sets, copies, prefixes = _index(documents, shingle_words, similarity)
+    groups = _linked_groups(prefixes, sets, similarity)
     grouped_copies = lookup_join(copies, groups.withColumnRenamed("doc_id", "first"), ["first"], "left")
     members = groups.union(grouped_copies.select("doc_id", F.coalesce("group", "first")))
     return _with_group(sets, members).selectExpr("doc_id", "size AS n_shingles", "group AS component_id")
 
 
+def similar_pairs(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> tuple[DataFrame, DataFrame]:
+    """The links of ``similarity_classes`` themselves, and the copies that are left out of them.
+
+    The first frame has every link between different sets: ``one``, ``other`` (the larger id) and their
+    ``similarity``. The second has each ``doc_id`` whose set is that of an earlier one, its ``first``. A
+    group of near copies can have as many links as pairs, so ask for classes where they are enough.
+    """
+    similarity = Fraction(threshold).limit_denominator(1_000_000)
+    sets, copies, prefixes = _index(documents, shingle_words, similarity)
+    contested = _contested(prefixes.withColumn("group", F.col("doc_id")), similarity)
+    links = _verified(_candidates(contested, None, similarity), sets)
+    ends = [F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")]
+    return links.select(*ends, F.expr("shared / (sizes - shared)").alias("similarity")), copies
+
+
 def required_matches(frequencies: np.ndarray, prefix_length: int, overlap: int) -> int:
     """How many prefix tokens a candidate must share, for a set whose shared tokens have these frequencies.
 
@@ -92,6 +102,16 @@ def required_matches(frequencies: np.ndarray, prefix_length: int, overlap: int)
     return int(matches[np.argmin(joined + candidates * (VERIFICATION_COST + overlap / 10))])
 
 
+def _index(documents: DataFrame, shingle_words: int, similarity: Fraction) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All sets, the documents that only repeat an earlier set, and the prefix postings of the others."""
+    if shingle_words < 1 or not 0 < similarity <= 1:
+        raise ValueError("A shingle needs a word, and the threshold must lie in (0, 1]")
+    sets = stage(_token_sets(one_row_per_id(id_and_text(documents)), shingle_words, similarity))
+    linkable = sets.where("matches > 0")
+    copies = stage(_equal_sets(linkable))
+    return sets, copies, stage(_prefix_postings(linkable.join(copies, "doc_id", "left_anti"), similarity))
+
+
 def _token_sets(texts: DataFrame, shingle_words: int, similarity: Fraction) -> DataFrame:
     """Per document its set ``size``, the number of shingles that are its ``own``, and the others as tokens."""
 
@@ -199,7 +219,7 @@ def _prefix_postings(sets: DataFrame, similarity: Fraction) -> DataFrame:
     return tokens.select("token", "doc_id", "size", "matches", left.alias("left"), indexed.alias("indexed"))
 
 
-def _linked_groups(prefixes: DataFrame, tokens: DataFrame, similarity: Fraction) -> DataFrame:
+def _linked_groups(prefixes: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
     """The ``group`` of every ``doc_id`` that has a link."""
     groups = local_frame(prefixes.sparkSession, [], "doc_id long, group long")
     contested = _contested(_with_group(prefixes, groups), similarity)
@@ -207,7 +227,7 @@ def _linked_groups(prefixes: DataFrame, tokens: DataFrame, similarity: Fraction)
         crowded = contested.where(F.col("holders") > (pivots or 0))
         if crowded.isEmpty():
             continue
-        links = stage(_verified(_candidates(crowded, pivots, similarity), tokens))
+        links = stage(_verified(_candidates(crowded, pivots, similarity), sets).select("one", "other"))
         if not links.isEmpty():
             groups = stage(connected_components(groups.union(links)).drop("size").toDF("doc_id", "group"))
             contested = _contested(_with_group(contested, groups), similarity) if pivots else None
@@ -256,23 +276,25 @@ def _candidates(prefixes: DataFrame, pivots: int | None, similarity: Fraction) -
     in_reach = (F.least("a.size", "b.size") >= overlap) & (F.least("a.left", "b.left") + matches > overlap)
     meetings = index.alias("a").join(probes.alias("b"), ["token", "inside"]).where(is_wanted & in_reach)
     pair = [F.col("a.doc_id").alias("one"), F.col("b.doc_id").alias("other")]
-    counted = meetings.groupBy(*pair, overlap.alias("overlap"), matches.alias("matches")).count()
+    sizes = (F.col("a.size") + F.col("b.size")).alias("sizes")
+    counted = meetings.groupBy(*pair, sizes, overlap.alias("overlap"), matches.alias("matches")).count()
     pairs = counted.where(F.col("count") >= F.col("matches"))
     return first_per_key(pairs, ["other"], [F.desc("count"), "one"], max(pivots, 3)) if pivots else pairs
 
 
-def _verified(candidates: DataFrame, tokens: DataFrame) -> DataFrame:
-    """The candidates whose whole sets have the overlap that they need."""
+def _verified(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+    """The candidates whose whole sets have the overlap that they need, with the number of ``shared`` shingles."""
 
-    def verify(batches):
+    def intersect(batches):
         for batch in batches:
-            common = [
+            shared = [
                 len(np.intersect1d(_unpack_tokens(one.as_py()), _unpack_tokens(other.as_py()), assume_unique=True))
                 for one, other in zip(batch["one_tokens"], batch["other_tokens"])
             ]
-            yield batch.select(["one", "other"]).filter(np.array(common) >= batch["overlap"].to_numpy())
+            yield batch.select(PAIR_COLUMNS).append_column("shared", pa.array(shared, pa.int64()))
 
-    pairs = stage(candidates.select("one", "other", "overlap"))
+    pairs = stage(candidates.select(PAIR_COLUMNS))
     for side in ("other", "one"):
-        pairs = pairs.join(tokens.toDF(side, f"{side}_tokens"), side)
-    return pairs.mapInArrow(verify, "one long, other long")
+        pairs = pairs.join(sets.where("matches > 0").select("doc_id", "tokens").toDF(side, f"{side}_tokens"), side)
+    counted = pairs.mapInArrow(intersect, ", ".join(f"{name} long" for name in [*PAIR_COLUMNS, "shared"]))
+    return counted.where("shared >= overlap")

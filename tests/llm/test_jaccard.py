@@ -9,19 +9,23 @@ import numpy as np
 import pytest
 
 from tablecheck.llm import jaccard, postings
-from tablecheck.llm.jaccard import required_matches, similarity_classes
-from tests.helpers import settings
+from tablecheck.llm.jaccard import required_matches, similar_pairs, similarity_classes
+from tests.helpers import in_order, settings, tuples
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, shuffled_ids, words_of
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
-def brute_force(texts: dict, width: int, threshold: Fraction) -> dict:
+def shingle_sets(texts: dict, width: int) -> dict:
     sets = {}
     for doc_id, text in texts.items():
         words = words_of((text or "").translate(ASCII_LOWER))
         sets[doc_id] = {tuple(words[start : start + width]) for start in range(max(len(words) - width, 0) + 1)} - {()}
-    members = {doc_id: {doc_id} for doc_id in texts}
+    return sets
+
+
+def brute_force(texts: dict, width: int, threshold: Fraction) -> dict:
+    sets, members = shingle_sets(texts, width), {doc_id: {doc_id} for doc_id in texts}
     for one, other in combinations(texts, 2):
         shared = len(sets[one] & sets[other])
         if shared and shared >= threshold * (len(sets[one]) + len(sets[other]) - shared) and other not in members[one]:
@@ -50,12 +54,19 @@ def test_components_equal_brute_force(spark, monkeypatch, width, percent, hot_fr
     assert by_id(found) == brute_force(texts, width, Fraction(percent, 100))
 
 
-def test_the_last_pass_alone_finds_every_link(spark, monkeypatch):
-    monkeypatch.setattr(jaccard, "PIVOT_COUNTS", ())
+def test_every_link_between_different_sets_is_found_even_with_the_longest_prefixes(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "VERIFICATION_COST", 10**6)
     texts = tangled_corpus(random.Random(7))
+    sets = {doc_id: frozenset(shingles) for doc_id, shingles in shingle_sets(texts, 2).items() if shingles}
+    firsts = {sets[doc_id]: doc_id for doc_id in sorted(sets, reverse=True)}
+    similarities = {
+        (one, other): (shared := len(sets[one] & sets[other])) / (len(sets[one]) + len(sets[other]) - shared)
+        for one, other in combinations(sorted(firsts.values()), 2)
+    }
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert by_id(similarity_classes(documents(spark, texts), 2, 0.7)) == brute_force(texts, 2, Fraction(7, 10))
+        links, copies = map(tuples, similar_pairs(documents(spark, texts), 2, 0.7))
+    assert links == in_order((*pair, value) for pair, value in similarities.items() if value >= 0.7)
+    assert copies == in_order((doc_id, firsts[own]) for doc_id, own in sets.items() if firsts[own] != doc_id)
 
 
 def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch):
