@@ -1,5 +1,7 @@
 """Fractions, drops and the verdict drawn from them."""
 
+from numbers import Rational
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,9 +28,10 @@ def exact_product(left: Column, right: Column) -> Column:
     return left.cast("decimal(18,0)") * right.cast("decimal(18,0)")
 
 
-def nearest_rank(count: Column, percent: int) -> Column:
+def nearest_rank(count: Column, percent: Rational) -> Column:
     """``count * percent / 100`` taken up to a whole number, in integer arithmetic."""
-    return F.call_function("div", count * percent + 99, F.lit(100))
+    whole = 100 * percent.denominator
+    return F.call_function("div", count * percent.numerator + (whole - 1), F.lit(whole))
 
 
 def array_median(values: Column) -> Column:

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from tablecheck.functions.ratios import array_median
 from tablecheck.operators.volume import daily_counts
 
-RHYTHM_LOADS = 84
 LEVEL_LOADS = 9
 
 
 def fit_volume_model(counts: DataFrame) -> DataFrame:
     """From daily counts, one row per table: its ``loads``, ``level`` and seven ``weekday_factors``.
 
-    A weekday's factor is the median ratio of its counts to the week around them, so trends and
+    A weekday's factor is the median ratio of all its counts to the week around them, so trends and
     level shifts cancel out. The level is the median of the newest counts with the rhythm divided
     out. Medians keep empty and doubled loads from pulling either. All steps are partitioned by
     table and share one shuffle.
@@ -31,7 +30,6 @@ def fit_volume_model(counts: DataFrame) -> DataFrame:
                 "weekday": F.weekday("load_date"),
             }
         )
-        .where(F.col("age") <= RHYTHM_LOADS)
         # Leaving out zeros gives a level even to a table that loads on few days of the week.
         .withColumn("week", F.collect_list(F.nullif("record_count", F.lit(0))).over(surrounding_week))
         .withColumn("week_level", array_median(F.col("week")))

@@ -9,9 +9,10 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from fractions import Fraction
 from itertools import groupby
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,10 +22,12 @@ from tablecheck.functions.columns import column, is_finite
 from tablecheck.functions.rules import TIME_TYPES
 from tablecheck.functions.text import readable_date, readable_number, value_shape
 from tablecheck.model import LOAD_DATE, Check
-from tablecheck.operators.ordered import first_per_key
+from tablecheck.operators.ordered import exact_percentiles
 from tablecheck.operators.profiling import as_text_cells, value_counts
+from tablecheck.operators.skew import lookup_join
 from tablecheck.plans.suites import daily_verdicts
 from tablecheck.sources.frames import control_rows, local_frame, union_all
+from tablecheck.sources.scratch import stage
 from tablecheck.sources.tables import NamedFrames
 
 # A format, type or set of codes is a column's rule if this share of its values follows it.
@@ -33,20 +36,32 @@ RULE_SHARE = 0.9
 MIN_CODE_SHARE = 0.02
 MAX_CODES = 12
 MAX_FORMATS = 3
-# Bounds leave this share of the values outside on either side, before they are widened.
-TAIL_SHARE = 0.025
+# Bounds leave this percentage of the values outside on either side, before they are widened.
+TAIL_PERCENT = Fraction(5, 2)
 
 # A candidate that more than this share of the past rows violate is not suggested.
 MAX_PAST_FRACTION = 0.25
 
-LEVELS_PER_FACET = 1000
-
 _SEVERITIES = {model.DUPLICATE_CHECK: model.HIGH, model.NULL_CHECK: "MEDIUM", model.REGEX_CHECK: "MEDIUM"}
 _CLASSES = {"A": "[A-Z]", "a": "[a-z]", "9": "[0-9]"}
 _LARGEST_BOUND = 2**63 - 1
 
-# For one column: facet (such as "length") to level (such as "11") to its number of rows.
-Facets = Mapping[str, Counter]
+
+@dataclass(frozen=True)
+class Facet:
+    """A summary of one histogram of a column, such as that of its lengths, taken over all its levels.
+
+    ``common`` has the rows of the few levels with ``MIN_CODE_SHARE`` of the ``total``. For numeric levels,
+    all values but the two tails lie between ``low`` and ``high``.
+    """
+
+    total: int
+    common: Counter
+    low: float | None = None
+    high: float | None = None
+
+
+Facets = Mapping[str, Facet]
 
 
 def suggest_checks(tables: Mapping[str, DataFrame], catalog: DataFrame) -> DataFrame:
@@ -86,20 +101,20 @@ def suggest_checks(tables: Mapping[str, DataFrame], catalog: DataFrame) -> DataF
 
 
 def _profile(tables: Mapping[str, DataFrame]) -> dict[tuple[str, str], Facets]:
-    """Histograms of every column's values, formats, lengths and sizes, each cut to its commonest levels."""
+    """Summaries of every column's values, formats, lengths and sizes. Only these leave the cluster."""
     text, is_repeated = F.col("text"), F.col("count") > 1
     number = F.coalesce("number", readable_number(text))
     is_date = F.coalesce("day", readable_date(text)).isNotNull()
     levels = {
-        "kind": F.when(F.col("is_null"), "null").when(is_date, "date").otherwise("other"),
-        "repeats": F.when(~F.col("is_null"), is_repeated),
+        "is_date": F.when(~F.col("is_null"), is_date),
+        "is_unique": ~F.col("is_null") & ~is_repeated,
         "number": F.when(is_finite(F.col("number")), _two_digits(F.col("number"))),
         "value": F.when(is_repeated, text),
         "shape": value_shape(text),
         "length": F.length(text),
     }
     facet = ["table_name", "column_name", "facet"]
-    histograms = (
+    histograms = stage(
         union_all(value_counts(_by_day(rows)).withColumn("table_name", F.lit(name)) for name, rows in tables.items())
         .withColumn("number", number)
         .groupBy("table_name", "column_name", *(level.alias(name) for name, level in levels.items()))
@@ -109,10 +124,16 @@ def _profile(tables: Mapping[str, DataFrame]) -> dict[tuple[str, str], Facets]:
         .groupBy(*facet, "level")
         .agg(F.sum("count").alias("rows"))
     )
-    profile = defaultdict(lambda: defaultdict(Counter))
-    commonest = first_per_key(histograms, facet, [F.desc("rows"), "level"], LEVELS_PER_FACET)
-    for row in sorted(control_rows(commonest), key=lambda row: row.place):
-        profile[row.table_name, row.column_name][row.facet][row.level] = row.rows
+    totals = histograms.groupBy(facet).agg(F.sum("rows").alias("total"))
+    common = F.when(F.col("rows") >= MIN_CODE_SHARE * F.col("total"), F.struct("level", "rows"))
+    summaries = lookup_join(histograms, totals, facet).groupBy(*facet, "total").agg(F.collect_list(common))
+    sizes = histograms.where("facet IN ('number', 'length')").withColumn("size", F.col("level").try_cast("double"))
+    ranges = exact_percentiles(sizes, facet, "size", {"low": TAIL_PERCENT, "high": 100 - TAIL_PERCENT}, "rows")
+
+    profile = defaultdict(lambda: defaultdict(lambda: Facet(0, Counter())))
+    summarized = control_rows(summaries.join(ranges.drop("value_count"), facet, "left"))
+    for table_name, column_name, name, total, common_levels, low, high in summarized:
+        profile[table_name, column_name][name] = Facet(total, Counter(dict(sorted(common_levels))), low, high)
     return profile
 
 
@@ -130,20 +151,19 @@ def _two_digits(number: Column) -> Column:
 
 def _candidates(field: T.StructField, facets: Facets) -> Iterator[tuple[str, dict[str, object]]]:
     """The rule types, with their settings, that most of a column's values follow."""
-    kinds = facets["kind"]
-    present = kinds.total() - kinds["null"]
+    present = facets["is_date"].total
     if not present:
         return
     yield model.NULL_CHECK, {}
     is_key = (
         isinstance(field.dataType, (T.IntegralType, T.StringType))
-        and facets["repeats"]["false"] >= RULE_SHARE * kinds.total()
+        and facets["is_unique"].common["true"] >= RULE_SHARE * facets["is_unique"].total
     )
     if is_key:
         yield model.DUPLICATE_CHECK, {}
-    if kinds["date"] >= RULE_SHARE * present:
+    if facets["is_date"].common["true"] >= RULE_SHARE * present:
         yield model.NOT_FUTURE_DATE_CHECK, {}
-    elif facets["number"].total() >= RULE_SHARE * present:
+    elif facets["number"].total >= RULE_SHARE * present:
         # Identifiers keep growing, so past values say nothing about their range.
         if not is_key and not field.name.lower().endswith("_id"):
             yield from _number_candidates(facets["number"])
@@ -151,8 +171,8 @@ def _candidates(field: T.StructField, facets: Facets) -> Iterator[tuple[str, dic
         yield from _text_candidates(facets, present)
 
 
-def _number_candidates(sizes: Counter) -> Iterator[tuple[str, dict[str, object]]]:
-    low, high = _usual_range(sizes)
+def _number_candidates(sizes: Facet) -> Iterator[tuple[str, dict[str, object]]]:
+    low, high = sizes.low, sizes.high
     if low > 0:
         yield model.POSITIVE_CHECK, {}
     # A flag takes exactly its two values; a measure gets room to move.
@@ -173,24 +193,17 @@ def _text_candidates(facets: Facets, present: int) -> Iterator[tuple[str, dict[s
     if lengths := _ruling_levels(facets["length"], present, 1):
         yield model.EXACT_LENGTH_CHECK, {"min_value": int(lengths[0])}
     else:
-        shortest, longest = _usual_range(facets["length"])
+        shortest, longest = facets["length"].low, facets["length"].high
         yield model.MIN_LENGTH_CHECK, {"min_value": math.ceil(shortest / 2)}
         yield model.MAX_LENGTH_CHECK, {"max_value": math.ceil(longest * 2)}
 
 
-def _ruling_levels(levels: Counter, present: int, at_most: int) -> list[str]:
+def _ruling_levels(facet: Facet, present: int, at_most: int) -> list[str]:
     """The few common levels that together cover a column; none if there are no such levels."""
-    common = {level: rows for level, rows in levels.most_common(at_most) if rows >= MIN_CODE_SHARE * present}
+    common = {level: rows for level, rows in facet.common.most_common(at_most) if rows >= MIN_CODE_SHARE * present}
     return sorted(common) if sum(common.values()) >= RULE_SHARE * present else []
 
 
-def _usual_range(levels: Counter) -> tuple[float, float]:
-    """The numeric levels between which all values but the two tails lie."""
-    values = [float(level) for level in levels]
-    low, high = np.quantile(values, [TAIL_SHARE, 1 - TAIL_SHARE], weights=list(levels.values()), method="inverted_cdf")
-    return float(low), float(high)
-
-
 def _literal(text: str) -> str:
     return re.sub(r"[\\.^$|?*+()\[\]{}]", r"\\\g<0>", text)
 

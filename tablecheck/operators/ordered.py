@@ -5,12 +5,14 @@ one key holds a large share of a table. Null is a key like any other.
 """
 
 from collections.abc import Mapping, Sequence
+from numbers import Rational
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecheck.functions.columns import all_of, any_of, column
 from tablecheck.functions.ratios import nearest_rank
+from tablecheck.operators.skew import hot_key_test
 from tablecheck.sources.scratch import checkpoint
 
 BLOCK_ROWS = 100_000
@@ -42,11 +44,30 @@ def running_totals(
 ) -> DataFrame:
     """Add the sums of ``amount`` over the key's earlier rows and over all its rows.
 
-    They are called ``{name}_before`` and ``{name}_total``. The rows are cut into ranges of about
-    equal size, which splits a large key wherever its rows happen to lie. Each range is summed on
-    its own and then corrected by the sums of the same key's other ranges.
+    They are called ``{name}_before`` and ``{name}_total``. Most keys take a plain window, which is
+    one shuffle. Only the rows of hot keys are cut into ranges.
     """
-    ranged = rows.withColumn("_amount", F.coalesce(amount, F.lit(0))).repartitionByRange(*keys, *order)
+    amounts = checkpoint(rows.withColumn("_amount", F.coalesce(amount, F.lit(0))))
+    is_hot = hot_key_test(amounts, F.xxhash64(*map(column, keys)))
+    whole = amounts.withColumns({"_range": F.lit(-1), "_earlier": F.lit(None), "_elsewhere": F.lit(None)})
+    if is_hot is not None:
+        whole = whole.where(~is_hot).unionByName(_in_ranges(amounts.where(is_hot), keys, order))
+    within = Window.partitionBy(*keys, "_range").orderBy(*order)
+
+    def summed(frame: tuple[int, int], carry: str) -> Column:
+        own = F.sum("_amount").over(within.rowsBetween(*frame))
+        return F.coalesce(own, F.lit(0)) + F.coalesce(carry, F.lit(0))
+
+    return whole.select(
+        *map(column, rows.columns),
+        summed(_EARLIER, "_earlier").alias(f"{name}_before"),
+        summed(_ALL, "_elsewhere").alias(f"{name}_total"),
+    )
+
+
+def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``rows`` cut into ranges of about equal size, with the sums of their key's earlier and other ranges."""
+    ranged = rows.repartitionByRange(*keys, *order)
     # Spark draws new range bounds for every plan, and both uses below must see the same ones.
     ranged = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
 
@@ -62,20 +83,10 @@ def running_totals(
         )
         .where(F.col("_ranges") > 1)
     )
-
-    within = Window.partitionBy(*keys, "_range").orderBy(*order)
-
-    def summed(frame: tuple[int, int], carry: str) -> Column:
-        own = F.sum("_amount").over(within.rowsBetween(*frame))
-        return F.coalesce(own, F.lit(0)) + F.coalesce(carry, F.lit(0))
-
     same_range = all_of(column(key).eqNullSafe(column(f"_carried_{key}")) for key in (*keys, "_range"))
     # Only a range's first and last key can continue elsewhere: at most two rows per partition.
-    return ranged.join(F.broadcast(carried), same_range, "left").select(
-        *map(column, rows.columns),
-        summed(_EARLIER, "_earlier").alias(f"{name}_before"),
-        summed(_ALL, "_elsewhere").alias(f"{name}_total"),
-    )
+    joined = ranged.join(F.broadcast(carried), same_range, "left")
+    return joined.select(*map(column, ranged.columns), "_earlier", "_elsewhere")
 
 
 def trailing_sums(
@@ -104,13 +115,17 @@ def trailing_sums(
     )
 
 
-def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
+def exact_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, Rational], weight: str | None = None
+) -> DataFrame:
     """Per key with a non-null value: ``value_count`` and the exact nearest-rank percentiles.
 
-    ``percents`` maps each output column to a percent from 1 to 100. Equal values are counted
-    first, and no task ever holds all values of a key, as Spark's own ``percentile`` does.
+    ``percents`` maps each output column to a percent above 0 and up to 100. A row counts as often as
+    its ``weight`` says, or once. Equal values are counted first, and no task ever holds all values of a
+    hot key, as Spark's own ``percentile`` does.
     """
-    counts = rows.where(column(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_count"))
+    count = F.count("*") if weight is None else F.sum(column(weight))
+    counts = rows.where(column(value).isNotNull()).groupBy(*keys, value).agg(count.alias("_count"))
     ranked = running_totals(counts, keys, [value], F.col("_count"), "values")
     first_rank, last_rank = F.col("values_before") + 1, F.col("values_before") + F.col("_count")
     holds = {

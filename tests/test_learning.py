@@ -55,6 +55,14 @@ def test_forecast_follows_a_level_shift_and_ignores_a_bad_load(spark):
     assert [row[3] for row in tuples(forecast)] == pytest.approx([usual(day) for day in days[-7:]])
 
 
+def test_the_rhythm_is_learned_from_every_day_however_old(spark):
+    """Mondays brought three times the rows in 28 of 40 weeks, though not in the last 12."""
+    days = [FORECAST_FROM - timedelta(back) for back in range(-6, 281)]
+    rows = [("t", day, 300 if day.weekday() == 0 and (FORECAST_FROM - day).days > 84 else 100) for day in days]
+    forecast = forecast_volumes(frame(spark, schemas.VOLUME_HISTORY, rows), FORECAST_FROM, min_loads=28)
+    assert forecast.where("weekday(load_date) = 0").first().expected_count == 300
+
+
 def test_incident_scores_rank_held_out_incidents_first(spark, sample_dir, tmp_path):
     tables = ParquetFolder(spark, sample_dir)
     reviews, history = tables.read("load_reviews"), tables.read("volume_log")
@@ -122,6 +130,16 @@ def test_suggestions_for_odd_columns_are_valid_checks(spark, small_dir):
     assert records.where("rule_type = 'REGEX_CHECK'").count() == 2
 
 
+def test_bounds_are_learned_from_all_of_thousands_of_sizes_and_lengths(spark, small_dir):
+    sizes = [digits * 10**power for power in range(14) for digits in range(10, 100)]
+    rows = [(float(sizes[n % 1260]), "x" * (n + 1), date(2024, 1, 1)) for n in range(3780)]
+    table = frame(spark, "size DOUBLE, note STRING, load_date DATE", rows)
+    config = suggest_checks({"wide": table}, ParquetFolder(spark, small_dir).read("rule_catalog"))
+    # The tails end at ranks 95 and 3686: at the sizes 41 and 68e13, and at the lengths 95 and 3686.
+    bounds = config.select("column_names", "min_value", "max_value").dropna(thresh=2)
+    assert tuples(bounds) == [("note", 48, None), ("note", None, 7372), ("size", 0, 2 * 68 * 10**13 - 41)]
+
+
 def test_planted_combinations_get_high_scores(spark, sample_dir, tmp_path):
     # Made up for the test: a few issues are booked to the valid account of a receipt.
     moves = ParquetFolder(spark, sample_dir).read("stock_moves")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tablecheck.operators import ordered
+from tablecheck.operators import ordered, skew
 from tablecheck.operators.skew import lookup_join
 from tablecheck.sources.scratch import checkpoint
 from tests.helpers import executed_plan, frame, in_order, settings, tuples
@@ -32,7 +32,8 @@ def lookup(spark):
 
 
 @pytest.fixture
-def events(spark):
+def events(spark, monkeypatch):
+    monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
     rng = random.Random(3)
     keys = ["hot"] * 12 + [None] * 6 + list("abcz")
     amounts = [*range(-40, 40), None]
@@ -72,7 +73,8 @@ def test_running_totals_equal_a_plain_window_and_split_the_hot_key(events, monke
     amount, of_key = F.coalesce("amount", F.lit(0)), Window.partitionBy("key")
     plain = events.select("*", F.sum(amount).over(of_key.orderBy("tick", "id")) - amount, F.sum(amount).over(of_key))
     assert tuples(ordered.running_totals(events, ["key"], ["tick", "id"], F.col("amount"), "sum")) == tuples(plain)
-    assert largest_share(cut[0].where("key = 'hot'"), "_range") < 0.6
+    assert largest_share(cut[-1].where("key = 'hot'"), "_range") < 0.6
+    assert tuples(cut[-1].select("key").distinct()) == [("hot",), (None,)]
 
 
 @pytest.mark.parametrize("block_rows", [1, 7, 10, 100_000])
