@@ -1,24 +1,21 @@
 """Range checks whose bounds come from the data itself."""
 
-import sys
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tablecheck.functions.columns import all_present, column, is_finite
 from tablecheck.operators.ordered import exact_percentiles
 from tablecheck.operators.skew import lookup_join
-from tablecheck.sources.frames import struct_type, union_all
+from tablecheck.sources.frames import union_all
 from tablecheck.sources.scratch import stage
 
-# A histogram of this many distinct values takes about 30 MB in a task.
-MAX_VALUES_PER_TASK = 2_000_000
+# The values between these percentiles are summed once, and later passes read only the tails.
+CORE = {"core_low": 10, "core_high": 90}
 
-_CLIPPED = "value_count BIGINT, kept_count BIGINT, min_value DOUBLE, max_value DOUBLE"
+# Squares of values this much smaller than the unit that they are measured in would lose their digits.
+MAX_UNIT_RATIO = 2.0**200
 
 
 def far_from_median(rows: DataFrame, key: Sequence[str], name: str, factor: float) -> DataFrame:
@@ -34,20 +31,13 @@ def far_from_median(rows: DataFrame, key: Sequence[str], name: str, factor: floa
     return lookup_join(used, medians, key).where(is_far)
 
 
-def clipped_bounds(
-    rows: DataFrame,
-    key: str,
-    name: str,
-    deviations: float,
-    min_values: int,
-    max_values_per_task: int = MAX_VALUES_PER_TASK,
-) -> DataFrame:
+def clipped_bounds(rows: DataFrame, key: str, name: str, deviations: float, min_values: int) -> DataFrame:
     """Per key, the finite values left by dropping outliers again and again until none is left.
 
     An outlier lies more than ``deviations`` (over 1) population standard deviations from the mean
     of the kept values. Columns: ``key``, ``value_count``, ``kept_count``, ``min_value`` and
-    ``max_value``. The table is scanned once into a histogram. A key whose histogram fits in a task
-    is clipped there; for larger ones every step is a Spark aggregate.
+    ``max_value``. The table is scanned once into a histogram, and every pass is one Spark aggregate
+    over its tails. A key whose bounds cut into the summed core gets a new core from what is left.
     """
     if deviations <= 1:
         raise ValueError("Clipping at one standard deviation or less can drop every value")
@@ -56,66 +46,80 @@ def clipped_bounds(
         .groupBy(column(key).alias("key"), column(name).cast("double").alias("value"))
         .agg(F.count("*").alias("weight"))
     )
-    groups = stage(
-        histogram.groupBy("key")
-        .agg(F.sum("weight").alias("value_count"), (F.count("*") <= max_values_per_task).alias("fits"))
-        .where(F.col("value_count") >= min_values)
-    )
-    clipped = [_clip_in_tasks(lookup_join(histogram, groups.where("fits"), ["key"], "left_semi"), deviations)]
-    clipped += _clip_in_passes(histogram, groups.where("NOT fits").drop("fits"), deviations)
-    return union_all(clipped).withColumnRenamed("key", key)
-
-
-def _clip_in_tasks(histogram: DataFrame, deviations: float) -> DataFrame:
-    def clip(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("value")
-        values, weights = group["value"].to_numpy(), group["weight"].to_numpy()
-        while True:
-            # Scaling by a power of two is exact, and keeps the squares of huge values finite.
-            scaled = np.ldexp(values, -np.frexp(np.abs(values).max())[1])
-            squares = (scaled - np.average(scaled, weights=weights)) ** 2
-            kept = squares <= deviations**2 * np.average(squares, weights=weights)
-            if kept.all():
-                break
-            values, weights = values[kept], weights[kept]
-        return pd.DataFrame([(group["key"].iloc[0], group["weight"].sum(), weights.sum(), values[0], values[-1])])
-
-    return histogram.groupBy("key").applyInPandas(clip, StructType([histogram.schema["key"], *struct_type(_CLIPPED)]))
-
-
-def _clip_in_passes(histogram: DataFrame, groups: DataFrame, deviations: float) -> list[DataFrame]:
-    """The keys that settle in each pass. Kept values always form an interval, so two bounds describe them."""
-    value, weight = F.col("value"), F.col("weight")
-    unsettled = groups.withColumns({"low": F.lit(-np.inf), "high": F.lit(np.inf)})
-    settled = []
-    while not unsettled.isEmpty():
-        # The mean is taken first, because a variance from raw squares loses its digits.
-        centred = stage(
-            _within_bounds(histogram, unsettled)
-            .groupBy("key", "value_count")
+    cores = stage(exact_percentiles(histogram, ["key"], "value", CORE, "weight")).where(f"value_count >= {min_values}")
+    counts, settled = cores.select("key", "value_count"), []
+    while True:
+        passes = union_all(_clip_tails(histogram, cores, deviations))
+        settled.append(passes.where("is_settled"))
+        cut = passes.where("NOT keeps_core")
+        if cut.isEmpty():
+            break
+        histogram = stage(lookup_join(histogram, cut, ["key"]).where(_keeps("value")).select(histogram.columns))
+        cores = stage(exact_percentiles(histogram, ["key"], "value", CORE, "weight"))
+    bounds = union_all(settled).select("key", "kept_count", "min_value", "max_value")
+    return counts.join(bounds, "key").withColumnRenamed("key", key)
+
+
+def _clip_tails(histogram: DataFrame, cores: DataFrame, deviations: float) -> list[DataFrame]:
+    """The sums of each pass, until every key has settled or would lose part of its core."""
+    parts = stage(_parts(histogram, cores))
+    kept = lookup_join(parts, parts.groupBy("key").agg(F.max("part_unit").alias("unit")), ["key"])
+    ratio, count, total = F.col("part_unit") / F.col("unit"), F.col("kept_count"), F.col("total")
+    # A pass whose unit proves far too large, because a huge value has just gone, drops nothing.
+    is_precise = F.col("unit") / MAX_UNIT_RATIO <= F.col("next_unit")
+    spread = F.greatest(count * F.col("squares") - total * total, F.lit(0.0))
+    passes = []
+    while True:
+        sums = stage(
+            kept.groupBy("key", "unit", *CORE)
             .agg(
-                F.sum(weight).alias("kept_count"),
-                F.min(value).alias("low"),
-                F.max(value).alias("high"),
-                (F.sum(value * weight) / F.sum(weight)).alias("mean"),
+                F.sum("weight").alias("kept_count"),
+                F.sum(F.col("part_total") * ratio).alias("total"),
+                F.sum(F.col("part_squares") * ratio * ratio).alias("squares"),
+                F.min("low").alias("min_value"),
+                F.max("high").alias("max_value"),
+                F.max("part_unit").alias("next_unit"),
             )
-            .withColumn("scale", F.greatest(F.abs("low"), F.abs("high"), F.lit(sys.float_info.min)))
-        )
-        variance = F.sum(((value - F.col("mean")) / F.col("scale")) ** 2 * weight) / F.sum(weight)
-        spread = stage(
-            _within_bounds(histogram, centred)
-            .groupBy(centred.columns)
-            .agg((F.sqrt(variance) * F.col("scale") * deviations).alias("reach"))
+            .withColumn("limit", F.when(is_precise, spread * deviations**2).otherwise(float("inf")))
+            .withColumn("is_settled", is_precise & _keeps("min_value") & _keeps("max_value"))
+            .withColumn("keeps_core", _keeps("core_low") & _keeps("core_high"))
         )
-        low, high = F.col("mean") - F.col("reach"), F.col("mean") + F.col("reach")
-        drops_values = is_finite(F.col("reach")) & ((low > F.col("low")) | (high < F.col("high")))
-        bounds = spread.where(~drops_values).withColumnsRenamed({"low": "min_value", "high": "max_value"})
-        settled.append(bounds.select("key", *struct_type(_CLIPPED).names))
-        unsettled = spread.where(drops_values).select(
-            "key", "value_count", F.greatest("low", low).alias("low"), F.least("high", high).alias("high")
+        passes.append(sums)
+        going_on = sums.where("keeps_core AND NOT is_settled").drop(*CORE)
+        if going_on.isEmpty():
+            return passes
+        kept = lookup_join(parts, going_on, ["key"]).where(_keeps("low")).withColumn("unit", F.col("next_unit"))
+
+
+def _parts(histogram: DataFrame, cores: DataFrame) -> DataFrame:
+    """One row for each key's core and one for each value outside it, with the sums of their offsets and squares.
+
+    Offsets are taken from the core, so that a variance keeps its digits. They are measured in a power of
+    two near the part's own size, which is exact and keeps the squares of the largest doubles finite.
+    """
+    size = F.greatest(*(F.abs(name) for name in ("value", *CORE)), F.lit(2.0**-1022))
+    unit = F.pow(2.0, F.least(F.floor(F.log2(size)), F.lit(1023)))
+    offset, weight = _offset("value", "part_unit"), F.col("weight")
+    tail_value = F.when(~F.col("value").between(*map(F.col, CORE)), F.col("value")).alias("tail_value")
+    return (
+        lookup_join(histogram, cores, ["key"])
+        .withColumn("part_unit", unit)
+        .groupBy("key", *CORE, "part_unit", tail_value)
+        .agg(
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+            F.sum(weight).alias("weight"),
+            F.sum(offset * weight).alias("part_total"),
+            F.sum(offset * offset * weight).alias("part_squares"),
         )
-    return settled
+    )
+
+
+def _offset(value: str, unit: str) -> Column:
+    return F.col(value) / F.col(unit) - F.col("core_low") / F.col(unit)
 
 
-def _within_bounds(histogram: DataFrame, bounds: DataFrame) -> DataFrame:
-    return lookup_join(histogram, bounds, ["key"]).where(F.col("value").between(F.col("low"), F.col("high")))
+def _keeps(value: str) -> Column:
+    """Whether a pass keeps a value. Nothing is divided by the count, so whole numbers compare exactly."""
+    distance = _offset(value, "unit") * F.col("kept_count") - F.col("total")
+    return F.col(value).between(F.col("min_value"), F.col("max_value")) & (distance * distance <= F.col("limit"))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecheck.functions.columns import all_of, all_present, column, is_finite, load_day, merge_group
+from tablecheck.functions.columns import all_present, column, is_finite, load_day, merge_group
 from tablecheck.functions.ratios import drop_fraction
 from tablecheck.model import LOAD_DATE
 
@@ -20,11 +20,6 @@ PERCENTILE_ACCURACY = 1000
 # The frequent-items sketch miscounts by less than 3.5 rows in this many.
 TRACKED_VALUES = 10_000
 
-# A Bloom filter of 512-bit blocks, at this load, takes about 2 in 10,000 absent keys for present.
-BLOOM_WORDS = 8
-BLOOM_KEYS_PER_BLOCK = 24
-MAX_BLOOM_BLOCKS = 1_000_000
-
 
 def _key_sketch(key: Sequence[str], bits: int) -> Column:
     """A sketch of the distinct keys without a null. Hashing first admits any type, and empty text."""
@@ -124,29 +119,14 @@ def hot_keys(rows: DataFrame, name: str, share: float) -> DataFrame:
     )
 
 
-def screen_orphans(child: DataFrame, parent: DataFrame, name: str, max_blocks: int = MAX_BLOOM_BLOCKS) -> DataFrame:
+def screen_orphans(child: DataFrame, parent: DataFrame, name: str) -> DataFrame:
     """Values of ``name`` that ``child`` has and ``parent`` lacks, with their ``row_count``.
 
-    There are no false alarms and very few misses. The parent's keys go into a Bloom filter of
-    three bytes per key, which is broadcast, so only orphan rows of the child are shuffled. If the
-    filter needs more than ``max_blocks`` blocks of 72 bytes, the distinct keys of both sides are
-    joined instead, which misses nothing.
+    Both sides are reduced to their distinct values before they meet, so one column is read and no row
+    is shuffled. That is cheap enough to be exact: there are neither false alarms nor misses.
     """
     keys, known = (rows.select(column(name)).where(column(name).isNotNull()) for rows in (child, parent))
-    row_count = F.count("*").alias("row_count")
-    blocks = known.agg(F.approx_count_distinct(column(name))).first()[0] // BLOOM_KEYS_PER_BLOCK + 1
-    if blocks > max_blocks:
-        return keys.groupBy(column(name)).agg(row_count).join(known.distinct(), name, "left_anti")
-
-    value = column(name).cast(keys.union(known).schema[0].dataType)
-    place = {"_block": F.pmod(F.xxhash64(value), F.lit(blocks)), "_bits": F.xxhash64(value, F.lit("bits"))}
-    # A key sets one bit in each word of its block, chosen by six bits of its hash.
-    masks = {f"_word_{n}": F.expr(f"shiftleft(1L, int(shiftright(_bits, {6 * n}) & 63))") for n in range(BLOOM_WORDS)}
-    words = [F.bit_or(mask).alias(word) for word, mask in masks.items()]
-    bloom = known.withColumns(place).groupBy("_block").agg(*words)
-    maybe_known = all_of(F.col(word).bitwiseAND(mask) != 0 for word, mask in masks.items())
-    screened = keys.withColumns(place).join(F.broadcast(bloom), "_block", "left")
-    return screened.where(~F.coalesce(maybe_known, F.lit(False))).groupBy(column(name)).agg(row_count)
+    return keys.groupBy(column(name)).agg(F.count("*").alias("row_count")).join(known.distinct(), name, "left_anti")
 
 
 def repeatable_sample(rows: DataFrame, row_id: str, share: float, seed: int = 0) -> DataFrame:

@@ -78,12 +78,15 @@ def test_sequence_gaps(spark, values):
     assert tuples(integrity.sequence_gaps(rows, "id")) == in_order(expected)
 
 
-@pytest.mark.parametrize("max_values_per_task", [0, 50, 1000])
-def test_clipped_bounds_equal_exact_arithmetic(spark, max_values_per_task):
+def test_clipped_bounds_equal_exact_arithmetic(spark):
     rng = random.Random(2)
     groups = {
         "heavy tail": [rng.lognormvariate(0, 1.2) for _ in range(300)] + [-500.0],
         "huge": [1e9 + rng.random() for _ in range(60)] + [1e200, -1e15],
+        "sums beyond the largest double": [*map(float, range(100)), 1e308, 1e308],
+        "both ends of the doubles": [1.7e308, -1.7e308, 5e-324] * 10,
+        "tiny": [n * 1e-300 for n in range(40)] + [1e-290, 1.0],
+        "clipped into its core": [1.0] * 40 + [10.0**power for power in range(1, 9)],
         "constant": [0.1] * 30,
         "exactly four deviations": [0.0] * 32 + [17.0] * 2,
         "too few": [1.0] * 29,
@@ -98,7 +101,7 @@ def test_clipped_bounds_equal_exact_arithmetic(spark, max_values_per_task):
         expected.append((key, len(values), len(kept), float(min(kept)), float(max(kept))))
     unusable = [None, float("nan"), float("inf")]
     rows = frame(spark, "name STRING, cost DOUBLE", [(k, v) for k, values in groups.items() for v in values + unusable])
-    assert tuples(clipped_bounds(rows, "name", "cost", 4, 30, max_values_per_task)) == in_order(expected[:-1])
+    assert tuples(clipped_bounds(rows, "name", "cost", 4, 30)) == in_order(expected[:-1])
 
 
 @pytest.mark.parametrize("wrong_estimate", [None, 0, 10**9])
