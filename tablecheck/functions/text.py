@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 # What counts as a number or a date in a text column. Spark's casts alone accept much more.
 _NUMBER = r" *[+-]?[0-9]+(?:\.[0-9]+)? *"
+_AMOUNT = r" *[+-]?0*[0-9]{1,18}(?:\.[0-9]+)? *"
 # A failing cast costs an exception inside Spark, so only 29 February is left for it to judge.
 _DATE = r"[0-9]{4}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9])|(?:0[13-9]|1[0-2])-30|(?:0[13578]|1[02])-31)"
 
@@ -34,6 +35,11 @@ def readable_number(text: Column) -> Column:
     return F.when(matches_whole(text, _NUMBER), text.try_cast("double"))
 
 
+def readable_amount(text: Column) -> Column:
+    """A plain decimal number below 10^18, exactly, rounded to hundredths with halves away from zero."""
+    return F.when(matches_whole(text, _AMOUNT), text.try_cast("decimal(38,2)"))
+
+
 def readable_date(text: Column) -> Column:
     """The value of a real day written YYYY-MM-DD; null for any other text."""
     return F.when(matches_whole(text, _DATE), text.try_cast("date"))
@@ -48,3 +54,9 @@ def value_shape(text: Column) -> Column:
 def normal_key(text: Column) -> Column:
     """A key reduced to its ASCII letters and digits, in upper case."""
     return F.upper(F.regexp_replace(text, "[^A-Za-z0-9]+", ""))
+
+
+def tidy_code(text: Column) -> Column:
+    """A code without outer white space and with its ASCII letters in upper case; null if nothing is left."""
+    bare = F.btrim(text, F.lit(" \t\r\n"))
+    return F.when(bare != "", F.translate(bare, string.ascii_lowercase, string.ascii_uppercase))

@@ -6,9 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecheck.functions.text import tidy_code
 from tablecheck.jobs.warehouse import DELIVERY_ORDER, Warehouse, batches_of_days, output_folder
 from tablecheck.model import HIGH
 from tablecheck.operators import routing
+from tablecheck.operators.quarantine import RELEASED, Quarantine
 from tablecheck.sources.tables import scan_load_days
 
 
@@ -18,12 +20,32 @@ def quarantine_split(spark: SparkSession, data_dir: str, *, out_dir: str | None
     Returns the quarantine: each row's violated checks, and whether one of them is of high severity.
     """
     warehouse = Warehouse(spark, data_dir)
-    checks = warehouse.row_checks("stock_moves")
-    path = f"{output_folder(spark, out_dir)}/routed_moves"
-    _, quarantined = routing.quarantine_split(warehouse.read("stock_moves"), checks, path)
+    moves, checks = warehouse.read("stock_moves"), warehouse.row_checks("stock_moves")
+    quarantine = Quarantine(spark, f"{output_folder(spark, out_dir)}/routed_moves", moves.schema)
+    quarantine.split(moves, checks)
     high_ids = F.lit([check.check_id for check in checks.checks if check.severity == HIGH]).cast("array<bigint>")
     has_high = F.arrays_overlap("failed_check_ids", high_ids).alias("has_high")
-    return quarantined.select("row_id", "move_id", "load_date", "failed_check_ids", has_high)
+    return quarantine.held().select("row_id", "move_id", "load_date", "failed_check_ids", has_high)
+
+
+def repair_quarantine(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Tidy the text values that got moves quarantined, and release the moves that then pass every row check.
+
+    It works on ``routed_moves`` in ``out_dir``, and splits the moves first if that is not there. Returns
+    each move ever quarantined, with the checks that it failed before and after, and its outcome.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    moves, checks = warehouse.read("stock_moves"), warehouse.row_checks("stock_moves")
+    quarantine = Quarantine(spark, f"{output_folder(spark, out_dir)}/routed_moves", moves.schema)
+    if not quarantine.exists():
+        quarantine.split(moves, checks)
+    return quarantine.release(checks, tidy_code).select(
+        "row_id",
+        F.col("failed_check_ids").alias("failed_before"),
+        F.col("repairs.column_name").alias("repaired_columns"),
+        "failed_after",
+        F.when(F.col("route") == RELEASED, "RELEASED").otherwise("HELD").alias("outcome"),
+    )
 
 
 def publish_gate(

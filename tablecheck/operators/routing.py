@@ -1,47 +1,28 @@
-"""Acting on verdicts: quarantining rows, gating whole load days, and merging only valid rows."""
+"""Acting on verdicts: gating whole load days, and merging only valid rows."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablecheck.functions.columns import column, quoted
+from tablecheck.functions.json_text import row_json
 from tablecheck.functions.ratios import verdict
 from tablecheck.model import FAIL, LOAD_DATE
 from tablecheck.operators.ordered import latest_per_key
 from tablecheck.operators.row_checks import RowChecks
+from tablecheck.operators.skew import hot_key_test
 from tablecheck.sources.frames import control_rows, struct_type
-from tablecheck.sources.scratch import checkpoint
+from tablecheck.sources.scratch import checkpoint, stage
 from tablecheck.sources.versioned import VersionedTable
 
-CLEAN = "clean"
-QUARANTINE = "quarantine"
-
 PUBLISHED = "PUBLISHED"
 HELD = "HELD"
 
 
-def tag_violations(rows: DataFrame, checks: RowChecks) -> DataFrame:
-    """Add ``failed_check_ids`` and the ``route`` that follows from them, whatever the thresholds."""
-    tagged = rows.withColumn("failed_check_ids", checks.violated_ids())
-    return tagged.withColumn("route", F.when(F.size("failed_check_ids") > 0, QUARANTINE).otherwise(CLEAN))
-
-
-def quarantine_split(rows: DataFrame, checks: RowChecks, path: str) -> tuple[DataFrame, DataFrame]:
-    """Store and return the clean rows, and the others with their ``failed_check_ids``.
-
-    The two outputs are the folders ``route=clean`` and ``route=quarantine`` of a single write. So
-    the table is read once, nothing is shuffled, and both appear together or not at all.
-    """
-    tagged = tag_violations(rows, checks)
-    table = VersionedTable(rows.sparkSession, path, tagged.schema, "route")
-    table.replace(tagged, [CLEAN, QUARANTINE])
-    stored = table.read()
-    clean, quarantined = (stored.where(F.col("route") == route).drop("route") for route in (CLEAN, QUARANTINE))
-    return clean.drop("failed_check_ids"), quarantined
-
-
 class PublishGate:
     """Publishes a load day, whole, only if it passes every gating check.
 
@@ -56,11 +37,20 @@ class PublishGate:
         self.decisions = VersionedTable(spark, f"{folder}/gate_decisions", self.DECISION)
 
     def run(self, rows: DataFrame, checks: RowChecks) -> None:
-        """Judge every load day in ``rows`` anew. A day that passed earlier and fails now is withdrawn."""
+        """Judge every load day in ``rows`` anew. A day that passed earlier and fails now is withdrawn.
+
+        A day that is already published with the same rows is not written again.
+        """
         decisions = checkpoint(self._decide(rows, checks))
         days = dict(control_rows(decisions.select(LOAD_DATE, "decision")))
-        passing = [day for day, decision in days.items() if decision == PUBLISHED]
-        self.published.replace(rows.where(F.col(LOAD_DATE).isin(passing)), days)
+        passing = {day for day, decision in days.items() if decision == PUBLISHED}
+        stored = _fingerprints(self.published.read(), days)
+        unchanged = {day for day, _ in _fingerprints(rows, passing & stored.keys()).items() & stored.items()}
+        changed = (passing | stored.keys()) - unchanged
+        if changed or not self.published.exists():
+            # Rebalancing gives a day as many files as its size needs, however many tasks have read it.
+            fresh = rows.where(F.col(LOAD_DATE).isin(passing - unchanged)).hint("rebalance", LOAD_DATE)
+            self.published.replace(fresh, changed)
         self.decisions.upsert(
             decisions, lambda stored, fresh: stored.join(fresh, LOAD_DATE, "left_anti").unionByName(fresh)
         )
@@ -80,12 +70,20 @@ class PublishGate:
         )
 
 
+def _fingerprints(rows: DataFrame, days: Collection[date]) -> dict[date, Decimal]:
+    """For each of ``days`` that has rows, a sum that tells its rows from any others, in whatever order."""
+    if not days:
+        return {}
+    total = F.sum(F.xxhash64(row_json(rows.columns)).cast("decimal(38,0)"))
+    return dict(control_rows(rows.where(F.col(LOAD_DATE).isin(list(days))).groupBy(LOAD_DATE).agg(total)))
+
+
 class CurrentRows:
     """The newest valid row of each business key, with the invalid rows kept aside by batch.
 
-    The key must be an integer. Rows are stored by ranges of ``keys_per_range`` keys, so a batch of
-    running numbers rewrites only the few ranges it touches and not the table. The ranges wrap
-    around, which bounds the number of folders for scattered keys.
+    The key must be an integer. Rows are stored by ranges of ``keys_per_range`` keys, and a batch
+    rewrites only the ranges in which it wins a key. The ranges wrap around, which bounds the number
+    of folders for scattered keys.
     """
 
     RANGES = 4096
@@ -98,7 +96,7 @@ class CurrentRows:
         schema: StructType,
         key: str,
         order: Sequence[str],
-        keys_per_range: int = 2**24,
+        keys_per_range: int = 2**22,
     ):
         self._key, self._order = key, order
         self._key_range = F.pmod(F.expr(f"{quoted(key)} div {keys_per_range}"), F.lit(self.RANGES))
@@ -111,14 +109,33 @@ class CurrentRows:
     def merge(self, batch: str, rows: DataFrame, checks: RowChecks) -> None:
         """Upsert a batch's valid rows and store its rejects. A replay under the same name changes nothing."""
         is_valid = column(self._key).isNotNull() & ~checks.any_violated()
-        self.rejects.replace(rows.where(~is_valid).withColumn("batch", F.lit(batch)), [batch])
-        self._current.upsert(rows.where(is_valid).withColumn("key_range", self._key_range), self._newest)
-
-    def _newest(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        # With the batch reduced first, no key has more than two rows. One shuffle by slices of a
-        # range can then both bring the two together and lay out the files.
-        both = stored.unionByName(latest_per_key(fresh, [self._key], self._order))
-        sliced = both.withColumn("_slice", F.pmod(F.xxhash64(column(self._key)), F.lit(self.FILES_PER_RANGE)))
+        # The batch is read and judged once. An invalid row gets no range.
+        judged = stage(rows.withColumn("key_range", F.when(is_valid, self._key_range)))
+        self.rejects.replace(judged.where("key_range IS NULL").withColumn("batch", F.lit(batch)), [batch])
+        fresh = judged.where("key_range IS NOT NULL")
+        if ranges := self._changed_ranges(fresh):
+            both = self._current.read().unionByName(self._without_hot_keys(fresh))
+            self._current.replace(self._newest(both.where(F.col("key_range").isin(ranges))))
+
+    def _changed_ranges(self, fresh: DataFrame) -> list[int]:
+        """The ranges in which a fresh row is a key's newest. Only keys and their order are read."""
+        if self._current.exists():
+            stored = self._current.touched_by(fresh).withColumn("_is_stored", F.lit(True))
+            both = stored.unionByName(fresh.withColumn("_is_stored", F.lit(False)))
+            newest = F.max(F.struct(*map(column, self._order), "_is_stored")).alias("newest")
+            fresh = both.groupBy("key_range", column(self._key)).agg(newest).where("NOT newest._is_stored")
+        return [key_range for (key_range,) in control_rows(fresh.select("key_range").distinct())]
+
+    def _without_hot_keys(self, fresh: DataFrame) -> DataFrame:
+        """``fresh`` with each hot key reduced to its newest row, so that none can fill a task."""
+        is_hot = hot_key_test(fresh, F.xxhash64(column(self._key)))
+        if is_hot is None:
+            return fresh
+        return fresh.where(~is_hot).unionByName(latest_per_key(fresh.where(is_hot), [self._key], self._order))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        """One shuffle by slices of a range both brings a key's rows together and lays out the files."""
+        sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(column(self._key)), F.lit(self.FILES_PER_RANGE)))
         file = ["key_range", "_slice"]
         return latest_per_key(sliced.repartition(*file), [*file, self._key], self._order)
 

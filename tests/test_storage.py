@@ -7,16 +7,18 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tablecheck import Check, model, schemas
+from tablecheck import Check, ParquetFolder, append_results, model, schemas
 from tablecheck.errors import SPARK_ERRORS
 from tablecheck.jobs import all_jobs, audit_log, configuration, routing, volume
+from tablecheck.jobs.sql import statement
 from tablecheck.jobs.warehouse import DELIVERY_ORDER, Warehouse
-from tablecheck.operators.routing import CurrentRows, PublishGate, quarantine_split
+from tablecheck.operators.quarantine import Quarantine
+from tablecheck.operators.routing import CurrentRows, PublishGate
 from tablecheck.operators.row_checks import RowChecks
 from tablecheck.sources.config import ControlTables
 from tablecheck.sources.scratch import new_folder, shared_folder
 from tablecheck.sources.versioned import VersionedTable
-from tests.helpers import frame, tuples
+from tests.helpers import assert_same_table, frame, query, tuples
 
 SCHEMA = "amount INT, part STRING"
 
@@ -58,23 +60,84 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_folder_and_the_catalog_show_only_the_current_rows(spark, tmp_path, database):
+    table = VersionedTable(spark, f"{tmp_path}/it's 100%/parts", SCHEMA, "part")
+    table.replace(frame(spark, SCHEMA, [(1, "kept"), (2, "a/b: 'c' 50%"), (3, None), (4, "007"), (5, "gone")]))
+    table.register(f"{database}.parts")
+    assert spark.table(f"{database}.parts").count() == 5
+    table.replace(frame(spark, SCHEMA, [(6, "a/b: 'c' 50%"), (7, None), (8, "new")]), ["gone"])
+    expected = [(1, "kept"), (4, "007"), (6, "a/b: 'c' 50%"), (7, None), (8, "new")]
+    assert tuples(ParquetFolder(spark, f"{tmp_path}/it's 100%").read("parts")) == expected
+    assert tuples(spark.sql(f"SELECT amount, part FROM {database}.parts")) == expected
+
+
+def test_an_unfinished_table_is_not_read_and_a_foreign_one_not_replaced(spark, tmp_path, database):
+    table = VersionedTable(spark, f"{tmp_path}/parts", SCHEMA)
+    with pytest.raises(SPARK_ERRORS):
+        table.replace(spark.range(1).selectExpr("1 div id AS amount", "'new' AS part"))
+    with pytest.raises(FileNotFoundError, match="not finished"):
+        ParquetFolder(spark, tmp_path).read("parts")
+    spark.range(3).write.saveAsTable(f"{database}.theirs")
+    with pytest.raises(ValueError, match="not registered by"):
+        table.register(f"{database}.theirs")
+    assert spark.table(f"{database}.theirs").count() == 3
+
+
 @pytest.mark.parametrize(
     "name",
     [
         "store_checks",
-        "resume_suite_run",
         "backfill_suite",
         "volume_history",
+        "run_volume_monitor",
         "quarantine_split",
+        "repair_quarantine",
         "publish_gate",
         "merge_valid_moves",
         "latest_check_status",
         "compact_results",
+        "approx_key_volume",
     ],
 )
-def test_running_a_job_again_changes_nothing(spark, awkward_dir, tmp_path, name):
-    first, second = (tuples(all_jobs()[name](spark, awkward_dir, out_dir=tmp_path)) for _ in range(2))
+def test_running_a_job_again_changes_neither_its_report_nor_its_tables(spark, awkward_dir, tmp_path, database, name):
+    def comparable(rows):
+        return tuples(rows.select(sorted(column for column, kind in rows.dtypes if kind != "binary")))
+
+    def run():
+        report, folder = tuples(all_jobs()[name](spark, awkward_dir, out_dir=tmp_path)), ParquetFolder(spark, tmp_path)
+        return report, {table: comparable(folder.read(table)) for table in folder.stored_tables()}
+
+    report, tables = run()
+    assert report and any(tables.values())
+    for table in tables:
+        ParquetFolder(spark, tmp_path).register(table, database)
+    assert run() == (report, tables)
+    assert {table: comparable(spark.table(f"{database}.{table}")) for table in tables} == tables
+
+
+def test_resuming_a_finished_run_stores_nothing(spark, awkward_dir, tmp_path):
+    first, second = (tuples(all_jobs()["resume_suite_run"](spark, awkward_dir, out_dir=tmp_path)) for _ in range(2))
     assert first == second != []
+    assert ParquetFolder(spark, tmp_path).read("run_records").count() == len(first)
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_the_volume_jobs_can_share_a_folder_in_either_order(spark, small_dir, tmp_path, step):
+    for name in ["volume_history", "merge_volume_history"][::step]:
+        assert_same_table(all_jobs()[name](spark, small_dir, out_dir=tmp_path), query(small_dir, statement(name)))
+
+
+def test_decimal_bounds_are_stored_as_they_are(spark, small_dir, tmp_path, database):
+    warehouse = Warehouse(spark, small_dir)
+    config, catalog = warehouse.read("check_config"), warehouse.read("rule_catalog")
+    for checks in (config, config.withColumn("min_value", F.lit(0.05))):
+        ControlTables(spark, tmp_path).set_up(checks, catalog, database)
+    for stored in (ControlTables(spark, tmp_path).config.read(), spark.table(f"{database}.check_config")):
+        assert tuples(stored.groupBy("min_value").count()) == [(0.05, config.count())]
+    append_results(warehouse.read("check_results").limit(2), f"{tmp_path}/check_results")
+    append_results(warehouse.read("check_results").limit(3), f"{database}.check_results")
+    assert ControlTables(spark, tmp_path).results.read().count() == 5
+    assert spark.table(f"{database}.check_results").count() == 5
 
 
 def test_setting_up_again_empties_the_audit_log(spark, small_dir, tmp_path):
@@ -112,14 +175,15 @@ def test_merging_the_same_counts_again_keeps_them_all(spark, small_dir, tmp_path
 def test_every_row_lands_in_exactly_one_output(spark, awkward_dir, tmp_path):
     warehouse = Warehouse(spark, awkward_dir)
     moves = warehouse.read("stock_moves")
-    clean, quarantined = quarantine_split(moves, warehouse.row_checks("stock_moves", "HIGH"), str(tmp_path))
-    assert not clean.isEmpty()
-    assert tuples(clean.union(quarantined.drop("failed_check_ids"))) == tuples(moves)
-    clean, quarantined = quarantine_split(moves, warehouse.row_checks("stock_moves", "UNUSED"), str(tmp_path))
-    assert (clean.count(), quarantined.count()) == (moves.count(), 0)
+    quarantine = Quarantine(spark, str(tmp_path), moves.schema)
+    quarantine.split(moves, warehouse.row_checks("stock_moves", "HIGH"))
+    assert not quarantine.clean().isEmpty()
+    assert tuples(quarantine.clean().union(quarantine.held().drop("failed_check_ids"))) == tuples(moves)
+    quarantine.split(moves, warehouse.row_checks("stock_moves", "UNUSED"))
+    assert (quarantine.clean().count(), quarantine.held().count()) == (moves.count(), 0)
 
 
-def test_the_gate_follows_a_day_that_changes(spark, tmp_path):
+def test_the_gate_follows_a_day_that_changes(spark, tmp_path, database):
     first, second = date(2024, 1, 1), date(2024, 1, 2)
 
     def run(rows, checks=(Check(7, model.NULL_CHECK, column_names="id"),)):
@@ -129,11 +193,23 @@ def test_the_gate_follows_a_day_that_changes(spark, tmp_path):
         return tuples(gate.published.read()), tuples(gate.decisions.read().select("load_date", "held_by"))
 
     assert run([(1, first), (None, second), (3, None)]) == ([(1, first)], [(first, []), (second, [7])])
+    ParquetFolder(spark, tmp_path).register("published", database)
     assert run([(2, second)]) == ([(1, first), (2, second)], [(first, []), (second, [])])
     assert run([(1, first), (None, first)]) == ([(2, second)], [(first, [7]), (second, [])])
+    assert tuples(spark.table(f"{database}.published")) == [(2, second)]
+    assert tuples(ParquetFolder(spark, tmp_path).read("published")) == [(2, second)]
     assert run([(None, first)], checks=()) == ([(2, second), (None, first)], [(first, []), (second, [])])
 
 
+def test_the_gate_writes_a_day_once_and_as_one_file_however_many_tasks_read_it(spark, tmp_path):
+    rows = spark.range(800, numPartitions=16).selectExpr("id", "DATE '2024-01-01' + int(id % 5) AS load_date")
+    gate = PublishGate(spark, str(tmp_path), rows.schema)
+    for delivered in (rows, rows.repartition(3), rows.replace(10, -10)):
+        gate.run(delivered, RowChecks([], rows.schema, F.col("load_date")))
+    assert len(list(tmp_path.glob("published/*/load_date=*/*.parquet"))) == 5 + 1
+    assert tuples(gate.published.read()) == tuples(rows.replace(10, -10))
+
+
 def test_rejects_are_stored_once(spark, awkward_dir, tmp_path):
     warehouse = Warehouse(spark, awkward_dir)
     moves = warehouse.read("stock_moves")
@@ -144,16 +220,17 @@ def test_rejects_are_stored_once(spark, awkward_dir, tmp_path):
     assert tuples(rejects.drop("batch")) == tuples(invalid)
 
 
-def test_a_merge_rewrites_only_its_key_ranges(spark, tmp_path):
+def test_a_merge_rewrites_only_the_ranges_in_which_it_wins(spark, tmp_path):
     schema = "id BIGINT, version INT, amount INT"
     first = frame(spark, schema, [(-150, 1, 1), (1, 5, 1), (2, 5, 1), (3, 5, 1), (250, 1, 1)])
-    second = frame(spark, schema, [(1, 4, 2), (2, 6, 2), (2, 7, 3), (3, 6, 0), (4, 1, 2)])
+    second = frame(spark, schema, [(1, 4, 2), (2, 6, 2), (2, 7, 3), (3, 6, 0), (4, 1, 2), (250, 0, 9)])
     checks = RowChecks([Check(1, model.POSITIVE_CHECK, column_names="amount")], first.schema, F.current_date())
     current = CurrentRows(spark, str(tmp_path), first.schema, "id", ["version"], keys_per_range=100)
     current.merge("first", first, checks)
-    current.merge("second", second, checks)
+    for _ in range(2):
+        current.merge("second", second, checks)
     assert sorted(tuples(current.read())) == [(-150, 1, 1), (1, 5, 1), (2, 7, 3), (3, 5, 1), (4, 1, 2), (250, 1, 1)]
-    assert [path.name for path in tmp_path.glob("current/table_version=2/key_range=*")] == ["key_range=0"]
+    assert [path.name for path in tmp_path.glob("current/table_version=[2-9]/key_range=*")] == ["key_range=0"]
 
 
 def test_one_day_of_the_compacted_log_can_be_read_alone(spark, awkward_dir, tmp_path):
