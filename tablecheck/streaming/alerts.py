@@ -1,13 +1,15 @@
 """Alerts from a stream of audit records."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecheck.operators.audit_log import SERIES, SERIES_ORDER, run_date
 from tablecheck.operators.skew import lookup_join
 from tablecheck.operators.trends import bad_streaks
+from tablecheck.sources.daily import DailyFolders
 from tablecheck.sources.scratch import checkpoint
-from tablecheck.sources.versioned import VersionedTable
 from tablecheck.streaming.monitor import ChangeLog, Monitor
 
 # One row per streak of bad verdicts. It is an alert once it has an opening query_id and time.
@@ -23,35 +25,38 @@ def alert_monitor(records: DataFrame, bad_in_a_row: int, folder: str) -> Monitor
 
     A late record can open, close, move or cancel an alert anywhere in its series, and a series'
     whole history is too much for the state of one key. So the verdicts are stored as a narrow
-    table. A batch replays only the series it touches, and only from its own earliest day: all that
-    matters of the time before is the start of the streak that was then running.
+    table by run day. A batch replays only the series it touches, each from its own earliest day in
+    the batch: all that matters of the time before is the start of the streak that was then running.
     """
     spark, verdicts = records.sparkSession, records.select(*SERIES, *SERIES_ORDER, "rule_status")
-    history = VersionedTable(spark, f"{folder}/verdict_history", verdicts.schema)
+    history = DailyFolders(spark, f"{folder}/verdict_history", verdicts.select("*", run_date()).schema, "run_date")
     # With closed_at in the key, the filter for streaks that are still running reaches the scan.
     streaks = ChangeLog(spark, f"{folder}/alerts", STREAK, ["first_records", "closed_at"])
     series = F.struct(*SERIES).alias("series")
 
     def update_alerts(batch: DataFrame, batch_id: int) -> None:
+        batch = checkpoint(batch.select("*", run_date()))
         # A replayed batch is appended twice, which is harmless: each query_id counts once.
-        history.append(batch)
+        history.append(batch.hint("rebalance", "run_date"))
         touched = checkpoint(batch.groupBy(series).agg(F.min(run_date()).alias("since")))
         (since,) = touched.agg(F.min("since")).first()
         if since is None:
             return
 
-        def of_touched(rows: DataFrame) -> DataFrame:
-            return lookup_join(rows.select("*", series), touched, ["series"], "left_semi").drop("series")
+        def of_touched(rows: DataFrame, is_due: Callable[[Column], Column]) -> DataFrame:
+            """The batch's earliest day reaches the scan, and each series' own day decides."""
+            in_reach = rows.where(is_due(F.lit(since))).select("*", series)
+            return lookup_join(in_reach, touched, ["series"]).where(is_due(F.col("since"))).drop("series")
 
-        is_unsettled = F.col("closed_at").isNull() | (F.to_date("closed_at") >= since)
-        unsettled = checkpoint(of_touched(streaks.read(batch_id).where(is_unsettled)))
-        carried_over = unsettled.select(*SERIES, F.inline("first_records")).where(run_date() < since)
-        recent = of_touched(history.read().where(run_date() >= since))
+        closed = F.to_date("closed_at")
+        unsettled = checkpoint(of_touched(streaks.read(batch_id), lambda day: closed.isNull() | (closed >= day)))
+        carried_over = unsettled.select(*SERIES, "since", F.inline("first_records")).where(run_date() < F.col("since"))
+        recent = of_touched(history.read(lambda day: day >= since), lambda day: run_date() >= day).drop("run_date")
         opening = F.get("first_records", bad_in_a_row - 1)
         replayed = bad_streaks(recent.unionByName(carried_over), bad_in_a_row).withColumns(
             {"query_id": opening["query_id"], "opened_at": opening["start_time"]}
         )
-        streaks.replace(unsettled, replayed, batch_id)
+        streaks.replace(unsettled.drop("since"), replayed, batch_id)
 
     def alerts() -> DataFrame:
         return streaks.read().where("query_id IS NOT NULL").drop("first_records")

@@ -1,15 +1,20 @@
 """Checking that the rows of one stream have a recent parent in another."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecheck.functions.columns import all_present
 from tablecheck.model import LOAD_DATE
 from tablecheck.operators.skew import lookup_join
+from tablecheck.sources.daily import DailyFolders
+from tablecheck.sources.frames import control_rows
 from tablecheck.sources.scratch import checkpoint
-from tablecheck.sources.versioned import VersionedTable
 from tablecheck.streaming.monitor import ChangeLog, Monitor
 
+_EPOCH = date(1970, 1, 1)
+
 
 def without_recent_parent(children: DataFrame, parents: DataFrame, key: str, days: int) -> DataFrame:
     """The children with no parent of their key loaded on their own load day or up to ``days`` before it."""
@@ -26,25 +31,29 @@ def unmatched_monitor(
 
     An outer join of the streams would need a watermark, which drops late parents and never
     releases the last children. Here a child is reported at once, and withdrawn if its parent turns
-    up. Only parents' keys and open findings are stored, and a batch reads those near its own days.
+    up. Only open findings and, by day, the parents' keys are stored. A batch opens only the days in
+    which its children can have a parent, and holds the open findings against its own parents alone.
     """
     spark, parents = children.sparkSession, parents.select(key, LOAD_DATE)
-    seen_parents = VersionedTable(spark, f"{folder}/parent_days", parents.schema)
+    seen_parents = DailyFolders(spark, f"{folder}/parent_days", parents.schema, LOAD_DATE)
     findings = ChangeLog(spark, f"{folder}/unmatched", children.schema, [row_id, LOAD_DATE])
     both = children.withColumn("is_child", F.lit(True)).unionByName(
         parents.withColumn("is_child", F.lit(False)), allowMissingColumns=True
     )
 
     def update_findings(batch: DataFrame, batch_id: int) -> None:
-        first_day, last_day = batch.agg(F.min(LOAD_DATE), F.max(LOAD_DATE)).collect()[0]
-        if first_day is None:
-            return
-        in_reach = F.col(LOAD_DATE).between(F.date_sub(F.lit(first_day), days), F.date_add(F.lit(last_day), days))
+        batch = checkpoint(batch)
+        new_children, new_parents = batch.where("is_child").drop("is_child"), batch.where("NOT is_child")
+        # A child looks back for parents, and a parent ahead for findings to withdraw.
+        looked_at: dict[bool, set[int]] = {True: set(), False: set()}
+        for is_child, day in control_rows(batch.select("is_child", F.unix_date(LOAD_DATE)).distinct()):
+            looked_at[is_child].update(range(day - days, day + 1) if is_child else range(day, day + days + 1))
         # A replayed batch is appended twice, which is harmless: only a parent's presence counts.
-        seen_parents.append(batch.where("NOT is_child"))
-        known = seen_parents.read().where(in_reach)
-        still_open = checkpoint(findings.read(batch_id).where(in_reach & (F.col(LOAD_DATE) >= first_day)))
-        candidates = batch.where("is_child").drop("is_child").unionByName(still_open)
-        findings.replace(still_open, without_recent_parent(candidates, known, key, days), batch_id)
+        seen_parents.append(new_parents.select(parents.columns).hint("rebalance", LOAD_DATE))
+        known = seen_parents.read(lambda day: (day - _EPOCH).days in looked_at[True])
+        still_open = checkpoint(findings.read(batch_id).where(F.unix_date(LOAD_DATE).isin(looked_at[False])))
+        unmatched = without_recent_parent(new_children, known, key, days)
+        remaining = without_recent_parent(still_open, new_parents, key, days)
+        findings.replace(still_open, unmatched.unionByName(remaining), batch_id)
 
     return Monitor(both.where(all_present([key, LOAD_DATE])), folder, update_findings, findings.read)

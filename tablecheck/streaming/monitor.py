@@ -23,29 +23,37 @@ STATE_ON_DISK = {
 }
 
 
+@dataclass(frozen=True)
+class ParquetSink:
+    """A table that a stream appends each row to exactly once. Spark logs which of its files count."""
+
+    path: str
+    partition_by: str
+
+
 @dataclass(frozen=True)
 class Monitor:
     """A stream, what to do with each of its micro-batches, and how to read the stored ``result``.
 
     Progress and state are kept under ``folder``. Starting a monitor on the same folder resumes it,
     and Spark then hands over the batch that was in flight once more, so ``on_batch`` must be
-    idempotent.
+    idempotent. In its place a monitor may name Spark's own Parquet sink, which sees to that itself.
     """
 
     stream: DataFrame
     folder: str
-    on_batch: Callable[[DataFrame, int], None]
+    on_batch: Callable[[DataFrame, int], None] | ParquetSink
     result: Callable[[], DataFrame]
     has_large_state: bool = False
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Follow the stream at an interval such as ``"5 minutes"``, or else stop after the files now present."""
-        writer = (
-            self.stream.writeStream.outputMode("update")
-            .foreachBatch(self.on_batch)
-            .option("checkpointLocation", f"{self.folder}/progress")
-            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        )
+        writer = self.stream.writeStream.option("checkpointLocation", f"{self.folder}/progress")
+        writer = writer.trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        if isinstance(self.on_batch, ParquetSink):
+            writer = writer.format("parquet").partitionBy(self.on_batch.partition_by).option("path", self.on_batch.path)
+        else:
+            writer = writer.outputMode("update").foreachBatch(self.on_batch)
         # The query copies the session's settings as it starts.
         with _defaults(self.stream.sparkSession, STATE_ON_DISK if self.has_large_state else {}):
             return writer.start()

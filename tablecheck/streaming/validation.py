@@ -9,12 +9,12 @@ from pyspark.sql.types import StructType
 
 from tablecheck.functions.columns import all_present
 from tablecheck.model import LOAD_DATE
-from tablecheck.operators.routing import CLEAN, QUARANTINE, tag_violations
+from tablecheck.operators.quarantine import CLEAN, QUARANTINE, tag_violations
 from tablecheck.operators.row_checks import RowChecks, check_metrics, threshold_verdict
 from tablecheck.schemas import DAILY_VERDICT
-from tablecheck.sources.frames import struct_type
-from tablecheck.sources.versioned import VersionedTable
-from tablecheck.streaming.monitor import ChangeLog, Monitor
+from tablecheck.sources.files import SharedPath
+from tablecheck.sources.frames import local_frame, struct_type
+from tablecheck.streaming.monitor import ChangeLog, Monitor, ParquetSink
 
 
 def verdict_monitor(rows: DataFrame, checks: RowChecks, folder: str) -> Monitor:
@@ -29,31 +29,24 @@ def verdict_monitor(rows: DataFrame, checks: RowChecks, folder: str) -> Monitor:
     return Monitor(verdicts, folder, stored.upsert, stored.read)
 
 
-def routed_tables(spark: SparkSession, folder: str, schema: StructType) -> dict[str, VersionedTable]:
-    """The ``clean`` and ``quarantine`` tables of a quarantine monitor on rows of ``schema``."""
-    added = {CLEAN: "batch_id BIGINT", QUARANTINE: "failed_check_ids ARRAY<BIGINT>, batch_id BIGINT"}
-    return {
-        route: VersionedTable(spark, f"{folder}/{route}", StructType([*schema, *struct_type(columns)]), "batch_id")
-        for route, columns in added.items()
-    }
+def routed_tables(spark: SparkSession, folder: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
+    """The clean rows of a quarantine monitor on rows of ``schema``, and the others with their ``failed_check_ids``."""
+    path, tagged = f"{folder}/rows", StructType([*schema, *struct_type("failed_check_ids ARRAY<BIGINT>, route STRING")])
+    has_started = SharedPath(spark, path).exists()
+    rows = spark.read.schema(tagged).parquet(path) if has_started else local_frame(spark, [], tagged)
+    clean, quarantined = (rows.where(F.col("route") == route).drop("route") for route in (CLEAN, QUARANTINE))
+    return clean.drop("failed_check_ids"), quarantined
 
 
 def quarantine_monitor(rows: DataFrame, checks: RowChecks, folder: str) -> Monitor:
     """Route each row to a clean or a quarantine table exactly once. The result is the quarantine.
 
-    Rows have no key and may repeat, so each batch is a partition of both tables, which a replay
-    replaces.
+    The two are the partitions of one sink, so a batch is judged once and reaches both or neither.
     """
-    tables = routed_tables(rows.sparkSession, folder, rows.schema)
-
-    def route_batch(batch: DataFrame, batch_id: int) -> None:
-        for route, table in tables.items():
-            table.replace(batch.where(F.col("route") == route).withColumn("batch_id", F.lit(batch_id)), [batch_id])
-
-    def quarantined() -> DataFrame:
-        return tables[QUARANTINE].read().drop("batch_id")
-
-    return Monitor(tag_violations(rows, checks), folder, route_batch, quarantined)
+    sink = ParquetSink(f"{folder}/rows", "route")
+    return Monitor(
+        tag_violations(rows, checks), folder, sink, lambda: routed_tables(rows.sparkSession, folder, rows.schema)[1]
+    )
 
 
 def duplicate_key_monitor(rows: DataFrame, key: Sequence[str], arrival: str, folder: str) -> Monitor:

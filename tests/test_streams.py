@@ -2,6 +2,8 @@
 
 import shutil
 from dataclasses import replace
+from datetime import date, datetime
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -13,8 +15,11 @@ from tablecheck.jobs import all_jobs, streams
 from tablecheck.jobs.sql import statement
 from tablecheck.jobs.warehouse import STOCK_MOVES
 from tablecheck.operators.row_checks import RowChecks
-from tablecheck.streaming.monitor import STATE_ON_DISK, ChangeLog, Monitor
-from tablecheck.streaming.validation import routed_tables, verdict_monitor
+from tablecheck.operators.trends import bad_streaks
+from tablecheck.streaming import alerts
+from tablecheck.streaming.matching import unmatched_monitor
+from tablecheck.streaming.monitor import STATE_ON_DISK, ChangeLog, Monitor, ParquetSink
+from tablecheck.streaming.validation import quarantine_monitor, routed_tables, verdict_monitor
 from tests.helpers import assert_same_table, frame, query, tuples
 
 FEEDS = ["stock_moves", "purchase_lines", "check_results"]
@@ -49,6 +54,14 @@ def crash(monkeypatch):
             monitor.on_batch(batch, batch_id)
             raise ConnectionError("made-up crash")
 
+        if isinstance(monitor.on_batch, ParquetSink):
+            # The sink commits the batch, and then Spark's note of that is lost.
+            start(monitor).awaitTermination()
+            commits = Path(monitor.folder, "progress/commits")
+            newest = max(int(note.name) for note in commits.glob("[0-9]*"))
+            for name in (f"{newest}", f".{newest}.crc"):
+                (commits / name).unlink()
+            raise StreamingQueryException("made-up crash")
         return start(replace(monitor, on_batch=store_and_die))
 
     def run(job):
@@ -82,8 +95,8 @@ def test_alerts_carry_over_from_batch_to_batch(spark, awkward_dir, tmp_path):
     records = ParquetFolder(spark, awkward_dir).read("check_results")
     for batch in range(7):
         records.where(arrival == batch).write.mode("append").parquet(f"{tmp_path}/in/check_results.parquet")
-        alerts = streams.stream_failure_alerts(spark, f"{tmp_path}/in", out_dir=tmp_path)
-        assert_same_table(alerts, query(tmp_path / "in", statement("stream_failure_alerts")))
+        opened = streams.stream_failure_alerts(spark, f"{tmp_path}/in", out_dir=tmp_path)
+        assert_same_table(opened, query(tmp_path / "in", statement("stream_failure_alerts")))
 
 
 def test_a_finding_is_withdrawn_when_its_order_line_turns_up(spark, awkward_dir, tmp_path):
@@ -106,10 +119,62 @@ def test_clean_and_quarantined_rows_equal_the_feed(spark, small_dir, tmp_path, c
     crash(lambda: streams.stream_quarantine(spark, small_dir, out_dir=tmp_path))
     streams.stream_quarantine(spark, small_dir, out_dir=tmp_path)
     lines = ParquetFolder(spark, small_dir).read("purchase_lines")
-    tables = routed_tables(spark, f"{tmp_path}/routed_lines", lines.schema)
-    clean, quarantined = (table.read().select(lines.columns) for table in tables.values())
+    clean, quarantined = routed_tables(spark, f"{tmp_path}/routed_lines", lines.schema)
     assert 0 < quarantined.count() < clean.count()
-    assert tuples(clean.union(quarantined)) == tuples(lines)
+    assert tuples(clean.union(quarantined.drop("failed_check_ids"))) == tuples(lines)
+
+
+def test_the_quarantine_gains_no_folder_per_batch_and_ignores_stray_files(spark, awkward_dir, tmp_path):
+    folder = ParquetFolder(spark, awkward_dir)
+    moves, stream = folder.read("stock_moves"), folder.stream("stock_moves", STOCK_MOVES, files_per_batch=1)
+    checks = RowChecks([Check(1, model.NULL_CHECK, column_names="memo")], moves.schema, F.col("load_date"))
+    monitor = quarantine_monitor(stream, checks, str(tmp_path))
+    monitor.catch_up()
+    folders = {path.name for path in (tmp_path / "rows").rglob("*") if path.is_dir()}
+    assert folders == {"_spark_metadata", "route=clean", "route=quarantine"}
+    written = next(tmp_path.glob("rows/route=quarantine/*.parquet"))
+    shutil.copyfile(written, written.with_name("part-of-a-failed-task.parquet"))
+    assert monitor.result().count() == moves.where("memo IS NULL").count()
+
+
+def test_a_late_record_replays_only_its_own_series(spark, tmp_path, monkeypatch):
+    schema = "source_location STRING, rule_id STRING, column_name STRING, start_time TIMESTAMP_NTZ, query_id STRING"
+    replayed = []
+
+    def deliver_and_replay(table_days):
+        rows = [(table, "R", None, datetime(2024, 1, day), f"{table}{day}") for table, day in table_days]
+        failures = frame(spark, schema, rows).withColumn("rule_status", F.lit("FAIL"))
+        failures.coalesce(1).write.mode("append").parquet(f"{tmp_path}/in/log")
+        stream = ParquetFolder(spark, tmp_path / "in").stream("log", failures.schema)
+        return tuples(alerts.alert_monitor(stream, 3, f"{tmp_path}/out").catch_up().select("query_id"))
+
+    def noting(records, keep):
+        replayed.append(dict(records.groupBy("source_location").count().collect()))
+        return bad_streaks(records, keep)
+
+    monkeypatch.setattr(alerts, "bad_streaks", noting)
+    assert deliver_and_replay(product("ab", range(2, 12))) == [("a4",), ("b4",)]
+    assert deliver_and_replay([("a", 1), ("b", 12)]) == [("a3",), ("b4",)]
+    # Of series b, only the three records that opened its streak join the new one.
+    assert replayed == [{"a": 10, "b": 10}, {"a": 11, "b": 4}]
+
+
+def test_a_batch_opens_only_the_days_in_which_it_can_find_parents(spark, tmp_path):
+    schema = "id INT, key INT, load_date DATE"
+
+    def deliver_and_match(**feeds):
+        for name, rows in feeds.items():
+            frame(spark, schema, rows).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in/{name}")
+        children, parents = (ParquetFolder(spark, tmp_path / "in").stream(name, schema) for name in feeds)
+        return tuples(unmatched_monitor(children, parents, "id", "key", 2, f"{tmp_path}/out").catch_up().select("id"))
+
+    first, middle, last = (date(2024, 1, day) for day in (1, 10, 20))
+    assert deliver_and_match(children=[(1, 9, middle)], parents=[(0, 7, first), (0, 8, middle)]) == [(1,)]
+    # The day in between is damaged on purpose: opening it would fail the batch.
+    (unneeded,) = tmp_path.glob(f"out/parent_days/load_date={middle}/*.parquet")
+    unneeded.write_bytes(b"?")
+    children = [(2, 7, date(2024, 1, 3)), (3, 7, date(2024, 1, 4)), (4, 6, last)]
+    assert deliver_and_match(children=children, parents=[(0, 6, last), (0, 9, date(2024, 1, 8))]) == [(3,)]
 
 
 def test_a_changed_check_is_counted_afresh(spark, awkward_dir, tmp_path):
