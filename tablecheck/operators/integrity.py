@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecheck.functions.columns import all_present, column, load_day
+from tablecheck.functions.columns import all_present, any_of, column, load_day
 from tablecheck.model import LOAD_DATE
 from tablecheck.operators.graph import follow_chains
 from tablecheck.operators.ordered import running_totals
@@ -14,26 +14,28 @@ from tablecheck.sources.frames import union_all
 from tablecheck.sources.scratch import stage
 
 
-def orphan_rows(child: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of ``child`` whose key holds no null and occurs nowhere in ``parent``."""
-    known = parent.select(*map(column, key)).distinct()
-    orphans = lookup_join(child.where(all_present(key)), known, key, "left_anti")
-    return orphans.select(*map(column, child.columns))
-
-
 def orphan_flags(
     child: DataFrame, row_id: str, parents: Mapping[str, tuple[DataFrame, Sequence[str]]]
 ) -> DataFrame:
     """``row_id`` and one flag per parent, for the rows that miss at least one parent.
 
-    ``parents`` maps each flag's name to a parent and the key it shares with ``child``. Each key
-    is checked on its own two columns, and only the orphans are brought together again.
+    ``parents`` maps each flag's name to a parent and the key it shares with ``child``. One scan finds
+    the distinct values of all keys, and only those meet the parents. A second scan then flags the rows,
+    without shuffling them if the missing values are few.
     """
-    orphans = union_all(
-        orphan_rows(child, parent, key).select(row_id, F.lit(flag).alias("_flag"))
-        for flag, (parent, key) in parents.items()
-    )
-    return orphans.groupBy(row_id).agg(*(F.bool_or(F.col("_flag") == flag).alias(flag) for flag in parents))
+    keys = {flag: list(key) for flag, (_, key) in parents.items()}
+    names = list(dict.fromkeys(name for key in keys.values() for name in key))
+    cells = [
+        F.struct(F.lit(flag).alias("_flag"), *(F.when(F.lit(name in key), column(name)).alias(name) for name in names))
+        for flag, key in keys.items()
+    ]
+    values = stage(child.select(F.inline(F.array(*cells))).distinct())
+    flagged = narrow = child.select(*map(column, dict.fromkeys([row_id, *names])))
+    for flag, (parent, key) in parents.items():
+        used = values.where((F.col("_flag") == flag) & all_present(key)).select(*map(column, key))
+        missing = stage(used.join(parent.select(*map(column, key)).distinct(), keys[flag], "left_anti"))
+        flagged = lookup_join(flagged, missing.withColumn(flag, F.lit(True)), key, "left", probed=narrow)
+    return flagged.fillna(False, list(parents)).where(any_of(map(column, parents))).select(row_id, *parents)
 
 
 def where_master_holds(

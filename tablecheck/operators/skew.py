@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,17 +65,22 @@ class Salting:
         return salted.join(copied, [*self.keys, salt], how).drop(salt)
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", probed: DataFrame | None = None
+) -> DataFrame:
     """``rows.join(lookup, keys, how)``, with the rows of hot keys spread over many tasks.
 
     ``lookup`` must hold only a few rows per key, and ``how`` is ``inner``, ``left``, ``left_semi``
     or ``left_anti``. The probe reads the keys of ``rows`` once more, so they should be a scan or a
-    checkpoint. It is left out if Spark plans a broadcast, as no row is shuffled then.
+    checkpoint, or else ``probed`` should name one with the same keys. The probe is left out if Spark
+    plans a broadcast, as no row is shuffled then.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied lookup rows")
     plain = rows.join(lookup, list(keys), how)
-    return plain if _is_broadcast(plain) else Salting.probe(rows, lookup, keys).join(lookup, how)
+    if _is_broadcast(plain):
+        return plain
+    return replace(Salting.probe(rows if probed is None else probed, lookup, keys), rows=rows).join(lookup, how)
 
 
 def _is_broadcast(joined: DataFrame) -> bool:

@@ -6,13 +6,15 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tablecheck import Check, model
+from tablecheck import Check, RunOptions, model, run_checks
 from tablecheck.jobs import all_jobs
-from tablecheck.jobs.warehouse import Warehouse
+from tablecheck.jobs.warehouse import DELIVERY_ORDER, Warehouse
+from tablecheck.operators.ordered import running_totals
+from tablecheck.operators.routing import CurrentRows
 from tablecheck.operators.row_checks import RowChecks, check_metrics
 from tablecheck.operators.samples import locate_violations, source_file
 from tablecheck.sources.tables import scan_load_day
-from tests.helpers import executed_plan, settings, tuples
+from tests.helpers import executed_plan, plans_run, settings, tuples
 
 DAY = date(2024, 3, 1)
 
@@ -35,6 +37,43 @@ def test_all_row_checks_share_one_scan_of_only_their_columns(spark, small_dir):
     assert columns_read(plan) == [{check.column_names.lower() for check in checks.checks} | {"load_date"}]
 
 
+def scans_of(table: str, plans: list[str]) -> int:
+    return len(re.findall(rf"FileScan.*/{table}\.parquet", "\n".join(plans)))
+
+
+def test_a_run_scans_once_for_its_total_and_counts_and_once_for_samples(spark, small_dir):
+    warehouse = Warehouse(spark, small_dir)
+    checks = warehouse.row_checks("stock_moves").checks
+    with plans_run(spark) as plans:
+        run_checks(warehouse, checks, RunOptions(DAY))
+    assert scans_of("stock_moves", plans) == 2
+
+
+def test_orphans_of_three_parents_take_two_scans_and_shuffle_no_row(spark, small_dir):
+    with plans_run(spark) as plans:
+        all_jobs()["orphan_check"](spark, small_dir).collect()
+    assert scans_of("stock_moves", plans) == 2
+    assert "hashpartitioning" not in plans[-1]
+
+
+def test_running_totals_without_a_hot_key_take_one_shuffle(spark):
+    rows = spark.range(5000).withColumn("key", F.col("id") % 100)
+    with plans_run(spark) as plans:
+        running_totals(rows, ["key"], ["id"], F.col("id"), "sum").collect()
+    assert len(re.findall(r"Exchange \w+partitioning\(key", "\n".join(plans))) == 1
+
+
+def test_a_merge_reads_and_judges_its_batch_once_and_shuffles_whole_rows_once(spark, small_dir, tmp_path):
+    warehouse = Warehouse(spark, small_dir)
+    moves, checks = warehouse.read("stock_moves"), warehouse.row_checks("stock_moves", "HIGH")
+    current = CurrentRows(spark, str(tmp_path), moves.schema, "move_id", DELIVERY_ORDER)
+    current.merge("first", moves.where(F.col("load_date") < DAY), checks)
+    with plans_run(spark) as plans:
+        current.merge("second", moves.where(F.col("load_date") >= DAY), checks)
+    assert scans_of("stock_moves", plans) == 1
+    assert plans[-1].count("Exchange") == 1
+
+
 def test_a_load_day_prunes_partitions_or_reaches_the_scan(spark, small_dir, tmp_path):
     warehouse = Warehouse(spark, small_dir)
     assert "EqualTo(load_date,2024-03-01)" in executed_plan(scan_load_day(warehouse.read("stock_moves"), DAY))
@@ -48,7 +87,8 @@ def test_samples_are_read_from_their_files_alone(spark, tmp_path):
     spark.range(600, numPartitions=6).write.parquet(f"{tmp_path}/ids")
     rows = spark.read.parquet(f"{tmp_path}/ids")
     check = Check(1, model.RANGE_CHECK, column_names="id", max_value=589)
-    ((_, failed, files),) = tuples(locate_violations(rows, RowChecks([check], rows.schema, F.lit(DAY))))
+    ((_, total, failed, files),) = tuples(locate_violations(rows, RowChecks([check], rows.schema, F.lit(DAY))))
+    assert total == 600
     # All files but the last are damaged on purpose: opening one of them would fail the read.
     for path in sorted(tmp_path.glob("ids/part-*"))[:-1]:
         path.write_bytes(b"?" * path.stat().st_size)
