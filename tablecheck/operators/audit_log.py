@@ -124,18 +124,24 @@ def duplicate_breaches(records: DataFrame) -> DataFrame:
 
 
 def check_run_costs(records: DataFrame) -> DataFrame:
-    """Per series: its runs, the rows and seconds they took, and the seconds spent per failure found."""
-    # Summed as decimals, so that the total does not depend on the order of the records.
-    seconds = F.sum(F.col("execution_duration_sec").cast("decimal(18,6)")).cast("double")
+    """Per series: its runs, the rows and seconds they took, and the seconds spent per failure found.
+
+    Records of one table with the same start and end shared a scan, and each bears an equal part of it.
+    """
+    scan = ["source_location", "start_time", "end_time"]
+    sharers = F.count("*").over(Window.partitionBy(scan))
+    # Summed as whole microseconds, so that the total does not depend on the order of the records.
+    seconds = F.sum("microseconds") / 1e6
     return (
-        each_once(records, *SERIES, "rule_status", "total_record_count", "execution_duration_sec")
+        each_once(records, *SERIES, *scan[1:], "rule_status", "total_record_count", "execution_duration_sec")
+        .withColumn("microseconds", F.floor(F.col("execution_duration_sec") * 1e6 / sharers + 0.5))
         .groupBy(SERIES)
         .agg(
             F.count("*").alias("run_count"),
             F.count_if(has_status(FAIL)).alias("fail_count"),
             F.sum("total_record_count").alias("rows_checked"),
             seconds.alias("total_sec"),
-            F.max("execution_duration_sec").alias("slowest_sec"),
+            (F.max("microseconds") / 1e6).alias("slowest_sec"),
         )
         .withColumn("sec_per_failure", F.try_divide("total_sec", "fail_count"))
     )
