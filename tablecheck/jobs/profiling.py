@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tablecheck.jobs.warehouse import Warehouse
 from tablecheck.operators import profiling
 from tablecheck.operators.outliers import clipped_bounds
+from tablecheck.operators.references import inclusions
 from tablecheck.sources.frames import union_all
 
 
@@ -46,6 +47,11 @@ def minimal_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.minimal_unique_keys(Warehouse(spark, data_dir).read("purchase_lines"), candidates, percent=90)
 
 
+def discover_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discover the columns of which nine in ten values occur in another, as candidates for reference checks."""
+    return inclusions(Warehouse(spark, data_dir).targets(), percent=90)
+
+
 def clipped_range_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive bounds for the unit cost per currency by dropping outliers until the bounds settle."""
     moves = Warehouse(spark, data_dir).read("stock_moves")
