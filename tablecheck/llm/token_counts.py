@@ -4,6 +4,8 @@ Encoding the parts on their own gives other totals, because tokens form across t
 """
 
 import base64
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -71,22 +73,41 @@ def count_tokens(
     given = [] if pattern else [sections.cast(f"array<{SECTION}>").alias("sections")]
 
     def count(batches):
-        encoding = tiktoken.Encoding("ranks", pat_str=split_pattern, mergeable_ranks=ranks, special_tokens={})
-        token_bytes = np.zeros(max(ranks.values()) + 1, np.int32)
-        token_bytes[list(ranks.values())] = list(map(len, ranks))
+        tokenizer = _Tokenizer(ranks, split_pattern)
         for chunk in text_chunks(batches, 1 << 20):
             texts = chunk["text"].fill_null("").to_pylist()
             if pattern:
                 parts = [[(match.lastgroup, *match.span()) for match in pattern.finditer(text)] for text in texts]
             else:
                 parts = list(map(_cut_to_text, chunk["sections"].to_pylist(), texts))
-            encoded = [encoding.encode_to_numpy(text, disallowed_special=()) for text in texts]
-            counts = _attribute(texts, [token_bytes[ids] for ids in encoded], parts, rule)
+            counts = _attribute(texts, list(map(tokenizer.token_bytes, texts)), parts, rule)
             yield pa.record_batch({"doc_id": chunk["doc_id"], **counts})
 
     return id_and_text(documents, *given).mapInArrow(count, COUNT_COLUMNS)
 
 
+class _Tokenizer:
+    """Tells the length in bytes of each token of a text, from which its offsets follow."""
+
+    def __init__(self, ranks: dict[bytes, int], split_pattern: str):
+        self._ranks, self._split_pattern = ranks, split_pattern
+        self._encode = self._encoder(split_pattern)
+        self._lengths = np.zeros(max(ranks.values()) + 1, np.int32)
+        self._lengths[list(ranks.values())] = list(map(len, ranks))
+
+    def token_bytes(self, text: str) -> np.ndarray:
+        try:
+            return self._lengths[self._encode(text)]
+        except ValueError:
+            # The pattern engine of tiktoken gives up on a run of a million spaces. It can still merge the words.
+            words = regex.findall(self._split_pattern, text)
+            return self._lengths[np.concatenate(list(map(self._encoder(r"(?s).+"), words)))]
+
+    def _encoder(self, pattern: str) -> Callable[[str], np.ndarray]:
+        encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
+        return partial(encoding.encode_to_numpy, disallowed_special=())
+
+
 def _cut_to_text(sections: list[dict | None] | None, text: str) -> list[tuple[str | None, int, int]]:
     cut = []
     for name, start, end in (section.values() for section in sections or [] if section):

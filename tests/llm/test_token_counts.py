@@ -66,7 +66,13 @@ def test_lines_share_out_all_tokens_of_odd_and_very_long_texts(spark, ranks, lib
     counted = count_tokens(documents(spark, [*enumerate(texts), (None, "x"), (None, "x")]), ranks).collect()
     assert [row.n_tokens for row in counted] == [len(library.encode(text or "")) for text in texts] + [1, 1]
     assert all(sum(part.tokens for part in row.sections) == row.n_tokens for row in counted)
-    assert [part[:3] for part in counted[6].sections] == [("title", 0, 35), ("paragraph", 35, 36), ("paragraph", 36, 43)]
+    lines = [("title", 0, 35), ("paragraph", 35, 36), ("paragraph", 36, 43)]
+    assert [part[:3] for part in counted[6].sections] == lines
+
+
+def test_a_run_of_over_a_million_spaces_is_counted(spark, ranks):
+    (counted,) = count_tokens(documents(spark, {1: "two words" + " " * 1_200_000 + " more"}), ranks).collect()
+    assert counted.n_tokens == 2 + 1_200_000 + 1
 
 
 def test_null_sections_claim_nothing(spark, ranks):
