@@ -76,6 +76,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, overlap: Over
     if test_seeds.count() <= MAX_BROADCAST_SEEDS:
         known = F.broadcast(known)
     hits = _seeds(texts.withColumnRenamed("doc_id", "id"), overlap, padding=0).join(known, "seed", "left_semi")
+    # Only hits are shuffled. A much-leaked item spreads over all its seeds, which adaptive execution splits further.
     compared = _with_context(hits, overlap).join(test_seeds, "seed").withColumn("equal", _equal_words(overlap))
     windows = F.lit([(2**overlap.window - 1) << shift for shift in range(overlap.margin + 1)])
     verified = (

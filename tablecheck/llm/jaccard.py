@@ -3,8 +3,11 @@
 With all shingles ordered from rare to frequent, two sets that must share ``overlap`` shingles share
 at least ``m`` among the first ``size - overlap + m`` of each (Wang, Li and Feng, "Can We Beat the
 Prefix Filtering?", 2012). Every document picks its own ``m`` from the cost that it expects.
+
+The joins on tokens and on pivots are between written tables, so adaptive execution splits their hot keys.
 """
 
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -152,11 +155,13 @@ def _shingles(chunk: pa.RecordBatch, width: int) -> Postings:
     return part
 
 
-def _number_shared(groups, hot: HotKeys):
+def _number_shared(groups: Iterable[Postings], hot: HotKeys) -> Iterator[Postings]:
     """Replace shingles by tokens. One that a single document holds can match nothing and goes no further."""
     next_number = (TaskContext.get().partitionId() + 1) << 32
     for group in groups:
-        yield group[:, group[VALUE] > 0] * [[1], [0], [1]]
+        # A set's size goes on under the key 0, which sorts before all its tokens.
+        headers = group[:, group[VALUE] > 0]
+        yield postings(headers[DOC], values=headers[VALUE])
         group = group[:, group[VALUE] == 0]
         docs, keys, _ = group[:, np.argsort(group[KEY])]
         starts, holders = runs(keys)

@@ -26,7 +26,8 @@ Step = Callable[[SparkSession, DataFrame, str], DataFrame]
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents whose language is unclear, among them those that are null or have no letter.
 
-    The languages are learned from ``docs``. A document with a null ``lang`` is judged like any other.
+    The languages are learned from ``docs``. A document with a null ``lang`` is judged like any other,
+    and if no document has one, none can be identified.
     """
     docs = one_row_per_id(docs)
     return _without(docs, identify_languages(docs, learn_dictionaries(docs.where(~held_out()))).where("rejected"))

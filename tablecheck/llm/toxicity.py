@@ -138,7 +138,7 @@ def _evidence_per_term(examples: DataFrame, base_rate: float) -> DataFrame:
     with_next = F.arrays_zip("words", F.slice("words", 2, F.size("words")))
     uses = examples.select("doc_id", "toxic", words.alias("words"))
     uses = uses.select("doc_id", "toxic", F.inline(with_next).alias("word", "next"))
-    stems = [F.when(F.length("word") > size, F.concat(F.left("word", F.lit(size)), F.lit("*"))) for size in STEM_LENGTHS]
+    stems = [F.when(F.length("word") > n, F.concat(F.left("word", F.lit(n)), F.lit("*"))) for n in STEM_LENGTHS]
     terms = uses.withColumn("term", F.explode(F.array("word", *stems))).where("term IS NOT NULL")
 
     is_toxic, hits, misses = F.col("toxic") == 1, F.col("hits"), F.col("misses")
