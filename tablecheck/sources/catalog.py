@@ -1,5 +1,6 @@
 """Giving Parquet folders a name in the session's catalog, so that plain SQL can query them."""
 
+import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -26,13 +27,12 @@ class ExternalTable:
 
     def shows(self, root: str) -> bool:
         """Whether the entry exists and stands for the data at ``root``."""
-        return (self._properties() or {}).get(_ROOT) == SharedPath(self.spark, root).absolute()
+        return (self._properties() or {}).get(_ROOT) == _digest(self._location(root))
 
     def show_folder(self, path: str) -> None:
         """Point at a plain Parquet file or folder."""
         self._drop(self._properties())
-        location = self._location(path)
-        self.spark.sql(f"CREATE TABLE {self.name} USING parquet LOCATION {location} TBLPROPERTIES ({_ROOT} {location})")
+        self._create("USING parquet", path, path)
         if any(column.isPartition for column in self.spark.catalog.listColumns(self.name)):
             self.spark.catalog.recoverPartitions(self.name)
 
@@ -40,12 +40,10 @@ class ExternalTable:
         """Point at the current ``folders`` of a stored table. Only those newer than the entry are touched."""
         partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
         layout, properties = f"({schema.toDDL()}) USING parquet {partitioning}", self._properties()
-        if not self.shows(root) or properties.get(_LAYOUT) != layout:
+        if not self.shows(root) or properties[_LAYOUT] != _digest(layout):
             self._drop(properties)
-            own = f"{_ROOT} {self._location(root)}, {_LAYOUT} {_literal(layout)}"
             # The entry starts out empty. At the root, Spark would take the versions for partitions.
-            nowhere = self._location(f"{root}/table_version=0")
-            self.spark.sql(f"CREATE TABLE {self.name} {layout} LOCATION {nowhere} TBLPROPERTIES ({own})")
+            self._create(layout, f"{root}/table_version=0", root)
             properties = {}
         versions = {partition: int(folder.split("/")[0].split("=")[1]) for partition, folder in folders.items()}
         for partition, folder in folders.items():
@@ -54,6 +52,10 @@ class ExternalTable:
         self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({_VERSION} {max(versions.values(), default=0)})")
         self.spark.catalog.refreshTable(self.name)
 
+    def _create(self, layout: str, path: str, root: str) -> None:
+        own = f"{_ROOT} '{_digest(self._location(root))}', {_LAYOUT} '{_digest(layout)}'"
+        self.spark.sql(f"CREATE TABLE {self.name} {layout} LOCATION {self._location(path)} TBLPROPERTIES ({own})")
+
     def _move(self, partition_by: str | None, value: str, location: str) -> None:
         part = ""
         if partition_by:
@@ -82,5 +84,10 @@ def create_database(spark: SparkSession, name: str, folder: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {location}")
 
 
+def _digest(text: str) -> str:
+    """Properties hold digests, because Spark masks any value with a word like "token" or "url" in it."""
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -70,6 +70,8 @@ class ParquetFolder:
     def stream(self, name: str, schema: Schema, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The table as a stream of its present and future files."""
         entry = self._entry(name)
+        if VersionedTable.is_at(self.spark, f"{self._folder}/{entry}"):
+            raise ValueError(f"Table {name} is replaced in versions, so its new files are not its new rows")
         if not SharedPath(self.spark, f"{self._folder}/{entry}").is_folder():
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
             entry = "{" + entry + "}"

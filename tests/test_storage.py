@@ -61,13 +61,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_a_folder_and_the_catalog_show_only_the_current_rows(spark, tmp_path, database):
-    table = VersionedTable(spark, f"{tmp_path}/it's 100%/parts", SCHEMA, "part")
+    table = VersionedTable(spark, f"{tmp_path}/url's 100%/parts", SCHEMA, "part")
     table.replace(frame(spark, SCHEMA, [(1, "kept"), (2, "a/b: 'c' 50%"), (3, None), (4, "007"), (5, "gone")]))
     table.register(f"{database}.parts")
     assert spark.table(f"{database}.parts").count() == 5
     table.replace(frame(spark, SCHEMA, [(6, "a/b: 'c' 50%"), (7, None), (8, "new")]), ["gone"])
     expected = [(1, "kept"), (4, "007"), (6, "a/b: 'c' 50%"), (7, None), (8, "new")]
-    assert tuples(ParquetFolder(spark, f"{tmp_path}/it's 100%").read("parts")) == expected
+    assert tuples(ParquetFolder(spark, f"{tmp_path}/url's 100%").read("parts")) == expected
     assert tuples(spark.sql(f"SELECT amount, part FROM {database}.parts")) == expected
 
 
