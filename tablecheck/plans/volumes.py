@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablecheck import schemas
 from tablecheck.errors import SPARK_ERRORS, first_line, is_interruption
 from tablecheck.model import ERROR, FAIL, LOAD_DATE, PASS, Check
-from tablecheck.operators.volume import load_drops, volume_history
+from tablecheck.operators.volume import BASELINE_LOADS, load_drops, volume_history
 from tablecheck.plans.targets import checks_by_table
 from tablecheck.sources.frames import conform, control_rows, local_frame
 from tablecheck.sources.scratch import checkpoint
@@ -23,6 +23,9 @@ log = logging.getLogger(__name__)
 NO_LOAD = "NO_LOAD"
 MAX_DROP = 0.5
 
+# Most tables have all the loads of their baseline in this many days.
+RECENT_DAYS = 14
+
 
 @dataclass(frozen=True)
 class VolumeRun:
@@ -79,15 +82,24 @@ def _configured_tables(source: TableSource, checks: Iterable[Check]) -> dict[str
     return tables
 
 
+def _history(tables: dict[str, DataFrame], dates: list[date]) -> DataFrame:
+    """The daily counts that the run dates need. Old partitions are opened only for tables that load rarely."""
+    day, since = F.col("load_date"), dates[0] - timedelta(RECENT_DAYS)
+    recent = checkpoint(volume_history(tables).where(day.between(since, dates[-1])))
+    loads = dict(control_rows(recent.where(day < dates[0]).groupBy("table_name").count()))
+    rare = {name: rows for name, rows in tables.items() if loads.get(name, 0) < BASELINE_LOADS}
+    return recent.union(volume_history(rare).where(day < since)) if rare else recent
+
+
 def _judge(source: TableSource, tables: dict[str, DataFrame | None], dates: list[date], max_drop: float) -> DataFrame:
     readable = {name: rows for name, rows in tables.items() if rows is not None}
-    history = volume_history(readable) if readable else local_frame(source.spark, [], schemas.VOLUME_HISTORY)
+    history = _history(readable, dates) if readable else local_frame(source.spark, [], schemas.VOLUME_HISTORY)
     names = local_frame(source.spark, ({"table_name": name} for name in tables), "table_name STRING")
     asked = names.withColumn("run_date", F.explode(F.sequence(F.lit(dates[0]), F.lit(dates[-1]))))
     is_readable = F.col("table_name").isin(list(readable))
     is_short = F.greatest("day_drop", "baseline_drop") > max_drop
     status = F.when(F.col("today_count") == 0, NO_LOAD).when(is_short, FAIL).otherwise(PASS)
-    judged = load_drops(history.where(F.col("load_date") <= dates[-1]), asked.where(is_readable))
+    judged = load_drops(history, asked.where(is_readable))
     missing = asked.where(~is_readable).withColumn("status", F.lit(ERROR))
     verdicts = judged.withColumn("status", status).unionByName(missing, allowMissingColumns=True)
     return conform(verdicts, schemas.VOLUME_VERDICT)

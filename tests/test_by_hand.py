@@ -91,6 +91,14 @@ def test_run_volume_monitor(warehouse, tmp_path):
     assert [path.name for path in tmp_path.glob("out/*/table_version=2/run_date=*")] == ["run_date=2024-02-09"]
 
 
+def test_a_baseline_reaches_back_however_old_the_last_loads_are(warehouse):
+    run = warehouse(
+        storerooms=("load_date", [(date(2001, 1, 1),)] * 5 + [(feb(1),), (feb(9),)]),
+        check_config=("check_id table_name is_active rule_id", [(1, "storerooms", True, "RT10")]),
+    )
+    assert run("run_volume_monitor", run_date=feb(9)) == [("storerooms", feb(9), 1, 0, 3.0, 0.0, 2 / 3, "FAIL")]
+
+
 def test_site_volume_drop(warehouse):
     moves = [(1, feb(1))] * 3 + [(2, feb(1)), (1, feb(2)), (3, feb(4)), (9, feb(4)), (None, feb(4)), (1, None)]
     run = warehouse(
