@@ -45,7 +45,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_orphan_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen the moves for order lines that do not exist, with no false alarms and very few misses."""
+    """Screen the moves for order lines that do not exist, by joining only the distinct ids of both sides."""
     warehouse = Warehouse(spark, data_dir)
     return sketches.screen_orphans(warehouse.read("stock_moves"), warehouse.read("purchase_lines"), "po_line_id")
 

@@ -21,10 +21,12 @@ amounts (table_name, load_date, quantity, amount) AS (
     UNION ALL SELECT 'storerooms', load_date, NULL, NULL FROM storerooms
 ),
 loaded AS (
-    SELECT table_name, load_date, count(*) AS n, sum(quantity) AS quantity, sum(amount) AS amount FROM amounts GROUP BY ALL
+    SELECT table_name, load_date, count(*) AS n, sum(quantity) AS quantity, sum(amount) AS amount
+    FROM amounts GROUP BY ALL
 )
 SELECT table_name, load_date, declared_rows, coalesce(n, 0) AS loaded_rows,
-       declared_quantity, coalesce(quantity, 0) AS loaded_quantity, declared_amount, coalesce(amount, 0) AS loaded_amount,
+       declared_quantity, coalesce(quantity, 0) AS loaded_quantity,
+       declared_amount, coalesce(amount, 0) AS loaded_amount,
        CASE WHEN batch_count IS NULL THEN 'UNDECLARED'
             WHEN loaded_rows = 0 AND declared_rows > 0 THEN 'NOT_LOADED'
             WHEN loaded_rows <> declared_rows THEN 'ROWS_DIFFER'

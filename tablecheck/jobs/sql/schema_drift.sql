@@ -29,7 +29,8 @@ guards AS MATERIALIZED (
                 WHEN rule_type = 'NOT_FUTURE_DATE_CHECK' THEN '^((tinyint|smallint|int|bigint|float|double)$|decimal)'
                 ELSE 'x^' END AS refused
     FROM checks
-    WHERE rule_type IN ('NULL_CHECK', 'POSITIVE_CHECK', 'NOT_FUTURE_DATE_CHECK', 'EMPTY_STRING_CHECK', 'DUPLICATE_CHECK')
+    WHERE rule_type IN ('NULL_CHECK', 'POSITIVE_CHECK', 'NOT_FUTURE_DATE_CHECK', 'EMPTY_STRING_CHECK')
+       OR rule_type = 'DUPLICATE_CHECK'
        OR rule_type IN ('RANGE_CHECK', 'MIN_LENGTH_CHECK', 'EXACT_LENGTH_CHECK') AND min_value IS NOT NULL
        OR rule_type IN ('RANGE_CHECK', 'MAX_LENGTH_CHECK') AND max_value IS NOT NULL
        OR rule_type = 'REGEX_CHECK' AND try(regexp_full_match('', pattern)) IS NOT NULL
