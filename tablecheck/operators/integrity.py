@@ -23,17 +23,20 @@ def orphan_flags(
     the distinct values of all keys, and only those meet the parents. A second scan then flags the rows,
     without shuffling them if the missing values are few.
     """
-    keys = {flag: list(key) for flag, (_, key) in parents.items()}
-    names = list(dict.fromkeys(name for key in keys.values() for name in key))
+    names = list(dict.fromkeys(name for _, key in parents.values() for name in key))
     cells = [
         F.struct(F.lit(flag).alias("_flag"), *(F.when(F.lit(name in key), column(name)).alias(name) for name in names))
-        for flag, key in keys.items()
+        for flag, (_, key) in parents.items()
     ]
-    values = stage(child.select(F.inline(F.array(*cells))).distinct())
-    flagged = narrow = child.select(*map(column, dict.fromkeys([row_id, *names])))
+    values = child.select(F.inline(F.array(*cells)), F.lit(False).alias("_known"))
     for flag, (parent, key) in parents.items():
-        used = values.where((F.col("_flag") == flag) & all_present(key)).select(*map(column, key))
-        missing = stage(used.join(parent.select(*map(column, key)).distinct(), keys[flag], "left_anti"))
+        known = parent.select(F.lit(flag).alias("_flag"), *map(column, key), F.lit(True).alias("_known"))
+        values = values.unionByName(known, allowMissingColumns=True)
+    unknown = stage(values.groupBy("_flag", *map(column, names)).agg(F.max("_known").alias("_any")).where("NOT _any"))
+
+    flagged = narrow = child.select(*map(column, dict.fromkeys([row_id, *names])))
+    for flag, (_, key) in parents.items():
+        missing = unknown.where((F.col("_flag") == flag) & all_present(key)).select(*map(column, key))
         flagged = lookup_join(flagged, missing.withColumn(flag, F.lit(True)), key, "left", probed=narrow)
     return flagged.fillna(False, list(parents)).where(any_of(map(column, parents))).select(row_id, *parents)
 
