@@ -1,5 +1,7 @@
 """Repairing and releasing quarantined rows. The damaged codes are made up."""
 
+from collections import defaultdict
+
 from pyspark.sql import functions as F
 
 from tablecheck import Check, ParquetFolder, model
@@ -9,7 +11,8 @@ from tablecheck.jobs.sql import statement
 from tablecheck.jobs.warehouse import Warehouse
 from tablecheck.operators.quarantine import Quarantine
 from tablecheck.operators.row_checks import RowChecks
-from tests.helpers import frame, query, tuples
+from tests import made_up
+from tests.helpers import frame, in_order, query, tuples
 
 CHECKS = [
     Check(1, model.REGEX_CHECK, column_names="CODE", pattern="[A-Z]{3}"),
@@ -65,5 +68,25 @@ def test_the_job_works_off_the_quarantine_that_the_split_stored(spark, small_dir
     assert tuples(both) == tuples(moves.select("row_id"))
 
 
+def test_repairs_of_awkward_rows_equal_plain_python_and_sql(spark, awkward_dir, tmp_path):
+    def failures(folder) -> dict[int, list[int]]:
+        return dict(tuples(query(folder, statement("quarantine_split")).select(["row_id", "failed_check_ids"])))
+
+    named = dict(tuples(query(awkward_dir, "SELECT check_id, lower(trim(column_names)) FROM check_config")))
+    moves = query(awkward_dir, "FROM stock_moves").to_pylist()
+    before, changed = failures(awkward_dir), defaultdict(list)
+    for move in moves:
+        for name in sorted({named[check_id] for check_id in before.get(move["row_id"], [])}):
+            if isinstance(old := move[name], str):
+                move[name] = old.strip(" \t\r\n").encode().upper().decode() or None
+                changed[move["row_id"]] += [name] * (move[name] != old)
+    repaired = (" ".join(moves[0]), [tuple(move.values()) for move in moves])
+    after = failures(made_up.write_tables(awkward_dir, tmp_path, stock_moves=repaired))
+    assert tuples(routing.repair_quarantine(spark, awkward_dir)) == in_order(
+        (row_id, failed, changed[row_id], after.get(row_id, []), "HELD" if row_id in after else "RELEASED")
+        for row_id, failed in before.items()
+    )
+
+
 def test_an_empty_table_has_nothing_to_repair(spark, empty_dir):
     assert routing.repair_quarantine(spark, empty_dir).isEmpty()
