@@ -68,7 +68,7 @@ def test_the_job_works_off_the_quarantine_that_the_split_stored(spark, small_dir
     assert tuples(both) == tuples(moves.select("row_id"))
 
 
-def test_repairs_of_awkward_rows_equal_plain_python_and_sql(spark, awkward_dir, tmp_path):
+def test_repairs_of_awkward_rows_equal_plain_python_and_sql(spark, awkward_dir, small_dir, tmp_path):
     def failures(folder) -> dict[int, list[int]]:
         return dict(tuples(query(folder, statement("quarantine_split")).select(["row_id", "failed_check_ids"])))
 
@@ -81,7 +81,7 @@ def test_repairs_of_awkward_rows_equal_plain_python_and_sql(spark, awkward_dir,
                 move[name] = old.strip(" \t\r\n").encode().upper().decode() or None
                 changed[move["row_id"]] += [name] * (move[name] != old)
     repaired = (" ".join(moves[0]), [tuple(move.values()) for move in moves])
-    after = failures(made_up.write_tables(awkward_dir, tmp_path, stock_moves=repaired))
+    after = failures(made_up.write_tables(small_dir, tmp_path, stock_moves=repaired))
     assert tuples(routing.repair_quarantine(spark, awkward_dir)) == in_order(
         (row_id, failed, changed[row_id], after.get(row_id, []), "HELD" if row_id in after else "RELEASED")
         for row_id, failed in before.items()
