@@ -41,6 +41,8 @@ from tablecheck.sources.scratch import stage
 MAX_MATCHES = 8
 # Verifying a pair costs about as much as joining this many prefix tokens, plus one for every ten shingles.
 VERIFICATION_COST = 20
+# If even a set's rarest shingles have more holders than this, they are taken for its near copies.
+MAX_CHANCE_HOLDERS = 64
 
 # Before all candidates are tried, a token's holders are tried against this many of them, if there are more.
 PIVOT_COUNTS = (1, 64, 1000)
@@ -93,7 +95,8 @@ def required_matches(frequencies: np.ndarray, prefix_length: int, overlap: int)
 
     Each further match lengthens the prefix by one token, whose holders must all be joined. In return it
     spares some verifications. To estimate how many, a run of equally frequent tokens is taken for one
-    passage with holders of its own, who stay candidates only if the prefix has enough of that run.
+    passage with holders of its own, who stay candidates only if the prefix has enough of that run. Near
+    copies stay candidates whatever is required of them.
     """
     if prefix_length < 1:
         return 1
@@ -101,7 +104,8 @@ def required_matches(frequencies: np.ndarray, prefix_length: int, overlap: int)
     joined = np.cumsum(others)[prefix_length - 1 :]
     starts, lengths = runs(others)
     matches = np.arange(1, len(joined) + 1)
-    candidates = ((starts < prefix_length) & (lengths >= matches[:, None])) @ others[starts]
+    stays = (lengths >= matches[:, None]) | (others[starts] > MAX_CHANCE_HOLDERS)
+    candidates = (stays & (starts < prefix_length)) @ others[starts]
     return int(matches[np.argmin(joined + candidates * (VERIFICATION_COST + overlap / 10))])
 
 

@@ -93,8 +93,9 @@ def test_a_tie_links_and_odd_ids_count_once(spark):
         ([4, 4, 4, 5, 6, 7, 8, 9, 10, 11], 4),
         ([2, 3, 5, *[9000] * 7], 1),
         ([500] * 10, 1),
+        ([400, 400, 500, *[600] * 7], 1),
     ],
-    ids=["chance matches", "a short passage", "too costly to lengthen", "near copies"],
+    ids=["chance matches", "a short passage", "too costly to lengthen", "near copies", "near copies that lost lines"],
 )
 def test_a_prefix_grows_only_where_that_pays(frequencies, expected):
     assert required_matches(np.array(frequencies, float), prefix_length=3, overlap=100) == expected
