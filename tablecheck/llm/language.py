@@ -14,9 +14,6 @@ from tablecheck.sources.frames import control_rows
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 
-# A language's sample is drawn in lots, each cut to this size before the shuffle and counted in its own task.
-EXAMPLES_PER_LOT = 250
-
 # Words, and pieces of words in scripts that are written without spaces.
 WORD = r"[\p{L}\p{M}]{1,24}"
 
@@ -39,10 +36,13 @@ def learn_dictionaries(examples: DataFrame, max_examples: int = 1000, words: int
     """
     labelled = examples.select("doc_id", "text", F.col("lang").cast("string")).where("lang IS NOT NULL")
     languages = control_rows(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang"), MAX_LANGUAGES)
-    draw = F.xxhash64("doc_id", "text")
-    drawn = labelled.where(F.col("text").rlike(r"\p{L}")).select("lang", "text", draw.alias("draw"))
-    lots = -(-max_examples // EXAMPLES_PER_LOT)
-    sample = _first(drawn, max_examples // lots, Window.partitionBy("lang", F.pmod("draw", lots)).orderBy("draw"))
+    if not languages:
+        return {}
+    # About twice the sample passes the scan, so what is shuffled does not grow with the corpus.
+    shares = F.create_map(*(F.lit(entry) for lang, rows in languages for entry in (lang, 2 * max_examples / rows)))
+    drawn = labelled.withColumn("draw", F.pmod(F.xxhash64("doc_id", "text"), 2**52) / 2**52)
+    drawn = drawn.where((F.col("draw") < shares[F.col("lang")]) & F.col("text").rlike(r"\p{L}"))
+    sample = _first(drawn, max_examples, Window.partitionBy("lang").orderBy("draw"))
     distinct_words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))
     counts = sample.select("lang", F.explode(distinct_words).alias("word")).groupBy("lang", "word").count()
     common = _first(counts, words, Window.partitionBy("lang").orderBy(F.desc("count"), F.xxhash64("word")))
