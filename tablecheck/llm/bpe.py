@@ -31,9 +31,9 @@ BYTE_OF_CHARACTER = {chr(byte): byte for byte in VISIBLE_BYTES} | {
 }
 
 # The larger a chunk of text, the more of its words repeat and are merged only once.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 3 << 20
 UNITS_PER_BATCH = 20_000
-TOKENS_PER_CHUNK = 500_000
+TOKENS_PER_CHUNK = 200_000
 
 NO_MERGE = np.iinfo(np.int32).max
 
