@@ -2,15 +2,17 @@
 
 A posting is a document id, a 64-bit key and a small value. Tasks hold postings as the three rows
 of an integer matrix, and Spark shuffles them as compressed blocks of about nine bytes a posting.
-Where a posting goes depends on nothing but the posting, so a redone task sends the same again.
+Where a posting goes depends only on the posting and its sender's number, so a redone task sends the same again.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,9 @@ POSTINGS_PER_TASK = 6_000_000
 GROUPS_PER_TASK = 16
 POSTINGS_PER_STEP = 200_000
 
+# Cut for more receivers than this, a step's blocks would be too small to compress or to fetch cheaply.
+MAX_RECEIVERS = 2048
+
 MIN_HOT_POSTINGS = 256
 MAX_HOT_KEYS = 2_000_000
 
@@ -103,25 +108,44 @@ class Regrouping:
     address: Callable[[Postings], np.ndarray]
 
     def send(self, rows: DataFrame, produce: Producer) -> DataFrame:
-        """Shuffle what ``produce`` makes of each partition. A task function reads the result with ``receive``."""
-
-        def pack(batches):
-            for part in _in_steps(produce(batches)):
-                tasks, blocks = zip(*_blocks(part, mix(self.address(part)) % self.tasks))
-                yield pa.record_batch({"task": pa.array(tasks, pa.int32()), "block": pa.array(blocks, pa.binary())})
+        """Shuffle what ``produce`` makes of each partition. A task function reads the result with ``receive``.
 
-        return rows.mapInArrow(pack, "task int, block binary").repartitionById(self.tasks, "task")
+        No task sends to more than ``MAX_RECEIVERS`` others. If there are more, postings travel in hops, as
+        in a radix sort: each hop brings them into a narrower range of tasks around their own.
+        """
+        for width in _range_widths(self.tasks):
+            rows, produce = self._hop(rows, produce, width), _unpack_all
+        return rows
 
     def receive(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Postings]:
         """The non-empty groups of one task. They come in a fixed order, but their postings do not."""
         groups = [[] for _ in range(GROUPS_PER_TASK)]
-        for part in _in_steps(_unpack(block.as_py()) for batch in batches for block in batch["block"]):
+        for part in _in_steps(_unpack_all(batches)):
             for group, block in _blocks(part, mix(self.address(part)) // self.tasks % GROUPS_PER_TASK):
                 groups[group].append(block)
         while groups:
             if blocks := groups.pop():
                 yield np.concatenate([_unpack(block) for block in blocks], axis=1)
 
+    def _hop(self, rows: DataFrame, produce: Producer, width: int) -> DataFrame:
+        """Send each posting into its range of ``width`` tasks, in which the sender's number picks the task."""
+
+        def pack(batches):
+            lane = TaskContext.get().partitionId() % width
+            for part in _in_steps(produce(batches)):
+                ranges = mix(self.address(part)) % self.tasks // width
+                tasks, blocks = zip(*_blocks(part, ranges * width + lane))
+                yield pa.record_batch({"task": pa.array(tasks, pa.int32()), "block": pa.array(blocks, pa.binary())})
+
+        return rows.mapInArrow(pack, "task int, block binary").repartitionById(-(-self.tasks // width) * width, "task")
+
+
+def _range_widths(tasks: int) -> list[int]:
+    """The width of a range after each hop, down to 1, for the fewest hops with equally many receivers."""
+    hops = next(hops for hops in count(1) if MAX_RECEIVERS**hops >= tasks)
+    receivers = next(receivers for receivers in count(1) if receivers**hops >= tasks)
+    return [receivers**left for left in reversed(range(hops))]
+
 
 def _in_steps(parts: Iterable[Postings]) -> Iterator[Postings]:
     """``parts`` joined until they are large enough to compress well."""
@@ -152,3 +176,7 @@ def _unpack(block: bytes) -> Postings:
     part = planes.transpose(0, 2, 1).copy().view(np.int64).reshape(3, -1)
     np.cumsum(part[DOC], out=part[DOC])
     return part
+
+
+def _unpack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Postings]:
+    return (_unpack(block.as_py()) for batch in batches for block in batch["block"])

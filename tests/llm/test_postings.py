@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -50,3 +51,28 @@ def test_a_key_with_a_third_of_the_postings_is_spread_over_all_tasks(spark):
     placed = regrouping.send(rows, produce).mapInArrow(keys, "key long").groupBy("key", F.spark_partition_id()).count()
     assert [1800 < row["count"] < 2200 for row in placed.where("key = -7").collect()] == [True] * 5
     assert placed.where("key != -7").count() == 15_000
+
+
+@given(st.integers(1, 10**7))
+def test_no_hop_has_too_many_receivers(tasks):
+    widths = postings._range_widths(tasks)
+    assert widths[-1] == 1 and (len(widths) == 1) == (tasks <= postings.MAX_RECEIVERS)
+    assert all(wide <= narrow * postings.MAX_RECEIVERS for wide, narrow in zip([tasks, *widths], widths))
+
+
+@pytest.mark.parametrize(("max_receivers", "most_blocks"), [(2048, 12), (4, 4), (3, 3)])
+def test_hops_deliver_every_posting_to_its_task_in_few_blocks(spark, monkeypatch, max_receivers, most_blocks):
+    monkeypatch.setattr(postings, "MAX_RECEIVERS", max_receivers)
+    regrouping = postings.Regrouping(11, postings.by_document)
+
+    def produce(batches):
+        return (postings.postings(ids, -ids, ids % 7) for ids in (batch["id"].to_numpy() for batch in batches))
+
+    def unpack(batches):
+        return (pa.record_batch(list(group), ["doc", "key", "value"]) for group in regrouping.receive(batches))
+
+    sent = regrouping.send(spark.range(6000, numPartitions=12), produce)
+    placed = sent.mapInArrow(unpack, "doc long, key long, value long").select("*", F.spark_partition_id())
+    tasks = (mix(np.arange(6000)) % 11).tolist()
+    assert sorted(map(tuple, placed.collect())) == [(doc, -doc, doc % 7, task) for doc, task in enumerate(tasks)]
+    assert sent.groupBy("task").count().agg(F.max("count")).first()[0] == most_blocks

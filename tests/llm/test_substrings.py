@@ -37,6 +37,14 @@ def test_removal_equals_brute_force(spark, monkeypatch, width, hot_from):
     assert by_id(remove_repeats(documents(spark, texts), width).drop("removed")) == brute_force(texts, width)
 
 
+def test_a_shuffle_in_hops_removes_the_same(spark, monkeypatch):
+    monkeypatch.setattr(postings, "MAX_RECEIVERS", 2)
+    rng = random.Random(3)
+    original = prose(rng, 120)
+    texts = shuffled_ids(rng, [" ".join(edited(rng, original, rng.randrange(20))) for _ in range(80)])
+    assert by_id(remove_repeats(documents(spark, texts), 9).drop("removed")) == brute_force(texts, 9)
+
+
 def test_spans_are_maximal_and_odd_ids_count_once(spark):
     rows = [(None, "x a b c"), (1, "a b c d e"), (1, "a b c d e"), (2, "x a b c d x c d e a b c"), (2, "y"), (3, None)]
     assert by_id(remove_repeats(documents(spark, rows), 3)) == {
