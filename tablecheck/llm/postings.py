@@ -36,6 +36,10 @@ MAX_RECEIVERS = 2048
 MIN_HOT_POSTINGS = 256
 MAX_HOT_KEYS = 2_000_000
 
+# Of the keys that do not recur in a chunk, one in so many is drawn. Fewer draws than these may be chance.
+DRAW_EVERY = 4096
+MIN_DRAWS = 8
+
 
 def postings(docs: np.ndarray, keys: np.ndarray | int = 0, values: np.ndarray | int = 0) -> Postings:
     """The matrix of the given postings."""
@@ -68,26 +72,31 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, produce: Producer) -> HotKeys:
-    """Count all postings, and the keys that recur within single chunks, as a key with a large share must.
+    """Count all postings, and find the keys that would overload a task. This steers work, never a result.
 
-    A hot key holds more than one in ``MAX_HOT_KEYS`` postings, which bounds their number.
+    A key is counted in the chunks in which it recurs. One that is spread thinly, like a line in every long
+    document, is estimated from a draw of the other chunks. A hot key has more than one in ``MAX_HOT_KEYS``
+    of all counted postings, which bounds their number.
     """
 
-    def count_recurring(batches):
+    def count_keys(batches):
         for part in produce(batches):
             order = np.argsort(part[KEY])
             starts, counts = runs(part[KEY, order])
-            holders = np.minimum.reduceat(part[DOC, order], starts)
-            found = pa.record_batch({"key": part[KEY, order[starts]], "n": counts, "holder": holders})
-            yield found.filter(counts > 2)
-            yield pa.record_batch([[None], [len(order)], [None]], found.schema)
-
-    counted = rows.mapInArrow(count_recurring, "key long, n long, holder long").groupBy("key")
-    totals = counted.agg(F.sum("n").alias("n"), F.min("holder").alias("holder"))
-    frequent = stage(totals.where(F.col("key").isNull() | (F.col("n") >= MIN_HOT_POSTINGS)))
-    total = sum(row.n for row in frequent.where("key IS NULL").collect())
-    hot = frequent.where(F.col("key").isNotNull() & (F.col("n") > total // MAX_HOT_KEYS)).toArrow().sort_by("key")
-    return HotKeys(*(column.to_numpy() for column in hot.columns), total)
+            keys, holders = part[KEY, order[starts]], np.minimum.reduceat(part[DOC, order], starts)
+            found = pa.record_batch({"key": keys, "n": counts, "holder": holders, "recurs": counts > 2})
+            yield found.filter((counts > 2) | (chain(keys, holders) % DRAW_EVERY == 0))
+            yield pa.record_batch([[None], [len(order)], [None], [True]], found.schema)
+
+    seen, drawn = (F.sum(F.when(F.col("recurs") == recurs, F.col("n")).otherwise(0)) for recurs in (True, False))
+    estimate = seen + F.when(drawn >= MIN_DRAWS, drawn * DRAW_EVERY).otherwise(0)
+    counted = rows.mapInArrow(count_keys, "key long, n long, holder long, recurs boolean").groupBy("key")
+    totals = counted.agg(estimate.alias("n"), F.min("holder").alias("holder"))
+    is_key = F.col("key").isNotNull()
+    frequent = stage(totals.where(~is_key | (F.col("n") >= MIN_HOT_POSTINGS)))
+    sums = dict(frequent.groupBy(is_key).sum("n").collect())
+    hot = frequent.where(is_key & (F.col("n") > max(sums.values(), default=0) // MAX_HOT_KEYS))
+    return HotKeys(*(column.to_numpy() for column in hot.toArrow().sort_by("key").columns), sums.get(False, 0))
 
 
 def task_count(rows: DataFrame, all_postings: int) -> int:

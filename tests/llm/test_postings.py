@@ -76,3 +76,17 @@ def test_hops_deliver_every_posting_to_its_task_in_few_blocks(spark, monkeypatch
     tasks = (mix(np.arange(6000)) % 11).tolist()
     assert sorted(map(tuple, placed.collect())) == [(doc, -doc, doc % 7, task) for doc, task in enumerate(tasks)]
     assert sent.groupBy("task").count().agg(F.max("count")).first()[0] == most_blocks
+
+
+def thinly_spread(batches):
+    """Parts of three postings, so that the key -7 has a third of them all and yet never recurs within one."""
+    for batch in batches:
+        for doc in batch["id"].to_pylist():
+            yield postings.postings(doc, np.array([-7, 2 * doc, 2 * doc + 1]))
+
+
+def test_a_hot_key_is_found_even_if_no_chunk_holds_it_twice(spark, monkeypatch):
+    monkeypatch.setattr(postings, "DRAW_EVERY", 300)
+    hot = postings.find_hot_keys(spark.range(12_000, numPartitions=4), thinly_spread)
+    assert (hot.keys.tolist(), hot.all_postings) == ([-7], 36_000)
+    assert 6000 < hot.counts[0] < 18_000 and hot.holders[0] < 2000
