@@ -10,6 +10,10 @@ import xxhash
 
 CHUNK_BYTES = 1 << 20
 
+# Words up to this length are hashed together, eight bytes a step. The few longer ones are hashed one by one.
+SHORT_WORD_BYTES = 32
+FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64).view(np.int64)
+
 
 def slices(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
     """``batch`` cut between rows into parts of about ``limit``. A larger row is never cut."""
@@ -70,6 +74,12 @@ def list_lengths(column: pa.Array) -> np.ndarray:
     return pc.list_value_length(column).fill_null(0).to_numpy().astype(np.int64)
 
 
+def utf8_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of non-null strings end to end, and the offsets of the strings."""
+    joined = pc.binary_join(lists([len(strings)], strings.cast(pa.binary())), pa.scalar(b""))[0].as_buffer()
+    return np.frombuffer(joined, np.uint8), offsets(pc.binary_length(strings).to_numpy())
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of 64-bit integers (the finalizer of SplitMix64)."""
     bits = values.view(np.uint64)
@@ -110,10 +120,17 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        encoded = self.strings.cast(pa.large_binary()).dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        return hashes.view(np.int64)[encoded.indices.to_numpy()]
+        data, bounds = utf8_bytes(self.strings)
+        starts, lengths = bounds[:-1], np.diff(bounds)
+        eight_from = np.ndarray(len(data), "<i8", np.pad(data, (0, 8)), strides=1)
+        hashes, unread = lengths.copy(), slice(None)
+        for done in range(0, SHORT_WORD_BYTES, 8):
+            piece = eight_from[starts[unread] + done] & FIRST_BYTES.take(lengths[unread] - done, mode="clip")
+            hashes[unread] = chain(hashes[unread], piece)
+            unread = np.flatnonzero(lengths > done + 8)
+        long_words = self.strings.take(unread).cast(pa.large_binary()).to_pylist()
+        hashes[unread] = np.fromiter(map(xxhash.xxh3_64_intdigest, long_words), np.uint64).view(np.int64)
+        return hashes
 
     def window_starts(self, width: int) -> np.ndarray:
         """The words at which ``width`` words of one text start."""

@@ -18,7 +18,7 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tablecheck.llm.arrays import list_lengths, lists, offsets, owners, slices, text_chunks
+from tablecheck.llm.arrays import list_lengths, lists, offsets, owners, slices, text_chunks, utf8_bytes
 from tablecheck.llm.documents import id_and_text
 
 # How byte-level vocabularies cut a text into words.
@@ -82,7 +82,7 @@ class Merges:
         The symbols of all words lie in one array. Each step merges the lowest-ranked pair of every word
         wherever it occurs, looks up only the pairs that changed, and sets the finished words aside.
         """
-        data, bounds = _utf8(words)
+        data, bounds = utf8_bytes(words)
         lengths, numbers, last = np.diff(bounds), np.arange(len(words)), bounds[1:] - 1
         symbols = self.byte_ids[data]
         symbols[last] = self.last_byte_ids[data[last]]
@@ -252,15 +252,9 @@ def _token_bytes(name: str) -> bytes:
     return bytes(map(BYTE_OF_CHARACTER.__getitem__, name))
 
 
-def _utf8(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of non-null strings end to end, and the offsets of the strings."""
-    joined = pc.binary_join(lists([len(strings)], strings.cast(pa.binary())), pa.scalar(b""))[0].as_buffer()
-    return np.frombuffer(joined, np.uint8), offsets(pc.binary_length(strings).to_numpy())
-
-
 def _units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts cut wherever white space follows a visible character, which no word spans, and the cuts per text."""
-    data, bounds = _utf8(texts)
+    data, bounds = utf8_bytes(texts)
     cuts = np.zeros(len(data) + 1, bool)
     after_ascii = (data[1:-1] > 0x20) & (data[1:-1] < 0x7F)
     after_two_byte_letter = (data[:-2] > 0xC2) & (data[:-2] < 0xE0)

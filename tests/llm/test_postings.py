@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablecheck.llm import postings
-from tablecheck.llm.arrays import mix, rolling_hashes, text_chunks
+from tablecheck.llm.arrays import Words, mix, rolling_hashes, text_chunks
 
 LONGS = st.integers(-(2**63), 2**63 - 1)
 
@@ -28,6 +28,15 @@ def test_windows_hash_alike_only_if_they_are_equal(items, width):
     assert len(set(zip(windows, hashes, strict=True))) == len(set(windows)) == len(set(hashes))
 
 
+def test_words_hash_alike_only_if_they_are_equal_wherever_they_stand():
+    words = ["a" * before + odd + "a" * after for before in range(42) for after in range(42) for odd in "a\x00é🔧"]
+    forwards = Words(pa.array([" ".join(words)])).hashes().tolist()
+    backwards = Words(pa.array([None, "", *reversed(words)], pa.large_string())).hashes().tolist()
+    assert forwards == backwards[::-1]
+    assert len(set(zip(words, forwards, strict=True))) == len(set(words)) == len(set(forwards))
+    assert Words(pa.array([None, " "])).hashes().tolist() == []
+
+
 def test_chunks_are_bounded_but_never_cut_a_text():
     texts = ["aaaa", None, "bbbb", "c" * 30, "", "dd"]
     chunks = text_chunks([pa.record_batch({"text": texts}), pa.record_batch({"text": pa.array([], pa.string())})], 8)
