@@ -5,16 +5,20 @@ from collections import Counter
 from collections.abc import Hashable, Iterator, Sequence
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablecheck.llm.arrays import chain, list_lengths, offsets, owners, slices
 from tablecheck.llm.documents import id_and_text, one_row_per_id
 from tablecheck.operators.skew import lookup_join
 from tablecheck.sources.scratch import stage
 
 Match = tuple[int, int]
 
+CHUNK_LINES = 100_000
+
 
 def remove_shared_lines(
     documents: DataFrame, min_block_chars: int = 40, rare_holders: int = 100, carry: Column | None = None
@@ -22,9 +26,9 @@ def remove_shared_lines(
     """Delete from each document the blocks of lines that align with an earlier document's.
 
     Lines end at line feeds and are compared by 64-bit hashes, without outer spaces, tabs and carriage
-    returns. A shared line of ``min_block_chars`` or more makes two documents overlap. If it is rare (in
+    returns. A shared run of lines with ``min_block_chars`` makes two documents overlap. If it is rare (in
     at most ``rare_holders`` documents), each holder is aligned with the one before it and with the first.
-    A frequent line says nothing about which holders are related, so each is aligned with the first alone.
+    A frequent run says nothing about which holders are related, so each is aligned with the first alone.
     An aligned block goes if its lines together have ``min_block_chars``, so short lines go only along
     with their neighbours. A line that one document repeats is deleted only as often as it aligns.
 
@@ -47,7 +51,7 @@ def remove_shared_lines(
             ]
             yield batch.select(["doc_id", "source"]).append_column("numbers", pa.array(found, pa.list_(pa.int32())))
 
-    pairs = stage(_overlapping_pairs(outlines, min_block_chars, rare_holders))
+    pairs = stage(_overlapping_pairs(stage(_shortest_runs(outlines, max(min_block_chars, 1))), rare_holders))
     sources = outlines.select(F.col("doc_id").alias("source"), F.col("hashes").alias("source_hashes"))
     both = lookup_join(stage(pairs.join(outlines, "doc_id")), sources, ["source"])
     aligned = both.mapInArrow(align, "doc_id long, source long, numbers array<int>")
@@ -126,13 +130,48 @@ def _lines() -> Column:
     return F.when(F.col("text") != "", F.split("text", "\n")).otherwise(F.array())
 
 
-def _overlapping_pairs(outlines: DataFrame, min_line_chars: int, rare_holders: int) -> DataFrame:
-    """Each ``doc_id`` with the earlier ``source`` documents to align it with: at most two for each line."""
-    telling = F.filter("hashes", lambda _, number: F.get("sizes", number) >= max(min_line_chars, 1))
-    holders = outlines.select("doc_id", F.explode(F.array_distinct(telling)).alias("line"))
-    counted = holders.groupBy("line").agg(F.min("doc_id").alias("first"), F.count("*").alias("holders"))
-    later = lookup_join(holders, counted.where("holders > 1"), ["line"]).where("doc_id > first")
-    previous = F.lag("doc_id").over(Window.partitionBy("line").orderBy("doc_id"))
+def _shortest_runs(outlines: DataFrame, min_chars: int) -> DataFrame:
+    """For every line, the shortest runs of lines with ``min_chars`` that start and that end at it, each hashed.
+
+    The runs inside any block of ``min_chars`` cover it: a line too near its end to start one lies in the
+    run that ends the block. A line that is long enough is a run by itself.
+    """
+
+    def runs_of(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        counts, chars = list_lengths(chunk["sizes"]), offsets(chunk["sizes"].flatten().to_numpy())
+        row, bounds = owners(counts), offsets(counts)
+        end_from = np.searchsorted(chars, chars[:-1] + min_chars)
+        start_to = np.searchsorted(chars, chars[1:] - min_chars, side="right") - 1
+        firsts = np.flatnonzero(end_from <= bounds[row + 1])
+        lasts = np.flatnonzero(start_to >= bounds[row])
+        lasts = lasts[end_from[start_to[lasts]] != lasts + 1]
+        starts, ends = np.concatenate([firsts, start_to[lasts]]), np.concatenate([end_from[firsts], lasts + 1])
+        hashes, base = _run_hashes(chunk["hashes"].flatten().to_numpy(), starts, ends), bounds[row[starts]]
+        ids = chunk["doc_id"].take(row[starts])
+        return pa.record_batch({"doc_id": ids, "run": hashes, "start": starts - base, "end": ends - base})
+
+    def find(batches):
+        for batch in batches:
+            yield from map(runs_of, slices(batch, list_lengths(batch["sizes"]), CHUNK_LINES))
+
+    return outlines.mapInArrow(find, "doc_id long, run long, start long, end long")
+
+
+def _run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each run is hashed as two overlapping windows, so long stretches of blank lines take no quadratic time."""
+    found, width = np.empty(len(starts), np.int64), 1
+    while (fits := ends - starts >= width).any():
+        found[fits] = chain(hashes[starts[fits]], hashes[ends[fits] - width])
+        hashes, width = chain(hashes[:-width], hashes[width:]), 2 * width
+    return chain(found, ends - starts)
+
+
+def _overlapping_pairs(runs: DataFrame, rare_holders: int) -> DataFrame:
+    """Each ``doc_id`` with the earlier ``source`` documents to align it with: at most two for each run."""
+    holders = runs.select("doc_id", "run").distinct()
+    counted = holders.groupBy("run").agg(F.min("doc_id").alias("first"), F.count("*").alias("holders"))
+    later = lookup_join(holders, counted.where("holders > 1"), ["run"], probed=runs).where("doc_id > first")
+    previous = F.lag("doc_id").over(Window.partitionBy("run").orderBy("doc_id"))
     neighbours = later.where(F.col("holders") <= rare_holders).select("doc_id", previous.alias("source"))
     return neighbours.where("source IS NOT NULL").union(later.select("doc_id", "first")).distinct()
 

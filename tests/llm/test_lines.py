@@ -1,6 +1,7 @@
 """Aligned blocks leave the later document and stay in the first. All lines are made up."""
 
 import random
+from itertools import takewhile
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -13,15 +14,42 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, shuffled_ids
 A, B, C, D = (f"line {letter} " * 6 + "ends" for letter in "abcd")
 
 
+def without_earlier_blocks(texts: dict, min_chars: int) -> dict:
+    """Follows each line from every place where an earlier document has it, with no pairing and no diff."""
+    lines = {doc_id: [line.strip(" \t\r") for line in text.split("\n")] for doc_id, text in texts.items() if text}
+    places, expected = {}, dict(texts)
+    for doc_id, own in sorted(lines.items()):
+        gone = set()
+        for b, line in enumerate(own):
+            for other, a in places.get(line, []):
+                if a and b and other[a - 1] == own[b - 1]:
+                    continue
+                block = [mine for mine, _ in takewhile(lambda pair: pair[0] == pair[1], zip(own[b:], other[a:]))]
+                if sum(map(len, block)) >= min_chars:
+                    gone.update(range(b, b + len(block)))
+        for b, line in enumerate(own):
+            places.setdefault(line, []).append((own, b))
+        expected[doc_id] = "\n".join(line for at, line in enumerate(texts[doc_id].split("\n")) if at not in gone)
+    return expected
+
+
+def shortest_runs(own: list[str], min_chars: int) -> set[tuple]:
+    found = set()
+    for at in range(len(own)):
+        for runs in (own[at:end] for end in range(at + 1, len(own) + 1)), (own[n : at + 1] for n in range(at, -1, -1)):
+            found.add(next((tuple(run) for run in runs if sum(map(len, run)) >= min_chars), None))
+    return found - {None}
+
+
 def brute_force(texts: dict, min_chars: int, rare_holders: int) -> dict:
     lines = {doc_id: [line.strip(" \t\r") for line in text.split("\n")] for doc_id, text in texts.items() if text}
     holders, expected = {}, dict(texts)
     for doc_id in sorted(lines):
-        for line in set(lines[doc_id]):
-            holders.setdefault(line, []).append(doc_id)
+        for run in shortest_runs(lines[doc_id], min_chars):
+            holders.setdefault(run, []).append(doc_id)
     for doc_id, own in lines.items():
         sources = set()
-        for held in (holders[line] for line in own if len(line) >= min_chars and holders[line][0] != doc_id):
+        for held in (holders[run] for run in shortest_runs(own, min_chars) if holders[run][0] != doc_id):
             sources |= {held[0], held[held.index(doc_id) - 1] if len(held) <= rare_holders else held[0]}
         sizes = list(map(len, own))
         gone = {number for source in sources for number in _aligned_lines(lines[source], own, sizes, min_chars)}
@@ -67,6 +95,13 @@ def test_blocks_worked_out_by_hand(spark):
     }
 
 
+def test_blocks_of_short_lines_go_once_they_are_large_enough_together(spark):
+    menu = "Home page\nAbout us\n\nContact form\nLegal notes"
+    texts = {1: menu, 2: menu, 3: f"top\n{menu}\nend", 4: menu[:-1], 5: menu[:-1], 6: f"{A}\n{menu}"}
+    found = dict(remove_shared_lines(documents(spark, texts)).select("doc_id", "text").collect())
+    assert found == without_earlier_blocks(texts, 40) == texts | {2: "", 3: "top\nend", 6: A}
+
+
 def test_deletions_equal_brute_force_with_frequent_lines_and_many_copies(spark, monkeypatch):
     rng = random.Random(1)
     pool = [" ".join(prose(rng, rng.choice([0, 1, 9]))) for _ in range(400)]
