@@ -7,7 +7,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecheck.llm.arrays import chain, list_lengths, offsets, owners, slices
@@ -20,17 +20,14 @@ Match = tuple[int, int]
 CHUNK_LINES = 100_000
 
 
-def remove_shared_lines(
-    documents: DataFrame, min_block_chars: int = 40, rare_holders: int = 100, carry: Column | None = None
-) -> DataFrame:
-    """Delete from each document the blocks of lines that align with an earlier document's.
+def remove_shared_lines(documents: DataFrame, min_block_chars: int = 40, carry: Column | None = None) -> DataFrame:
+    """Delete from each document every block of consecutive lines that an earlier document holds.
 
     Lines end at line feeds and are compared by 64-bit hashes, without outer spaces, tabs and carriage
-    returns. A shared run of lines with ``min_block_chars`` makes two documents overlap. If it is rare (in
-    at most ``rare_holders`` documents), each holder is aligned with the one before it and with the first.
-    A frequent run says nothing about which holders are related, so each is aligned with the first alone.
-    An aligned block goes if its lines together have ``min_block_chars``, so short lines go only along
-    with their neighbours. A line that one document repeats is deleted only as often as it aligns.
+    returns. A block goes if its lines together have ``min_block_chars``, so short lines go only along
+    with their neighbours in the given text. A document is aligned with the first holder of each of its
+    blocks, and what a diff leaves of them is aligned again. So a block goes wherever and however often
+    it stands in a later document. Repeats within its first holder stay.
 
     Returns ``doc_id``, ``n_lines``, ``n_removed``, the ``sources`` that blocks were deleted for, and the
     remaining ``text``. The value of ``carry`` is passed through as ``carried``, which spares a join. A null
@@ -46,12 +43,12 @@ def remove_shared_lines(
     def align(batches):
         for batch in batches:
             found = [
-                _aligned_lines(*(cell.values.to_numpy().tolist() for cell in row), min_block_chars)
-                for row in zip(batch["source_hashes"], batch["hashes"], batch["sizes"])
+                _shared_lines(*(cell.values.to_numpy().tolist() for cell in row), runs.as_py(), min_block_chars)
+                for *row, runs in zip(batch["source_hashes"], batch["hashes"], batch["sizes"], batch["runs"])
             ]
             yield batch.select(["doc_id", "source"]).append_column("numbers", pa.array(found, pa.list_(pa.int32())))
 
-    pairs = stage(_overlapping_pairs(stage(_shortest_runs(outlines, max(min_block_chars, 1))), rare_holders))
+    pairs = stage(_overlapping_pairs(stage(_shortest_runs(outlines, max(min_block_chars, 1)))))
     sources = outlines.select(F.col("doc_id").alias("source"), F.col("hashes").alias("source_hashes"))
     both = lookup_join(stage(pairs.join(outlines, "doc_id")), sources, ["source"])
     aligned = both.mapInArrow(align, "doc_id long, source long, numbers array<int>")
@@ -126,6 +123,23 @@ def _aligned_lines(earlier: list[int], later: list[int], sizes: list[int], min_b
     return numbers
 
 
+def _shared_lines(
+    earlier: list[int], later: list[int], sizes: list[int], runs: list[list[int]], min_block_chars: int
+) -> list[int]:
+    """The lines that a diff of the whole documents aligns, and then those of the shared ``runs`` that it left.
+
+    A diff keeps one order and uses each earlier line once. Repeating it may choose the same short lines
+    for ever, so a run that is left is aligned with its own place in the earlier document.
+    """
+    gone = np.zeros(len(later), bool)
+    gone[_aligned_lines(earlier, later, sizes, min_block_chars)] = True
+    for start, end, source_start in sorted(runs, key=lambda run: (run[0], -run[1])):
+        if not gone[start:end].all():
+            held = earlier[source_start : source_start + end - start]
+            gone[start:end][_aligned_lines(held, later[start:end], sizes[start:end], min_block_chars)] = True
+    return np.flatnonzero(gone).tolist()
+
+
 def _lines() -> Column:
     return F.when(F.col("text") != "", F.split("text", "\n")).otherwise(F.array())
 
@@ -166,14 +180,15 @@ def _run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return chain(found, ends - starts)
 
 
-def _overlapping_pairs(runs: DataFrame, rare_holders: int) -> DataFrame:
-    """Each ``doc_id`` with the earlier ``source`` documents to align it with: at most two for each run."""
-    holders = runs.select("doc_id", "run").distinct()
-    counted = holders.groupBy("run").agg(F.min("doc_id").alias("first"), F.count("*").alias("holders"))
-    later = lookup_join(holders, counted.where("holders > 1"), ["run"], probed=runs).where("doc_id > first")
-    previous = F.lag("doc_id").over(Window.partitionBy("run").orderBy("doc_id"))
-    neighbours = later.where(F.col("holders") <= rare_holders).select("doc_id", previous.alias("source"))
-    return neighbours.where("source IS NOT NULL").union(later.select("doc_id", "first")).distinct()
+def _overlapping_pairs(runs: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with every earlier ``source`` that is the first to hold some of its ``runs``.
+
+    A run is given by its start and end in the document, and its start in the source.
+    """
+    first = F.min("doc_id").alias("source"), F.min_by("start", "doc_id").alias("source_start")
+    shared = runs.groupBy("run").agg(*first, F.max("doc_id").alias("latest")).where("latest > source")
+    later = lookup_join(runs, shared, ["run"]).where("doc_id > source")
+    return later.groupBy("doc_id", "source").agg(F.collect_list(F.array("start", "end", "source_start")).alias("runs"))
 
 
 def _delete(marked: DataFrame) -> DataFrame:

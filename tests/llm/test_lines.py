@@ -3,10 +3,11 @@
 import random
 from itertools import takewhile
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tablecheck.llm.lines import _aligned_lines, patience_matches, remove_shared_lines
+from tablecheck.llm.lines import patience_matches, remove_shared_lines
 from tablecheck.operators import skew
 from tests.helpers import settings
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, shuffled_ids
@@ -33,30 +34,6 @@ def without_earlier_blocks(texts: dict, min_chars: int) -> dict:
     return expected
 
 
-def shortest_runs(own: list[str], min_chars: int) -> set[tuple]:
-    found = set()
-    for at in range(len(own)):
-        for runs in (own[at:end] for end in range(at + 1, len(own) + 1)), (own[n : at + 1] for n in range(at, -1, -1)):
-            found.add(next((tuple(run) for run in runs if sum(map(len, run)) >= min_chars), None))
-    return found - {None}
-
-
-def brute_force(texts: dict, min_chars: int, rare_holders: int) -> dict:
-    lines = {doc_id: [line.strip(" \t\r") for line in text.split("\n")] for doc_id, text in texts.items() if text}
-    holders, expected = {}, dict(texts)
-    for doc_id in sorted(lines):
-        for run in shortest_runs(lines[doc_id], min_chars):
-            holders.setdefault(run, []).append(doc_id)
-    for doc_id, own in lines.items():
-        sources = set()
-        for held in (holders[run] for run in shortest_runs(own, min_chars) if holders[run][0] != doc_id):
-            sources |= {held[0], held[held.index(doc_id) - 1] if len(held) <= rare_holders else held[0]}
-        sizes = list(map(len, own))
-        gone = {number for source in sources for number in _aligned_lines(lines[source], own, sizes, min_chars)}
-        expected[doc_id] = "\n".join(line for at, line in enumerate(texts[doc_id].split("\n")) if at not in gone)
-    return expected
-
-
 def test_patience_diff_anchors_on_unique_lines():
     assert patience_matches("a{{{b", "b{{{a") == [(0, 4)]
     assert patience_matches("xabcdy", "zcabdw") == [(1, 2), (2, 3), (4, 4)]
@@ -88,8 +65,8 @@ def test_blocks_worked_out_by_hand(spark):
         1: (5, 0, [], rows[0][1]),
         2: (6, 4, [1], "new\nend"),
         3: (3, 0, [], rows[2][1]),
-        4: (4, 2, [1, 2], f"{C}\nmoved"),
-        5: (5, 5, [1, 2, 4], ""),
+        4: (4, 3, [1], "moved"),
+        5: (5, 5, [1], ""),
         6: (0, 0, [], None),
         7: (0, 0, [], ""),
     }
@@ -102,6 +79,21 @@ def test_blocks_of_short_lines_go_once_they_are_large_enough_together(spark):
     assert found == without_earlier_blocks(texts, 40) == texts | {2: "", 3: "top\nend", 6: A}
 
 
+def test_blocks_go_even_if_crossed_repeated_or_outnumbered_by_short_lines(spark):
+    texts = {1: f"{A}\n{B}", 2: f"{B}\n{A}", 3: f"{A}\nown\n{A}", 4: f"{C}\nx\ny", 5: f"x\ny\n{C}"}
+    found = dict(remove_shared_lines(documents(spark, texts)).select("doc_id", "text").collect())
+    assert found == without_earlier_blocks(texts, 40) == texts | {2: "", 3: "own", 5: "x\ny"}
+
+
+@pytest.mark.parametrize("min_chars", [12, 40])
+def test_deletions_equal_brute_force_on_few_short_lines_in_any_order(spark, min_chars):
+    rng = random.Random(3)
+    pool = ["", " ", "a", "b" * 5, "c" * 9, "d" * 11, "e" * 20, "f" * 39]
+    texts = shuffled_ids(rng, ["\n".join(rng.choices(pool, k=rng.randrange(20))) for _ in range(150)])
+    found = dict(remove_shared_lines(documents(spark, texts), min_chars).select("doc_id", "text").collect())
+    assert found == without_earlier_blocks(texts, min_chars)
+
+
 def test_deletions_equal_brute_force_with_frequent_lines_and_many_copies(spark, monkeypatch):
     rng = random.Random(1)
     pool = [" ".join(prose(rng, rng.choice([0, 1, 9]))) for _ in range(400)]
@@ -111,8 +103,8 @@ def test_deletions_equal_brute_force_with_frequent_lines_and_many_copies(spark,
     texts = shuffled_ids(rng, [*map("\n".join, lists), *ODD_TEXTS * 2])
     monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        found = dict(remove_shared_lines(documents(spark, texts), 40, 5).select("doc_id", "text").collect())
-    assert found == brute_force(texts, 40, 5)
+        found = dict(remove_shared_lines(documents(spark, texts), 40).select("doc_id", "text").collect())
+    assert found == without_earlier_blocks(texts, 40)
     assert list(found.values()).count(f"{C}\n\n{D}") == 1
 
     def all_lines(corpus):
