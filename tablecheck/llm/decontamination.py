@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecheck.llm.documents import id_and_text
+from tablecheck.operators.skew import lookup_join
 from tablecheck.sources.scratch import stage
 
 NOT_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
@@ -62,7 +63,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, overlap: Over
 
     ``benchmark`` has an ``item_id`` and a ``text``. Words are runs of letters and digits, in lower case.
     An item with fewer words than must agree has to occur whole, and one shorter than every mask is too
-    short to be evidence. Where several items have the same passage, the smallest id stands for them.
+    short to be evidence. Where several items have the same passage, all of them are named.
     Null and empty texts match nothing. Rows that share an id, null included, share their verdict.
     """
     texts = id_and_text(documents)
@@ -70,7 +71,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, overlap: Over
     needed = F.least("n_words", F.lit(overlap.window - overlap.substitutions))
     test_seeds = _with_context(_seeds(items, overlap, padding=1), overlap).withColumn("needed", needed)
     test_seeds = test_seeds.groupBy("seed", F.col("context").alias("test_context"), "needed")
-    test_seeds = stage(test_seeds.agg(F.min("id").alias("item_id")))
+    test_seeds = test_seeds.agg(F.sort_array(F.collect_set("id")).alias("items"))
+    # A passage is verified once for all items that have it. Until then, a hash stands for their ids.
+    test_seeds = stage(test_seeds.withColumn("item_set", F.xxhash64("items")))
+    item_sets, test_seeds = stage(test_seeds.select("item_set", "items").distinct()), test_seeds.drop("items")
 
     known = test_seeds.select("seed").distinct()
     if test_seeds.count() <= MAX_BROADCAST_SEEDS:
@@ -84,7 +88,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, overlap: Over
         .withColumn("agreeing", F.bit_count(F.col("equal").bitwiseAND(F.col("window"))))
         .where("agreeing >= needed")
     )
-    leaks = verified.groupBy("id").agg(F.collect_set("item_id").alias("items"), F.max("agreeing").alias("agreeing"))
+    leaked_sets = verified.groupBy("id", "item_set").agg(F.max("agreeing").alias("agreeing"))
+    named = lookup_join(stage(leaked_sets), item_sets, ["item_set"]).withColumn("item_id", F.explode_outer("items"))
+    leaks = named.groupBy("id").agg(F.collect_set("item_id").alias("items"), F.max("agreeing").alias("agreeing"))
     return texts.join(leaks, F.col("doc_id").eqNullSafe(F.col("id")), "left").select(
         "doc_id",
         F.col("agreeing").isNotNull().alias("contaminated"),

@@ -52,12 +52,21 @@ def test_any_two_substitutions_are_found_wherever_tiles_end_and_three_are_not(sp
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", executed_plan(found))
 
 
+def test_every_item_with_a_leaked_passage_is_named(spark):
+    passage = " ".join(ITEM)
+    shared = "before " * 20 + passage + " after" * 20
+    own = " ".join(f"own{number}" for number in range(13))
+    items = benchmark(spark, [shared, shared, f"{own} {shared}", "unrelated " * 13])
+    found = find_contamination(documents(spark, {1: passage, 2: own, 3: "clean"}), items)
+    assert by_id(found) == {1: (True, [0, 1, 2], 13), 2: (True, [2], 13), 3: (False, [], 0)}
+
+
 def test_odd_rows_and_short_items(spark):
     passage = " ".join(ITEM)
     items = benchmark(spark, [None, "", passage, passage, "a b c d e f g h", "far too short"])
     rows = [(1, "far " * 200_000 + ", ".join(ITEM).upper()), (2, "a b c d e f g h"), (3, "a b c d e f g x")]
     rows += [(4, "far too short"), (None, passage), (5, passage), (5, passage), *enumerate(ODD_TEXTS, start=10)]
-    leaks = {1: ([2], 13), 2: ([4], 8), None: ([2], 13), 5: ([2], 13)}
+    leaks = {1: ([2, 3], 13), 2: ([4], 8), None: ([2, 3], 13), 5: ([2, 3], 13)}
     expected = [(doc_id, doc_id in leaks, *leaks.get(doc_id, ([], 0))) for doc_id, _ in rows]
     assert tuples(find_contamination(documents(spark, rows), items)) == in_order(expected)
     assert find_contamination(documents(spark, rows[1:]), benchmark(spark, [])).where("contaminated").isEmpty()
