@@ -74,6 +74,29 @@ def test_a_merge_reads_and_judges_its_batch_once_and_shuffles_whole_rows_once(sp
     assert plans[-1].count("Exchange") == 1
 
 
+def plans_of_second_merge(spark, folder, key: str) -> list[str]:
+    """The plans of merging 20,000 rows, keyed by an expression of their ``id``, into 1,000 with lower keys."""
+    first, second = spark.range(1000).selectExpr("id AS key", "id"), spark.range(1000, 21_000).selectExpr(key, "id")
+    current = CurrentRows(spark, str(folder), first.schema, "key", ["id"])
+    no_checks = RowChecks([], first.schema, F.lit(DAY))
+    current.merge("first", first, no_checks)
+    with plans_run(spark) as plans:
+        current.merge("second", second, no_checks)
+    return plans
+
+
+def test_a_merge_of_new_keys_scans_them_once_besides_its_two_writes(spark, tmp_path):
+    plans = "\n".join(plans_of_second_merge(spark, tmp_path, "id AS key"))
+    assert len(re.findall(r"FileScan.*/stage-", plans)) == 3
+    assert not re.search(r"Exchange hashpartitioning\([^)]*\bkey#", plans)
+    assert "EqualTo(key,20999)" in plans
+
+
+def test_a_merge_reduces_a_hot_key_before_any_shuffle(spark, tmp_path):
+    plans = plans_of_second_merge(spark, tmp_path, "if(id % 3 = 0, 7, id) AS key")
+    assert re.search(r"WindowGroupLimit \[key#\d+L\].*Partial", plans[-1])
+
+
 def test_a_load_day_prunes_partitions_or_reaches_the_scan(spark, small_dir, tmp_path):
     warehouse = Warehouse(spark, small_dir)
     assert "EqualTo(load_date,2024-03-01)" in executed_plan(scan_load_day(warehouse.read("stock_moves"), DAY))

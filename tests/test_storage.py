@@ -233,6 +233,29 @@ def test_a_merge_rewrites_only_the_ranges_in_which_it_wins(spark, tmp_path):
     assert [path.name for path in tmp_path.glob("current/table_version=[2-9]/key_range=*")] == ["key_range=0"]
 
 
+def test_a_merge_of_corrections_repeats_nulls_and_nothing(spark, tmp_path):
+    schema = "id BIGINT, version INT"
+
+    def merge(batch: str, rows: list[tuple]) -> list[str]:
+        """The ranges that merging ``rows`` writes."""
+        before = set(tmp_path.glob("current/*/key_range=*"))
+        rows = frame(spark, schema, rows)
+        current.merge(batch, rows, RowChecks([], rows.schema, F.current_date()))
+        return sorted(path.name for path in set(tmp_path.glob("current/*/key_range=*")) - before)
+
+    current = CurrentRows(spark, str(tmp_path), frame(spark, schema, []).schema, "id", ["version"], keys_per_range=10)
+    assert merge("empty", []) == []
+    assert len(merge("first", [(1, None), (9, 5), (19, 5), (29, 5), (39, 5)] * 2)) == 4
+    # Under a stored top key: a correction, a new key, and twice nothing newer. Then a new range.
+    second = [(1, 1), (9, 4), (11, 1), (19, 5), (29, None), (29, 5), (39, 5), (45, None), (None, 1)] * 2
+    assert merge("second", second) == ["key_range=0", "key_range=1", "key_range=4"]
+    assert merge("third", [(45, None), (46, 1)]) == ["key_range=4"]
+    assert merge("second", second) == merge("empty", []) == merge("keyless", [(None, None)]) == []
+    assert dict(tuples(current.read())) == {1: 1, 9: 5, 11: 1, 19: 5, 29: 5, 39: 5, 45: None, 46: 1}
+    assert current.read().count() == 8
+    assert tuples(current.rejects.read()) == [(None, 1, "second"), (None, 1, "second"), (None, None, "keyless")]
+
+
 def test_one_day_of_the_compacted_log_can_be_read_alone(spark, awkward_dir, tmp_path):
     audit_log.compact_results(spark, awkward_dir, out_dir=tmp_path)
     (day_folder,) = Path(tmp_path).glob("compacted_results/*/run_date=2024-02-10")
