op10_decontamination: rule out a word before hashing its seeds

Symptom: The scan of the documents took 69 of the job's 78 CPU seconds, although very few of its seeds match.
Evidence: Every word got three seed hashes, an array and three lookups, about two fifths of the scan's stack samples. On the large input: 153 CPU s/GB (JVM 151, Python 0, GC 2).
Fix: Look up the few words that all masks cover first, and make seeds only where those occur in the benchmark; no seed can match elsewhere. These anchors count against the existing broadcast limit and are left out if they do not fit.
Effect: at 0.6 GB of input CPU 697 -> 278 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 57 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6160 -> 1267 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 6.07 GB, longest task 145 -> 31 s, peak JVM execution memory of a task 41 -> 42 MB; with hot keys, at 0.6 GB of input CPU 389 -> 233 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 28 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -19,7 +19,7 @@ NOT_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
 # Seeds are taken from overlapping tiles, so that no row ever carries the words of a whole document.
 TILE_WORDS = 256
 
-# Up to this many 8-byte seed hashes are broadcast. More are joined by a shuffle, with the same result.
+# Up to this many 8-byte hashes are broadcast. More seeds are joined by a shuffle, with the same result.
 MAX_BROADCAST_SEEDS = 8_000_000
 
 
@@ -57,6 +57,11 @@ class Overlap:
         """How many words before a seed its window can start."""
         return self.window - min(map(len, self.masks))
 
+    @property
+    def shared_ones(self) -> list[int]:
+        """The positions at which every mask has a one. The first is always among them."""
+        return [place for place, bits in enumerate(zip(*self.masks)) if "0" not in bits]
+
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """Per row: ``doc_id``, ``contaminated``, the leaked ``item_ids`` and the most ``agreeing_words`` in a window.
@@ -69,17 +74,22 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, overlap: Over
     texts = id_and_text(documents)
     items = benchmark.select(F.col("item_id").alias("id"), "text")
     needed = F.least("n_words", F.lit(overlap.window - overlap.substitutions))
-    test_seeds = _with_context(_seeds(items, overlap, padding=1), overlap).withColumn("needed", needed)
+    test_places = _places(items, overlap, padding=1)
+    test_seeds = _with_context(_seeds(test_places, overlap), overlap).withColumn("needed", needed)
     test_seeds = test_seeds.groupBy("seed", F.col("context").alias("test_context"), "needed")
     test_seeds = test_seeds.agg(F.sort_array(F.collect_set("id")).alias("items"))
     # A passage is verified once for all items that have it. Until then, a hash stands for their ids.
     test_seeds = stage(test_seeds.withColumn("item_set", F.xxhash64("items")))
     item_sets, test_seeds = stage(test_seeds.select("item_set", "items").distinct()), test_seeds.drop("items")
 
-    known = test_seeds.select("seed").distinct()
-    if test_seeds.count() <= MAX_BROADCAST_SEEDS:
+    known, n_seeds = test_seeds.select("seed").distinct(), test_seeds.count()
+    if n_seeds <= MAX_BROADCAST_SEEDS:
         known = F.broadcast(known)
-    hits = _seeds(texts.withColumnRenamed("doc_id", "id"), overlap, padding=0).join(known, "seed", "left_semi")
+    places = _places(texts.withColumnRenamed("doc_id", "id"), overlap, padding=0)
+    # The seeds of a place share one anchor. Anchors only save work, so they are used only if they fit too.
+    if n_seeds + n_seeds // len(overlap.masks) <= MAX_BROADCAST_SEEDS:
+        places = _anchored(places, test_seeds, overlap)
+    hits = _seeds(places, overlap).join(known, "seed", "left_semi")
     # Only hits are shuffled. A much-leaked item spreads over all its seeds, which adaptive execution splits further.
     compared = _with_context(hits, overlap).join(test_seeds, "seed").withColumn("equal", _equal_words(overlap))
     windows = F.lit([(2**overlap.window - 1) << shift for shift in range(overlap.margin + 1)])
@@ -99,8 +109,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, overlap: Over
     )
 
 
-def _seeds(texts: DataFrame, overlap: Overlap, padding: int) -> DataFrame:
-    """A row per word and mask. The two sides are padded differently, so nothing agrees beyond a text's ends."""
+def _places(texts: DataFrame, overlap: Overlap, padding: int) -> DataFrame:
+    """A row per word. The two sides are padded differently, so nothing agrees beyond a text's ends."""
     words = F.transform(F.array_remove(F.split(F.lower("text"), NOT_A_WORD), ""), lambda word: F.xxhash64(word))
     before, after = (F.array_repeat(F.lit(padding).cast("long"), count) for count in (overlap.margin, overlap.window))
     padded = texts.select("id", F.concat(before, words, after).alias("words"))
@@ -111,10 +121,26 @@ def _seeds(texts: DataFrame, overlap: Overlap, padding: int) -> DataFrame:
     starts = padded.withColumn("start", F.explode(tile_starts))
     tiled = starts.select("id", n_words.alias("n_words"), F.slice("words", "start", TILE_WORDS + reach).alias("tile"))
     places = F.when(F.col("n_words") > 0, F.sequence(F.lit(0), F.size("tile") - reach - 1))
-    placed = tiled.withColumn("place", F.explode(places))
+    return tiled.withColumn("place", F.explode(places))
+
+
+def _anchored(places: DataFrame, test_seeds: DataFrame, overlap: Overlap) -> DataFrame:
+    """The places whose anchor, the words that all masks cover, occurs in the benchmark.
+
+    No seed can match anywhere else, so one short hash and one lookup stand in for a long one per mask.
+    """
+
+    def anchor(words: str, place: Column) -> Column:
+        return F.xxhash64(*(F.get(words, place + (overlap.margin + at)) for at in overlap.shared_ones))
+
+    known = test_seeds.select(anchor("test_context", F.lit(0)).alias("anchor")).distinct()
+    return places.join(F.broadcast(known), anchor("tile", F.col("place")) == F.col("anchor"), "left_semi")
+
 
+def _seeds(places: DataFrame, overlap: Overlap) -> DataFrame:
+    """A row per place and mask."""
     span = range(max(map(len, overlap.masks)))
-    placed = placed.withColumns({f"word_{at}": F.get("tile", F.col("place") + (overlap.margin + at)) for at in span})
+    placed = places.withColumns({f"word_{at}": F.get("tile", F.col("place") + (overlap.margin + at)) for at in span})
     seeds = [F.xxhash64(F.lit(n), *(f"word_{at}" for at in _ones(mask))) for n, mask in enumerate(overlap.masks)]
     return placed.withColumn("seed", F.explode(F.array(*seeds)))
 

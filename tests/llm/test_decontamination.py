@@ -8,7 +8,7 @@ import pytest
 
 from tablecheck.llm import decontamination
 from tablecheck.llm.decontamination import Overlap, find_contamination
-from tests.helpers import executed_plan, frame, in_order, settings, tuples
+from tests.helpers import executed_plan, frame, in_order, plans_run, settings, tuples
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, shuffled_ids
 
 ITEM = [f"item{number}" for number in range(13)]
@@ -72,6 +72,27 @@ def test_odd_rows_and_short_items(spark):
     assert find_contamination(documents(spark, rows[1:]), benchmark(spark, [])).where("contaminated").isEmpty()
 
 
+@pytest.mark.parametrize(("broadcast_hashes", "is_anchored"), [(4 * len(ITEM), True), (3 * len(ITEM), False)])
+def test_seeds_are_made_only_at_known_anchors_if_those_fit(spark, monkeypatch, broadcast_hashes, is_anchored):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_SEEDS", broadcast_hashes)
+    with plans_run(spark) as plans:
+        found = find_contamination(documents(spark, {1: " ".join(ITEM)}), benchmark(spark, [" ".join(ITEM)]))
+    assert by_id(found) == {1: (True, [0], 13)}
+    (search,) = [plan for plan in plans if "LeftSemi" in plan]
+    assert bool(re.search(r"(?s)explode\(array\(xxhash64.*\[anchor#\d+L\], LeftSemi", search)) == is_anchored
+
+
+@pytest.mark.parametrize("overlap", [Overlap(), Overlap(13, 0, ("1" * 13,)), Overlap(13, 1, ("11", "101", "1001"))])
+def test_an_anchor_alone_is_no_leak_and_hides_none_whatever_the_masks(spark, overlap):
+    passage = " ".join(ITEM)
+    anchor_alone = " ".join(word if at in (0, 2, 5) else "other" for at, word in enumerate(ITEM))
+    rows = [(1, passage), (1, None), (None, f"ends with {passage}"), (None, ""), (2, anchor_alone), (2, anchor_alone)]
+    rows += enumerate(ODD_TEXTS, start=10)
+    expected = [(doc_id, True, [0], 13) if doc_id in (1, None) else (doc_id, False, [], 0) for doc_id, _ in rows]
+    found = find_contamination(documents(spark, rows), benchmark(spark, [passage, None, ""]), overlap)
+    assert tuples(found) == in_order(expected)
+
+
 @pytest.mark.parametrize("masks", [("1111111",), ("0111",), ("1" * 14,), ()])
 def test_masks_that_could_miss_an_overlap_are_refused(masks):
     with pytest.raises(ValueError, match="mask"):
