schema_drift: keep column lists as text until one differs

Symptom: 14 MB of recorded schemas caused 154 MB of shuffle.
Evidence: Every load's column list crossed one shuffle as an array of structs (86 MB) and another as a tidied map (68 MB), also if it only repeated the load before. On the large input: 154 MB written and read, 2,435 CPU s/GB, 189 MB in the largest task.
Fix: Sort, shuffle and compare the lists as JSON text, and unpack and tidy only those that differ from the previous load's. The whole text is compared, not a hash of it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 700 -> 472 s, shuffle 2.06 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.15 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 688 -> 319 MB; at 6 GB of input CPU 2972 -> 1338 s, shuffle 16.74 -> 1.17 GB, spill 2.30 -> 1.02 GB, read 0.83 -> 0.91 GB, longest task 43 -> 31 s, peak JVM execution memory of a task 2315 -> 1040 MB; with hot keys, at 1 GB of input CPU 611 -> 456 s, shuffle 1.72 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.29 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 688 -> 252 MB.

@@ -15,6 +15,9 @@ from tablecheck.sources.frames import local_frame
 
 AMOUNT = "decimal(38,2)"
 
+# The fields of an entry of ``delivered_columns``.
+ENTRY_PARTS = ("column_name", "data_type")
+
 # How sources name the types that a rule can refuse.
 DELIVERED_TYPES = {
     T.DoubleType(): r"\A(?:(?:tinyint|smallint|int|bigint|float|double)\z|decimal)",
@@ -88,18 +91,18 @@ def schema_changes(deliveries: DataFrame) -> DataFrame:
     The previous load's types are given as the map ``previous``.
     """
     recorded = deliveries.where(all_present([*TABLE_DAY, "delivered_columns"]))
-    latest = latest_per_key(recorded.withColumn("table_name", F.lower("table_name")), TABLE_DAY, ["schema_id"])
-    complete = F.filter("delivered_columns", lambda entry: entry.column_name.isNotNull() & entry.data_type.isNotNull())
-    names, types = (F.transform(complete[part], _plain) for part in ("column_name", "data_type"))
-    distinct = F.array_distinct("names")
-    first_types = F.transform(distinct, lambda name: F.element_at("types", F.array_position("names", name).cast("int")))
-    loads = latest.select(*TABLE_DAY, names.alias("names"), types.alias("types"))
-    loads = loads.select(*TABLE_DAY, F.map_from_arrays(distinct, first_types).alias("current"))
+    # As text, a list takes far less room in sorts and shuffles than its structs do, and is quick to compare.
+    text = F.to_json(F.struct(*(F.col("delivered_columns")[part].alias(part) for part in ENTRY_PARTS)))
+    listed = recorded.select(F.lower("table_name").alias("table_name"), "load_date", "schema_id", text.alias("text"))
+    latest = latest_per_key(listed, TABLE_DAY, ["schema_id"])
 
     before = Window.partitionBy("table_name").orderBy("load_date")
+    loads = latest.withColumns({f"previous_{name}": F.lag(name).over(before) for name in ("load_date", "text")})
+    # A load that repeats the list before it has no changes, and the last load kept has the same columns.
+    loads = loads.where("text IS DISTINCT FROM previous_text")
     old, new = F.col("previous")[F.col("column_name")], F.col("current")[F.col("column_name")]
     return (
-        loads.withColumn("previous_load_date", F.lag("load_date").over(before))
+        _with_current_types(loads)
         .withColumn("previous", F.lag("current").over(before))
         .where(F.map_entries("previous") != F.map_entries("current"))
         .withColumn("column_name", F.explode(F.array_union(F.map_keys("previous"), F.map_keys("current"))))
@@ -143,6 +146,18 @@ def with_broken_checks(changes: DataFrame, checks: Iterable[Check], rules: Rules
     return joined.select(*changes.drop("previous").columns, broken)
 
 
+def _with_current_types(loads: DataFrame) -> DataFrame:
+    """Add the map ``current``: the type of each name in a load's ``text``, from its first complete entry."""
+    parts = F.from_json("text", ", ".join(f"{part} ARRAY<STRING>" for part in ENTRY_PARTS))
+    entries = F.arrays_zip(*(f"parts.{part}" for part in ENTRY_PARTS))
+    complete = F.filter(entries, lambda entry: entry.column_name.isNotNull() & entry.data_type.isNotNull())
+    names, types = (F.transform(complete[part], _plain) for part in ENTRY_PARTS)
+    distinct = F.array_distinct("names")
+    first_types = F.transform(distinct, lambda name: F.element_at("types", F.array_position("names", name).cast("int")))
+    tidied = loads.withColumn("parts", parts).withColumns({"names": names, "types": types})
+    return tidied.select(*loads.columns, F.map_from_arrays(distinct, first_types).alias("current"))
+
+
 def _plain(text: Column) -> Column:
     return F.lower(F.trim(text))
 

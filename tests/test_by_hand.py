@@ -311,6 +311,32 @@ def test_schema_drift(warehouse):
     ]
 
 
+def test_schema_drift_over_repeated_lists_and_odd_entries(warehouse):
+    # A name made up for the test, of characters that text formats escape.
+    odd = '"],\\ \x00\n備考🔧'
+    plain = [(odd, "int"), ("null", "")]
+    loads = [
+        (1, "t", feb(1), plain),
+        (2, "t", feb(2), plain),
+        (3, "t", feb(3), [(odd, None), (None, "int"), None, ("null", "")]),
+        (4, "T", feb(4), [(" NULL", " ")]),
+        (5, "t", feb(5), [(" NULL", " ")]),
+        (6, "t", feb(7), plain),
+        (6, "t", feb(8), [None]),
+        (7, "t", feb(9), []),
+        (8, None, feb(1), plain),
+        (9, None, feb(2), []),
+        (10, "t", None, []),
+    ]
+    run = warehouse(load_schemas=("schema_id table_name load_date delivered_columns", loads * 2))
+    assert sorted(row[1:7] for row in run("schema_drift")) == [
+        (feb(3), odd, feb(2), "DROPPED", "int", None),
+        (feb(7), odd, feb(5), "ADDED", None, "int"),
+        (feb(8), odd, feb(7), "DROPPED", "int", None),
+        (feb(8), "null", feb(7), "DROPPED", "", None),
+    ]
+
+
 def test_load_diff(warehouse):
     items = [("A", feb(1), None, 99), ("A", feb(1), "", 9), ("A", feb(1), "", 10), ("A", feb(2), "", 10)] * 2
     items += [("A", feb(8), None, -1), ("A", feb(9), "Z", -1), ("A", feb(9), "a", -1), ("a", feb(5), "x", 1)]

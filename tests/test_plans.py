@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from itertools import count, takewhile
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tablecheck import Check, RunOptions, model, run_checks
 from tablecheck.jobs import all_jobs
 from tablecheck.jobs.warehouse import DELIVERY_ORDER, Warehouse
+from tablecheck.operators.deliveries import schema_changes
 from tablecheck.operators.ordered import running_totals
 from tablecheck.operators.routing import CurrentRows
 from tablecheck.operators.row_checks import RowChecks, check_metrics
@@ -97,6 +99,19 @@ def test_a_merge_reduces_a_hot_key_before_any_shuffle(spark, tmp_path):
     assert re.search(r"WindowGroupLimit \[key#\d+L\].*Partial", plans[-1])
 
 
+def shuffled_types(rows) -> list[set[str]]:
+    """For each shuffle in the plan of ``rows``, the types of the columns that it moves."""
+    plan = rows._jdf.queryExecution().executedPlan().initialPlan()
+    nodes = takewhile(lambda node: node is not None, map(plan.apply, count()))
+    shuffles = [node for node in nodes if node.nodeName() == "Exchange"]
+    return [{field.dataType().typeName() for field in shuffle.schema().fields()} for shuffle in shuffles]
+
+
+def test_schema_changes_shuffle_no_nested_columns(spark, small_dir):
+    shuffles = shuffled_types(schema_changes(Warehouse(spark, small_dir).read("load_schemas")))
+    assert set.union(*shuffles) == {"string", "date", "long"}
+
+
 def test_a_load_day_prunes_partitions_or_reaches_the_scan(spark, small_dir, tmp_path):
     warehouse = Warehouse(spark, small_dir)
     assert "EqualTo(load_date,2024-03-01)" in executed_plan(scan_load_day(warehouse.read("stock_moves"), DAY))
