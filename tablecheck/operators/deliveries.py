schema_drift: shuffle the column lists once, by table

Symptom: The job still shuffled four times its input.
Evidence: Every list was shuffled by table and day to pick the last delivery (39 MB), and again by table to find the previous load (19 MB). On the large input: 58 MB written and read, 1,048 CPU s/GB, 88 MB in the largest task after a shuffle.
Fix: Shuffle once by table, in sorted order so that repeated lists compress, and run both windows on that. A table with a large share of the rows is first reduced to one row per day, so that it cannot fill a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 700 -> 472 s, shuffle 2.06 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.15 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 688 -> 319 MB; at 6 GB of input CPU 2972 -> 1338 s, shuffle 16.74 -> 1.17 GB, spill 2.30 -> 1.02 GB, read 0.83 -> 0.91 GB, longest task 43 -> 31 s, peak JVM execution memory of a task 2315 -> 1040 MB; with hot keys, at 1 GB of input CPU 611 -> 456 s, shuffle 1.72 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.29 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 688 -> 252 MB.

@@ -10,6 +10,7 @@ from tablecheck.functions.columns import all_present, any_of, column, load_day
 from tablecheck.functions.rules import ROW_RULES, Rules
 from tablecheck.model import LOAD_DATE, Check
 from tablecheck.operators.ordered import latest_per_key
+from tablecheck.operators.skew import hot_key_test, shuffle_partitions
 from tablecheck.operators.volume import TABLE_DAY
 from tablecheck.sources.frames import local_frame
 
@@ -94,7 +95,9 @@ def schema_changes(deliveries: DataFrame) -> DataFrame:
     # As text, a list takes far less room in sorts and shuffles than its structs do, and is quick to compare.
     text = F.to_json(F.struct(*(F.col("delivered_columns")[part].alias(part) for part in ENTRY_PARTS)))
     listed = recorded.select(F.lower("table_name").alias("table_name"), "load_date", "schema_id", text.alias("text"))
-    latest = latest_per_key(listed, TABLE_DAY, ["schema_id"])
+    # Probing ``recorded`` would read the lists too, and not only the names.
+    is_hot = hot_key_test(deliveries.where("table_name IS NOT NULL"), F.xxhash64(F.lower("table_name")))
+    latest = latest_per_key(_by_table(listed, is_hot), TABLE_DAY, ["schema_id"])
 
     before = Window.partitionBy("table_name").orderBy("load_date")
     loads = latest.withColumns({f"previous_{name}": F.lag(name).over(before) for name in ("load_date", "text")})
@@ -146,6 +149,18 @@ def with_broken_checks(changes: DataFrame, checks: Iterable[Check], rules: Rules
     return joined.select(*changes.drop("previous").columns, broken)
 
 
+def _by_table(listed: DataFrame, is_hot: Column | None) -> DataFrame:
+    """One shuffle that serves both picking a day's last delivery and finding the day before.
+
+    A hot table is first reduced to one row per day, so that it cannot fill a task.
+    """
+    if is_hot is not None:
+        listed = listed.where(~is_hot).unionByName(latest_per_key(listed.where(is_hot), TABLE_DAY, ["schema_id"]))
+    # Sorted, a table's equal lists lie side by side and compress well. The partition count is given because
+    # adaptive execution would merge partitions by their compressed size, and so overfill the tasks.
+    return listed.sortWithinPartitions(*TABLE_DAY).repartition(shuffle_partitions(listed), "table_name")
+
+
 def _with_current_types(loads: DataFrame) -> DataFrame:
     """Add the map ``current``: the type of each name in a load's ``text``, from its first complete entry."""
     parts = F.from_json("text", ", ".join(f"{part} ARRAY<STRING>" for part in ENTRY_PARTS))

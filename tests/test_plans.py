@@ -112,6 +112,31 @@ def test_schema_changes_shuffle_no_nested_columns(spark, small_dir):
     assert set.union(*shuffles) == {"string", "date", "long"}
 
 
+def made_up_deliveries(spark, table_name: str):
+    """40,000 deliveries over ten days, whose one column is retyped on the sixth."""
+    return spark.range(40_000, numPartitions=4).selectExpr(
+        "id AS schema_id",
+        f"{table_name} AS table_name",
+        "DATE '2024-01-01' + int(id div 4000) AS load_date",
+        "array(struct('amount' AS column_name, if(id < 20000, 'int', 'bigint') AS data_type)) AS delivered_columns",
+    )
+
+
+def test_schema_changes_without_a_hot_table_take_one_shuffle(spark):
+    changes = schema_changes(made_up_deliveries(spark, "string(id % 100)"))
+    assert len(shuffled_types(changes)) == 1
+    assert changes.count() == 100
+
+
+def test_schema_changes_reduce_a_hot_table_before_any_shuffle(spark):
+    changes = schema_changes(made_up_deliveries(spark, "elt(int(id % 5) + 1, 'hot', 'HOT', NULL, id % 100, id % 100)"))
+    assert re.search(r"WindowGroupLimit .*Partial", executed_plan(changes))
+    assert changes.count() == 1 + 40
+    assert tuples(changes.where("table_name = 'hot'").drop("previous")) == [
+        ("hot", date(2024, 1, 6), "amount", date(2024, 1, 5), "RETYPED", "int", "bigint")
+    ]
+
+
 def test_a_load_day_prunes_partitions_or_reaches_the_scan(spark, small_dir, tmp_path):
     warehouse = Warehouse(spark, small_dir)
     assert "EqualTo(load_date,2024-03-01)" in executed_plan(scan_load_day(warehouse.read("stock_moves"), DAY))
